@@ -11,7 +11,7 @@ from tallyworks.functions.clock import parse_utc_text
 from tallyworks.operators.joins import without_keys
 from tallyworks.plans.weather.layouts import LEGACY, MEASURES, TYPED
 from tallyworks.plans.weather.store import MIGRATION_REJECTS, READINGS, WeatherStore
-from tallyworks.session import cached, small_table
+from tallyworks.session import cached, small_table, staged_briefly
 from tallyworks.sources.datasets import read_parquet
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.manifest import Change
@@ -63,7 +63,7 @@ def migrate(store: WeatherStore, legacy: DataFrame, only_missing: bool = False,
         usable = usable.select(*TYPED.schema.names)
         if only_missing:
             held = store.readings(*[datetime(1970, 1, 1) + timedelta(seconds=moment or 0) for moment in span])
-            with cached(without_keys(usable, held, ["city", "fetched_at"])) as missing:
+            with staged_briefly(without_keys(usable, held, ["city", "fetched_at"]), "missing") as missing:
                 readings = store.stage_readings(missing, order="id")
         else:
             readings = store.stage_readings(usable, order="id")

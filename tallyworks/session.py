@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SETTINGS_PREFIX = "spark.tallyworks."
 
@@ -65,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/tallyworks/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/{_unused_name(label)}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -78,14 +80,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the shared folder as Parquet, so that later passes read only the columns they use."""
-    folder = scratch_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written_to(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def staged_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`staged` for the length of a block, after which the files are removed again."""
+    shared, name = Folder(df.sparkSession, shared_folder(df.sparkSession)), _unused_name(label)
+    try:
+        yield _written_to(df, shared.locate(name))
+    finally:
+        shared.remove(name)
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Its lineage stays, so a lost executor only costs recomputation."""
+    """Cache the result of row-by-row work for the length of a block. A lost executor only costs recomputation."""
     df.persist()
     try:
         yield df
@@ -98,3 +108,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _unused_name(label: str) -> str:
+    return f"tallyworks/{label}-{uuid.uuid4().hex}"
+
+
+def _written_to(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

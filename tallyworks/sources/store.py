@@ -4,11 +4,11 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.session import cached, small_table
+from tallyworks.session import small_table, staged_briefly
 from tallyworks.sources.manifest import WHOLE, Change, Manifest
 
 PARTITION = "part"
@@ -98,14 +98,28 @@ class Store:
 
         The other partitions are neither read nor written.
         """
-        with cached(updates):
-            touched = [WHOLE]
-            if self._partitioning[table]:
-                partitions = updates.select(self._partition(table).alias(PARTITION)).distinct()
-                names = partitions.select(F.col(PARTITION).cast("string")).collect()
-                touched = [name or NULL_PARTITION for (name,) in names]
-            change = self.stage(table, combine(self.read(table, touched), updates), replacing=touched)
-        self.commit(change, marks=marks)
+        if not self._partitioning[table]:
+            self.commit(self.stage(table, combine(self.read(table), updates), replacing=[WHOLE]), marks=marks)
+            return
+        with staged_briefly(updates, "updates") as updates:
+            partitions = updates.select(self._partition(table).alias(PARTITION)).distinct()
+            touched = [name or NULL_PARTITION for (name,) in partitions.select(partitions[0].cast("string")).collect()]
+            self.commit(self.stage(table, combine(self.read(table, touched), updates), replacing=touched), marks=marks)
+
+    def upsert(self, table: str, rows: DataFrame, key: str, keep: str | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with the same key.
+
+        ``keep`` names a boolean column; a row in which it is not true only clears its key.
+        """
+
+        def newest_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+            new = new.select(*stored.columns, (F.col(keep).eqNullSafe(True) if keep else F.lit(True)).alias("_keep"))
+            both = stored.unionByName(new, allowMissingColumns=True)
+            is_stored = F.isnull("_keep")
+            place = F.rank().over(Window.partitionBy(key).orderBy(is_stored))
+            return both.withColumn("_place", place).where((F.col("_place") == 1) & (is_stored | F.col("_keep")))
+
+        self.merge(table, rows, newest_rows)
 
     def compact(self, table: str, max_folders: int = 8) -> None:
         """Rewrite the partitions that frequent appends have scattered over more than ``max_folders`` folders."""

@@ -57,17 +57,13 @@ def latest_readings(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKE
 
 def active_alerts(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     """Keep the alerts that each city's newest reading raises. A newer reading within the limits clears them."""
-
-    def raised(newest: DataFrame) -> DataFrame:
-        tests = as_rows(
-            {"alert": alert, "observed": F.col(measure).cast("double"), "level": level}
-            for alert, (measure, level) in ALERTS.items()
-        )
-        tested = newest.select("city", tests, F.col("id").alias("reading_id"), "fetched_at")
-        return tested.where(F.col("observed") > F.col("level")).drop("level")
-
     watched = readings.select("city", *BY_TIME, *[measure for measure, _ in ALERTS.values()])
-    return _per_city_job(_newest(watched), root, buckets, raised)
+    tests = as_rows(
+        {"alert": alert, "observed": F.col(measure).cast("double"), "raised": F.col(measure) > level}
+        for alert, (measure, level) in ALERTS.items()
+    )
+    tested = _newest(watched).select("city", tests, F.col("id").alias("reading_id"), "fetched_at")
+    return _per_city_job(tested, root, buckets, keep="raised")
 
 
 def city_summaries(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
@@ -146,20 +142,16 @@ def _hourly_means(sums: DataFrame) -> DataFrame:
     )
 
 
-def _per_city_job(
-    state: DataFrame, root: str, buckets: int, to_rows: Callable[[DataFrame], DataFrame] = lambda state: state
-) -> StreamJob:
-    """Replace the stored rows of the cities whose state a batch has changed. Doing so twice does no harm."""
-    table = Table("cities", to_rows(state).schema.toNullable(), hash_buckets("city", buckets), sort_by=["city"])
+def _per_city_job(state: DataFrame, root: str, buckets: int, keep: str | None = None) -> StreamJob:
+    """Upsert the cities whose state a batch has changed. Doing so twice does no harm."""
+    columns = [name for name in state.columns if name != keep]
+    table = Table("cities", state.select(columns).schema.toNullable(), hash_buckets("city", buckets), sort_by=["city"])
     store = Store(state.sparkSession, root, table)
 
-    def replace_cities(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "city", "left_anti").unionByName(to_rows(changed))
-
     def upsert(changed: DataFrame, batch_no: int) -> None:
         # Reclaiming first leaves the version before this batch in place for readers that are still at it.
         store.manifest.reclaim()
-        store.merge(table.name, changed, replace_cities)
+        store.upsert(table.name, changed, "city", keep)
 
     return _job(state, root, upsert, lambda: store.read(table.name))
 
