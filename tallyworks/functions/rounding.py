@@ -15,7 +15,10 @@ def _whole_quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """The ratio of two integer or decimal columns as a double, halves away from zero; null for a zero denominator."""
+    """The ratio of two integer or decimal columns as a double, halves away from zero; null for a zero denominator.
+
+    The result may have at most 17 digits.
+    """
     # One more digit, cut off and not rounded, is all that rounding needs to know.
     scale = 10 ** (digits + 1)
     return F.round(_whole_quotient(numerator * Decimal(scale), denominator), -1) / scale
@@ -47,5 +50,5 @@ def size_label(size_bytes: Column) -> Column:
     for power, unit in reversed(list(enumerate(["bytes", "kB", "MB", "GB", "TB"]))):
         number = rounded_ratio(size_bytes, F.lit(1024**power), 0).cast("long")
         text = F.concat(number, F.lit(f" {unit}"))
-        label = text if label is None else F.when(number < 10240, text).otherwise(label)
+        label = text if label is None else F.when(size_bytes < 10239.5 * 1024**power, text).otherwise(label)
     return label

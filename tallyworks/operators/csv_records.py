@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.clock import DAY_PATTERN
 from tallyworks.functions.values import column, evaluated_once
+from tallyworks.operators.reshape import spread
 from tallyworks.session import small_table
 
 # A field and its comma: either quoted, with inner quotes doubled, or free of commas, quotes and line breaks. The
@@ -81,12 +82,13 @@ def _narrowest(kinds: set[str]) -> str:
 
 def _with_fields(records: DataFrame, text: str, width: int) -> DataFrame:
     """Add ``_fields``, still quoted, and the ``problem`` if the record does not consist of ``width`` of them."""
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    record = F.coalesce(text, F.lit(""))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     # Matching stops at the first wrongly quoted field, so the fields no longer add up to the text.
-    complete = F.array_join("_fields", ",").eqNullSafe(F.coalesce(text, F.lit("")))
+    complete = F.array_join("_fields", ",") == record
     miscounted = F.concat(F.lit(f"expected {width} fields, found "), F.size("_fields"))
     problem = F.when(~complete, "wrong quoting").when(F.size("_fields") != width, miscounted)
-    return records.withColumn("_fields", evaluated_once(fields)).withColumn("problem", problem)
+    return spread(records).withColumn("_fields", evaluated_once(fields)).withColumn("problem", problem)
 
 
 def _unquoted(field: Column) -> Column:

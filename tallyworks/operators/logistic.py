@@ -8,11 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOLERANCE = 1e-8
-
+from tallyworks.errors import UnusableInput
 
-class MissingClass(ValueError):
-    """The training rows do not hold both classes, so there is nothing to tell apart."""
+_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ def fit_logistic(
     """Minimise ``c`` times the summed log loss plus half the summed squared weights; the intercept is not penalised."""
     sizes = df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
     if not all(sizes):
-        raise MissingClass(f"Training needs both classes, but has {sizes[0]} rows of class 0 and {sizes[1]} of class 1")
+        raise UnusableInput(f"Training needs both classes, but has {sizes[0]} rows of class 0 and {sizes[1]} of class 1")
 
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     examples = df.select(vector.alias("features"), F.col(label).cast("double").alias("label"))

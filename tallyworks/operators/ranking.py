@@ -90,21 +90,7 @@ def number_by_key(df: DataFrame, key: str, name: str, start: int = 1) -> DataFra
     on top of the count of all earlier blocks. ``df`` is read twice, the first time only for its keys.
     """
     rows = df.withColumn("_block", F.shiftright(F.col(key).cast("long"), 16))
-    offsets = _rows_before_blocks(rows.groupBy("_block").agg(F.count("*").alias("_size")))
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(key))
-    numbered = rows.withColumn(name, in_block).join(offsets, "_block")
-    return numbered.withColumn(name, F.col("_before") + F.col(name) + (start - 1)).drop("_block", "_before")
-
-
-def _rows_before_blocks(blocks: DataFrame) -> DataFrame:
-    """Sum the sizes of earlier blocks in two steps of 24 bits, so that neither window sees over 2**24 counts."""
-
-    def size_before(window: Window) -> Column:
-        return F.sum("_size").over(window) - F.col("_size")
-
-    blocks = blocks.withColumn("_range", F.shiftright("_block", 24))
-    ranges = blocks.groupBy("_range").agg(F.sum("_size").alias("_size"))
-    ranges = ranges.select("_range", size_before(Window.orderBy("_range")).alias("_before_range"))
-    blocks = blocks.withColumn("_in_range", size_before(Window.partitionBy("_range").orderBy("_block")))
-    before = F.col("_before_range") + F.col("_in_range")
-    return blocks.join(ranges, "_range").select("_block", before.alias("_before"))
+    blocks = running_total(rows.groupBy("_block").count(), [], ["_block"], F.col("count"))
+    offsets = blocks.select("_block", (F.col("running") - F.col("count") + (start - 1)).alias("_before"))
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(key)))
+    return numbered.join(offsets, "_block").withColumn(name, F.col("_before") + F.col(name)).drop("_block", "_before")

@@ -1,11 +1,15 @@
-"""Turning columns into rows, so that one scan and one shuffle serve many columns."""
+"""Rearranging rows and columns so that the work on them is shared out well."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.values import column
+from tallyworks.sources.folders import Folder
+
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
@@ -17,3 +21,13 @@ def stack(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence
     """One row per input row and column: the ``keep`` columns, ``column_name``, and ``value`` cast to one type."""
     values = [column(name).cast(value_type).alias(name) for name in columns]
     return df.unpivot([column(name) for name in keep], values, "column_name", "value")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a single small file, which one task would read, out to all cores ahead of costly row-by-row
+    work. Any larger input is split well enough by its scan and stays as it is."""
+    spark = df.sparkSession
+    files = [] if df.isStreaming else df.inputFiles()
+    if len(files) == 1 and Folder(spark, unquote(files[0])).size() < _ROW_GROUP_BYTES:
+        return df.repartition(spark.sparkContext.defaultParallelism)
+    return df

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.errors import UnusableInput
 from tallyworks.functions.values import recode
 from tallyworks.operators.ranking import ranked
 from tallyworks.session import checkpointed
@@ -20,10 +21,6 @@ from tallyworks.session import checkpointed
 _SHIFTS = (52, 39, 26, 13, 0)
 
 
-class TooFewRows(ValueError):
-    """The input has fewer rows than the sample that was asked for."""
-
-
 def preview(df: DataFrame, n: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
     """Any ``n`` rows, numbered from 1 in ``preview_no``. The scan stops as soon as it has them."""
     rows = df.select(*(columns or ["*"])).limit(n)
@@ -44,7 +41,7 @@ def sample_exactly(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement, numbered from 0 in drawing order in ``sample_index``."""
     drawn = checkpointed(ranked(df, [_draw(key, seed)], limit=n, name="sample_index"))
     if (available := drawn.count()) < n:
-        raise TooFewRows(f"Cannot draw {n} rows without replacement from {available}")
+        raise UnusableInput(f"Cannot draw {n} rows without replacement from {available}")
     return drawn.withColumn("sample_index", F.col("sample_index") - 1)
 
 
@@ -106,4 +103,4 @@ def _last_test_draws(draws: DataFrame, test_share: float) -> dict[int, int]:
             return cuts
         open_prefixes = {label: search.prefix for label, search in searches.items()}
         draws = draws.where(F.shiftright("draw", shift) == recode(F.col("label"), open_prefixes))
-    raise ValueError("An exact split needs a unique key")
+    raise UnusableInput("An exact split needs a unique key")

@@ -5,13 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.errors import ConfigurationError
 from tallyworks.plans.weather import reports
 from tallyworks.plans.weather.ingest import ingest
 from tallyworks.plans.weather.layouts import LEGACY, TYPED, Layout
 from tallyworks.plans.weather.migration import migrate, read_legacy
 from tallyworks.plans.weather.publishing import export_history
 from tallyworks.plans.weather.store import WeatherStore
-from tallyworks.session import SETTINGS_PREFIX, ConfigurationError, checkpointed, optional_setting
+from tallyworks.session import SETTINGS_PREFIX, checkpointed, optional_setting
 from tallyworks.sources.datasets import read_parquet
 
 

@@ -14,7 +14,7 @@ from tallyworks.plans.weather.store import MIGRATION_REJECTS, READINGS, WeatherS
 from tallyworks.session import cached, small_table, staged_briefly
 from tallyworks.sources.datasets import read_parquet
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.manifest import Change
+from tallyworks.sources.manifest import Change, is_published
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +29,10 @@ class Migrated(NamedTuple):
 
 def read_legacy(spark: SparkSession, path: str) -> DataFrame:
     """The legacy readings in a store or in plain Parquet files. There are none if the path does not exist."""
-    folder = Folder(spark, path)
-    if not folder.exists():
+    if not Folder(spark, path).exists():
         log.warning("There are no legacy readings at %s", path)
         return small_table(spark, [], LEGACY.schema)
-    if folder.exists("manifests"):
+    if is_published(spark, path):
         return WeatherStore(spark, path, LEGACY, views=False).readings()
     return read_parquet(spark, path, "weather_legacy")
 
@@ -58,7 +57,7 @@ def migrate(store: WeatherStore, legacy: DataFrame, only_missing: bool = False,
         rows, *span = checked.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
         if not rows:
             return Migrated(Change(READINGS), Change(MIGRATION_REJECTS), skipped=0)
-        rejects = _stage_rejects(store, checked.where(F.isnotnull("reason")), source)
+        rejects = store.stage_migration_rejects(checked.where(F.isnotnull("reason")), source)
         usable = checked.where(F.isnull("reason")).withColumns({name: F.col(f"new_{name}") for name in converted})
         usable = usable.select(*TYPED.schema.names)
         if only_missing:
@@ -72,10 +71,3 @@ def migrate(store: WeatherStore, legacy: DataFrame, only_missing: bool = False,
     migrated = Migrated(readings, rejects, skipped=rows - readings.rows - rejects.rows)
     log.info("Migrated %d readings, skipped %d and quarantined %d", readings.rows, migrated.skipped, rejects.rows)
     return migrated
-
-
-def _stage_rejects(store: WeatherStore, unusable: DataFrame, source: str) -> Change:
-    """A source's quarantined rows take the place of those from its previous migration."""
-    others = store.read(MIGRATION_REJECTS).where(F.col("source") != source)
-    rejects = unusable.withColumn("source", F.lit(source)).select(*others.columns)
-    return store.stage(MIGRATION_REJECTS, others.union(rejects), store.manifest.partitions(MIGRATION_REJECTS))

@@ -1,16 +1,13 @@
-"""Validating the weather service's answers and flattening them into readings.
-
-Bodies are parsed as variants because these keep each value's JSON type and written digits, where ``from_json`` would
-take the number 5 for a name and the text "5" for a temperature.
-"""
+"""Validating the weather service's answers and flattening them into readings."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import clock_label
-from tallyworks.functions.values import evaluated_once
+from tallyworks.functions.values import evaluated_once, usable
+from tallyworks.operators.reshape import spread
 from tallyworks.plans.weather.layouts import TYPED, Layout
 
 
@@ -38,76 +35,81 @@ FIELDS = (
     Field("sunrise", "sys.sunrise", "bigint"),
     Field("sunset", "sys.sunset", "bigint"),
 )
-_OBJECTS = ("main", "wind", "clouds", "sys")
 
-# The variant types that each kind of field may have, as patterns. VOID is a JSON null, which counts as absent.
-_ALLOWED_TYPES = {
-    "string": "VOID|STRING",
-    "number": "VOID|BIGINT|DECIMAL|DOUBLE",
-    "int": "VOID|BIGINT",
-    "bigint": "VOID|BIGINT",
-    "list of objects": "VOID|ARRAY<VOID>|ARRAY<OBJECT",
-}
+# Values are read as variants, which keep their JSON type and written digits. Declared as strings and decimals, the
+# parser would take the number 5 for a name and the text "5" for a temperature.
+PAYLOAD_SCHEMA = """
+    name variant,
+    visibility variant,
+    main struct<
+        temp variant, feels_like variant, temp_min variant, temp_max variant, humidity variant, pressure variant>,
+    wind struct<speed variant, deg variant>,
+    clouds struct<all variant>,
+    sys struct<country variant, sunrise variant, sunset variant>,
+    weather array<struct<description variant>>"""
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def parse_responses(responses: DataFrame, layout: Layout = TYPED) -> DataFrame:
     """Add the columns of a reading, and for a response that yields none, the ``reason`` and ``detail``.
 
     The reason is ``http`` for a status of 400 to 599, ``connection`` if the service was not reached, and otherwise
-    ``other``. No response can make the job fail.
+    ``other``. A JSON null counts as absent. No response can make the job fail.
     """
-    # JSON lets a key occur twice, and the last one counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Setting the body in an array before its own hash exposes trailing text.
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), F.xxhash64("body"), F.lit("]")))
-    values = {
-        field.column: F.expr(_get(field.path, layout.measure_type if field.kind == "number" else field.kind))
-        for field in FIELDS
-    }
+    # The parser stops after the first value. Setting the body in an array, followed by its own hash, exposes any more.
+    sealed = F.concat(F.lit('{"values":['), "body", F.lit('],"seal":'), F.xxhash64("body"), F.lit("}"))
+    envelope = F.from_json(sealed, f"values array<struct<{PAYLOAD_SCHEMA}>>, seal long, corrupt string", _STRICT_JSON)
+    raw = {f"raw_{field.column}": F.expr(_lookup(field.path)) for field in FIELDS}
+
     refused = F.col("http_status").between(400, 599)
     detail = (
         F.when(refused, F.concat(F.lit("HTTP status "), "http_status"))
-        .when(F.col("transport_error").isNotNull(), F.concat(F.lit("no answer: "), "transport_error"))
-        .otherwise(F.expr(_first_fault()))
+        .when(F.isnotnull("transport_error"), F.concat(F.lit("no answer: "), "transport_error"))
+        .otherwise(_first_fault())
     )
     reason = (
         F.when(refused, "http")
         .when(F.col("transport_error") == "connection", "connection")
-        .when(F.col("detail").isNotNull(), "other")
+        .when(F.isnotnull("detail"), "other")
     )
     return (
-        responses.withColumn("document", evaluated_once(document))
-        .withColumns(values)
+        spread(responses)
+        .withColumn("envelope", evaluated_once(envelope))
+        .withColumns(raw)
+        .withColumns({field.column: _value(field, layout) for field in FIELDS})
         .withColumn("detail", evaluated_once(detail))
         .withColumns({"reason": reason, **{name: clock_label(F.col(name)) for name in ("sunrise", "sunset")}})
-        .drop("document")
+        .drop("envelope", *raw)
     )
 
 
-def _get(path: str, sql_type: str) -> str:
-    return f"try_variant_get(document, '$[0].{path}', '{sql_type}')"
-
+def _lookup(path: str) -> str:
+    """SQL for a payload field. Unlike an index, ``get`` gives null for an empty array."""
+    array, is_indexed, rest = path.partition("[0]")
+    field = f"get(envelope.values, 0).{array}"
+    return f"get({field}, 0){rest}" if is_indexed else field
 
-def _first_fault() -> str:
-    """SQL for the first thing that is wrong with a body, or null."""
 
-    def mistyped(path: str, kind: str) -> str:
-        return f"schema_of_variant({_get(path, 'variant')}) NOT RLIKE '^({_ALLOWED_TYPES[kind]})'"
+def _value(field: Field, layout: Layout) -> Column:
+    """The field as its column holds it, or null if it is absent, has the wrong type or does not fit."""
+    raw = f"raw_{field.column}"
+    if field.kind == "string":
+        return F.expr(f"if(schema_of_variant({raw}) = 'STRING', cast({raw} AS string), NULL)")
+    if field.kind == "number":
+        return usable(F.expr(f"try_cast(to_json({raw}) AS {layout.measure_type})"), layout.schema[field.column].dataType)
+    return F.expr(f"if(schema_of_variant({raw}) = 'BIGINT', try_cast(to_json({raw}) AS {field.kind}), NULL)")
 
-    def present(path: str) -> str:
-        return f"{_get(path, 'string')} IS NOT NULL"
 
+def _first_fault() -> Column:
     faults = {
-        "the body is not one JSON value": "try_variant_get(document, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(body)",
-        "the body is not a JSON object": "try_variant_get(document, '$[0]', 'struct<>') IS NULL",
-        **{f"{name} is not an object": f"{_get(name, 'struct<>')} IS NULL AND {present(name)}" for name in _OBJECTS},
-        "weather is not a list of objects": mistyped("weather", "list of objects"),
-        "weather is an empty list": f"{_get('weather[0]', 'variant')} IS NULL AND {present('weather')}",
+        "the body is not JSON of the expected shape": """envelope.corrupt IS NOT NULL OR size(envelope.values) <> 1
+            OR envelope.seal IS DISTINCT FROM xxhash64(body)""",
+        "weather is an empty list": f"size({_lookup('weather')}) = 0",
+        **{
+            f"{path} has the wrong type or is out of range": f"{name} IS NULL AND to_json(raw_{name}) <> 'null'"
+            for name, path, _ in FIELDS
+        },
+        "name is missing": "city IS NULL",
     }
-    for column, path, kind in FIELDS:
-        faults[f"{path} has the wrong type"] = mistyped(path, kind)
-        if kind != "string":
-            infinite = f"abs(double({column})) = double('infinity')"
-            faults[f"{path} is out of range"] = f"({column} IS NULL AND {present(path)}) OR {infinite}"
-    faults["name is missing"] = "city IS NULL"
-    return "CASE " + " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items()) + " END"
+    return F.expr("CASE " + " ".join(f"WHEN {found} THEN '{fault}'" for fault, found in faults.items()) + " END")

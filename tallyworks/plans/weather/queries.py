@@ -227,4 +227,4 @@ def weather_backfill_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weather_table_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The row count and storage size of the readings table."""
-    return reports.table_stats(_readings(spark, sf_dir))
+    return reports.table_stats(_readings(spark, sf_dir), [table_path(sf_dir, "weather_readings")])

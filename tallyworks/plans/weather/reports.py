@@ -166,11 +166,11 @@ def backfill_audit(readings: DataFrame) -> DataFrame:
     return both.select("city", "stored.*", "newest.*").where(F.col("stored_id") != F.col("newest_id"))
 
 
-def table_stats(readings: DataFrame) -> DataFrame:
-    """The row count of a file-based table and the size of its data files. Only file footers and listings are read."""
+def table_stats(readings: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The row count of a table and the size of its data files under ``paths``. Only footers and listings are read."""
     parts = readings.agg(F.count("*").alias("rows"), F.lit(0).cast("long").alias("length"))
-    if files := readings.inputFiles():
-        sizes = readings.sparkSession.read.format("binaryFile").load(files).select("length")
+    if paths:
+        sizes = readings.sparkSession.read.format("binaryFile").load(list(paths)).select("length")
         parts = parts.unionByName(sizes, allowMissingColumns=True)
     size = F.sum("length")
     return parts.agg(F.sum("rows").alias("total_rows"), size.alias("size_bytes"), size_label(size).alias("table_size"))

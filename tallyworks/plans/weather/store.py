@@ -1,5 +1,6 @@
 """The stored readings, with their quarantine tables and views."""
 
+import hashlib
 import logging
 import re
 from collections.abc import Mapping
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.errors import UnusableInput
 from tallyworks.functions.clock import DAY_PATTERN, in_utc
 from tallyworks.operators.ranking import number_by_key
 from tallyworks.plans.weather.layouts import LEGACY, TYPED, Layout
@@ -46,7 +48,7 @@ class WeatherStore(Store):
             root,
             Table(READINGS, _extended(layout.schema, response_id="long"), layout.day, sort_by=["city", "fetched_at"]),
             Table(REJECTS, _extended(SCHEMAS["weather_responses"], reason="string", detail="string")),
-            Table(MIGRATION_REJECTS, _extended(LEGACY.schema, source="string", reason="string")),
+            Table(MIGRATION_REJECTS, _extended(LEGACY.schema, source="string", reason="string"), "sha1(source)"),
         )
         self.layout = layout
         self._has_views = views
@@ -64,7 +66,7 @@ class WeatherStore(Store):
     def load(self, readings: DataFrame) -> int:
         """Fill a new store with readings that already have ids, and return their number."""
         if self.manifest.marks.get(_LAST_ID) is not None:
-            raise ValueError(f"{self.manifest.root.location} has given out ids already, so readings cannot bring theirs")
+            raise UnusableInput(f"{self.manifest.root.location} has given out ids already, so readings cannot bring theirs")
         change = self._stage_numbered(readings)
         self.commit(change)
         return change.rows
@@ -73,6 +75,11 @@ class WeatherStore(Store):
         """Stage new readings under the next ids, given out in the order of a unique integer column."""
         return self._stage_numbered(number_by_key(rows, order, "id", start=self.manifest.marks.get(_LAST_ID, 0) + 1))
 
+    def stage_migration_rejects(self, rows: DataFrame, source: str) -> Change:
+        """Stage a source's unusable rows in place of those from its previous migration."""
+        partition = hashlib.sha1(source.encode()).hexdigest()
+        return self.stage(MIGRATION_REJECTS, rows.withColumn("source", F.lit(source)), replacing=[partition])
+
     def purge(self, keep_days: int, now: datetime | None = None) -> int:
         """Delete the readings from strictly before ``keep_days`` ago, and return their number.
 
@@ -104,7 +111,7 @@ class WeatherStore(Store):
         incomplete = F.count_if(F.isnull("id") | F.isnull("city") | F.isnull("fetched_at"))
         change = self.stage(READINGS, rows, last_id=F.max("id"), last_response=F.max("response_id"), incomplete=incomplete)
         if change.metrics["incomplete"]:
-            raise ValueError(f"{change.metrics['incomplete']} readings lack an id, a city or a time; none were stored")
+            raise UnusableInput(f"{change.metrics['incomplete']} readings lack an id, a city or a time; none were stored")
         return replace(change, marks={_LAST_ID: change.metrics["last_id"]}) if change.rows else change
 
     def _days(self, first: datetime | None = None, last: datetime | None = None) -> list[str]:

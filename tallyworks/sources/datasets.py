@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworks.errors import UnusableInput
 from tallyworks.sources.folders import Folder
 
 
@@ -83,10 +84,6 @@ SCHEMAS = {
 }
 
 
-class SchemaMismatch(ValueError):
-    """An input does not have the columns declared for it."""
-
-
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -107,7 +104,7 @@ def read_parquet(spark: SparkSession, path: str, table: str, verify: bool = Fals
     if verify:
         found = spark.read.parquet(path).columns
         if absent := [name for name in schema.names if name not in found]:
-            raise SchemaMismatch(f"{path} lacks the {table} columns {absent}")
+            raise UnusableInput(f"{path} lacks the {table} columns {absent}")
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

@@ -1,14 +1,14 @@
 """Small-file and folder access through Hadoop, so that it reaches whatever storage the session can."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-
-class StorageUnreachable(RuntimeError):
-    """A location cannot be opened."""
+from tallyworks.errors import Unreachable
 
 
 class Folder:
@@ -17,17 +17,19 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        try:
+        with self._reaching():
             self._files = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        except (Py4JJavaError, PySparkException) as error:
-            raise self._unreachable(error) from error
 
     def _path(self, name: str):
         return self._hadoop_path(self.locate(name))
 
-    def _unreachable(self, error: Exception) -> StorageUnreachable:
-        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
-        return StorageUnreachable(f"Cannot reach {self.location}: {cause}")
+    @contextmanager
+    def _reaching(self) -> Iterator[None]:
+        try:
+            yield
+        except (Py4JJavaError, PySparkException) as error:
+            cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
+            raise Unreachable(f"Cannot reach {self.location}: {cause}") from error
 
     def locate(self, name: str) -> str:
         """The full path of ``name``."""
@@ -35,15 +37,13 @@ class Folder:
 
     def create(self, name: str = "") -> None:
         """Make a folder and its parents, unless they exist."""
-        try:
-            created = self._files.mkdirs(self._path(name))
-        except (Py4JJavaError, PySparkException) as error:
-            raise self._unreachable(error) from error
-        if not created:
-            raise self._unreachable(OSError("the folder cannot be created"))
+        with self._reaching():
+            if not self._files.mkdirs(self._path(name)):
+                raise Unreachable(f"Cannot reach {self.location}: the folder cannot be created")
 
     def exists(self, name: str = "") -> bool:
-        return self._files.exists(self._path(name))
+        with self._reaching():
+            return self._files.exists(self._path(name))
 
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a folder, leaving out markers and unfinished files."""

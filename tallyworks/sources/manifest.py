@@ -16,15 +16,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tallyworks.errors import ConcurrentWrite
 from tallyworks.sources.folders import Folder
 
 WHOLE = "all"
 
 
-class ConcurrentWrite(RuntimeError):
-    """Another writer committed first. Nothing was changed, and the job can be run again."""
-
-
 @dataclass(frozen=True)
 class Change:
     """What a commit will do to one table: drop some partitions, then add one new folder to each of some partitions.
@@ -45,12 +42,16 @@ class Change:
         return self.metrics.get("rows", 0)
 
 
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether a location is governed by manifests, as opposed to holding plain files."""
+    return Folder(spark, root).exists("manifests")
+
+
 class Manifest:
     """The current folders of the tables under one root, as of the last commit or :meth:`refresh`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = Folder(spark, root)
-        self.root.create("manifests")
         self._version = 0
         self._tables: dict[str, dict[str, list[str]]] = {}
         self.marks: dict[str, Any] = {}
@@ -94,6 +95,7 @@ class Manifest:
             new_marks.update(change.marks)
         version = self._version + 1
         text = json.dumps({"version": version, "marks": new_marks, "tables": tables}, indent=1, sort_keys=True)
+        self.root.create("manifests")
         try:
             self.root.create_text(f"manifests/{version:010d}.json", text)
         except FileExistsError as error:

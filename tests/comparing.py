@@ -1,7 +1,6 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
-import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -12,10 +11,6 @@ from pyspark.sql import DataFrame
 from tallyworks.sources.datasets import SCHEMAS, table_path
 
 
-def data_folder(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a data folder."""
     with duckdb.connect() as connection:
@@ -50,6 +45,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, ordered: bool
     assert_rows(found, rows_of(wanted), ordered)
 
 
+def assert_within_rank_error(estimate: float, values: Iterable[float], p: float, error: float = 0.001) -> None:
+    ordered = sorted(values)
+    first, last = math.floor((p - error) * len(ordered)), math.ceil((p + error) * len(ordered)) + 1
+    assert ordered[max(first, 1) - 1] <= estimate <= ordered[min(last, len(ordered)) - 1]
+
+
 def _same(got, want) -> bool:
     if isinstance(got, float) and isinstance(want, (float, int)):
         return math.isclose(got, want, rel_tol=1e-10, abs_tol=1e-12) or (math.isnan(got) and math.isnan(want))

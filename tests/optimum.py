@@ -1,0 +1,20 @@
+"""An independent solution of the penalised logistic regression, by Newton's method."""
+
+import numpy as np
+
+
+def probabilities(features: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-(features @ terms[:-1] + terms[-1])))
+
+
+def optimal_terms(features: np.ndarray, labels: np.ndarray, c: float = 1.0) -> np.ndarray:
+    """The weights, followed by the intercept."""
+    design = np.column_stack([features, np.ones(len(features))])
+    penalty = np.diag([1 / c] * features.shape[1] + [0])
+    terms = np.zeros(design.shape[1])
+    for _ in range(50):
+        p = probabilities(features, terms)
+        gradient = design.T @ (p - labels) + penalty @ terms
+        terms -= np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + penalty, gradient)
+    assert np.abs(gradient).max() < 1e-7
+    return terms
