@@ -84,7 +84,8 @@ def histogram(df: DataFrame, name: str, bins: int = 15) -> DataFrame:
         # Dividing finds the bin to within one; the edges that are reported have the last word.
         value = F.col("value")
         near = F.floor((value - low) * bins / (high - low))
-        index = F.least(near - (value < edge(near)).cast("int") + (value >= edge(near + 1)).cast("int"), F.lit(bins - 1))
+        exact = F.when(value < edge(near), near - 1).when(value >= edge(near + 1), near + 1).otherwise(near)
+        index = F.least(exact, F.lit(bins - 1))
         counts = dict(values.groupBy(index).count().collect())
         rows = [(index + 1, edge(index), edge(index + 1), counts.get(index, 0)) for index in range(bins)]
     return small_table(df.sparkSession, rows, "bin_no int, bin_low double, bin_high double, n long")

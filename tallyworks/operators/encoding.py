@@ -44,7 +44,8 @@ class CodeBook:
         number = F.when(F.col("column_name").isin(numeric), F.col("value").try_cast("double"))
         placed = ranked_per_key(categories.withColumn("number", number), ["column_name"], ["number", "value"])
         code = (F.col("place") - 1).cast("int")
-        return cls(columns, placed.select("column_name", F.col("value").alias("category"), code.alias("code")), inline_limit)
+        table = placed.select("column_name", F.col("value").alias("category"), code.alias("code"))
+        return cls(columns, table, inline_limit)
 
     def encode(self, df: DataFrame, code_unseen: bool = False) -> DataFrame:
         """Replace each column by its codes. A value not in the book becomes null, or k with ``code_unseen``."""

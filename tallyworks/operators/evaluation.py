@@ -12,7 +12,9 @@ from tallyworks.operators.reshape import as_rows
 _FIGURES = ("precision", "recall", "f1")
 
 
-def confusion_counts(df: DataFrame, label: str, predictors: Sequence[str], classes: Sequence[int] = (0, 1)) -> DataFrame:
+def confusion_counts(
+    df: DataFrame, label: str, predictors: Sequence[str], classes: Sequence[int] = (0, 1)
+) -> DataFrame:
     """For each prediction column, the count ``n`` of every ``actual`` and ``predicted`` class, zeros included."""
     cells = as_rows(
         {
@@ -43,7 +45,8 @@ def class_report(df: DataFrame, label: str, predictors: Sequence[str], classes:
 
     macro = {name: sum(line[name] for line in lines) / len(lines) for name in _FIGURES}
     weighted = {name: ratio_or_zero(sum(line[name] * line["support"] for line in lines), total) for name in _FIGURES}
-    lines += [{"label": "macro avg", **macro, "support": total}, {"label": "weighted avg", **weighted, "support": total}]
+    lines.append({"label": "macro avg", **macro, "support": total})
+    lines.append({"label": "weighted avg", **weighted, "support": total})
     accuracy = ratio_or_zero(rows_where(actual == predicted), total)
     report = as_rows({**line, "accuracy": accuracy} for line in lines)
     return confusion_counts(df, label, predictors, classes).groupBy("predictor").agg(report)

@@ -35,7 +35,7 @@ def fit_logistic(
     """Minimise ``c`` times the summed log loss plus half the summed squared weights; the intercept is not penalised."""
     sizes = df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
     if not all(sizes):
-        raise UnusableInput(f"Training needs both classes, but has {sizes[0]} rows of class 0 and {sizes[1]} of class 1")
+        raise UnusableInput(f"Training needs both classes, but class 0 has {sizes[0]} rows and class 1 has {sizes[1]}")
 
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     examples = df.select(vector.alias("features"), F.col(label).cast("double").alias("label"))

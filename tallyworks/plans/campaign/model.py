@@ -58,7 +58,7 @@ class Preparation:
         return list(self.scaler.moments)
 
     def apply(self, clients: DataFrame, code_unseen: bool = False) -> DataFrame:
-        """Clean, code and scale the features. An unknown category becomes null, or one more code with ``code_unseen``."""
+        """Clean, code and scale the features. An unknown category is null, or one more code with ``code_unseen``."""
         return self.scaler.scale(self.codes.encode(clean(clients, self.fills), code_unseen))
 
 
@@ -104,7 +104,8 @@ class ResponseModel:
         """Each term's weight in the log odds of subscribing, and the factor on the odds per standard deviation."""
         terms = {**self.classifier.weights, "intercept": self.classifier.intercept}
         rows = [(term, weight, math.exp(weight)) for term, weight in terms.items()]
-        return small_table(self.preparation.codes.table.sparkSession, rows, "term string, weight double, odds_ratio double")
+        spark = self.preparation.codes.table.sparkSession
+        return small_table(spark, rows, "term string, weight double, odds_ratio double")
 
     def score(self, clients: DataFrame, code_unseen: bool = False) -> DataFrame:
         """Replace the features by ``probability`` and ``predicted``, which are null if a feature is unusable."""
@@ -137,7 +138,8 @@ def evaluate(campaign: Campaign, output: str, strict: bool = False, test_share:
         rows = model_rows(campaign)
     rows = stratified_split(staged(rows, "model-rows"), LABEL, KEY, test_share, seed)
     training = rows.where(F.col("split") == "train")
-    preparation = Preparation.fit(training, modes(training, FILLED)) if strict else Preparation.fit(rows, campaign.fills)
+    known, fills = (training, modes(training, FILLED)) if strict else (rows, campaign.fills)
+    preparation = Preparation.fit(known, fills)
 
     model = ResponseModel.fit(training, preparation)
     predictions = model.score(rows, code_unseen=True)

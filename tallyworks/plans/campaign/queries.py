@@ -45,6 +45,12 @@ def campaign_outlier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distributions.outliers(campaign.features, KEY, campaign.numeric)
 
 
+def campaign_age_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean, extremes, exact median and sample deviation of client age."""
+    summary = describe(read_table(spark, sf_dir, "campaign_features"), ["age"])
+    return summary.select("mean", "min_value", "max_value", "median", "std")
+
+
 def campaign_age_box(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of client age."""
     return distributions.box_plot(read_table(spark, sf_dir, "campaign_features"), "age")

@@ -71,6 +71,8 @@ NUMERIC_SUMMARY = _union(
     for name in _NUMERIC
 )
 
+AGE_SUMMARY = f"SELECT mean, min_value, max_value, median, std FROM ({NUMERIC_SUMMARY}) WHERE column_name = 'age'"
+
 OUTLIERS = f"""
     SELECT row_id, column_name, observed, if(observed < q1, 'low', 'high') AS side
     FROM (
@@ -114,7 +116,8 @@ AGE_DENSITY = f"""
     FROM kernels GROUP BY step ORDER BY step"""
 
 OCCUPATIONS = f"""{_WITH_CLEANED}
-    SELECT row_number() OVER (ORDER BY min(row_id)) AS place, job, min(row_id) AS first_row_id FROM cleaned GROUP BY job"""
+    SELECT row_number() OVER (ORDER BY min(row_id)) AS place, job, min(row_id) AS first_row_id
+    FROM cleaned GROUP BY job"""
 
 _SEGMENTED = "(UNPIVOT cleaned ON job, education, housing, marital INTO NAME column_name VALUE segment)"
 
@@ -133,7 +136,8 @@ CONVERSION_RATES = f"""{_WITH_CLEANED}, counts AS (
         FROM {_SEGMENTED} WHERE y IS NOT NULL AND column_name <> 'housing' GROUP BY ALL
     )
     SELECT column_name, segment, n, noes / n AS no_rate, yeses / n AS yes_rate, (n - noes - yeses) / n AS other_rate,
-        concat({_half_even("noes", "n", 100)}, '%') AS no_label, concat({_half_even("yeses", "n", 100)}, '%') AS yes_label
+        concat({_half_even("noes", "n", 100)}, '%') AS no_label,
+        concat({_half_even("yeses", "n", 100)}, '%') AS yes_label
     FROM counts"""
 
 STUDY_REPORT = f"""
@@ -157,8 +161,10 @@ LABEL_CODES = _WITH_MODEL_ROWS + _union(
 
 _CODES = ", ".join(f"dense_rank() OVER (ORDER BY {name}) - 1 AS {name}" for name in _CODED)
 _Z_SCORES = ", ".join(
-    f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0) AS {name}" for name in _FEATURES
+    f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0) AS {name}"
+    for name in _FEATURES
 )
 
 FEATURE_MATRIX = f"""{_WITH_MODEL_ROWS}
-    SELECT row_id, CAST(y = 'yes' AS INTEGER) AS label, {_Z_SCORES} FROM (SELECT * REPLACE ({_CODES}) FROM model_rows)"""
+    SELECT row_id, CAST(y = 'yes' AS INTEGER) AS label, {_Z_SCORES}
+    FROM (SELECT * REPLACE ({_CODES}) FROM model_rows)"""

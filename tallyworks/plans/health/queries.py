@@ -19,7 +19,8 @@ def health_csv_infer_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def health_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all records into a typed, consecutively numbered table, setting bad ones aside, and list it."""
-    return admissions.load(read_table(spark, sf_dir, "health_csv"), scratch_folder(spark, "admissions")).read("admissions")
+    loaded = admissions.load(read_table(spark, sf_dir, "health_csv"), scratch_folder(spark, "admissions"))
+    return loaded.read("admissions")
 
 
 def health_sample(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def _fits(value: str, kind: str) -> str:
     }[kind]
 
 
-_FIELDS = [(f"fields[{no}]", name, kind) for no, (name, kind) in enumerate(zip(SCHEMA.names, COLUMNS.values()), start=1)]
+_FIELDS = [(f"fields[{no + 1}]", SCHEMA.names[no], kind) for no, kind in enumerate(COLUMNS.values())]
 
 ADMISSIONS = f"""
     SELECT record_no, row_number() OVER (ORDER BY record_no) - 1 AS row_index,

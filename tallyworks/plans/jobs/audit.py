@@ -54,5 +54,5 @@ def link_audit(market: JobMarket) -> DataFrame:
     checked = per_company.join(market.companies.select("company_id", known), "company_id", "left")
     checked = checked.withColumn("posting_without_company", F.when(F.isnull("known"), F.col("postings")))
     return checked.select(
-        as_rows({"finding": finding, "n": _total(finding), "total": _total(rows)} for finding, rows in _FINDINGS.items())
+        as_rows({"finding": name, "n": _total(name), "total": _total(rows)} for name, rows in _FINDINGS.items())
     )

@@ -6,7 +6,7 @@ Only postings with a finite salary count. Figures are rounded, halves away from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.quantiles import approximate_quantiles, cumulative_counts, neighbours
+from tallyworks.operators.quantiles import approximate_quantiles, cumulative_counts, for_sketching, neighbours
 from tallyworks.operators.ranking import ranked
 from tallyworks.operators.totals import mean, midpoint, percent_change, regroup, total_columns
 from tallyworks.plans.jobs.market import REMOTE, SALARY, SKILL, TITLE, JobMarket, has_salary, highest_first
@@ -89,7 +89,7 @@ def approximate_medians(market: JobMarket, rank_error: float = 0.001) -> DataFra
 
     def medians(rows: DataFrame, kind: str, label: str) -> DataFrame:
         median = approximate_quantiles(F.col(SALARY), [0.5], rank_error)[0]
-        groups = rows.groupBy(F.lit(kind).alias("group_kind"), F.col(label).alias("label"))
+        groups = for_sketching(rows).groupBy(F.lit(kind).alias("group_kind"), F.col(label).alias("label"))
         return groups.agg(F.count("*").alias("n"), median.alias("median_salary"))
 
     postings = market.salaried_postings()

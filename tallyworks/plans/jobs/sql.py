@@ -55,7 +55,8 @@ TOP_SKILLS_BY_ROLE = _role_skills(_ROLES, 10)
 ROLE_SKILL_DEMAND = _role_skills("('Data Analyst', 'Data Engineer')", None)
 
 SKILL_PAIRS = _placed(
-    f"SELECT first.skills AS skill1, second.skills AS skill2, count(*) AS co_occurrence_count FROM {_PAIRS} GROUP BY ALL",
+    f"""SELECT first.skills AS skill1, second.skills AS skill2, count(*) AS co_occurrence_count
+    FROM {_PAIRS} GROUP BY ALL""",
     "co_occurrence_count DESC, skill1 NULLS LAST, skill2 NULLS LAST",
     20,
 )

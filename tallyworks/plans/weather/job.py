@@ -58,7 +58,9 @@ class Run(NamedTuple):
     report: DataFrame | None = None
 
 
-def run(spark: SparkSession, locations: Locations, flags: Flags, layout: Layout = TYPED, only_missing: bool = False) -> Run:
+def run(
+    spark: SparkSession, locations: Locations, flags: Flags, layout: Layout = TYPED, only_missing: bool = False
+) -> Run:
     """Make sure that the store and its views exist, then migrate, report, export or ingest."""
     if flags.migrate and layout is LEGACY:
         raise ConfigurationError("Readings can only be migrated into a typed store")

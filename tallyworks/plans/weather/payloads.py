@@ -97,7 +97,8 @@ def _value(field: Field, layout: Layout) -> Column:
     if field.kind == "string":
         return F.expr(f"if(schema_of_variant({raw}) = 'STRING', cast({raw} AS string), NULL)")
     if field.kind == "number":
-        return usable(F.expr(f"try_cast(to_json({raw}) AS {layout.measure_type})"), layout.schema[field.column].dataType)
+        data_type = layout.schema[field.column].dataType
+        return usable(F.to_json(raw).try_cast(data_type), data_type)
     return F.expr(f"if(schema_of_variant({raw}) = 'BIGINT', try_cast(to_json({raw}) AS {field.kind}), NULL)")
 
 

@@ -205,6 +205,11 @@ def weather_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.coverage(_readings(spark, sf_dir))
 
 
+def weather_legacy_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each city in the older store has been polled, with its smallest and greatest time text."""
+    return reports.fetch_periods(read_table(spark, sf_dir, "weather_legacy"))
+
+
 def weather_city_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole temperature and humidity history of one city."""
     return reports.city_trend(_readings(spark, sf_dir), REPORT_CITY)

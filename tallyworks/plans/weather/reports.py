@@ -1,8 +1,8 @@
 """Reports over readings.
 
 A city is its exact name, whatever the country. Its *latest* reading has two meanings, which differ after a backfill:
-the newest by fetch time (``BY_TIME``) and the last one stored (``BY_ARRIVAL``). The reports that take ``current`` expect
-one reading per city, as :func:`latest` or the latest-per-city view gives it, so a limit is never tested on older ones.
+the newest by fetch time (``BY_TIME``) and the last one stored (``BY_ARRIVAL``). The reports that take ``current``
+expect one reading per city, from :func:`latest` or the latest-per-city view, so a limit is never tested on older ones.
 """
 
 from collections.abc import Sequence
@@ -113,16 +113,19 @@ def legacy_city_stats(legacy: DataFrame) -> DataFrame:
     return stats.orderBy(F.desc_nulls_last("avg_temp"), "city", "country")
 
 
-def coverage(readings: DataFrame) -> DataFrame:
-    """How often and over what period each city has been polled."""
-    first, last = F.min("fetched_at"), F.max("fetched_at")
-    spans = readings.groupBy("city").agg(
+def fetch_periods(readings: DataFrame) -> DataFrame:
+    """How often each city has been polled, and when first and last. Times held as text are compared as text."""
+    periods = readings.groupBy("city").agg(
         F.count("*").alias("total_fetches"),
-        first.alias("first_fetch"),
-        last.alias("last_fetch"),
-        hours_between(first, last).alias("hours_covered"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
     )
-    return spans.orderBy("city")
+    return periods.orderBy("city")
+
+
+def coverage(readings: DataFrame) -> DataFrame:
+    """:func:`fetch_periods` with the length of each period in hours."""
+    return fetch_periods(readings).withColumn("hours_covered", hours_between(F.col("first_fetch"), F.col("last_fetch")))
 
 
 def city_trend(readings: DataFrame, city: str) -> DataFrame:

@@ -110,7 +110,8 @@ LEGACY_READINGS_OF_7_DAYS = "SELECT * FROM weather_legacy WHERE fetched_at >= '2
 
 UPKEEP_ACCOUNT = f"""
     SELECT city, count(*) FILTER (old) AS rows_before, count(*) FILTER (NOT old) AS rows_added,
-        count(*) FILTER (fetched_at < {_CUTOFF}) AS rows_purged, count(*) FILTER (fetched_at >= {_CUTOFF}) AS rows_after,
+        count(*) FILTER (fetched_at < {_CUTOFF}) AS rows_purged,
+        count(*) FILTER (fetched_at >= {_CUTOFF}) AS rows_after,
         max(fetched_at) FILTER (fetched_at >= {_CUTOFF}) AS last_fetch
     FROM (
         SELECT city, fetched_at, true AS old FROM weather_readings
@@ -119,7 +120,7 @@ UPKEEP_ACCOUNT = f"""
 
 MERGED_CONDITIONS = f"""
     SELECT city,
-        CASE WHEN old THEN 'kept' WHEN bool_or(old) OVER (PARTITION BY city) THEN 'updated' ELSE 'inserted' END AS action,
+        if(old, 'kept', if(bool_or(old) OVER (PARTITION BY city), 'updated', 'inserted')) AS action,
         {_CONDITIONS}
     FROM (
         SELECT true AS old, id, city, {_CONDITIONS} FROM weather_readings
@@ -196,6 +197,10 @@ COVERAGE = """
         (epoch_us(last_fetch) - epoch_us(first_fetch)) / 3600000000 AS hours_covered
     FROM weather_readings GROUP BY city ORDER BY city"""
 
+LEGACY_COVERAGE = """
+    SELECT city, count(*) AS total_fetches, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+    FROM weather_legacy GROUP BY city ORDER BY city"""
+
 CITY_TREND = """
     SELECT fetched_at, temperature, humidity, description FROM weather_readings
     WHERE city = 'Nairobi' ORDER BY fetched_at, id"""

@@ -66,13 +66,18 @@ class WeatherStore(Store):
     def load(self, readings: DataFrame) -> int:
         """Fill a new store with readings that already have ids, and return their number."""
         if self.manifest.marks.get(_LAST_ID) is not None:
-            raise UnusableInput(f"{self.manifest.root.location} has given out ids already, so readings cannot bring theirs")
+            raise UnusableInput(f"{self.manifest.root.location} has given out ids already, so it cannot be loaded")
         change = self._stage_numbered(readings)
         self.commit(change)
         return change.rows
 
     def stage_readings(self, rows: DataFrame, order: str) -> Change:
-        """Stage new readings under the next ids, given out in the order of a unique integer column."""
+        """Stage new readings under the next ids, given out in the order of a unique integer column.
+
+        Rows that have no ``fetched_at`` column are stamped with the present.
+        """
+        if "fetched_at" not in rows.columns:
+            rows = rows.withColumn("fetched_at", self.layout.stored_time(F.lit(in_utc())))
         return self._stage_numbered(number_by_key(rows, order, "id", start=self.manifest.marks.get(_LAST_ID, 0) + 1))
 
     def stage_migration_rejects(self, rows: DataFrame, source: str) -> Change:
@@ -109,9 +114,10 @@ class WeatherStore(Store):
         if "response_id" not in rows.columns:
             rows = rows.withColumn("response_id", F.lit(None).cast("long"))
         incomplete = F.count_if(F.isnull("id") | F.isnull("city") | F.isnull("fetched_at"))
-        change = self.stage(READINGS, rows, last_id=F.max("id"), last_response=F.max("response_id"), incomplete=incomplete)
+        metrics = {"last_id": F.max("id"), "last_response": F.max("response_id"), "incomplete": incomplete}
+        change = self.stage(READINGS, rows, **metrics)
         if change.metrics["incomplete"]:
-            raise UnusableInput(f"{change.metrics['incomplete']} readings lack an id, a city or a time; none were stored")
+            raise UnusableInput(f"{change.metrics['incomplete']} readings lack an id, a city or a time")
         return replace(change, marks={_LAST_ID: change.metrics["last_id"]}) if change.rows else change
 
     def _days(self, first: datetime | None = None, last: datetime | None = None) -> list[str]:

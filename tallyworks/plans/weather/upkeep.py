@@ -10,7 +10,9 @@ from tallyworks.plans.weather.store import READINGS, REJECTS, WeatherStore
 from tallyworks.session import checkpointed
 
 
-def run_upkeep(store: WeatherStore, responses: DataFrame, keep_days: int = 30, now: datetime | None = None) -> DataFrame:
+def run_upkeep(
+    store: WeatherStore, responses: DataFrame, keep_days: int = 30, now: datetime | None = None
+) -> DataFrame:
     """Ingest new responses, purge expired readings and merge small files, then account for each city's readings.
 
     Every step commits on its own and does nothing when repeated, so a run that stopped can simply be started again.
@@ -25,7 +27,8 @@ def run_upkeep(store: WeatherStore, responses: DataFrame, keep_days: int = 30, n
     store.compact(READINGS)
     store.compact(REJECTS)
 
-    remaining = store.readings().groupBy("city").agg(F.count("*").alias("kept"), F.max("fetched_at").alias("last_fetch"))
+    per_city = store.readings().groupBy("city")
+    remaining = per_city.agg(F.count("*").alias("kept"), F.max("fetched_at").alias("last_fetch"))
     after = F.coalesce("kept", F.lit(0))
     purged = F.col("rows_before") + F.col("rows_added") - after
     return arrivals.join(remaining, "city", "left").select(

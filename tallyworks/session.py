@@ -25,9 +25,14 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Counts and keys compress so well that a megabyte of them is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep the sketches of a few thousand groups in a hash table instead of sorting their rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A month or two of day folders is listed sooner than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Jobs of many steps, and streams that repeat them, would otherwise compile the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

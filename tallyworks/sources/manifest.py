@@ -55,15 +55,16 @@ class Manifest:
         self._version = 0
         self._tables: dict[str, dict[str, list[str]]] = {}
         self.marks: dict[str, Any] = {}
-        self._made_in_this_run: set[str] = set()
-        self.refresh()
+        # The folders that this run has made, before and after their commit.
+        self._own_staged: set[str] = set()
+        self._own_committed: set[str] = set()
+        if saved := self.root.children("manifests"):
+            self._load(f"manifests/{saved[-1]}")
 
     def refresh(self) -> None:
         """Catch up with commits made elsewhere."""
-        versions = self.root.children("manifests")
-        if versions:
-            saved = json.loads(self.root.read_text(f"manifests/{versions[-1]}"))
-            self._version, self._tables, self.marks = saved["version"], saved["tables"], saved["marks"]
+        while self.root.exists(self._next_file()):
+            self._load(self._next_file())
 
     def tables(self) -> list[str]:
         """The names of the tables that have folders."""
@@ -81,7 +82,7 @@ class Manifest:
     def new_folder(self, table: str) -> str:
         """An unused name, relative to the root, to write to."""
         folder = f"data/{table}-{uuid.uuid4().hex}"
-        self._made_in_this_run.add(folder)
+        self._own_staged.add(folder)
         return folder
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
@@ -97,10 +98,13 @@ class Manifest:
         text = json.dumps({"version": version, "marks": new_marks, "tables": tables}, indent=1, sort_keys=True)
         self.root.create("manifests")
         try:
-            self.root.create_text(f"manifests/{version:010d}.json", text)
+            self.root.create_text(self._next_file(), text)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root.location} was changed by another writer") from error
         self._version, self._tables, self.marks = version, tables, new_marks
+        added = [folder for change in changes for folder in change.added.values()]
+        self._own_committed |= {own for own in self._own_staged if any(folder.startswith(own) for folder in added)}
+        self._own_staged -= self._own_committed
 
     def obsolete_folders(self) -> list[str]:
         """The full paths of folders that were replaced, purged or never committed.
@@ -111,10 +115,17 @@ class Manifest:
         return [self.root.locate(folder) for folder in self._unused(written)]
 
     def reclaim(self) -> None:
-        """Remove the obsolete folders that this run wrote. What earlier runs wrote is never removed."""
-        for folder in self._unused(sorted(self._made_in_this_run)):
+        """Remove the folders that this run both committed and replaced. What earlier runs wrote is never removed."""
+        for folder in self._unused(sorted(self._own_committed)):
             self.root.remove(folder)
-            self._made_in_this_run.discard(folder)
+            self._own_committed.discard(folder)
+
+    def _next_file(self) -> str:
+        return f"manifests/{self._version + 1:010d}.json"
+
+    def _load(self, file: str) -> None:
+        saved = json.loads(self.root.read_text(file))
+        self._version, self._tables, self.marks = saved["version"], saved["tables"], saved["marks"]
 
     def _unused(self, written: list[str]) -> list[str]:
         current = {folder for held in self._tables.values() for folders in held.values() for folder in folders}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.errors import ConfigurationError
 from tallyworks.session import small_table, staged_briefly
 from tallyworks.sources.manifest import WHOLE, Change, Manifest
 
@@ -40,18 +41,24 @@ def buckets_for(source_bytes: int) -> int:
 class Store:
     """Tables under one root, created if absent. Changes are staged first and take effect together on commit.
 
-    A table keeps the partitioning that it was created with. One writer at a time is expected; a second one fails
-    at its commit.
+    A table keeps the columns and the partitioning that it was created with. One writer at a time is expected; a
+    second one fails at its commit.
     """
 
     def __init__(self, spark: SparkSession, root: str, *tables: Table):
         self.spark = spark
         self.manifest = Manifest(spark, root)
         self._tables = {table.name: table for table in tables}
-        known = self.manifest.marks.get("partitioning", {})
-        self._partitioning = {table.name: table.partition_by for table in tables} | known
-        if self._partitioning != known:
-            self.manifest.commit(marks={"partitioning": self._partitioning})
+        known = self.manifest.marks.get("definitions", {})
+        declared = {
+            table.name: {"schema": table.schema.simpleString(), "partition_by": table.partition_by} for table in tables
+        }
+        for name in declared.keys() & known.keys():
+            if declared[name]["schema"] != known[name]["schema"]:
+                raise ConfigurationError(f"The table {name} at {root} has other columns: {known[name]['schema']}")
+        if declared.keys() - known.keys():
+            self.manifest.commit(marks={"definitions": declared | known})
+        self._partitioning = {name: definition["partition_by"] for name, definition in (declared | known).items()}
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table, or of some of its partitions."""

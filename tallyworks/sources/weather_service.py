@@ -74,7 +74,8 @@ def ask(cities: DataFrame, service: Service, tasks: int, requests_at_once: int =
     arrow_schema = to_arrow_schema(schema)
 
     def respond(city: Mapping[str, Any]) -> dict[str, Any]:
-        asked = {"response_id": city["list_no"], "city_query": city["city_query"], "fetched_at": datetime.now(timezone.utc)}
+        now = datetime.now(timezone.utc)
+        asked = {"response_id": city["list_no"], "city_query": city["city_query"], "fetched_at": now}
         try:
             answer = service(city)
         except Exception as error:

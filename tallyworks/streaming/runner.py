@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.operators.quantiles import approximate_quantiles, for_sketching
 from tallyworks.session import scratch_folder
 from tallyworks.sources.datasets import SCHEMAS, read_parquet
 from tallyworks.sources.folders import Folder
@@ -71,7 +72,8 @@ def replay(
     first column, is delivered to a new folder range by range, and the job resumes after each delivery.
     """
     rows = read_parquet(spark, path, table)
-    state_partitions = max(spark.sparkContext.defaultParallelism, Folder(spark, path).size() // _BYTES_PER_STATE_PARTITION)
+    size = Folder(spark, path).size()
+    state_partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
     files = len(rows.inputFiles())
     if files >= max(batches, 2) and not in_order:
         job = define_job(read_stream(spark, path, table, math.ceil(files / batches)))
@@ -89,7 +91,8 @@ def replay(
 
 def _ranges(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """Consecutive ranges of a key that hold about equally many rows, and together all of them."""
-    starts = rows.agg(F.percentile_approx(key, [index / count for index in range(count)], 100)).first()[0] or []
+    quantiles = approximate_quantiles(F.col(key), [index / count for index in range(count)], rank_error=0.02)
+    starts = for_sketching(rows).agg(quantiles).first()[0] or []
     ranges = []
     for start, end in pairwise([None, *sorted(set(starts[1:])), None]):
         from_start = rows if start is None else rows.where(F.col(key) >= start)

@@ -156,7 +156,9 @@ def _per_city_job(state: DataFrame, root: str, buckets: int, keep: str | None =
     return _job(state, root, upsert, lambda: store.read(table.name))
 
 
-def _job(stream: DataFrame, root: str, write: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]) -> StreamJob:
+def _job(
+    stream: DataFrame, root: str, write: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
+) -> StreamJob:
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/progress")
     return StreamJob(stream.sparkSession, writer.foreachBatch(write), read)
 

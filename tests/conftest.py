@@ -24,7 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with a half-hour offset and summer time, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tests", "local[*]", conf)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -14,13 +14,15 @@ RECORD = 'aLEX Example ,40,F,O+,Flu,2024-01-02,Kim Example,"Hill, and ""Dale""",
 
 @pytest.fixture
 def records(spark):
-    texts = {5: RECORD, 7: RECORD.replace("40", "forty"), 70_000: RECORD, 9: '"' + RECORD, 8: RECORD.replace("40", "41")}
+    in_words, older = RECORD.replace("40", "forty"), RECORD.replace("40", "41")
+    texts = {5: RECORD, 7: in_words, 70_000: RECORD, 9: '"' + RECORD, 8: older}
     return table(spark, "health_csv", [{"record_no": no, "record_text": text} for no, text in texts.items()])
 
 
 def test_every_record_is_either_loaded_or_quarantined(records, root):
     loaded = admissions.load(records, root)
-    assert_rows(loaded.read("admissions").select("record_no", "row_index", "age"), [(5, 0, 40), (8, 1, 41), (70_000, 2, 40)])
+    numbered = loaded.read("admissions").select("record_no", "row_index", "age")
+    assert_rows(numbered, [(5, 0, 40), (8, 1, 41), (70_000, 2, 40)])
     expected = [(7, RECORD.replace("40", "forty"), "age is not a valid int"), (9, '"' + RECORD, "wrong quoting")]
     assert_rows(loaded.read("rejects"), expected)
 

@@ -48,13 +48,18 @@ def assert_stratified(split: pd.DataFrame) -> None:
 
 
 def test_cleaning_fills_only_job_and_education_and_keeps_every_client(spark, root):
-    rows = [{"row_id": 1, "job": "b", "balance": math.nan}, {"row_id": 2, "job": "", "marital": "single"}, {"row_id": 3}]
+    rows = [
+        {"row_id": 1, "job": "b", "balance": math.nan},
+        {"row_id": 2, "job": "", "marital": "single"},
+        {"row_id": 3},
+    ]
     targets = small_table(spark, [(1, "Yes"), (9, "no")], "row_id long, y string")
     cleaned = run_cleaning(Campaign(table(spark, "campaign_features", rows), targets), root)
     expected = [(1, "b", None, None, None, "Yes"), (2, "", None, "single", None, None), (3, "", None, None, None, None)]
     assert_rows(cleaned.read("clients").select("row_id", "job", "education", "marital", "balance", "y"), expected)
     assert_rows(cleaned.read("fills"), [("job", ""), ("education", None)])
-    assert_rows(cleaned.read("profile").where("column_name = 'job'").select("stage", "missing"), [("raw", 1), ("clean", 0)])
+    missing_jobs = cleaned.read("profile").where("column_name = 'job'").select("stage", "missing")
+    assert_rows(missing_jobs, [("raw", 1), ("clean", 0)])
 
 
 def test_the_split_covers_all_model_rows(spark, sample_tables, clients):

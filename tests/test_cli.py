@@ -16,7 +16,8 @@ def run(spark, capsys):
 
 
 def test_the_weather_job_takes_its_locations_from_the_settings(spark, configure, tmp_path, run):
-    configure({f"spark.tallyworks.weather.{name}": tmp_path / name for name in ("store", "responses", "legacy", "export")})
+    locations = ("store", "responses", "legacy", "export")
+    configure({f"spark.tallyworks.weather.{name}": tmp_path / name for name in locations})
     responses(spark, response(1, "Alby"), response(2, body="")).write.parquet(str(tmp_path / "responses"))
 
     assert "migrate: 0 rows" in run("weather", "--export", "--migrate")

@@ -55,7 +55,8 @@ def test_baskets_without_two_items_give_nothing(spark, lonely):
 def test_a_task_multiplies_exactly_beyond_the_range_of_doubles(baskets):
     cells = pa.list_(pa.struct([("item", pa.int64()), ("weight", pa.int64())]))
     left = pa.array([list(basket.items()) for basket in baskets], cells)
-    batch = pa.record_batch({"tile": np.zeros(len(left), np.int64), "left": left, "right": pa.array([[]] * len(left), cells)})
+    right = pa.array([[]] * len(left), cells)
+    batch = pa.record_batch({"tile": np.zeros(len(left), np.int64), "left": left, "right": right})
     expected = Counter()
     for basket in baskets:
         expected.update({(a, b): basket[a] * basket[b] for a in basket for b in basket if a < b})

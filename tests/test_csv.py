@@ -6,7 +6,6 @@ import random
 from datetime import date
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.csv_records import infer_types, parse_records
@@ -17,7 +16,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.examples import at, stop_at_commit
 
 SCHEMA = schema_of(name="string", age="integer", bill="double", day="date")
-AWKWARD = [" padded ", "a,b", 'say "hi"', '"', "back\\slash\\", 'c\\"d', "two\nlines", "cr\r\nlf", "\r", "#", "żółć", "NaN"]
+AWKWARD = [" pad ", "a,b", 'say "hi"', '"', "back\\slash\\", 'c\\"d', "two\nlines", "cr\r\nlf", "\r", "#", "żół", "NaN"]
 
 
 def records(spark, texts):
@@ -106,7 +105,7 @@ def test_only_a_finished_export_replaces_the_earlier_one(spark, root):
 
 
 def test_files_give_their_records_as_written_and_in_order(spark, tmp_path, any_size):
-    (tmp_path / "1.csv").write_bytes('﻿Full Name,Age\r\n"two\r\nlines",1\r\nst"ray,2\r\n\r\n"a,b"\r\n'.encode())
+    (tmp_path / "1.csv").write_bytes('\ufeffFull Name,Age\r\n"two\r\nlines",1\r\nst"ray,2\r\n\r\n"a,b"\r\n'.encode())
     (tmp_path / "2.csv").write_bytes(b'"Full Name","Age"\n padded ,\nx,3,4')
     texts = ['"two\r\nlines",1', 'st"ray,2', '"a,b"', " padded ,", "x,3,4"]
     assert_rows(read_records(spark, str(tmp_path), ["Full Name", "Age"]), enumerate(texts, start=1))

@@ -76,7 +76,8 @@ def test_times_are_written_in_utc_even_in_an_hour_that_the_session_zone_skips(sp
 def test_only_exactly_written_real_times_are_parsed(spark):
     unreadable = ["", "unknown", "2025-02-30 01:00:00", "2025-01-03 10", "2025-1-03 10:00:00", "2025-01-03 24:00:00"]
     unreadable += ["2025-01-03T10:00:00", " 2025-01-03 10:00:00", "2025-01-03 10:00:00\n", "0000-01-03 10:00:00"]
-    check(spark, "string", parse_utc_text, {"2024-02-29 23:59:59": utc(2024, 2, 29, 23, 59, 59), **dict.fromkeys(unreadable)})
+    cases = {"2024-02-29 23:59:59": utc(2024, 2, 29, 23, 59, 59), **dict.fromkeys(unreadable)}
+    check(spark, "string", parse_utc_text, cases)
 
 
 def test_hours_start_on_the_utc_hour(spark):
@@ -99,4 +100,5 @@ def test_only_real_numbers_are_finite(spark):
 
 
 def test_recoding_is_exact(spark):
-    check(spark, "string", lambda value: recode(value, {"no": 0, "yes": 1}), {"no": 0, "yes": 1, "Yes": None, None: None})
+    codes = {"no": 0, "yes": 1}
+    check(spark, "string", lambda value: recode(value, codes), {**codes, "Yes": None, None: None})

@@ -23,8 +23,13 @@ def market_of(spark, postings, links=(), companies=()) -> JobMarket:
 
 @pytest.fixture
 def untidy(spark) -> JobMarket:
-    postings = [posting(1, salary=100.0, remote=True, company=1), posting(2, "data analyst", math.nan, company=7), posting(3)]
-    links = [(1, 1), (1, 1), (1, 2), (1, 3), (2, 3), (2, 4), (3, 9), (8, 2), (None, 1), (None, 2), (None, None), (None, None)]
+    postings = [
+        posting(1, salary=100.0, remote=True, company=1),
+        posting(2, "data analyst", math.nan, company=7),
+        posting(3),
+    ]
+    links = [(1, 1), (1, 1), (1, 2), (1, 3), (2, 3), (2, 4), (3, 9), (8, 2)]
+    links += [(None, 1), (None, 2), (None, None), (None, None)]
     return market_of(spark, postings, links, [(1, "Acme")])
 
 
@@ -73,7 +78,8 @@ def test_the_premium_compares_rounded_means_within_a_family(spark):
 
 def test_the_median_of_an_even_group_lies_midway(spark, any_size):
     amounts = [1.0, 2.0, 3.0, 10.0, math.inf, None]
-    market = market_of(spark, [posting(9, "Senior A", 1e200), *[posting(id, None, pay) for id, pay in enumerate(amounts)]])
+    untitled = [posting(id, None, pay) for id, pay in enumerate(amounts)]
+    market = market_of(spark, [posting(9, "Senior A", 1e200), *untitled])
     assert_rows(salaries.by_seniority(market), [(1, None, 4, 4.0, 3.0), (2, "Senior A", 1, 1e200, 1e200)], ordered=True)
 
 

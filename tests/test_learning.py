@@ -16,7 +16,7 @@ CATEGORIES = "id int, word string, day int"
 
 @pytest.mark.parametrize("inline_limit", [100, 2], ids=["as constants", "by joins"])
 def test_codes_follow_code_points_and_numeric_order(spark, inline_limit):
-    seen = small_table(spark, [(0, "b", 10), (1, "B", 2), (2, "\U0001f600", 2), (3, "～", -1)], CATEGORIES)
+    seen = small_table(spark, [(0, "b", 10), (1, "B", 2), (2, "\U0001f600", 2), (3, "\uff5e", -1)], CATEGORIES)
     book = CodeBook.fit(seen, ["word", "day"], inline_limit)
     assert_rows(book.encode(seen), [(0, 1, 2), (1, 0, 1), (2, 3, 1), (3, 2, 0)])
     unseen = small_table(spark, [(4, "b ", 3)], CATEGORIES)

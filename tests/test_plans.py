@@ -35,7 +35,8 @@ def skew_matters(configure, distributed):
 
 def links_with_a_hot_posting(spark) -> DataFrame:
     job = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(job.alias("job_id"), F.pmod(F.xxhash64("id"), 260).alias("skill_id"))
+    skill = F.pmod(F.xxhash64("id"), 260)
+    return spark.range(60_000, numPartitions=8).select(job.alias("job_id"), skill.alias("skill_id"))
 
 
 def test_role_and_salary_filters_reach_the_scan_of_the_postings(spark, sample_tables, plan_of):

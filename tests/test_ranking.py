@@ -52,7 +52,8 @@ def test_running_totals_carry_across_slices(scores):
 
 def test_numbering_by_key_holds_for_dense_sparse_and_extreme_keys(spark):
     rng = random.Random(3)
-    keys = {-(2**63), 2**63 - 1, *range(-3, 4), *range(65530, 65540), *(rng.getrandbits(63) - 2**62 for _ in range(200))}
+    scattered = [rng.getrandbits(63) - 2**62 for _ in range(200)]
+    keys = {-(2**63), 2**63 - 1, *range(-3, 4), *range(65530, 65540), *scattered}
     numbered = number_by_key(small_table(spark, [(key,) for key in keys], "key long"), "key", "number", start=2**40)
     assert_rows(numbered, [(key, number) for number, key in enumerate(sorted(keys), start=2**40)])
 

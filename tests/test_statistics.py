@@ -32,7 +32,8 @@ def test_quantiles_match_numpy_in_every_group(spark, any_size):
 
 
 def test_means_round_as_the_amounts_are_written(spark):
-    amounts = {"half": [1.0, 1.01], "negative": [-1.0, -1.01], "huge": [1e300, 3e300], "none": [None], "cents": [0.1] * 3}
+    amounts = {"half": [1.0, 1.01], "negative": [-1.0, -1.01], "cents": [0.1] * 3}
+    amounts |= {"huge": [1e300, 3e300], "none": [None]}
     rows = [(key, part, value) for key, values in amounts.items() for part, value in enumerate(values)]
     parts = small_table(spark, rows, "key string, part int, x double").groupBy("key", "part")
     means = regroup(parts.agg(*total_columns(F.col("x"))), ["key"]).select("key", mean(2))
@@ -47,7 +48,12 @@ def test_midpoints_and_percent_changes_round_halves_away_from_zero(spark):
 
 
 def test_describe_matches_pandas(spark, any_size):
-    rows = [(1, 1e9 + 0.5, None, 4, "a"), (2, math.nan, None, None, "b"), (3, 1e9 + 1.5, None, None, ""), (10, 1e9, None, None, None)]
+    rows = [
+        (1, 1e9 + 0.5, None, 4, "a"),
+        (2, math.nan, None, None, "b"),
+        (3, 1e9 + 1.5, None, None, ""),
+        (10, 1e9, None, None, None),
+    ]
     df = small_table(spark, rows, "`a.b` int, large double, empty double, single int, text string")
     frame = pd.DataFrame([row[:4] for row in rows], columns=df.columns[:4], dtype=float)
     found = {name: figures for name, *figures in rows_of(describe(df))}
@@ -85,7 +91,8 @@ def test_box_plot(spark, values, expected):
 
 
 def test_without_a_spread_every_other_value_is_an_outlier(spark):
-    df = column_of(spark, [4.0, 5.0, 5.0, 5.0, 5.0, 5.0, 6.0, math.inf, math.nan]).withColumn("empty", F.lit(None).cast("int"))
+    df = column_of(spark, [4.0, 5.0, 5.0, 5.0, 5.0, 5.0, 6.0, math.inf, math.nan])
+    df = df.withColumn("empty", F.lit(None).cast("int"))
     assert_rows(distributions.outliers(df, "id", ["x", "empty"]), [(0, "x", 4.0, "low"), (6, "x", 6.0, "high")])
 
 
@@ -127,7 +134,11 @@ def test_the_smallest_value_wins_a_tied_mode(answers):
 
 
 def test_shares_leave_nulls_out(answers, any_size):
-    expected = [("kind", "B", 1, 2, 40.0, "40.0%"), ("kind", "b", 2, 2, 40.0, "40.0%"), ("kind", "", 3, 1, 20.0, "20.0%")]
+    expected = [
+        ("kind", "B", 1, 2, 40.0, "40.0%"),
+        ("kind", "b", 2, 2, 40.0, "40.0%"),
+        ("kind", "", 3, 1, 20.0, "20.0%"),
+    ]
     assert_rows(category_shares(answers, ["kind", "empty"]), expected)
 
 

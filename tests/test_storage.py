@@ -53,12 +53,19 @@ def test_a_table_keeps_its_first_partitioning(spark, root, store):
     assert_rows(reopened.read("items").where("key = 3"), [(3, "new")])
 
 
+def test_a_table_cannot_be_opened_with_other_columns(spark, root):
+    Store(spark, root, TABLE)
+    with pytest.raises(ConfigurationError, match="other columns"):
+        Store(spark, root, Table("items", schema_of(key="string", value="string")))
+
+
 def test_the_second_of_two_writers_fails_and_changes_nothing(spark, root, store):
     other = Store(spark, root, TABLE)
     store.commit(marks={"first": True})
     with pytest.raises(ConcurrentWrite):
         other.commit(other.stage("items", items(spark, (9, "lost"))))
-    assert Store(spark, root, TABLE).read("items").count() == 4
+    other.manifest.refresh()
+    assert other.manifest.marks["first"] and other.read("items").count() == 4
 
 
 def test_compaction_keeps_the_rows(spark, store):
@@ -75,10 +82,12 @@ def test_a_run_removes_only_what_it_wrote_itself(spark, root, store):
     (own,) = later_run.manifest.folders("items", ["1"])
     later_run.upsert("items", items(spark, (1, "third")), "key")
 
+    pending = later_run.stage("items", items(spark, (2, "not committed yet")))
     later_run.manifest.reclaim()
+    later_run.commit(pending)
     assert Path(earlier).exists() and not Path(own).exists()
     assert later_run.manifest.obsolete_folders() == [earlier]
-    assert later_run.read("items").count() == 4
+    assert later_run.read("items").count() == 5
 
 
 def test_an_unreachable_store_is_named(spark, tmp_path):
@@ -91,7 +100,8 @@ def test_an_unreachable_store_is_named(spark, tmp_path):
 def test_results_are_replaced_as_a_whole_or_not_at_all(spark, root):
     publish(root, {"kept": spark.range(1), "dropped": spark.range(2)})
     with pytest.raises(Exception, match="broken on purpose"):
-        publish(root, {"kept": spark.range(5), "broken": spark.range(1).select(F.raise_error("broken on purpose").cast("int"))})
+        broken = spark.range(1).select(F.raise_error("broken on purpose").cast("int"))
+        publish(root, {"kept": spark.range(5), "broken": broken})
     assert Results(spark, root).read("kept").count() == 1
 
     publish(root, {"kept": items(spark, (1, "a"))})

@@ -35,7 +35,8 @@ def test_a_replayed_batch_of_responses_is_stored_once(spark, root, deliver, comm
 
 
 def test_a_late_reading_never_replaces_a_newer_one(deliver):
-    deliver(weather.latest_readings, reading(1, "Alby", 5, 10), reading(2, "Brel", 5, 10), reading(3, "Corm", 0), buckets=3)
+    first = [reading(1, "Alby", 5, 10), reading(2, "Brel", 5, 10), reading(3, "Corm", 0)]
+    deliver(weather.latest_readings, *first, buckets=3)
     with stop_at_commit():
         deliver(weather.latest_readings, reading(4, "Alby", 4, 20), reading(5, "Brel", 5, None))
     latest = deliver(weather.latest_readings).select("city", "id", "temperature")
@@ -45,7 +46,8 @@ def test_a_late_reading_never_replaces_a_newer_one(deliver):
 def test_alerts_are_raised_and_cleared_by_newer_readings_only(deliver):
     stormy = reading(1, "Alby", 5, 25.01, humidity=81, wind_speed=10)
     first = deliver(weather.active_alerts, stormy, reading(2, "Brel", 5, 0), reading(3, "Corm", 5, 30), buckets=3)
-    assert_rows(first.select("city", "alert", "observed"), [("Alby", "warm", 25.01), ("Alby", "humidity", 81.0), ("Corm", "warm", 30.0)])
+    raised = [("Alby", "warm", 25.01), ("Alby", "humidity", 81.0), ("Corm", "warm", 30.0)]
+    assert_rows(first.select("city", "alert", "observed"), raised)
     second = deliver(weather.active_alerts, reading(4, "Alby", 6), reading(5, "Brel", 4, 40), reading(6, "Corm", 4, 0))
     assert_rows(second, [("Corm", "warm", 30.0, 3, at(5))])
 

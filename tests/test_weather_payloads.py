@@ -78,9 +78,9 @@ def test_each_bad_body_names_its_fault(spark):
 
     good = named('"cod": 200')
     faults = {
-        NOT_JSON: [None, "", "<html>", good[:-1], good + "x", good + "}", good + good, f"{good},{good}", f"[{good}]", "5"]
+        NOT_JSON: [None, "", "<html>", "5", good[:-1], good + "x", good + "}", good * 2, f"{good},{good}", f"[{good}]"]
         + ["{'name': 'A'}", with_temperature("NaN"), good + "]}", good + ',"a":1']
-        + [named(member) for member in ('"clouds": 75', '"main": []', '"sys": ""', '"weather": {}', '"weather": ["a"]')],
+        + [named(text) for text in ('"clouds": 75', '"main": []', '"sys": ""', '"weather": {}', '"weather": ["a"]')],
         "name is missing": ["{}", "null", '{"name": null}', '{"Name": "A"}'],
         "weather is an empty list": [named('"weather": []')],
         bad("name"): ['{"name": 5}', '{"name": {}}', '{"name": true}'],

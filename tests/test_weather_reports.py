@@ -67,7 +67,8 @@ def test_temperature_change_does_not_skip_nulls(history):
 def test_the_hourly_trend_includes_its_lower_bound_and_has_no_upper_one(spark):
     temperatures = {-0.001: 50, 0: -1.0, 0.99: -1.01, 30: None}
     rows = readings(spark, *[reading(1, "Alby", hours, value) for hours, value in temperatures.items()])
-    assert_rows(reports.hourly_trend(rows, "Alby", now=at(24)), [(at(0), -1.01, None), (at(30), None, None)], ordered=True)
+    expected = [(at(0), -1.01, None), (at(30), None, None)]
+    assert_rows(reports.hourly_trend(rows, "Alby", now=at(24)), expected, ordered=True)
 
 
 def test_the_latest_view_shows_readings_appended_later(spark, root):
