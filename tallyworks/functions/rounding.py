@@ -21,7 +21,10 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     """
     # One more digit, cut off and not rounded, is all that rounding needs to know.
     scale = 10 ** (digits + 1)
-    return F.round(_whole_quotient(numerator * Decimal(scale), denominator), -1) / scale
+    scaled = numerator * Decimal(scale)
+    # Dividing decimals is slow. Over a whole denominator, the whole part of the numerator gives the same quotient.
+    in_64_bits = _whole_quotient(scaled.try_cast("long"), F.when(denominator % 1 == 0, denominator))
+    return F.round(F.coalesce(in_64_bits, _whole_quotient(scaled, denominator)), -1) / scale
 
 
 def rounded_mean(value: Column, digits: int) -> Column:

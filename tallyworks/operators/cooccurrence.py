@@ -3,18 +3,19 @@
 With a matrix A of how often each basket holds each item, the pair counts are the cells of AᵀA. Every task multiplies
 its own baskets and hands on only the sums, so what is shuffled depends on the catalogue and not on the baskets.
 
-A large catalogue is hashed into blocks, and the product is taken one tile, a pair of blocks, at a time. No row and no
-matrix is then wider than two blocks, however many items one basket holds.
+A large catalogue is hashed into blocks, and the product is taken one tile, a pair of blocks, at a time. No matrix is
+then wider than two blocks, however many items one basket holds.
 """
 
 import math
 import sys
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import groupby
+from operator import add, itemgetter
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from tallyworks.session import checkpointed, staged
 
 BLOCK_ITEMS = 512
 
+# A cell stands on the left (-1) or the right (1) of a tile, or on both sides where a block is multiplied by itself.
+_BOTH_SIDES = 0
+
 # The multiplication travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def pair_counts(df: DataFrame, basket: str, item: str, items: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``item1``, a greater ``item2``, and ``n``, the number of pairs of rows that put them in one basket.
 
-    Items are integers, and ``items`` is an upper bound on how many different ones there are. Repeated rows multiply.
+    Baskets and items are integers, and there are at most ``items`` different items. Repeated rows multiply.
     """
     return _product(_weights(df, basket, item), math.ceil(items / block_items))
 
@@ -70,62 +74,61 @@ def _weights(df: DataFrame, basket: str, item: str) -> DataFrame:
 
 
 def _product(weights: DataFrame, blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks)) if blocks > 1 else F.lit(0).cast("long")
-    rows = weights.groupBy("basket", block.alias("block")).agg(F.collect_list(F.struct("item", "weight")).alias("left"))
-    # A tile on the diagonal multiplies a block by itself and needs no right-hand side.
-    tiles = rows.select((F.col("block") * (blocks + 1)).alias("tile"), "left", F.slice("left", 1, 0).alias("right"))
-    if blocks > 1:
-        others = rows.withColumnsRenamed({"block": "later_block", "left": "right"})
-        across = rows.join(others, "basket").where(F.col("block") < F.col("later_block"))
-        tile = F.col("block") * blocks + F.col("later_block")
-        tiles = tiles.unionByName(across.select(tile.alias("tile"), "left", "right"))
-        tiles = tiles.hint("rebalance", "tile").sortWithinPartitions("tile")
-    sums = tiles.mapInArrow(_multiply, "item1 long, item2 long, n long")
-    return sums.groupBy("item1", "item2").agg(F.sum("n").alias("n"))
-
-
-def _multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the product: the non-zero cells above the diagonal, summed over its baskets per tile."""
-    for _, chunks in groupby(_cut_at_tiles(batches), key=lambda chunk: chunk["tile"][0].as_py()):
-        items, sums = np.empty(0, np.int64), np.empty((0, 0), np.int64)
-        for chunk in chunks:
-            chunk_items, chunk_sums = _chunk_product(chunk)
-            merged = np.union1d(items, chunk_items)
-            items, sums = merged, _widened(sums, items, merged) + _widened(chunk_sums, chunk_items, merged)
+    """Send each cell to the tiles that it takes part in, with the side that it stands on, and multiply there."""
+    if blocks <= 1:
+        cells = weights.withColumns({"tile": F.lit(0), "side": F.lit(_BOTH_SIDES)})
+    else:
+        block, other = F.pmod(F.xxhash64("item"), blocks), F.col("other_block")
+        cells = weights.join(weights.select("basket", block.alias("other_block")).distinct(), "basket")
+        tile = F.least(block, other) * blocks + F.greatest(block, other)
+        cells = cells.withColumns({"tile": tile, "side": F.signum(block - other)})
+
+    # Few tiles are each dealt out to many tasks by basket; many tiles need no further splitting.
+    lanes = math.ceil(16 * int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")) / max(blocks, 1) ** 2)
+    return (
+        cells.select(*[F.col(name).cast("long").alias(name) for name in ("tile", "basket", "side", "item", "weight")])
+        .repartition("tile", F.pmod(F.xxhash64("basket"), lanes))
+        .sortWithinPartitions("tile", "basket")
+        .mapInPandas(_multiply, "item1 long, item2 long, n long")
+        .groupBy("item1", "item2")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def _multiply(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One task's share of the product: per tile, the non-zero sums over its baskets above the diagonal."""
+    chunks = (chunk for cells in _in_whole_baskets(batches) for chunk in cells.groupby("tile"))
+    for _, tile_chunks in groupby(chunks, key=itemgetter(0)):
+        sums = pd.DataFrame(index=pd.RangeIndex(0), columns=pd.RangeIndex(0), dtype=np.int64)
+        for _, cells in tile_chunks:
+            sums = add(*sums.align(_pair_matrix(cells), fill_value=0))
         first, second = np.nonzero(np.triu(sums, 1))
-        yield pa.record_batch([items[first], items[second], sums[first, second]], names=["item1", "item2", "n"])
+        yield pd.DataFrame({"item1": sums.index[first], "item2": sums.index[second], "n": sums.values[first, second]})
 
 
-def _cut_at_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_whole_baskets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hold back the last basket of each batch, since the next batch may continue it."""
+    unfinished = None
     for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["tile"].to_numpy(), prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
-def _chunk_product(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted items of a chunk and the symmetric matrix of their pair counts, as sparse left times dense right."""
-    on_diagonal = len(chunk["right"].flatten()) == 0
-    left_rows, left_items, left_weights = _cells(chunk["left"])
-    right_rows, right_items, right_weights = _cells(chunk["left" if on_diagonal else "right"])
-    items = np.union1d(left_items, right_items)
-    right = np.zeros((chunk.num_rows, len(items)), np.int64)
-    right[right_rows, np.searchsorted(items, right_items)] = right_weights
+        cells = pd.concat([unfinished, batch], ignore_index=True)
+        is_last = (cells["tile"] == cells["tile"].iat[-1]) & (cells["basket"] == cells["basket"].iat[-1])
+        yield cells[~is_last]
+        unfinished = cells[is_last]
+    if unfinished is not None:
+        yield unfinished
+
+
+def _pair_matrix(cells: pd.DataFrame) -> pd.DataFrame:
+    """The symmetric pair counts of some baskets in one tile: a sparse left side times a dense right one."""
+    rows, baskets = pd.factorize(cells["basket"])
+    columns, items = pd.factorize(cells["item"], sort=True)
+    weights, side = cells["weight"].to_numpy(), cells["side"].to_numpy()
+    right = np.zeros((len(baskets), len(items)), np.int64)
+    right[rows, columns] = weights * (side >= _BOTH_SIDES)
 
     sums = np.zeros((len(items), len(items)), np.int64)
-    by_item = np.argsort(left_items, kind="stable")
-    for index, cells in enumerate(np.split(by_item, np.searchsorted(left_items[by_item], items[1:]))):
-        sums[index] = np.einsum("i,ij->j", left_weights[cells], right[left_rows[cells]])
-    return items, sums if on_diagonal else sums + sums.T
-
-
-def _cells(baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    items, weights = baskets.flatten().flatten()
-    return baskets.value_parent_indices().to_numpy(), items.to_numpy(), weights.to_numpy()
-
-
-def _widened(sums: np.ndarray, items: np.ndarray, all_items: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(all_items), len(all_items)), np.int64)
-    places = np.searchsorted(all_items, items)
-    wide[np.ix_(places, places)] = sums
-    return wide
+    by_item = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns))[:-1])
+    for column, own in enumerate(by_item):
+        if side[own[0]] <= _BOTH_SIDES:
+            sums[column] = np.einsum("i,ij->j", weights[own], right[rows[own]])
+    return pd.DataFrame(sums if side[0] == _BOTH_SIDES else sums + sums.T, items, items)

@@ -32,18 +32,16 @@ def parse_records(records: DataFrame, text: str, schema: StructType) -> DataFram
 
     An empty field, quoted or not, is null. Nothing is trimmed.
     """
-    texts = {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(schema.names)}
-    split = _with_fields(records, text, len(schema)).withColumns(texts)
-
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    values = {name: _typed(column(name), kind) for name, kind in types.items() if kind != "string"}
-    mistyped = [
-        F.when(column(name).isNotNull() & value.isNull(), f"{name} is not a valid {types[name]}")
-        for name, value in values.items()
-    ]
-    problem = F.coalesce("problem", *mistyped).alias("problem")
-    parsed = F.struct(*[values.get(name, column(name)).alias(name) for name in schema.names], problem)
-    return split.select(*records.columns, evaluated_once(parsed).alias("_parsed")).select(*records.columns, "_parsed.*")
+    texts, values, mistyped = {}, {}, []
+    for index, field in enumerate(schema):
+        name, kind, written = field.name, field.dataType.simpleString(), f"_text{index}"
+        texts[written] = _unquoted(F.get("_fields", index))
+        values[name] = F.col(written) if kind == "string" else _typed(F.col(written), kind)
+        if kind != "string":
+            mistyped.append(F.when(F.isnotnull(written) & column(name).isNull(), f"{name} is not a valid {kind}"))
+    typed = _with_fields(records, text, len(schema)).withColumns(texts).withColumns(values)
+    problem = evaluated_once(F.coalesce("problem", *mistyped))
+    return typed.select(*records.columns, *map(column, schema.names), problem.alias("problem"))
 
 
 def infer_types(records: DataFrame, text: str, header: Sequence[str]) -> DataFrame:

@@ -1,8 +1,7 @@
 import random
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,14 +50,12 @@ def test_baskets_without_two_items_give_nothing(spark, lonely):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.dictionaries(st.integers(-5, 5), st.integers(1, 10**8), min_size=1), min_size=1, max_size=12))
+@given(st.lists(st.dictionaries(st.integers(-5, 5), st.integers(1, 8 * 10**8), min_size=1), min_size=1, max_size=12))
 def test_a_task_multiplies_exactly_beyond_the_range_of_doubles(baskets):
-    cells = pa.list_(pa.struct([("item", pa.int64()), ("weight", pa.int64())]))
-    left = pa.array([list(basket.items()) for basket in baskets], cells)
-    right = pa.array([[]] * len(left), cells)
-    batch = pa.record_batch({"tile": np.zeros(len(left), np.int64), "left": left, "right": right})
+    rows = [(0, number, 0, *cell) for number, basket in enumerate(baskets) for cell in basket.items()]
+    cells = pd.DataFrame(rows, columns=["tile", "basket", "side", "item", "weight"])
     expected = Counter()
     for basket in baskets:
         expected.update({(a, b): basket[a] * basket[b] for a in basket for b in basket if a < b})
-    (sums,) = _multiply([batch.slice(0, 1), batch.slice(1)])
-    assert {(row["item1"], row["item2"]): row["n"] for row in sums.to_pylist()} == expected
+    (sums,) = _multiply(cells[start : start + 3] for start in range(0, len(cells), 3))
+    assert {(a, b): n for a, b, n in sums.itertuples(index=False)} == expected

@@ -30,7 +30,9 @@ def utc(*fields: int) -> datetime:
 def test_ratios_round_halves_away_from_zero(spark):
     rng = random.Random(1)
     just_below_half = (Decimal("4999999999.99"), 10**12)
-    rows = [(Decimal(rng.randint(-9999, 9999)) / 100, rng.randint(1, 8)) for _ in range(500)] + [just_below_half]
+    beyond_64_bits = (Decimal("-9999995000000000.00"), 10**12)
+    rows = [(Decimal(rng.randint(-9999, 9999)) / 100, rng.randint(1, 8)) for _ in range(500)]
+    rows += [just_below_half, beyond_64_bits]
     expected = [math.copysign(int(abs(Fraction(a)) * 100 / b + Fraction(1, 2)) / 100, a) for a, b in rows]
     assert evaluate(spark, "a decimal(18,2), b long", rows, rounded_ratio(F.col(A), F.col(B), 2)) == expected
 
