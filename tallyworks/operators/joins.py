@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import fits_in_broadcast
+
+MAX_HOT_KEYS = 1000
+_MIN_HOT_ROWS = 2000
+_PROBED_SHARE = 0.01
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on grouping keys, where null is a key like any other."""
@@ -13,11 +19,29 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
 
 
-def without_keys(df: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose combination of keys does not occur in ``held``.
+def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join to a table with at most one row per key, however skewed ``many`` is.
 
-    Copies in ``held`` collapse before they are shuffled. Joining on the keys as one struct gives the join shuffles of
-    its own, which adaptive execution needs in order to split a key that is hot in ``df``.
+    Rows with hot keys are not shuffled. They meet their partners, at most ``MAX_HOT_KEYS`` rows, in a broadcast, and
+    all other rows are joined as usual. Which keys count as hot decides only the route of a row, never the result.
+    Adaptive execution alone would not do: it judges skew by compressed bytes, and copies compress to almost nothing.
     """
-    taken = held.select(*keys).distinct().select(F.struct(*keys).alias("_taken"))
-    return df.join(taken, F.struct(*keys) == F.col("_taken"), "left_anti")
+    keys = list(keys)
+    if fits_in_broadcast(one):
+        return many.join(one, keys, how)
+
+    # Equal keys hash alike only if they also have the same type.
+    common_types = many.select(keys).union(one.select(keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
+    hot = _frequent_values(many, key_hash)
+    if not hot:
+        return many.join(one, keys, how)
+    is_hot = key_hash.isin(hot)
+    in_place = many.where(is_hot).join(F.broadcast(one.where(is_hot)), keys, how)
+    return many.where(~is_hot).join(one, keys, how).union(in_place)
+
+
+def _frequent_values(df: DataFrame, value: Column) -> list:
+    probed = df.select(value.alias("value")).sample(_PROBED_SHARE, seed=0).groupBy("value").count()
+    frequent = probed.where(F.col("count") >= _MIN_HOT_ROWS * _PROBED_SHARE)
+    return [row.value for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]

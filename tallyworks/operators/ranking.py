@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_BITS = 33
 
+_BLOCK_BITS = 12
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The whole first row of each key in the given order."""
@@ -85,11 +87,11 @@ def ranked_per_key(df: DataFrame, keys: Sequence[str], order: Order, name: str =
 def number_by_key(df: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
     """Number rows consecutively from ``start`` in the order of a unique, non-null integer key.
 
-    This needs neither a global sort nor a checkpoint of the rows. Keys that differ only in their last 16 bits form a
-    block, which cannot hold more than 65,536 rows however the keys are spread. Rows are numbered within their block,
+    This needs neither a global sort nor a checkpoint of the rows. Keys that differ only in their last 12 bits form a
+    block, which cannot hold more than 4,096 rows however the keys are spread. Rows are numbered within their block,
     on top of the count of all earlier blocks. ``df`` is read twice, the first time only for its keys.
     """
-    rows = df.withColumn("_block", F.shiftright(F.col(key).cast("long"), 16))
+    rows = df.withColumn("_block", F.shiftright(F.col(key).cast("long"), _BLOCK_BITS))
     blocks = running_total(rows.groupBy("_block").count(), [], ["_block"], F.col("count"))
     offsets = blocks.select("_block", (F.col("running") - F.col("count") + (start - 1)).alias("_before"))
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(key)))

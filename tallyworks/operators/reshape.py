@@ -1,13 +1,12 @@
 """Rearranging rows and columns so that the work on them is shared out well."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.values import column
-from tallyworks.sources.folders import Folder
+from tallyworks.session import estimated_bytes
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -26,8 +25,6 @@ def stack(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a single small file, which one task would read, out to all cores ahead of costly row-by-row
     work. Any larger input is split well enough by its scan and stays as it is."""
-    spark = df.sparkSession
-    files = [] if df.isStreaming else df.inputFiles()
-    if len(files) == 1 and Folder(spark, unquote(files[0])).size() < _ROW_GROUP_BYTES:
-        return df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    if df.isStreaming or estimated_bytes(df) >= _ROW_GROUP_BYTES or len(df.inputFiles()) != 1:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

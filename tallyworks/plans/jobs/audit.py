@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import join_many_to_one
 from tallyworks.operators.reshape import as_rows
 from tallyworks.plans.jobs.market import JobMarket, has_salary
 
@@ -24,14 +25,14 @@ def _total(amount: str, condition: Column | None = None) -> Column:
 def link_audit(market: JobMarket) -> DataFrame:
     """Six findings, each with the ``n`` rows it affects out of the ``total`` of its table.
 
-    Every table is read once. Counts are rolled up from links to postings to companies, so that a posting with very
-    many links or a company with very many postings reaches its join as a single row.
+    Counts are rolled up from links to postings to companies, so that a posting with very many links or a company
+    with very many postings reaches its join as a single row.
     """
     known = F.lit(True).alias("known")
     per_posting = (
-        market.links.groupBy("job_id", "skill_id")
+        join_many_to_one(market.links, market.skills.select("skill_id", known), ["skill_id"], "left")
+        .groupBy("job_id", "skill_id", "known")
         .count()
-        .join(market.skills.select("skill_id", known), "skill_id", "left")
         .groupBy("job_id")
         .agg(
             F.sum("count").alias("links"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cooccurrence import frequent_pairs, pair_counts
+from tallyworks.operators.joins import join_many_to_one
 from tallyworks.operators.ranking import ranked, ranked_per_key, top_k_per_key
 from tallyworks.plans.jobs.market import REMOTE, SKILL, TITLE, JobMarket, highest_first
 
@@ -69,7 +70,7 @@ def frequent_skill_pairs(market: JobMarket, min_share: float = 0.002) -> DataFra
 
 
 def _known_links(market: JobMarket) -> DataFrame:
-    return market.links.join(market.skills, "skill_id", "left_semi")
+    return join_many_to_one(market.links, market.skills, ["skill_id"], "left_semi")
 
 
 def _with_pair_names(market: JobMarket, pairs: DataFrame) -> DataFrame:

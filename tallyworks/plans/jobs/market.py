@@ -3,8 +3,7 @@
 A *link* is a row of the bridge between postings and skills. A *mention* is a link whose skill is in the catalogue;
 repeated links count each time. Text groups exactly, null is a group, and ids that share a name are reported together.
 
-No join is hinted. Facts are summed per id before names are looked up, Spark broadcasts a side only when it has measured
-it as small, and adaptive execution splits a posting with very many links over several tasks.
+Facts are summed per id before names are looked up, so a very common skill or company reaches that join as one row.
 """
 
 from dataclasses import dataclass, replace
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.values import is_finite
+from tallyworks.operators.joins import join_many_to_one
 from tallyworks.session import staged
 from tallyworks.sources.datasets import read_table
 
@@ -52,7 +52,7 @@ class JobMarket:
         """The links whose posting exists, with the posting's columns. Each row stands for ``mentions`` links."""
         if self.joined_links is not None:
             return self.joined_links
-        return self.links.join(self.postings, "job_id").withColumn("mentions", F.lit(1))
+        return join_many_to_one(self.links, self.postings, ["job_id"]).withColumn("mentions", F.lit(1))
 
     def joined_once(self, *columns: str) -> "JobMarket":
         """The same market with its large join done in advance, for a run of reports that use only these columns."""

@@ -6,6 +6,7 @@ Only postings with a finite salary count. Figures are rounded, halves away from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import join_many_to_one
 from tallyworks.operators.quantiles import approximate_quantiles, cumulative_counts, for_sketching, neighbours
 from tallyworks.operators.ranking import ranked
 from tallyworks.operators.totals import mean, midpoint, percent_change, regroup, total_columns
@@ -93,7 +94,7 @@ def approximate_medians(market: JobMarket, rank_error: float = 0.001) -> DataFra
         return groups.agg(F.count("*").alias("n"), median.alias("median_salary"))
 
     postings = market.salaried_postings()
-    mentions = market.with_skill_names(market.links.join(postings, "job_id"))
+    mentions = join_many_to_one(join_many_to_one(market.links, market.skills, ["skill_id"]), postings, ["job_id"])
     return medians(postings, "title", TITLE).unionByName(medians(mentions, "skill", SKILL))
 
 

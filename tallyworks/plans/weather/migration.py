@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.clock import parse_utc_text
-from tallyworks.operators.joins import without_keys
+from tallyworks.operators.joins import join_many_to_one
 from tallyworks.plans.weather.layouts import LEGACY, MEASURES, TYPED
 from tallyworks.plans.weather.store import MIGRATION_REJECTS, READINGS, WeatherStore
 from tallyworks.session import cached, small_table, staged_briefly
@@ -18,6 +18,8 @@ from tallyworks.sources.manifest import Change, is_published
 
 log = logging.getLogger(__name__)
 
+_POLL = ("city", "fetched_at")
+
 
 class Migrated(NamedTuple):
     """Every legacy row was either added, quarantined or skipped."""
@@ -62,7 +64,8 @@ def migrate(store: WeatherStore, legacy: DataFrame, only_missing: bool = False,
         usable = usable.select(*TYPED.schema.names)
         if only_missing:
             held = store.readings(*[datetime(1970, 1, 1) + timedelta(seconds=moment or 0) for moment in span])
-            with staged_briefly(without_keys(usable, held, ["city", "fetched_at"]), "missing") as missing:
+            lacking = join_many_to_one(usable, held.select(*_POLL).distinct(), _POLL, "left_anti")
+            with staged_briefly(lacking, "missing") as missing:
                 readings = store.stage_readings(missing, order="id")
         else:
             readings = store.stage_readings(usable, order="id")

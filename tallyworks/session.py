@@ -108,6 +108,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate of a size. It runs no job, and is huge where Spark cannot tell."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_in_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` in a join of its own accord."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few known rows. Going through Arrow spares it the Python workers that a list would need."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,12 +2,9 @@
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import without_keys
 from tallyworks.plans.health import queries as health
 from tallyworks.plans.jobs import queries as jobs
-from tallyworks.plans.jobs.market import JobMarket
 from tallyworks.plans.weather import queries as weather
 
 
@@ -22,23 +19,6 @@ def plan_of(capsys, configure):
     return explain
 
 
-@pytest.fixture
-def skew_matters(configure, distributed):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-        }
-    )
-
-
-def links_with_a_hot_posting(spark) -> DataFrame:
-    job = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    skill = F.pmod(F.xxhash64("id"), 260)
-    return spark.range(60_000, numPartitions=8).select(job.alias("job_id"), skill.alias("skill_id"))
-
-
 def test_role_and_salary_filters_reach_the_scan_of_the_postings(spark, sample_tables, plan_of):
     roles = plan_of(jobs.jobs_top_skills_by_role(spark, sample_tables))
     assert "In(job_title_short" in roles and "ReadSchema: struct<job_id:bigint,job_title_short:string>" in roles
@@ -58,16 +38,3 @@ def test_latest_readings_are_picked_before_the_shuffle(spark, sample_tables, pla
 def test_a_filter_on_the_verdict_does_not_repeat_the_parsing(spark, sample_tables, plan_of):
     assert plan_of(weather.weather_poll_outcomes(spark, sample_tables)).count("from_json") == 1
     assert plan_of(health.health_first_rows(spark, sample_tables)).count("regexp_extract_all") == 1
-
-
-def test_a_posting_with_a_third_of_the_links_is_split_over_tasks(spark, sample_tables, plan_of, skew_matters):
-    market = JobMarket.read(spark, sample_tables)
-    mentions = JobMarket(market.postings, links_with_a_hot_posting(spark), market.skills, market.companies).mentions()
-    mentions.collect()
-    assert "skew=true" in plan_of(mentions)
-
-
-def test_a_hot_key_is_split_in_an_anti_join(spark, plan_of, skew_matters):
-    missing = without_keys(links_with_a_hot_posting(spark), spark.range(1, 100).toDF("job_id"), ["job_id"])
-    missing.collect()
-    assert "skew=true" in plan_of(missing)

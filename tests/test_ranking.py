@@ -4,7 +4,6 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import without_keys
 from tallyworks.operators.ranking import number_by_key, ranked, ranked_per_key, running_total, top_k_per_key
 from tallyworks.session import small_table
 from tests.comparing import assert_rows
@@ -62,9 +61,3 @@ def test_empty_input_gives_no_rows(scores):
     nothing = scores.where(F.col("id") < 0)
     assert ranked(nothing, ["id"]).isEmpty()
     assert number_by_key(nothing, "id", "number").isEmpty()
-
-
-def test_without_keys_needs_every_key_to_match(spark):
-    rows = small_table(spark, [("a", 1, 0), ("a", 2, 1), ("a", 2, 2), ("b", 1, 3)], SCHEMA)
-    held = small_table(spark, [("a", 1, 8), ("a", 1, 9), ("b", 2, 9)], SCHEMA)
-    assert_rows(without_keys(rows, held, ["key", "score"]), [("a", 2, 1), ("a", 2, 2), ("b", 1, 3)])
