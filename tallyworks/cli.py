@@ -24,7 +24,7 @@ from tallyworks.plans.weather import queries as weather_queries
 from tallyworks.plans.weather.conditions import CurrentConditions
 from tallyworks.plans.weather.layouts import LEGACY, TYPED
 from tallyworks.plans.weather.store import READINGS, WeatherStore
-from tallyworks.plans.weather.upkeep import run_upkeep
+from tallyworks.plans.weather.upkeep import compact, run_upkeep
 from tallyworks.session import SETTINGS_PREFIX, build_session, setting
 from tallyworks.sources.database import Database
 from tallyworks.sources.datasets import SCHEMAS, read_parquet, read_table
@@ -139,6 +139,12 @@ def weather_purge(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return f"Purged {_weather_store(spark, args).purge(args.keep_days)} readings"
 
 
+@_command(_LAYOUT)
+def weather_compact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Merge the small files that frequent appends have left in the store."""
+    compact(_weather_store(spark, args))
+
+
 @_command(_LAYOUT)
 def weather_size(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Report the row count and storage size of the stored readings."""

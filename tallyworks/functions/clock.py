@@ -1,10 +1,11 @@
 """Times in UTC, worked out from epoch offsets so that the session time zone cannot shift them."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROS_PER_HOUR = 3_600_000_000
 SECONDS_PER_DAY = 86_400
 
@@ -20,6 +21,11 @@ def in_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def instant(moment: datetime | None = None) -> Column:
+    """:func:`in_utc` as a constant. A plain literal would shift very early times by way of the Julian calendar."""
+    return F.timestamp_micros(F.lit((in_utc(moment) - EPOCH) // timedelta(microseconds=1)))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the UTC hour."""
     micros = F.unix_micros(time)

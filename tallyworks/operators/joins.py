@@ -13,10 +13,10 @@ _PROBED_SHARE = 0.01
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on grouping keys, where null is a key like any other."""
+    """Left join on grouping keys, where null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
 
 
 def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -64,19 +64,25 @@ def running_total(
     total_of = weight if total_of is None else total_of
     sliced = checkpointed(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*keys, "_slice")
-    so_far = F.sum(weight).over(in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if sliced.rdd.getNumPartitions() <= 1:
-        return sliced.withColumns({"running": so_far, "total": F.sum(total_of).over(in_slice)}).drop("_slice")
+    running = F.sum(weight).over(in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(total_of).over(in_slice)
+    if sliced.rdd.getNumPartitions() > 1:
+        sliced = join_groups(sliced, F.broadcast(_carried_sums(sliced, keys, weight, total_of)), [*keys, "_slice"])
+        running, total = running + F.coalesce("_before", F.lit(0)), F.coalesce("_total", total)
+    return sliced.select(*df.columns, running.alias("running"), total.alias("total"))
 
+
+def _carried_sums(sliced: DataFrame, keys: Sequence[str], weight: Column, total_of: Column) -> DataFrame:
+    """The sums that cross from slice to slice. Only a slice's first and last key can have any, which bounds the result
+    at two rows per slice however many keys there are."""
     in_key = Window.partitionBy(*keys)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(weight).alias("_size"), F.sum(total_of).alias("_subtotal"))
-        .withColumn("_before", F.sum("_size").over(in_key.orderBy("_slice")) - F.col("_size"))
-        .withColumn("total", F.sum("_subtotal").over(in_key))
-    )
-    joined = join_groups(sliced, offsets, [*keys, "_slice"])
-    return joined.select(*df.columns, (F.col("_before") + so_far).alias("running"), "total")
+    sums = {
+        "_before": F.sum("_size").over(in_key.orderBy("_slice")) - F.col("_size"),
+        "_total": F.sum("_subtotal").over(in_key),
+        "_slices": F.count("*").over(in_key),
+    }
+    per_slice = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_size"), F.sum(total_of).alias("_subtotal"))
+    return per_slice.withColumns(sums).where(F.col("_slices") > 1)
 
 
 def ranked_per_key(df: DataFrame, keys: Sequence[str], order: Order, name: str = "place") -> DataFrame:

@@ -66,7 +66,7 @@ def jobs_skill_remote_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jobs_salary_by_seniority(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and median salary per title, senior titles after the others."""
-    return salaries.by_seniority(JobMarket.read(spark, sf_dir))
+    return salaries.by_seniority(salaries.title_totals(JobMarket.read(spark, sf_dir)))
 
 
 def jobs_senior_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def jobs_senior_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jobs_salary_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, range and exact median of the salaries of each title."""
-    return salaries.by_title(JobMarket.read(spark, sf_dir))
+    return salaries.by_title(salaries.title_totals(JobMarket.read(spark, sf_dir)))
 
 
 def jobs_company_salaries(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,15 +13,22 @@ from tallyworks.operators.totals import mean, midpoint, percent_change, regroup,
 from tallyworks.plans.jobs.market import REMOTE, SALARY, SKILL, TITLE, JobMarket, has_salary, highest_first
 
 
-def by_seniority(market: JobMarket) -> DataFrame:
+def title_totals(market: JobMarket) -> DataFrame:
+    """Per title, the salary totals and the two middle salaries, which the two reports below are made from."""
+    below, above = neighbours(0.5)
+    salaries = cumulative_counts(market.postings, [TITLE], SALARY).groupBy(TITLE)
+    return salaries.agg(*total_columns(F.col("value"), F.col("n")), below.alias("below"), above.alias("above"))
+
+
+def by_seniority(totals: DataFrame) -> DataFrame:
     """Mean and median salary per title in whole units, senior titles after the others."""
-    titles = _title_totals(market).select(TITLE, F.col("n").alias("num_postings"), _mean(0), _median(0))
+    titles = totals.select(TITLE, F.col("n").alias("num_postings"), _mean(0), _median(0))
     return ranked(titles, [_is_senior().eqNullSafe(True), F.asc_nulls_last(TITLE)])
 
 
-def by_title(market: JobMarket) -> DataFrame:
+def by_title(totals: DataFrame) -> DataFrame:
     """Count, mean, range and exact median per title, best paid first."""
-    return ranked(_title_totals(market).select(TITLE, *_pay(), _median(2)), highest_first("avg_salary", TITLE))
+    return ranked(totals.select(TITLE, *_pay(), _median(2)), highest_first("avg_salary", TITLE))
 
 
 def senior_premium(market: JobMarket) -> DataFrame:
@@ -98,12 +105,6 @@ def approximate_medians(market: JobMarket, rank_error: float = 0.001) -> DataFra
     return medians(postings, "title", TITLE).unionByName(medians(mentions, "skill", SKILL))
 
 
-def _title_totals(market: JobMarket) -> DataFrame:
-    below, above = neighbours(0.5)
-    salaries = cumulative_counts(market.postings, [TITLE], SALARY).groupBy(TITLE)
-    return salaries.agg(*total_columns(F.col("value"), F.col("n")), below.alias("below"), above.alias("above"))
-
-
 def _skill_totals(market: JobMarket, links: DataFrame, *keys: str) -> DataFrame:
     mentions = F.sum("mentions").alias("mentions")
     per_id = links.groupBy("skill_id", *keys).agg(*total_columns(F.col(SALARY), F.col("mentions")), mentions)

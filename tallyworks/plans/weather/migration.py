@@ -1,13 +1,13 @@
 """Moving readings from the older, loosely typed form into the typed store."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.clock import parse_utc_text
+from tallyworks.functions.clock import EPOCH, parse_utc_text
 from tallyworks.operators.joins import join_many_to_one
 from tallyworks.plans.weather.layouts import LEGACY, MEASURES, TYPED
 from tallyworks.plans.weather.store import MIGRATION_REJECTS, READINGS, WeatherStore
@@ -63,7 +63,7 @@ def migrate(store: WeatherStore, legacy: DataFrame, only_missing: bool = False,
         usable = checked.where(F.isnull("reason")).withColumns({name: F.col(f"new_{name}") for name in converted})
         usable = usable.select(*TYPED.schema.names)
         if only_missing:
-            held = store.readings(*[datetime(1970, 1, 1) + timedelta(seconds=moment or 0) for moment in span])
+            held = store.readings(*[EPOCH + timedelta(seconds=moment or 0) for moment in span])
             lacking = join_many_to_one(usable, held.select(*_POLL).distinct(), _POLL, "left_anti")
             with staged_briefly(lacking, "missing") as missing:
                 readings = store.stage_readings(missing, order="id")

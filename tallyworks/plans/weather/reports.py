@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.clock import hour_start, hours_between, in_utc
+from tallyworks.functions.clock import hour_start, hours_between, in_utc, instant
 from tallyworks.functions.rounding import rounded_mean, size_label
 from tallyworks.functions.values import is_finite
 from tallyworks.operators.ranking import first_per_key, ranked
@@ -136,7 +136,7 @@ def city_trend(readings: DataFrame, city: str) -> DataFrame:
 
 def hourly_trend(readings: DataFrame, city: str, hours: int = 24, now: datetime | None = None) -> DataFrame:
     """One city's mean temperature and humidity per UTC hour, from ``hours`` ago onwards. Empty hours are absent."""
-    recent = (F.col("city") == city) & (F.col("fetched_at") >= in_utc(now) - timedelta(hours=hours))
+    recent = (F.col("city") == city) & (F.col("fetched_at") >= instant(in_utc(now) - timedelta(hours=hours)))
     return (
         readings.where(recent)
         .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"))

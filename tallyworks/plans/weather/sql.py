@@ -42,6 +42,8 @@ def parsed_responses(source: str = "weather_responses", measure_type: str = "DEC
             text = f"json_extract_string(doc, '$.{path}')"
             value = f"TRY_CAST({text} AS {sql_type})"
             checks += [has_type(path, json_types), f"({text} IS NULL OR {value} IS NOT NULL)"]
+            if fields is _MEASURES:
+                checks.append(f"isfinite(CAST({value} AS DOUBLE)) IS NOT FALSE")
             if fields is _EPOCHS:
                 value = f"strftime(make_timestamp(coalesce({value}, 0) % 86400 * 1000000), '%H:%M UTC')"
             values.append(f"{value} AS {name}")

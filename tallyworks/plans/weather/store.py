@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.errors import UnusableInput
-from tallyworks.functions.clock import DAY_PATTERN, in_utc
+from tallyworks.errors import ConfigurationError, UnusableInput
+from tallyworks.functions.clock import DAY_PATTERN, in_utc, instant
 from tallyworks.operators.ranking import number_by_key
 from tallyworks.plans.weather.layouts import LEGACY, TYPED, Layout
 from tallyworks.plans.weather.reports import define_latest_view
@@ -58,9 +58,9 @@ class WeatherStore(Store):
         """The stored readings, or those from ``first`` to ``last`` inclusive. Other days' folders are not opened."""
         rows = self.read(READINGS, self._days(first, last)).select(*self.layout.schema.names)
         if first is not None:
-            rows = rows.where(F.col("fetched_at") >= self.layout.stored_time(F.lit(in_utc(first))))
+            rows = rows.where(F.col("fetched_at") >= self.layout.stored_time(instant(first)))
         if last is not None:
-            rows = rows.where(F.col("fetched_at") <= self.layout.stored_time(F.lit(in_utc(last))))
+            rows = rows.where(F.col("fetched_at") <= self.layout.stored_time(instant(last)))
         return rows
 
     def load(self, readings: DataFrame) -> int:
@@ -77,7 +77,7 @@ class WeatherStore(Store):
         Rows that have no ``fetched_at`` column are stamped with the present.
         """
         if "fetched_at" not in rows.columns:
-            rows = rows.withColumn("fetched_at", self.layout.stored_time(F.lit(in_utc())))
+            rows = rows.withColumn("fetched_at", self.layout.stored_time(instant()))
         return self._stage_numbered(number_by_key(rows, order, "id", start=self.manifest.marks.get(_LAST_ID, 0) + 1))
 
     def stage_migration_rejects(self, rows: DataFrame, source: str) -> Change:
@@ -90,8 +90,10 @@ class WeatherStore(Store):
 
         Expired days are dropped whole. Only the day of the cutoff, and readings whose day is unreadable, are rewritten.
         """
+        if keep_days < 0:
+            raise ConfigurationError(f"A retention period cannot be {keep_days} days")
         cutoff = in_utc(now) - timedelta(days=keep_days)
-        expired = F.col("fetched_at") < self.layout.stored_time(F.lit(cutoff))
+        expired = F.col("fetched_at") < self.layout.stored_time(instant(cutoff))
         affected = self._days(last=cutoff)
         purged = self.read(READINGS, affected).where(expired).count()
         if purged:

@@ -24,8 +24,7 @@ def run_upkeep(
     arrivals = checkpointed(arrivals.agg(F.count("before").alias("rows_before"), F.count("added").alias("rows_added")))
 
     store.purge(keep_days, now)
-    store.compact(READINGS)
-    store.compact(REJECTS)
+    compact(store)
 
     per_city = store.readings().groupBy("city")
     remaining = per_city.agg(F.count("*").alias("kept"), F.max("fetched_at").alias("last_fetch"))
@@ -34,3 +33,9 @@ def run_upkeep(
     return arrivals.join(remaining, "city", "left").select(
         *arrivals.columns, purged.alias("rows_purged"), after.alias("rows_after"), "last_fetch"
     )
+
+
+def compact(store: WeatherStore) -> None:
+    """Merge the small files that frequent appends leave behind."""
+    store.compact(READINGS)
+    store.compact(REJECTS)

@@ -24,6 +24,7 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
+_KIND = "a CSV export"
 _EXPORT = "export"
 
 
@@ -41,7 +42,7 @@ def export_csv(df: DataFrame, root: str) -> Export:
     Sorted rows keep their order through the files in name order. Null and empty text are both written as an empty
     field.
     """
-    manifest = Manifest(df.sparkSession, root)
+    manifest = Manifest(df.sparkSession, root, _KIND)
     folder = manifest.new_folder(_EXPORT)
     observed = Observation()
     counted = df.observe(observed, F.count("*").alias("rows"))
@@ -54,7 +55,7 @@ def export_csv(df: DataFrame, root: str) -> Export:
 
 def current_export(spark: SparkSession, root: str) -> str | None:
     """The folder of the latest finished export under ``root``, if there is one."""
-    return next(iter(Manifest(spark, root).folders(_EXPORT)), None)
+    return next(iter(Manifest(spark, root, _KIND).folders(_EXPORT)), None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:

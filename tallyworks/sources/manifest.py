@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tallyworks.errors import ConcurrentWrite
+from tallyworks.errors import ConcurrentWrite, ConfigurationError
 from tallyworks.sources.folders import Folder
 
 WHOLE = "all"
@@ -48,28 +48,29 @@ def is_published(spark: SparkSession, root: str) -> bool:
 
 
 class Manifest:
-    """The current folders of the tables under one root, as of the last commit or :meth:`refresh`."""
+    """The current folders of the tables under one root, as of the last commit or :meth:`refresh`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A root holds one ``kind`` of content, so that a mistyped location cannot put a report in place of a store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str | None = None):
         self.root = Folder(spark, root)
         self._version = 0
         self._tables: dict[str, dict[str, list[str]]] = {}
-        self.marks: dict[str, Any] = {}
+        self.marks: dict[str, Any] = {"kind": kind}
         # The folders that this run has made, before and after their commit.
         self._own_staged: set[str] = set()
         self._own_committed: set[str] = set()
         if saved := self.root.children("manifests"):
             self._load(f"manifests/{saved[-1]}")
+        if kind not in (None, self.marks["kind"]):
+            raise ConfigurationError(f"{root} holds {self.marks['kind']}, not {kind}")
 
     def refresh(self) -> None:
         """Catch up with commits made elsewhere."""
         while self.root.exists(self._next_file()):
             self._load(self._next_file())
 
-    def tables(self) -> list[str]:
-        """The names of the tables that have folders."""
-        return sorted(table for table, partitions in self._tables.items() if partitions)
-
     def partitions(self, table: str) -> list[str]:
         return sorted(self._tables.get(table, {}))
 

@@ -47,7 +47,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, *tables: Table):
         self.spark = spark
-        self.manifest = Manifest(spark, root)
+        self.manifest = Manifest(spark, root, "a store")
         self._tables = {table.name: table for table in tables}
         known = self.manifest.marks.get("definitions", {})
         declared = {

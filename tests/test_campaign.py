@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyworks.plans.campaign import model, queries, sql
 from tallyworks.plans.campaign.clients import Campaign, run_cleaning
 from tallyworks.session import small_table
+from tests.brute_force import optimal_terms, probabilities
 from tests.comparing import assert_matches_sql, assert_rows, assert_within_rank_error, rows_of, run_sql
 from tests.examples import table
-from tests.optimum import optimal_terms, probabilities
 
 
 @pytest.fixture(scope="module")

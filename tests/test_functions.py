@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from tallyworks.functions.clock import clock_label, hour_start, hours_between, in_utc, parse_utc_text, utc_text
+from tallyworks.functions.clock import clock_label, hour_start, hours_between, in_utc, instant, parse_utc_text, utc_text
 from tallyworks.functions.rounding import percent_label, rounded_ratio, size_label
 from tallyworks.functions.values import is_finite, recode
 from tallyworks.session import small_table
@@ -97,6 +97,11 @@ def test_a_time_without_a_zone_is_utc():
     assert in_utc(datetime.fromisoformat("2025-01-01T01:00+03:00")).day == 31
 
 
+def test_an_instant_is_exact_in_any_century(spark):
+    moments = [utc(1, 1, 2), utc(1582, 10, 10), utc(9999, 12, 31, 23, 59, 59, 999999)]
+    assert rows_of(spark.range(1).select(*map(instant, moments))) == [tuple(moments)]
+
+
 def test_only_real_numbers_are_finite(spark):
     check(spark, "double", is_finite, {0.0: True, -1e308: True, math.nan: False, math.inf: False, -math.inf: False})
 

@@ -80,7 +80,8 @@ def test_the_median_of_an_even_group_lies_midway(spark, any_size):
     amounts = [1.0, 2.0, 3.0, 10.0, math.inf, None]
     untitled = [posting(id, None, pay) for id, pay in enumerate(amounts)]
     market = market_of(spark, [posting(9, "Senior A", 1e200), *untitled])
-    assert_rows(salaries.by_seniority(market), [(1, None, 4, 4.0, 3.0), (2, "Senior A", 1, 1e200, 1e200)], ordered=True)
+    titles = salaries.by_seniority(salaries.title_totals(market))
+    assert_rows(titles, [(1, None, 4, 4.0, 3.0), (2, "Senior A", 1, 1e200, 1e200)], ordered=True)
 
 
 def test_companies_that_share_a_name_reach_the_minimum_together(spark):

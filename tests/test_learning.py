@@ -8,8 +8,8 @@ from tallyworks.operators.encoding import CodeBook, Scaler
 from tallyworks.operators.evaluation import class_report, confusion_counts
 from tallyworks.operators.logistic import fit_logistic
 from tallyworks.session import small_table
+from tests.brute_force import optimal_terms, probabilities
 from tests.comparing import assert_rows, rows_of
-from tests.optimum import optimal_terms, probabilities
 
 CATEGORIES = "id int, word string, day int"
 

@@ -12,6 +12,7 @@ pytestmark = pytest.mark.usefixtures("any_size")
 
 _rng = random.Random(2)
 ROWS = [(_rng.choice(["hot"] * 6 + ["a", "b", None]), _rng.randint(0, 20), id) for id in range(600)]
+ROWS += [("lone", 5, 600), ("pair", 5, 601), ("pair", 6, 602)]
 SCHEMA = "key string, score long, id long"
 
 
@@ -20,7 +21,7 @@ def best_first(rows):
 
 
 def groups():
-    return [best_first(row for row in ROWS if row[0] == key) for key in ("hot", "a", "b", None)]
+    return [best_first(row for row in ROWS if row[0] == key) for key in {row[0] for row in ROWS}]
 
 
 @pytest.fixture

@@ -111,6 +111,12 @@ def test_results_are_replaced_as_a_whole_or_not_at_all(spark, root):
         Results(spark, root).read("dropped")
 
 
+def test_results_cannot_be_published_over_a_store(spark, root):
+    Store(spark, root, TABLE)
+    with pytest.raises(ConfigurationError, match="holds a store, not result tables"):
+        publish(root, {"items": spark.range(1)})
+
+
 def test_an_input_that_lacks_a_declared_column_is_refused(spark, root):
     spark.range(1).toDF("job_id").write.parquet(table_path(root, "skills_job_dim"))
     with pytest.raises(UnusableInput, match="skill_id"):

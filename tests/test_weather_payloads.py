@@ -1,11 +1,13 @@
 """Validation and flattening of answers. The broken bodies are made up for the tests."""
 
 import json
+import random
 from decimal import Decimal
 
 from tallyworks.plans.weather import queries, sql
 from tallyworks.plans.weather.layouts import LEGACY, TYPED
 from tallyworks.plans.weather.payloads import FIELDS, parse_responses
+from tests.brute_force import reading_in
 from tests.comparing import assert_matches_sql
 from tests.examples import response, responses
 
@@ -95,6 +97,27 @@ def test_each_bad_body_names_its_fault(spark):
     assert {row.reason for row in rows} == {"other"}
 
 
+def test_randomly_damaged_bodies_are_judged_as_by_a_plain_python_reader(spark):
+    whole = (
+        '{"weather":[{"description":"fog"},{}],"main":{"temp":-12.345,"temp_max":999.99,"humidity":76},"visibility":0,'
+        '"wind":{"speed":6.005,"deg":120},"clouds":{"all":9},"sys":{"country":"XA","sunrise":1735700775},"name":"Alby"}'
+    )
+    splinters = [*'{}[]",:.-+eE019 \n\\', "", "null", "true", '""', "{}", "[]", "\\u00e9", '"name":"B",', '"temp":1,']
+    rng = random.Random(8)
+    bodies = []
+    for _ in range(4000):
+        body = whole
+        for _ in range(rng.choice([1, 1, 2])):
+            cut = rng.randrange(len(body) + 1)
+            body = body[:cut] + rng.choice(splinters) + body[cut + rng.choice([0, 0, 1, 2, 5]) :]
+        bodies.append(body)
+
+    expected = {body: reading_in(body) for body in bodies}
+    assert 0.2 < sum(map(bool, expected.values())) / len(expected) < 0.8
+    for row in parse(spark, bodies):
+        assert (None if row.reason else [row[field.column] for field in FIELDS]) == expected[row.body], row.body
+
+
 def test_status_comes_before_transport_and_transport_before_body(spark):
     reasons = {
         (399, None): None,
