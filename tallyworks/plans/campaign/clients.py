@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.values import usable
+from tallyworks.functions.values import recode, usable
 from tallyworks.operators.categories import modes
 from tallyworks.operators.profiling import numeric_columns, table_profile
 from tallyworks.operators.sampling import head
@@ -63,8 +63,12 @@ class Campaign:
 
     def profile(self) -> DataFrame:
         """The shape and missing values of the stages ``raw`` and ``clean``."""
-        raw = self.labelled().drop(KEY)
-        return table_profile(raw, {"raw": raw.columns, "clean": _clean_columns(raw, self.fills)})
+        raw = self.features.drop(KEY)
+        stages = {"raw": raw.columns, "clean": _clean_columns(raw, self.fills)}
+        width = recode(F.col("stage"), {stage: len(columns) + 1 for stage, columns in stages.items()})
+        # The outcome is profiled apart, so that only the keys go through the join.
+        outcome = table_profile(self.labelled(), dict.fromkeys(stages, [OUTCOME])).withColumn("column_no", width)
+        return table_profile(raw, stages).unionByName(outcome).withColumn("column_count", width)
 
 
 def clean(clients: DataFrame, fills: Mapping[str, str]) -> DataFrame:

@@ -27,9 +27,15 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keep the sketches of a few thousand groups in a hash table instead of sorting their rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A month or two of day folders is listed sooner than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+# These can only be set before the session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs of many steps, and streams that repeat them, would otherwise compile the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -38,12 +44,13 @@ TUNING = {
 
 
 def build_session(app_name: str, master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session that shows times in UTC. Without ``master``, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **TUNING, **(conf or {})}).getOrCreate()
+    """Start a session with :data:`TUNING`, except where ``conf`` or the cluster's own settings say otherwise."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        spark.conf.set(name, given.get(name, value))
+    return spark
 
 
 def optional_setting(spark: SparkSession, name: str) -> str | None:

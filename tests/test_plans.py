@@ -38,3 +38,14 @@ def test_latest_readings_are_picked_before_the_shuffle(spark, sample_tables, pla
 def test_a_filter_on_the_verdict_does_not_repeat_the_parsing(spark, sample_tables, plan_of):
     assert plan_of(weather.weather_poll_outcomes(spark, sample_tables)).count("from_json") == 1
     assert plan_of(health.health_first_rows(spark, sample_tables)).count("regexp_extract_all") == 1
+
+
+def test_both_extremes_come_from_one_scan(spark, sample_tables, plan_of):
+    extremes = weather.weather_extremes(spark, sample_tables)
+    extremes.collect()
+    assert plan_of(extremes).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_given_settings_win_over_the_tuning(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,15 @@ def test_staged_rows_appear_only_with_their_commit(spark, root):
     assert reopened.has_reached("position", 7) and not reopened.has_reached("position", 8)
 
 
+@pytest.mark.parametrize("partition_by", [None, "key % 3", "date_from_unix_date(key % 3)"])
+def test_every_file_is_sorted_as_declared(spark, root, partition_by):
+    store = Store(spark, root, Table("items", SCHEMA, partition_by, sort_by=["value"]))
+    store.commit(store.stage("items", items(spark, *[(key, str(key * 7919 % 100)) for key in range(100)])))
+    files = [pq.ParquetFile(file).read()["value"].to_pylist() for file in Path(root).rglob("*.parquet")]
+    assert sum(map(len, files)) == 100
+    assert all(values == sorted(values) for values in files)
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     untouched = store.manifest.folders("items", ["1"])
     store.upsert("items", items(spark, (0, "new"), (0, "too"), (2, "added"), (None, "null")), "key")
