@@ -33,7 +33,7 @@ from tallyworks.sources.results import Results, publish
 from tallyworks.sources.weather_service import configured_service
 from tallyworks.streaming import queries as stream_queries
 from tallyworks.streaming import weather as streams
-from tallyworks.streaming.runner import read_stream
+from tallyworks.streaming.runner import STATE_ON_DISK, read_stream
 
 QUERIES = {
     name: function
@@ -187,9 +187,9 @@ def weather_stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     table = "weather_responses" if args.job == "ingest" else "weather_readings"
     stream = STREAMS[args.job](read_stream(spark, args.source, table, args.files_per_batch), args.output)
     if args.every:
-        stream.start(args.every).awaitTermination()
+        stream.start(args.every, STATE_ON_DISK).awaitTermination()
     else:
-        stream.catch_up()
+        stream.catch_up(STATE_ON_DISK)
     return stream.read()
 
 

@@ -73,7 +73,7 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
         def moments(name: str) -> Column:
-            # Rounding can leave a constant column with a tiny deviation, so constancy is judged by the extremes.
+            # Rounding can leave a constant column with a tiny deviation, so the extremes decide what is constant.
             deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
             return F.array(F.coalesce(F.avg(name).cast("double"), F.lit(0.0)), deviation)
 

@@ -24,7 +24,7 @@ def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how:
 
     Rows with hot keys are not shuffled. They meet their partners, at most ``MAX_HOT_KEYS`` rows, in a broadcast, and
     all other rows are joined as usual. Which keys count as hot decides only the route of a row, never the result.
-    Adaptive execution alone would not do: it judges skew by compressed bytes, and copies compress to almost nothing.
+    Adaptive execution alone would not do: it sees only compressed bytes, and copies compress to almost nothing.
     """
     keys = list(keys)
     if fits_in_broadcast(one):

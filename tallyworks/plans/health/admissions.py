@@ -44,8 +44,9 @@ def column_types(records: DataFrame) -> DataFrame:
 
 
 def first_admissions(records: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` valid records, typed."""
-    return head(_valid(_parse(records)), n, "record_no")
+    """The first ``n`` valid records, typed. Later records are parsed only if the earliest hold too few valid ones."""
+    earliest = checkpointed(_valid(_parse(head(records, 10 * n, "record_no"))))
+    return head(earliest if earliest.count() >= n else _valid(_parse(records)), n, "record_no")
 
 
 def load(records: DataFrame, output: str) -> Results:

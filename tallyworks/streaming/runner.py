@@ -1,7 +1,7 @@
 """Running streaming jobs: continuously, until caught up, or over a stored table as a backfill."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,44 +10,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.operators.quantiles import approximate_quantiles, for_sketching
-from tallyworks.session import scratch_folder
+from tallyworks.session import scratch_folder, temporary_settings
 from tallyworks.sources.datasets import SCHEMAS, read_parquet
 from tallyworks.sources.folders import Folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# How much of a replayed table one state partition is given, and up to how much its state may stay on the heap.
 _BYTES_PER_STATE_PARTITION = 2**30
+_BYTES_WITH_STATE_IN_MEMORY = 64 * 2**20
+
+Settings = Mapping[str, object]
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming query that is ready to start, and a way to ``read`` the table that it maintains.
 
-    Progress is saved beside the table, so starting a job again continues where it stopped. Spark fixes the number of
-    ``state_partitions`` at the very first start; it defaults to the session's shuffle partitions.
+    Progress is saved beside the table, so starting a job again continues where it stopped. ``settings`` are Spark
+    settings for this query alone. Spark fixes the shuffle partitions and the kind of state store at the first start.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, every: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+    def start(self, every: str = "1 minute", settings: Settings | None = None) -> StreamingQuery:
         """Keep running, with one batch per interval."""
-        return self._start(self.writer.trigger(processingTime=every), state_partitions)
+        return self._start(self.writer.trigger(processingTime=every), settings or {})
 
-    def catch_up(self, state_partitions: int | None = None) -> StreamingQuery:
+    def catch_up(self, settings: Settings | None = None) -> StreamingQuery:
         """Process everything that has arrived, then stop."""
-        query = self._start(self.writer.trigger(availableNow=True), state_partitions)
+        query = self._start(self.writer.trigger(availableNow=True), settings or {})
         query.awaitTermination()
         return query
 
-    def _start(self, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, settings: Settings) -> StreamingQuery:
         # A query copies the session's settings as it starts, so the caller's can be put back at once.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
+        with temporary_settings(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,12 +78,11 @@ def replay(
     first column, is delivered to a new folder range by range, and the job resumes after each delivery.
     """
     rows = read_parquet(spark, path, table)
-    size = Folder(spark, path).size()
-    state_partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    settings = _settings_for(spark, Folder(spark, path).size())
     files = len(rows.inputFiles())
     if files >= max(batches, 2) and not in_order:
         job = define_job(read_stream(spark, path, table, math.ceil(files / batches)))
-        job.catch_up(state_partitions)
+        job.catch_up(settings)
         return job.read()
 
     landing = Folder(spark, scratch_folder(spark, "deliveries"))
@@ -85,10 +90,16 @@ def replay(
     job = define_job(read_stream(spark, landing.location, table))
     for delivery in _ranges(rows, rows.columns[0], batches):
         delivery.write.mode("append").parquet(landing.location)
-        job.catch_up(state_partitions)
+        job.catch_up(settings)
     return job.read()
 
 
+def _settings_for(spark: SparkSession, table_bytes: int) -> Settings:
+    partitions = max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_STATE_PARTITION)
+    on_disk = table_bytes > partitions * _BYTES_WITH_STATE_IN_MEMORY
+    return {"spark.sql.shuffle.partitions": partitions, **(STATE_ON_DISK if on_disk else {})}
+
+
 def _ranges(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """Consecutive ranges of a key that hold about equally many rows, and together all of them."""
     quantiles = approximate_quantiles(F.col(key), [index / count for index in range(count)], rank_error=0.02)

@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyworks.session import build_session
+from tallyworks.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -39,19 +40,8 @@ def sample_tables() -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(settings: Mapping[str, object]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

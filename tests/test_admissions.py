@@ -36,6 +36,11 @@ def test_the_sample_is_exported_in_drawing_order_with_the_original_headers(spark
     assert Results(spark, f"{root}/quarantine").read("rejects").count() == 2
 
 
+def test_the_first_admission_is_found_behind_any_number_of_bad_records(spark):
+    rows = [{"record_no": no, "record_text": RECORD if no >= 50 else "broken"} for no in range(60)]
+    assert_rows(admissions.first_admissions(table(spark, "health_csv", rows), 1).select("record_no"), [(50,)])
+
+
 def test_invalid_records_do_not_count_towards_a_sample(records, root):
     with pytest.raises(UnusableInput, match="4 rows .* from 3"):
         admissions.sample(records, root, n=4)

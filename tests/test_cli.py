@@ -2,7 +2,8 @@ import pytest
 
 from tallyworks.cli import main
 from tallyworks.sources.csv_files import current_export, read_csv
-from tests.examples import response, responses
+from tallyworks.sources.results import Results
+from tests.examples import reading, readings, response, responses
 
 
 @pytest.fixture
@@ -26,6 +27,7 @@ def test_the_weather_job_takes_its_locations_from_the_settings(spark, configure,
     assert "export: 1 rows" in run("weather", "--export")
     assert read_csv(spark, current_export(spark, str(tmp_path / "export"))).count() == 1
     assert "20.00" in run("weather-sql", "SELECT max(temperature) FROM latest_weather")
+    assert run("weather-compact") == ""
     assert "bytes" in run("weather-size")
     assert "Purged 1 readings" in run("weather-purge", "1")
     assert "/data/readings-" in run("obsolete", str(tmp_path / "store"))
@@ -42,5 +44,15 @@ def test_a_named_query_can_be_published_and_read_again(sample_tables, root, run)
     assert "Data Analyst" in run("results", root, "jobs_title_demand")
 
 
+def test_a_stream_catches_up_and_shows_its_table(spark, tmp_path, root, run):
+    readings(spark, reading(1, "Alby", 0, 30)).write.parquet(str(tmp_path / "landing"))
+    assert "warm" in run("weather-stream", "alerts", str(tmp_path / "landing"), root)
+
+
+def test_a_campaign_job_can_be_limited_to_the_first_clients(spark, sample_tables, root, run):
+    run("campaign-clean", sample_tables, root, "--first", "30")
+    assert Results(spark, root).read("clients").count() == 30
+
+
 def test_any_input_table_can_be_previewed(sample_tables, run):
     assert "|preview_no|skill_id|" in run("preview", sample_tables, "skills_job_dim", "--columns", "skill_id")

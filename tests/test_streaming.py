@@ -1,15 +1,18 @@
 """Streaming jobs across batches and restarts. Every delivery is processed by a newly started job."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyworks.plans.weather.store import REJECTS, WeatherStore
 from tallyworks.streaming import queries, sql, weather
-from tallyworks.streaming.runner import read_stream, replay
+from tallyworks.streaming.runner import STATE_ON_DISK, read_stream, replay
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.examples import at, reading, readings, response, stop_at_commit, table
 
+TWO_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
+
 
 @pytest.fixture
 def deliver(spark, tmp_path, root):
@@ -18,7 +21,7 @@ def deliver(spark, tmp_path, root):
         if rows:
             table(spark, source, rows).coalesce(1).write.mode("append").parquet(landing)
         job = define_job(read_stream(spark, landing, source), root, **options)
-        run.last_progress = job.catch_up(state_partitions=2).lastProgress
+        run.last_progress = job.catch_up(TWO_PARTITIONS).lastProgress
         return job.read()
 
     return run
@@ -75,6 +78,23 @@ def test_an_hour_is_published_once_two_hours_after_its_end(deliver):
     assert deliver.last_progress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_running_job_follows_new_files_with_its_state_on_disk(spark, tmp_path, root):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = weather.latest_readings(read_stream(spark, str(landing), "weather_readings"), root, buckets=1)
+    query = job.start("100 milliseconds", TWO_PARTITIONS | STATE_ON_DISK)
+    try:
+        for id, hours in enumerate([1, 3, 2]):
+            readings(spark, reading(id, "Alby", hours)).write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("id"), [(1,)])
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(list(Path(root, "data").iterdir())) == 2
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, root):
     path = str(tmp_path / "readings")
     readings(spark, *[reading(id, "Alby", id % 5) for id in range(12)]).repartition(4).write.parquet(path)

@@ -97,7 +97,7 @@ def test_each_bad_body_names_its_fault(spark):
     assert {row.reason for row in rows} == {"other"}
 
 
-def test_randomly_damaged_bodies_are_judged_as_by_a_plain_python_reader(spark):
+def test_randomly_damaged_bodies_are_read_as_by_a_plain_python_reader(spark):
     whole = (
         '{"weather":[{"description":"fog"},{}],"main":{"temp":-12.345,"temp_max":999.99,"humidity":76},"visibility":0,'
         '"wind":{"speed":6.005,"deg":120},"clouds":{"all":9},"sys":{"country":"XA","sunrise":1735700775},"name":"Alby"}'

@@ -2,10 +2,12 @@
 
 import math
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyworks.errors import UnusableInput
+from tallyworks.functions.clock import in_utc
 from tallyworks.plans.weather.conditions import CurrentConditions
 from tallyworks.plans.weather.ingest import ingest
 from tallyworks.plans.weather.layouts import LEGACY
@@ -72,6 +74,18 @@ def test_a_purge_keeps_the_cutoff_and_never_frees_an_id(spark, root):
     assert_rows(store.readings(at(30), at(39)).select("id"), [(2,)])
 
 
+def test_expired_files_of_the_same_run_are_removed_from_disk(root, store):
+    assert list(Path(root).rglob("*.parquet"))
+    store.purge(0, now=at(1))
+    assert not list(Path(root).rglob("*.parquet"))
+
+
+def test_readings_without_a_time_are_stamped_with_the_present(spark, store):
+    before = in_utc()
+    store.commit(store.stage_readings(readings(spark, reading(1, "Brel", 0)).drop("fetched_at"), order="id"))
+    assert_rows(store.readings(before, in_utc()).select("id", "city"), [(11, "Brel")])
+
+
 def test_the_older_store_is_purged_by_comparing_text(spark, root):
     going = ["", " 2025-03-05", "07/04/2025", "2025-02-30 00:00:00", "2025-03-01 11:59:59", "2025-03-01 12"]
     staying = ["2025-03-01 12:00:00", "2025-03-01T00", "2025-04-31 00:00:00", "23/01/2020", "unknown"]
