@@ -103,7 +103,8 @@ def _multiply(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, cells in tile_chunks:
             sums = add(*sums.align(_pair_matrix(cells), fill_value=0))
         first, second = np.nonzero(np.triu(sums, 1))
-        yield pd.DataFrame({"item1": sums.index[first], "item2": sums.index[second], "n": sums.values[first, second]})
+        counts = sums.to_numpy()[first, second].astype(np.int64)
+        yield pd.DataFrame({"item1": sums.index[first], "item2": sums.index[second], "n": counts})
 
 
 def _in_whole_baskets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,10 +124,13 @@ def _pair_matrix(cells: pd.DataFrame) -> pd.DataFrame:
     rows, baskets = pd.factorize(cells["basket"])
     columns, items = pd.factorize(cells["item"], sort=True)
     weights, side = cells["weight"].to_numpy(), cells["side"].to_numpy()
-    right = np.zeros((len(baskets), len(items)), np.int64)
+    if np.square(weights, dtype=float).sum() > 2**40:
+        # NumPy's integers would wrap around unnoticed. With Python's, a count too large for its column fails the job.
+        weights = weights.astype(object)
+    right = np.zeros((len(baskets), len(items)), weights.dtype)
     right[rows, columns] = weights * (side >= _BOTH_SIDES)
 
-    sums = np.zeros((len(items), len(items)), np.int64)
+    sums = np.zeros((len(items), len(items)), weights.dtype)
     by_item = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns))[:-1])
     for column, own in enumerate(by_item):
         if side[own[0]] <= _BOTH_SIDES:

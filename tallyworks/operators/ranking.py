@@ -15,6 +15,7 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_BITS = 33
 
+# Keys that differ only in so many final bits are numbered together.
 _BLOCK_BITS = 12
 
 

@@ -9,6 +9,7 @@ current. Readers see all of a commit or none of it, and a job that stops early h
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -16,11 +17,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tallyworks.errors import ConcurrentWrite, ConfigurationError
+from tallyworks.errors import ConcurrentWrite, ConfigurationError, UnusableInput
 from tallyworks.sources.folders import Folder
 
+# The one partition of a table that is not partitioned.
 WHOLE = "all"
 
+_FOLDER_NAME = re.compile(r".+-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Change:
@@ -110,9 +114,11 @@ class Manifest:
     def obsolete_folders(self) -> list[str]:
         """The full paths of folders that were replaced, purged or never committed.
 
-        They can be removed once no job that started before the last commit is running.
+        They can be removed while no job is using the root; a running job's new folders are not committed yet either.
         """
-        written = [f"data/{name}" for name in self.root.children("data")]
+        if not self._version:
+            raise UnusableInput(f"{self.root.location} has no manifest, so nothing in it is known to be obsolete")
+        written = [f"data/{name}" for name in self.root.children("data") if _FOLDER_NAME.fullmatch(name)]
         return [self.root.locate(folder) for folder in self._unused(written)]
 
     def reclaim(self) -> None:

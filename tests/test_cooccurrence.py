@@ -59,3 +59,9 @@ def test_a_task_multiplies_exactly_beyond_the_range_of_doubles(baskets):
         expected.update({(a, b): basket[a] * basket[b] for a in basket for b in basket if a < b})
     (sums,) = _multiply(cells[start : start + 3] for start in range(0, len(cells), 3))
     assert {(a, b): n for a, b, n in sums.itertuples(index=False)} == expected
+
+
+def test_a_count_beyond_64_bits_fails_instead_of_wrapping_around():
+    cells = pd.DataFrame({"tile": 0, "basket": 1, "side": 0, "item": [1, 2], "weight": 10**10})
+    with pytest.raises(OverflowError):
+        list(_multiply([cells]))

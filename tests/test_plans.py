@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyworks.plans.health import queries as health
+from tallyworks.operators.csv_records import parse_records
+from tallyworks.plans.health import admissions
 from tallyworks.plans.jobs import queries as jobs
 from tallyworks.plans.weather import queries as weather
+from tallyworks.plans.weather.ingest import quarantine
+from tallyworks.sources.datasets import read_table
 
 
 @pytest.fixture
@@ -37,7 +40,9 @@ def test_latest_readings_are_picked_before_the_shuffle(spark, sample_tables, pla
 
 def test_a_filter_on_the_verdict_does_not_repeat_the_parsing(spark, sample_tables, plan_of):
     assert plan_of(weather.weather_poll_outcomes(spark, sample_tables)).count("from_json") == 1
-    assert plan_of(health.health_first_rows(spark, sample_tables)).count("regexp_extract_all") == 1
+    assert plan_of(quarantine(read_table(spark, sample_tables, "weather_responses"))).count("from_json") == 1
+    records = parse_records(read_table(spark, sample_tables, "health_csv"), "record_text", admissions.SCHEMA)
+    assert plan_of(records.where("problem IS NULL")).count("regexp_extract_all") == 1
 
 
 def test_both_extremes_come_from_one_scan(spark, sample_tables, plan_of):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.errors import ConcurrentWrite, ConfigurationError, Unreachable, UnusableInput
 from tallyworks.session import scratch_folder, shared_folder, small_table, staged_briefly
 from tallyworks.sources.datasets import read_table, schema_of, table_path
+from tallyworks.sources.manifest import Manifest
 from tallyworks.sources.results import Results, publish
 from tallyworks.sources.store import Store, Table
 from tests.comparing import assert_rows
@@ -100,6 +101,13 @@ def test_a_run_removes_only_what_it_wrote_itself(spark, root, store):
     assert later_run.read("items").count() == 5
 
 
+def test_folders_that_someone_else_made_are_never_called_obsolete(spark, root):
+    Path(root, "data", "invoices").mkdir(parents=True)
+    with pytest.raises(UnusableInput, match="no manifest"):
+        Manifest(spark, root).obsolete_folders()
+    assert Store(spark, root, TABLE).manifest.obsolete_folders() == []
+
+
 def test_an_unreachable_store_is_named(spark, tmp_path):
     (tmp_path / "file").write_text("")
     for location in ("nowhere://bucket/store", f"{tmp_path}/file/store"):
