@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 from tallyworks.llm import quality
 from tallyworks.llm.bpe import decoded, encode_documents
 from tallyworks.llm.corpus import read_corpus_table
+from tallyworks.llm.decontamination import contamination_report, find_leaks
 from tallyworks.llm.language import identify_languages, train_language_model
+from tallyworks.llm.line_dedup import dedup_lines
 from tallyworks.llm.lm_scoring import score_documents
+from tallyworks.llm.secret_scan import DETECTORS, find_secrets, secrets_by_document
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.token_counts import length_histogram
+from tallyworks.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from tallyworks.llm.vocabulary import read_vocabulary
 
+# The verdict, host and path of the rules that the named query applies.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one, and which lines those were."""
+    return dedup_lines(_documents(spark, data_dir)).withColumn("n_removed", F.size("removed_lines"))
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and spans, by a model from which a fifth of the documents are held out."""
@@ -44,6 +62,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a checksum of the certain kinds, all spans, and how many seem live or copied."""
+    docs = _documents(spark, data_dir)
+    certain = [detector.kind for detector in DETECTORS if detector.certain]
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secrets_by_document(docs, find_secrets(docs)).select(
+        "doc_id",
+        *[F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in certain],
+        F.sha2(listed(having("kind", *certain)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        *[F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")],
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by encoded length, with the totals, shares and truncated totals at every length."""
     return length_histogram(_documents(spark, data_dir), read_vocabulary())
@@ -60,6 +103,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes or paraphrases items of the benchmark, and which."""
+    docs = _documents(spark, data_dir)
+    return contamination_report(docs, find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
