@@ -57,15 +57,17 @@ class LeakSearch:
 
 @dataclass(frozen=True)
 class _ItemIndex:
-    """One batch of items. ``directions`` has a unit column per item passage, and ``lengths`` says how long it was."""
+    """One batch of items. Each of their passages has ``terms``, a norm, and a length and a direction in the space."""
 
     item_ids: pa.Array
     items: Passages
     answers: list[list[int]]
     weights: np.ndarray
     term_vectors: np.ndarray
-    directions: np.ndarray
+    terms: np.ndarray
+    norms: np.ndarray
     lengths: np.ndarray
+    directions_per_length: np.ndarray
 
 
 def find_leaks(
@@ -144,8 +146,9 @@ def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, basis: np.nd
     term_vectors = basis * weights[:, None]
     vectors = items.projected(term_vectors)
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
-    item_ids = batch["item_id"].combine_chunks()
-    return _ItemIndex(item_ids, items, answers, weights, term_vectors, vectors.T / lengths, lengths)
+    item_ids, terms = batch["item_id"].combine_chunks(), items.terms()
+    norms = passages.norms(terms, weights)
+    return _ItemIndex(item_ids, items, answers, weights, term_vectors, terms, norms, lengths, vectors.T / lengths**2)
 
 
 def _scan(
@@ -167,17 +170,23 @@ def _scan(
 
 def _candidates(found: Passages, index: _ItemIndex, search: LeakSearch) -> dict[tuple[int, int, int], float]:
     """The best cosine for each text, item and word at which the item would have to start."""
-    norms = passages.norms(found.terms(), index.weights)
-    cosines = (found.projected(index.term_vectors) / norms[:, None]) @ index.directions
+    terms = found.terms()
+    norms = passages.norms(terms, index.weights)
     # A passage that holds all of an item's passage has the cosine length / norm with it.
-    scaled, bars = cosines / index.lengths, search.min_cosine_share / norms
-    promising = np.flatnonzero(scaled.max(axis=1) >= bars)
-    row, theirs = np.nonzero(scaled[promising] >= bars[promising, None])
-    rising = np.argsort(cosines[promising[row], theirs])
-    ours, theirs = promising[row][rising], theirs[rising]
+    cosines_per_length = (found.projected(index.term_vectors) / norms[:, None]) @ index.directions_per_length
+    bars = search.min_cosine_share / norms
+    promising = np.flatnonzero(cosines_per_length.max(axis=1) >= bars)
+    row, theirs = np.nonzero(cosines_per_length[promising] >= bars[promising, None])
+    ours = promising[row]
+
+    # The space blurs unrelated words together, so the few pairs that it proposes are tried once more in all dimensions.
+    shared = passages.inner_products(terms[ours], index.terms[theirs], index.weights)
+    confirmed = shared >= search.min_cosine_share * index.norms[theirs] ** 2
+    ours, theirs = ours[confirmed], theirs[confirmed]
+    cosines = cosines_per_length[ours, theirs] * index.lengths[theirs]
     starts = found.first_word[ours] - index.items.first_word[theirs]
     places = zip(found.text[ours].tolist(), index.items.text[theirs].tolist(), starts.tolist())
-    return dict(zip(places, cosines[ours, theirs].tolist()))
+    return {place: cosine for cosine, place in sorted(zip(cosines.tolist(), places))}
 
 
 def _checked(words: np.ndarray, start: int, item: int, index: _ItemIndex, search: LeakSearch) -> tuple | None:

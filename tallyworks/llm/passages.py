@@ -90,6 +90,14 @@ def norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", np.square(weights.take(ordered)), 2 * repeats_before + 1))
 
 
+def inner_products(terms: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The inner product of the TF-IDF vectors of each row of ``terms`` and the same row of ``others``."""
+    counts = np.zeros(others.shape, np.int8)
+    for column in terms.T:
+        counts += others == column[:, None]
+    return np.einsum("ij,ij->i", np.square(weights.take(others)), counts)
+
+
 def _sorted_terms(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(terms, axis=1)
     return ordered, np.diff(ordered, axis=1, prepend=np.int32(-1)) != 0
