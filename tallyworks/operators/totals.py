@@ -1,62 +1,78 @@
 """Count, range and exactly rounded mean of a floating-point amount, in a form that can be regrouped.
 
 Amounts are summed as the decimals that they print as, so a mean does not depend on how the rows were partitioned and
-a mean of 100.005 is rounded up, as it would be by hand.
+a mean of 100.005 is rounded up, as it would be by hand. No one decimal type has room for that, so the whole and the
+fractional parts are summed apart, and the mean is rounded once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.rounding import rounded_ratio
 
-# From here on a double no longer resolves cents, and plain floating-point arithmetic takes over.
+# From here on a double no longer resolves cents, so there is nothing left to round exactly.
 _EXACT_BELOW = 1e15
-_EXACT_TYPE = "decimal(24,9)"
+
+# Twenty decimals hold every digit of an amount of 0.001 or more. An amount of 1e18 or more is a part of its own.
+_WRITTEN_TYPE = "decimal(38,20)"
+_PARTS = ("whole_sum", "fraction_sum", "huge_sum")
 
 
 def total_columns(amount: Column, weight: Column | None = None) -> list[Column]:
-    """Aggregates of the non-null amounts, each counted ``weight`` times: ``n``, ``low``, ``high`` and two sums."""
-    count, exact, rough = F.count(amount), amount.try_cast(_EXACT_TYPE), amount
+    """Aggregates of the non-null amounts, each counted ``weight`` times: ``n``, ``low``, ``high`` and three sums."""
+    count, parts = F.count(amount), _parts(amount)
     if weight is not None:
         count = F.sum(F.when(amount.isNotNull(), weight).otherwise(0))
-        exact, rough = exact * weight.cast("decimal(13,0)"), rough * weight
-    return [
-        count.alias("n"),
-        F.min(amount).alias("low"),
-        F.max(amount).alias("high"),
-        F.sum(exact).alias("exact_sum"),
-        F.sum(rough).alias("rough_sum"),
-    ]
+        parts = {name: part * weight.cast("decimal(13,0)") for name, part in parts.items()}
+    sums = [F.sum(part).alias(name) for name, part in parts.items()]
+    return [count.alias("n"), F.min(amount).alias("low"), F.max(amount).alias("high"), *sums]
 
 
 def regroup(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Combine rows of :func:`total_columns` into coarser groups, with any ``more`` aggregates."""
-    sums = [F.sum(name).alias(name) for name in ("n", "exact_sum", "rough_sum")]
+    sums = [F.sum(name).alias(name) for name in ("n", *_PARTS)]
     return totals.groupBy(*keys).agg(F.min("low").alias("low"), F.max("high").alias("high"), *sums, *more)
 
 
 def mean(digits: int) -> Column:
     """The mean behind a row of :func:`total_columns`, halves away from zero; null without amounts."""
-    exact = rounded_ratio(F.col("exact_sum").try_cast("decimal(32,9)"), F.col("n"), digits)
-    rough = F.round(F.try_divide("rough_sum", "n"), digits)
-    return F.coalesce(F.when(_all_exact(F.col("low"), F.col("high")), exact), rough)
+    return _mean_of({name: F.col(name) for name in _PARTS}, F.col("n"), digits)
 
 
 def midpoint(low: Column, high: Column, digits: int) -> Column:
     """The mean of two amounts, halves away from zero."""
-    exact = rounded_ratio(low.try_cast(_EXACT_TYPE) + high.try_cast(_EXACT_TYPE), F.lit(2), digits)
-    return F.coalesce(exact, F.round(low / 2 + high / 2, digits))
+    lows, highs = _parts(low), _parts(high)
+    sums = {name: F.zeroifnull(lows[name]) + F.zeroifnull(highs[name]) for name in _PARTS}
+    return F.when(low.isNotNull() & high.isNotNull(), _mean_of(sums, F.lit(2), digits))
 
 
 def percent_change(base: Column, changed: Column, digits: int) -> Column:
-    """How far ``changed`` lies above ``base``, in percent, halves away from zero; null if the base is 0."""
+    """How far one rounded amount lies above another, in percent, halves away from zero; null if the base is 0."""
     rough = F.try_divide(changed - base, base) * 100
-    exact_base = base.try_cast(_EXACT_TYPE)
-    exact = rounded_ratio((changed.try_cast(_EXACT_TYPE) - exact_base) * 100, exact_base, digits)
-    return F.when(_all_exact(base, changed, rough), exact).otherwise(F.round(rough, digits))
-
-
-def _all_exact(*amounts: Column) -> Column:
-    return F.greatest(*map(F.abs, amounts)) < _EXACT_BELOW
+    exact_base, exact_changed = (amount.try_cast("decimal(24,9)") for amount in (base, changed))
+    exact = rounded_ratio((exact_changed - exact_base) * 100, exact_base, digits)
+    is_resolved = F.greatest(*map(F.abs, (base, changed, rough))) < _EXACT_BELOW
+    return F.when(is_resolved, exact).otherwise(F.round(rough, digits))
+
+
+def _parts(amount: Column) -> dict[str, Column]:
+    written = amount.try_cast(_WRITTEN_TYPE)
+    whole = written.cast("long")
+    # Most amounts are whole, and are spared the slow decimal division.
+    fraction = F.when(amount % 1 != 0, written % Decimal(1))
+    return dict(zip(_PARTS, (whole.cast("decimal(19,0)"), fraction, F.when(F.abs(amount) >= 1e18, amount))))
+
+
+def _mean_of(sums: Mapping[str, Column], count: Column, digits: int) -> Column:
+    whole, fraction, huge = (F.zeroifnull(sums[name]) for name in _PARTS)
+    rough = F.try_divide(huge + whole.cast("double") + fraction.cast("double"), count)
+
+    # One more digit of the sum, cut off towards zero, is all that rounding the mean needs to know.
+    scale = 10 ** (digits + 1)
+    whole, fraction = whole * Decimal(scale), fraction.cast("decimal(33,20)") * Decimal(scale)
+    cut = F.when(whole + F.floor(fraction) >= 0, whole + F.floor(fraction)).otherwise(whole + F.ceil(fraction))
+    exact = rounded_ratio(cut, count * scale, digits)
+    return F.when((huge == 0) & (F.abs(rough) < _EXACT_BELOW), exact).otherwise(F.round(rough, digits))

@@ -1,6 +1,8 @@
 """Quantiles, exact means, profiles, distributions and categories, against NumPy and pandas."""
 
 import math
+import random
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,22 @@ def test_means_round_as_the_amounts_are_written(spark):
     assert dict(rows_of(means)) == {"half": 1.01, "negative": -1.01, "huge": 2e300, "none": None, "cents": 0.1}
 
 
+def test_means_and_midpoints_are_rounded_once_and_lie_between_the_extremes(spark):
+    def exact_mean(values):
+        cents = sum(Fraction(repr(value)) for value in values) / len(values) * 100
+        return math.copysign(math.floor(abs(cents) + Fraction(1, 2)) / 100, cents)
+
+    rng = random.Random(9)
+    near_halves = [100.0049999999, 100.005, 0.004999999999999999, -7.005, -7.00500000000001, 3.0, 1e12 + 0.005]
+    groups = [[100.0049999999], [2e15, -2e15, 3.015], *[rng.choices(near_halves, k=rng.randint(1, 4)) for _ in range(300)]]
+    df = small_table(spark, [(key, value) for key, values in enumerate(groups) for value in values], "key int, x double")
+    totals = df.groupBy("key").agg(*total_columns(F.col("x"), F.lit(3)))
+    figures = totals.select("key", mean(2), midpoint(F.col("low"), F.col("high"), 2), F.round("low", 2), F.round("high", 2))
+    for key, average, middle, low, high in rows_of(figures):
+        assert (average, middle) == (exact_mean(groups[key]), exact_mean([min(groups[key]), max(groups[key])]))
+        assert low <= average <= high
+
+
 def test_midpoints_and_percent_changes_round_halves_away_from_zero(spark):
     pairs = [(100.01, 100.02), (2000.0, 2001.0), (2000.0, 1999.0), (0.0, 5.0), (1e300, 3e300), (None, 1.0)]
     a, b = F.col("a"), F.col("b")
