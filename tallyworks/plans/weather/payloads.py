@@ -48,6 +48,10 @@ PAYLOAD_SCHEMA = """
     sys struct<country variant, sunrise variant, sunset variant>,
     weather array<struct<description variant>>"""
 
+# The JSON types, as Spark names them, that the containers of a payload may have.
+_OBJECT = "^(OBJECT|VOID)"
+_CONTAINERS = {**dict.fromkeys(["main", "wind", "clouds", "sys"], _OBJECT), "weather": "^(ARRAY<(OBJECT|VOID)|VOID)"}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -66,6 +70,7 @@ def parse_responses(responses: DataFrame, layout: Layout = TYPED) -> DataFrame:
     detail = (
         F.when(refused, F.concat(F.lit("HTTP status "), "http_status"))
         .when(F.isnotnull("transport_error"), F.concat(F.lit("no answer: "), "transport_error"))
+        .when(_is_misshapen(sealed), "the body is not JSON of the expected shape")
         .otherwise(_first_fault())
     )
     reason = (
@@ -102,10 +107,24 @@ def _value(field: Field, layout: Layout) -> Column:
     return F.expr(f"if(schema_of_variant({raw}) = 'BIGINT', try_cast(to_json({raw}) AS {field.kind}), NULL)")
 
 
+def _is_misshapen(sealed: Column) -> Column:
+    """The parser also objects to a container of the wrong type that a later key overrides. So where it objects, the
+    containers are read once more as plain values, of which the last wins, and only those are judged."""
+    containers = ", ".join(f"{name} variant" for name in _CONTAINERS)
+    reread = F.from_json(sealed, f"values array<struct<{containers}>>, corrupt string", _STRICT_JSON)
+
+    def is_sound(found: Column) -> Column:
+        sound = found["corrupt"].isNull()
+        for name, types in _CONTAINERS.items():
+            sound &= F.coalesce(F.schema_of_variant(F.get(found["values"], 0)[name]).rlike(types), F.lit(True))
+        return sound
+
+    is_one_value = (F.size("envelope.values") == 1) & (F.col("envelope.seal") == F.xxhash64("body"))
+    return ~is_one_value.eqNullSafe(True) | (F.isnotnull("envelope.corrupt") & ~F.exists(F.array(reread), is_sound))
+
+
 def _first_fault() -> Column:
     faults = {
-        "the body is not JSON of the expected shape": """envelope.corrupt IS NOT NULL OR size(envelope.values) <> 1
-            OR envelope.seal IS DISTINCT FROM xxhash64(body)""",
         "weather is an empty list": f"size({_lookup('weather')}) = 0",
         **{
             f"{path} has the wrong type or is out of range": f"{name} IS NULL AND to_json(raw_{name}) <> 'null'"

@@ -63,6 +63,13 @@ def test_the_last_of_a_repeated_key_counts(spark):
     assert (row.reason, row.city, row.temperature, row.humidity) == (None, "B", 2, None)
 
 
+def test_only_the_last_of_repeated_containers_must_have_the_right_type(spark):
+    good, wrong = '"main": {"temp": 1}, "weather": [{"description": "fog"}]', '"main": 5, "weather": ["a"]'
+    mended, spoilt = parse(spark, [named(f"{wrong}, {good}"), named(f"{good}, {wrong}")])
+    assert (mended.reason, mended.temperature, mended.description) == (None, 1, "fog")
+    assert spoilt.detail == NOT_JSON
+
+
 def test_measures_round_from_their_written_digits_before_the_range_check(spark):
     rounded = {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999": "1.00", "999.994": "999.99", "1E-9": "0.00"}
     rows = parse(spark, map(with_temperature, [*rounded, "999.995", "-1000"]))
