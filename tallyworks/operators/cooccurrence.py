@@ -3,7 +3,7 @@
 With a matrix A of how often each basket holds each item, the pair counts are the cells of AᵀA. Every task multiplies
 its own baskets and hands on only the sums, so what is shuffled depends on the catalogue and not on the baskets.
 
-A large catalogue is hashed into blocks, and the product is taken one tile, a pair of blocks, at a time. No matrix is
+The catalogue is hashed into blocks, and a task takes the product one tile, a pair of blocks, at a time. No matrix is
 then wider than two blocks, however many items one basket holds.
 """
 
@@ -40,22 +40,16 @@ def pair_counts(df: DataFrame, basket: str, item: str, items: int, block_items:
 
 
 def frequent_pairs(
-    df: DataFrame, basket: str, item: str, items: int, min_share: float, block_items: int = BLOCK_ITEMS
+    df: DataFrame, basket: str, item: str, min_share: float, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """The rows of :func:`pair_counts` that make up at least ``min_share`` of all pairs, without counting the rest.
 
     No pair is more frequent than all the pairs of either of its items together, and that number follows from basket
     sizes alone. At most ``2 / min_share`` items reach the threshold, whatever the size of the catalogue, and only
-    they are multiplied. A catalogue of one block is multiplied straight away, which is cheaper than pruning it.
+    they are multiplied.
     """
     share = Fraction(str(min_share))
-    weights = _weights(df, basket, item)
-    if items <= block_items:
-        pairs = checkpointed(_product(weights, blocks=1))
-        all_pairs = pairs.agg(F.sum(F.col("n").cast("decimal(38,0)"))).first()[0] or 0
-        return pairs.where(F.col("n") >= math.ceil(share * int(all_pairs)))
-
-    weights = staged(weights, "baskets")
+    weights = staged(_weights(df, basket, item), "baskets")
     weight = F.col("weight").cast("decimal(19,0)")
     partners = F.sum("weight").over(Window.partitionBy("basket")) - F.col("weight")
     per_item = weights.withColumn("pairs", weight * partners).groupBy("item").agg(F.sum("pairs").alias("pairs"))
@@ -74,20 +68,14 @@ def _weights(df: DataFrame, basket: str, item: str) -> DataFrame:
 
 
 def _product(weights: DataFrame, blocks: int) -> DataFrame:
-    """Send each cell to the tiles that it takes part in, with the side that it stands on, and multiply there."""
-    if blocks <= 1:
-        cells = weights.withColumns({"tile": F.lit(0), "side": F.lit(_BOTH_SIDES)})
-    else:
-        block, other = F.pmod(F.xxhash64("item"), blocks), F.col("other_block")
-        cells = weights.join(weights.select("basket", block.alias("other_block")).distinct(), "basket")
-        tile = F.least(block, other) * blocks + F.greatest(block, other)
-        cells = cells.withColumns({"tile": tile, "side": F.signum(block - other)})
-
-    # Few tiles are each dealt out to many tasks by basket; many tiles need no further splitting.
-    lanes = math.ceil(16 * int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")) / max(blocks, 1) ** 2)
+    """Bring each basket to one task, list there the tiles and sides that its cells stand on, and multiply."""
+    block, other = F.col("block"), F.col("other_block")
+    placed = weights.withColumn("block", F.pmod(F.xxhash64("item"), max(blocks, 1)))
+    placed = placed.withColumn("blocks", F.collect_set("block").over(Window.partitionBy("basket")))
+    tile = F.least(block, other) * blocks + F.greatest(block, other)
     return (
-        cells.select(*[F.col(name).cast("long").alias(name) for name in ("tile", "basket", "side", "item", "weight")])
-        .repartition("tile", F.pmod(F.xxhash64("basket"), lanes))
+        placed.withColumn("other_block", F.explode("blocks"))
+        .select(tile.alias("tile"), "basket", F.signum(block - other).cast("long").alias("side"), "item", "weight")
         .sortWithinPartitions("tile", "basket")
         .mapInPandas(_multiply, "item1 long, item2 long, n long")
         .groupBy("item1", "item2")

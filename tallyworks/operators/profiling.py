@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyworks.functions.values import column, usable
-from tallyworks.operators.quantiles import approximate_quantiles, cumulative_counts, for_sketching, quartiles
+from tallyworks.operators.quantiles import approximate_quantiles, cumulative_counts, quartiles
 from tallyworks.operators.reshape import stack
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -54,7 +54,7 @@ def describe_approximately(df: DataFrame, columns: Sequence[str] | None = None,
         return approximate_quantiles(value, _QUARTILES.values(), rank_error).alias("quartiles")
 
     estimates = {name: F.col("quartiles")[index] for index, name in enumerate(_QUARTILES)}
-    figures = _moments(for_sketching(df), columns or numeric_columns(df), sketch)
+    figures = _moments(df, columns or numeric_columns(df), sketch)
     return figures.withColumns(estimates).select(*_SUMMARY)
 
 

@@ -51,11 +51,3 @@ def approximate_quantiles(value: Column, probabilities: Sequence[float], rank_er
     It takes one pass and a sketch of bounded size. Spark is asked for twice the accuracy that is promised.
     """
     return F.percentile_approx(value, list(probabilities), round(2 / rank_error))
-
-
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows in at most two partitions per core, without a shuffle.
-
-    One task merges all sketches of a group, one from each partition, so their number must not grow with the data.
-    """
-    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)

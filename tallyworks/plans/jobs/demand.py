@@ -64,7 +64,7 @@ def skill_pairs(market: JobMarket, limit: int | None = 20) -> DataFrame:
 
 def frequent_skill_pairs(market: JobMarket, min_share: float = 0.002) -> DataFrame:
     """The pairs of skill ids that account for at least ``min_share`` of all pairs mentioned together."""
-    pairs = frequent_pairs(_known_links(market), "job_id", "skill_id", market.skills.count(), min_share)
+    pairs = frequent_pairs(_known_links(market), "job_id", "skill_id", min_share)
     named = _with_pair_names(market, pairs)
     return named.select("skill_id1", "skill_id2", "skill1", "skill2", F.col("n").alias("pair_count"))
 

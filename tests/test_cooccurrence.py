@@ -34,19 +34,19 @@ def test_pair_counts_match_brute_force(spark, configure, any_size, rows, block_i
     assert_rows(counts, [(*pair, n) for pair, n in brute_force(rows).items()])
 
 
-@pytest.mark.parametrize("block_items", [512, 7], ids=["unpruned", "pruned"])
+@pytest.mark.parametrize("block_items", [512, 7], ids=["one block", "many blocks"])
 def test_frequent_pairs_are_exactly_those_above_the_share(spark, rows, block_items):
     counts = brute_force(rows)
     expected = [(*pair, n) for pair, n in counts.items() if n * 50 >= counts.total()]
     assert 0 < len(expected) < len(counts)
-    assert_rows(frequent_pairs(small_table(spark, rows, SCHEMA), "basket", "item", ITEMS, 0.02, block_items), expected)
+    assert_rows(frequent_pairs(small_table(spark, rows, SCHEMA), "basket", "item", 0.02, block_items), expected)
 
 
 @pytest.mark.parametrize("lonely", [[], [(1, 5), (1, 5), (2, 6)]], ids=["no rows", "no pairs"])
 def test_baskets_without_two_items_give_nothing(spark, lonely):
     df = small_table(spark, lonely, SCHEMA)
     assert pair_counts(df, "basket", "item", len(lonely)).isEmpty()
-    assert frequent_pairs(df, "basket", "item", 9, 0.1, block_items=2).isEmpty()
+    assert frequent_pairs(df, "basket", "item", 0.1, block_items=2).isEmpty()
 
 
 @settings(deadline=None, database=None)

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyworks.operators.cooccurrence import pair_counts
 from tallyworks.operators.csv_records import parse_records
+from tallyworks.plans.campaign import queries as campaign
 from tallyworks.plans.health import admissions
 from tallyworks.plans.jobs import queries as jobs
 from tallyworks.plans.weather import queries as weather
@@ -39,8 +41,10 @@ def test_latest_readings_are_picked_before_the_shuffle(spark, sample_tables, pla
 
 
 def test_a_filter_on_the_verdict_does_not_repeat_the_parsing(spark, sample_tables, plan_of):
-    assert plan_of(weather.weather_poll_outcomes(spark, sample_tables)).count("from_json") == 1
-    assert plan_of(quarantine(read_table(spark, sample_tables, "weather_responses"))).count("from_json") == 1
+    # The only other parser in these plans rereads the containers of the few bodies that the first one objects to.
+    full_parse = "from_json(StructField(values,ArrayType(StructType(StructField(name,"
+    assert plan_of(weather.weather_poll_outcomes(spark, sample_tables)).count(full_parse) == 1
+    assert plan_of(quarantine(read_table(spark, sample_tables, "weather_responses"))).count(full_parse) == 1
     records = parse_records(read_table(spark, sample_tables, "health_csv"), "record_text", admissions.SCHEMA)
     assert plan_of(records.where("problem IS NULL")).count("regexp_extract_all") == 1
 
@@ -51,6 +55,16 @@ def test_both_extremes_come_from_one_scan(spark, sample_tables, plan_of):
     assert plan_of(extremes).partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_sketches_do_not_limit_the_tasks_of_their_scans_and_joins(spark, sample_tables, distributed, plan_of):
+    for query in (jobs.jobs_salary_median_approx, campaign.campaign_describe_approx):
+        assert "Coalesce" not in plan_of(query(spark, sample_tables))
+
+
+def test_pairs_are_counted_where_their_basket_lies(spark, sample_tables, plan_of):
+    plan = plan_of(pair_counts(read_table(spark, sample_tables, "skills_job_dim"), "job_id", "skill_id", 5000))
+    assert "Join" not in plan and "hashpartitioning(tile" not in plan
+
+
 def test_given_settings_win_over_the_tuning(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
