@@ -5,39 +5,27 @@ Both are learned from one set of rows and can be applied to any other.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyworks.functions.values import recode
+from tallyworks.operators.joins import join_many_to_one
 from tallyworks.operators.ranking import ranked_per_key
 from tallyworks.operators.reshape import stack
-from tallyworks.session import small_table, staged
-
-INLINE_CODES = 1000
+from tallyworks.session import staged
 
 
+@dataclass(frozen=True)
 class CodeBook:
-    """Codes 0 to k-1 for the categories of some columns, as a table of ``column_name``, ``category`` and ``code``.
-
-    A book of up to ``inline_limit`` entries is applied as constants. A larger one stays a table and is joined.
-    """
-
-    def __init__(self, columns: Sequence[str], table: DataFrame, inline_limit: int = INLINE_CODES):
-        self.columns = list(columns)
-        entries = table.limit(inline_limit + 1).collect()
-        if len(entries) <= inline_limit:
-            self.table = small_table(table.sparkSession, entries, table.schema)
-            self._codes = {name: {row.category: row.code for row in entries if row[0] == name} for name in columns}
-            self._sizes = {name: len(codes) for name, codes in self._codes.items()}
-        else:
-            self.table = staged(table, "codes")
-            self._codes = None
-            self._sizes = dict(self.table.groupBy("column_name").count().collect())
+    """Codes 0 to k-1 for the categories of some columns, as a stored table of ``column_name``, ``category`` and ``code``."""
+
+    columns: Sequence[str]
+    table: DataFrame
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_CODES) -> "CodeBook":
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CodeBook":
         """Number each column's distinct non-null values in ascending order: text by code point, numbers by value."""
         numeric = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
         categories = stack(df, columns, "string").where(F.col("value").isNotNull()).distinct()
@@ -45,24 +33,22 @@ class CodeBook:
         placed = ranked_per_key(categories.withColumn("number", number), ["column_name"], ["number", "value"])
         code = (F.col("place") - 1).cast("int")
         table = placed.select("column_name", F.col("value").alias("category"), code.alias("code"))
-        return cls(columns, table, inline_limit)
+        return cls(list(columns), staged(table, "codes"))
 
     def encode(self, df: DataFrame, code_unseen: bool = False) -> DataFrame:
         """Replace each column by its codes. A value not in the book becomes null, or k with ``code_unseen``."""
-        if self._codes is not None:
-            df = df.withColumns(
-                {name: recode(F.col(name).cast("string"), codes).cast("int") for name, codes in self._codes.items()}
-            )
-        else:
-            for name in self.columns:
-                codes = self.table.where(F.col("column_name") == name).select("category", "code")
-                matches = F.col(name).cast("string") == F.col("_category")
-                joined = df.join(codes.toDF("_category", "_code"), matches, "left")
-                df = joined.withColumn(name, F.col("_code")).drop("_category", "_code")
-        if code_unseen:
-            df = df.fillna({name: self._sizes.get(name, 0) for name in self.columns})
+        # All columns look their values up under one key, so that a book small enough to broadcast is sent only once.
+        codes = self.table.select(F.array("column_name", "category").alias("_entry"), F.col("code").alias("_code"))
+        for name in self.columns:
+            keyed = df.withColumn("_entry", F.array(F.lit(name), F.col(name).cast("string")))
+            code = F.coalesce("_code", F.lit(self._sizes.get(name, 0))) if code_unseen else F.col("_code")
+            df = join_many_to_one(keyed, codes, ["_entry"], "left").withColumn(name, code).drop("_entry", "_code")
         return df
 
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        return dict(self.table.groupBy("column_name").count().collect())
+
 
 @dataclass(frozen=True)
 class Scaler:

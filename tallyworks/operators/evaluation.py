@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.rounding import ratio_or_zero
+from tallyworks.operators.ranking import ranked, running_total
 from tallyworks.operators.reshape import as_rows
 
 _FIGURES = ("precision", "recall", "f1")
@@ -50,3 +51,17 @@ def class_report(df: DataFrame, label: str, predictors: Sequence[str], classes:
     accuracy = ratio_or_zero(rows_where(actual == predicted), total)
     report = as_rows({**line, "accuracy": accuracy} for line in lines)
     return confusion_counts(df, label, predictors, classes).groupBy("predictor").agg(report)
+
+
+def gains_curve(df: DataFrame, label: str, score: str, key: str) -> DataFrame:
+    """The rows by falling ``score`` and then by the unique ``key``, each with what picking all up to it would achieve.
+
+    That is its ``place``, the ``picked_share`` of all rows, the ``hits`` of class 1, their ``precision`` and ``recall``,
+    which is 0 without any, and the ``lift`` over picking at random.
+    """
+    placed = ranked(df, [F.desc(score), key])
+    summed = running_total(placed, [], ["place"], F.col(label).cast("long"))
+    hits, share = F.col("running"), F.col("place") / placed.count()
+    recall = ratio_or_zero(hits, F.col("total"))
+    figures = {"picked_share": share, "hits": hits, "precision": hits / F.col("place"), "recall": recall}
+    return summed.withColumns({**figures, "lift": recall / share}).drop("running", "total")

@@ -29,11 +29,24 @@ class LogisticModel:
         return scored.withColumn("predicted", (F.col("probability") > threshold).cast("int"))
 
 
+def class_sizes(df: DataFrame, label: str) -> tuple[int, int]:
+    """The number of rows of class 0 and of class 1."""
+    return tuple(df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
+
+
 def fit_logistic(
-    df: DataFrame, features: Sequence[str], label: str, c: float = 1.0, max_iterations: int = 1000
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    c: float = 1.0,
+    max_iterations: int = 1000,
+    sizes: tuple[int, int] | None = None,
 ) -> LogisticModel:
-    """Minimise ``c`` times the summed log loss plus half the summed squared weights; the intercept is not penalised."""
-    sizes = df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
+    """Minimise ``c`` times the summed log loss plus half the summed squared weights; the intercept is not penalised.
+
+    A caller that knows the :func:`class_sizes` saves a pass over the features by giving them.
+    """
+    sizes = sizes or class_sizes(df, label)
     if not all(sizes):
         raise UnusableInput(f"Training needs both classes, but class 0 has {sizes[0]} rows and class 1 has {sizes[1]}")
 

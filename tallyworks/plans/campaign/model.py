@@ -13,7 +13,7 @@ from tallyworks.functions.values import recode
 from tallyworks.operators.categories import modes
 from tallyworks.operators.encoding import CodeBook, Scaler
 from tallyworks.operators.evaluation import class_report
-from tallyworks.operators.logistic import LogisticModel, fit_logistic
+from tallyworks.operators.logistic import LogisticModel, class_sizes, fit_logistic
 from tallyworks.operators.sampling import stratified_split
 from tallyworks.plans.campaign.clients import FILLED, KEY, OUTCOME, Campaign, clean
 from tallyworks.session import small_table, staged
@@ -69,7 +69,8 @@ class ResponseModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, preparation: Preparation) -> "ResponseModel":
-        classifier = fit_logistic(preparation.apply(rows, code_unseen=True), preparation.features, LABEL)
+        prepared = preparation.apply(rows, code_unseen=True)
+        classifier = fit_logistic(prepared, preparation.features, LABEL, sizes=class_sizes(rows, LABEL))
         if classifier.converged:
             log.info("The fit converged after %d iterations", classifier.iterations)
         else:
@@ -142,7 +143,7 @@ def evaluate(campaign: Campaign, output: str, strict: bool = False, test_share:
     preparation = Preparation.fit(known, fills)
 
     model = ResponseModel.fit(training, preparation)
-    predictions = model.score(rows, code_unseen=True)
+    predictions = staged(model.score(rows, code_unseen=True), "predictions")
     report = class_report(predictions.where(F.col("split") == "test"), LABEL, ["predicted"]).drop("predictor")
     return publish(output, {"predictions": predictions, "report": report, **model.tables()})
 

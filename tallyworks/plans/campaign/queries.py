@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import distributions
 from tallyworks.operators.encoding import CodeBook
+from tallyworks.operators.evaluation import gains_curve
 from tallyworks.operators.profiling import describe, describe_approximately
 from tallyworks.operators.sampling import stratified_split
 from tallyworks.plans.campaign import model, study
@@ -119,6 +120,13 @@ def campaign_holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.read("predictions")
 
 
+def campaign_gains_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out clients as a call list: the subscribers that each number of calls reaches, and the lift."""
+    tested = campaign_holdout_predictions(spark, sf_dir).where("split = 'test'").select(KEY, model.LABEL, "probability")
+    curve = gains_curve(tested, model.LABEL, "probability", KEY)
+    return curve.withColumnsRenamed({"picked_share": "called_share", "hits": "subscribers"})
+
+
 def campaign_score_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save the model, then publish and list every client's chance of subscribing."""
     campaign, saved = Campaign.read(spark, sf_dir), scratch_folder(spark, "model")

@@ -101,6 +101,12 @@ def test_the_report_describes_the_held_out_predictions(spark, sample_tables, cli
     assert subscribers.accuracy == pytest.approx((tested.label == tested.predicted).mean())
     assert subscribers.accuracy > 1 - tested.label.mean()
 
+    features = prepared(rows, rows)
+    overall = probabilities(features, optimal_terms(features, rows.y.to_numpy())) > 0.5
+    for line in evaluation.read("report").where("label IN ('0', '1')").collect():
+        recall_on_all_rows = np.mean(overall[rows.y == int(line.label)] == int(line.label))
+        assert abs(line.recall - recall_on_all_rows) <= 2 / math.sqrt(line.support)
+
     newcomers = campaign.features.limit(3).withColumn("month", F.lit("never seen"))
     assert_rows(model.ResponseModel.load(spark, root).score(newcomers).drop("row_id"), [(None, None)] * 3)
 

@@ -5,7 +5,7 @@ import pytest
 
 from tallyworks.errors import UnusableInput
 from tallyworks.operators.encoding import CodeBook, Scaler
-from tallyworks.operators.evaluation import class_report, confusion_counts
+from tallyworks.operators.evaluation import class_report, confusion_counts, gains_curve
 from tallyworks.operators.logistic import fit_logistic
 from tallyworks.session import small_table
 from tests.brute_force import optimal_terms, probabilities
@@ -14,10 +14,9 @@ from tests.comparing import assert_rows, rows_of
 CATEGORIES = "id int, word string, day int"
 
 
-@pytest.mark.parametrize("inline_limit", [100, 2], ids=["as constants", "by joins"])
-def test_codes_follow_code_points_and_numeric_order(spark, inline_limit):
+def test_codes_follow_code_points_and_numeric_order(spark, any_size):
     seen = small_table(spark, [(0, "b", 10), (1, "B", 2), (2, "\U0001f600", 2), (3, "\uff5e", -1)], CATEGORIES)
-    book = CodeBook.fit(seen, ["word", "day"], inline_limit)
+    book = CodeBook.fit(seen, ["word", "day"])
     assert_rows(book.encode(seen), [(0, 1, 2), (1, 0, 1), (2, 3, 1), (3, 2, 0)])
     unseen = small_table(spark, [(4, "b ", 3)], CATEGORIES)
     assert_rows(book.encode(unseen), [(4, None, None)])
@@ -75,3 +74,11 @@ def test_metrics_of_a_fair_and_of_a_blind_predictor(spark):
 def test_metrics_without_rows_are_zero(spark):
     report = class_report(small_table(spark, [], "y int, p int"), "y", ["p"])
     assert_rows(report.drop("predictor", "label"), [(0.0, 0.0, 0.0, 0, 0.0)] * 4)
+
+
+def test_the_gains_curve_follows_the_scores_and_breaks_ties_by_key(spark, distributed):
+    scored = small_table(spark, [(3, 1, 0.5), (2, 0, 0.5), (4, 1, 0.9), (1, 0, 0.1)], "key long, label int, score double")
+    curve = gains_curve(scored, "label", "score", "key").drop("label", "score")
+    top = [(1, 4, 0.25, 1, 1.0, 0.5, 2.0), (2, 2, 0.5, 1, 0.5, 0.5, 1.0)]
+    assert_rows(curve, [*top, (3, 3, 0.75, 2, 2 / 3, 1.0, 4 / 3), (4, 1, 1.0, 2, 0.5, 1.0, 1.0)])
+    assert_rows(gains_curve(scored.where("key = 1"), "label", "score", "key").select("recall", "lift"), [(0.0, 0.0)])
