@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.clock import DAY_PATTERN
 from tallyworks.functions.values import column, evaluated_once
+from tallyworks.operators.joins import join_many_to_one
+from tallyworks.operators.ranking import ranked, running_total
 from tallyworks.operators.reshape import spread
 from tallyworks.session import small_table
 
-# A field and its comma: either quoted, with inner quotes doubled, or free of commas, quotes and line breaks. The
-# possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"\r\n]*+),'
+# A field is either quoted, with inner quotes doubled, or free of commas, quotes and line breaks. The possessive
+# quantifiers keep matching linear and off the stack, however long a field is.
+_VALUE = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
+_FIELD = rf"\G({_VALUE}),"
 
 # How a value of each type is written, in the order in which inference tries them.
 _SPELLINGS = {
@@ -27,6 +30,35 @@ _SPELLINGS = {
 }
 
 
+def records_of_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Join the lines that quoted line breaks have parted. A record keeps the ``line_no`` of its first line.
+
+    ``lines`` has consecutive numbers ``line_no``, a ``file`` and a ``text``. A line with an odd number of quotes is
+    joined with those up to the next such line, but only if together they are a correct record of ``width`` fields and
+    none of them is one by itself. Every other line stays a record of its own, so a stray quote spoils no other record.
+    """
+    is_record = F.col("text").rlike(rf"\A(?:(?:{_VALUE}),){{{width - 1}}}(?:{_VALUE})\r?\z")
+    is_odd = (F.regexp_count("text", F.lit('"')) % 2).cast("long")
+    parts = running_total(lines.where(~is_record).withColumn("is_odd", is_odd), [], ["line_no"], F.col("is_odd"))
+
+    # Span n runs from the n-th odd line to the next, which thus lies in two spans.
+    members = parts.withColumn("span", F.explode(F.sequence(F.col("running") - F.col("is_odd"), "running")))
+    first, last = F.min("line_no"), F.max("line_no")
+    is_unbroken = (F.sum("is_odd") == 2) & (last - first + 1 == F.count("*")) & (F.min("file") == F.max("file"))
+    unbroken = members.groupBy("span").agg(is_unbroken.alias("is_unbroken")).where("is_unbroken")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    spans = members.join(unbroken, "span", "left_semi").groupBy("span")
+    spans = spans.agg(first.alias("line_no"), last.alias("last"), text.alias("text")).where(is_record)
+
+    # Neighbouring spans share a line, so in a chain of them only every other one is a record.
+    chained = ranked(spans, ["span"]).withColumn("chain", F.col("span") - F.col("place"))
+    starts = chained.groupBy("chain").agg(F.min("span").alias("start"))
+    joined = join_many_to_one(chained, starts, ["chain"]).where((F.col("span") - F.col("start")) % 2 == 0)
+    alone = parts.join(joined.select(F.explode(F.sequence("line_no", "last")).alias("line_no")), "line_no", "left_anti")
+    whole, joined, alone = (df.select("line_no", "text") for df in (lines.where(is_record), joined, alone))
+    return whole.union(joined).union(alone)
+
+
 def parse_records(records: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` (string, int, double or date) and ``problem``, which is null for a valid record.
 

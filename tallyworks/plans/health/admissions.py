@@ -33,9 +33,9 @@ HEADER = list(COLUMNS)
 SCHEMA = schema_of(**{header.lower().replace(" ", "_"): kind for header, kind in COLUMNS.items()})
 
 
-def read_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of admissions files that start with the header."""
-    return read_records(spark, path, HEADER, multiline)
+    return read_records(spark, path, HEADER)
 
 
 def column_types(records: DataFrame) -> DataFrame:

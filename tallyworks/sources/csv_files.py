@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.csv_records import records_of_lines
 from tallyworks.operators.ranking import ranked
 from tallyworks.sources.manifest import WHOLE, Change, Manifest
 
@@ -53,6 +54,10 @@ def export_csv(df: DataFrame, root: str) -> Export:
     return export
 
 
+def holds_exports(spark: SparkSession, root: str) -> bool:
+    return Manifest(spark, root).marks["kind"] == _KIND
+
+
 def current_export(spark: SparkSession, root: str) -> str | None:
     """The folder of the latest finished export under ``root``, if there is one."""
     return next(iter(Manifest(spark, root, _KIND).folders(_EXPORT)), None)
@@ -67,22 +72,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_records(spark: SparkSession, path: str, header: Sequence[str], multiline: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """Read untrusted CSV files as ``record_no`` and unparsed ``record_text``, for strict parsing afterwards.
 
-    Records are numbered from 1 through the files in name order. Header lines and blank lines are not records.
-    ``multiline`` is as for :func:`read_csv`.
+    Records are numbered from 1 through the files in name order. Header lines and blank lines are not records. Files
+    are read as plain lines, so many tasks share a large one, and a bad record never affects another.
     """
-    if multiline:
-        # Asked for one field, the reader finds the ends of the records and hands over every wider one as written.
-        options = {**_DIALECT, "header": False, "multiLine": True, "columnNameOfCorruptRecord": "as_written"}
-        lines = spark.read.options(**options).csv(path, schema="only_field string, as_written string")
-        text = F.coalesce("as_written", F.to_csv(F.struct("only_field"), {"escape": '"'}))
-    else:
-        lines, text = spark.read.text(path), F.col("value")
     # One task reads a file block from start to end, so within a block these ids rise with the position.
     origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), origin.alias("origin"))
+    lines = ranked(lines, ["origin"], name="line_no").select("line_no", F.col("origin.file_path").alias("file"), "text")
+
+    text = F.regexp_replace("text", r"\r\z", "").alias("record_text")
     header_line = r"\uFEFF?" + ",".join(f'"?{re.escape(name)}"?' for name in header)
-    placed = lines.select(text.alias("record_text"), origin.alias("origin"))
-    records = placed.where(~F.col("record_text").rlike(rf"\A(?:{header_line})?\z"))
-    return ranked(records, ["origin"], name="record_no").drop("origin")
+    records = records_of_lines(lines, len(header)).select("line_no", text)
+    records = records.where(~F.col("record_text").rlike(rf"\A(?:{header_line})?\z"))
+    return ranked(records, ["line_no"], name="record_no").drop("line_no")

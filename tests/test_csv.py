@@ -111,8 +111,19 @@ def test_files_give_their_records_as_written_and_in_order(spark, tmp_path, any_s
     assert_rows(read_records(spark, str(tmp_path), ["Full Name", "Age"]), enumerate(texts, start=1))
 
 
-def test_a_file_of_single_lines_is_split_without_losing_its_order(spark, tmp_path, configure, distributed):
-    configure({"spark.sql.files.maxPartitionBytes": 500})
-    texts = [f"name {no},{no}" for no in range(300)]
-    (tmp_path / "large.csv").write_text("\n".join(["Name,Age", *texts]))
-    assert_rows(read_records(spark, str(tmp_path), ["Name", "Age"], multiline=False), enumerate(texts, start=1))
+def test_a_large_file_is_split_without_losing_its_order_or_its_line_breaks(spark, tmp_path, configure, distributed):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    rng, texts = random.Random(3), []
+    for _ in range(400):
+        fields = ["".join(rng.choices(["a", ",", '""', "\n", "\r\n"], k=rng.randint(0, 4))) for _ in range(6)]
+        texts.append(",".join(f'"{field}"' for field in fields))
+    (tmp_path / "large.csv").write_bytes("\n".join(["a,b,c,d,e,f", *texts]).encode())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    assert_rows(read_records(spark, str(tmp_path), list("abcdef")), enumerate(texts, start=1))
+
+
+def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
+    texts = ["a,1", '"unclosed,2', "b,3", 'unopened",4', '"unclosed,5', '"two\n\nlines",6', "c,7", '"last,8']
+    (tmp_path / "1.csv").write_text("\n".join(["Name,Age", *texts]))
+    (tmp_path / "2.csv").write_text('next file",9')
+    assert_rows(read_records(spark, str(tmp_path), ["Name", "Age"]), enumerate([*texts, 'next file",9'], start=1))
