@@ -91,15 +91,15 @@ def ranked_per_key(df: DataFrame, keys: Sequence[str], order: Order, name: str =
     return running_total(df, keys, order, F.lit(1)).withColumnRenamed("running", name).drop("total")
 
 
-def number_by_key(df: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
-    """Number rows consecutively from ``start`` in the order of a unique, non-null integer key.
+def number_by_key(df: DataFrame, key: str, name: str, start: int = 1, ties: Order = ()) -> DataFrame:
+    """Number rows consecutively from ``start`` in the order of a non-null integer key, and then of ``ties``.
 
     This needs neither a global sort nor a checkpoint of the rows. Keys that differ only in their last 12 bits form a
-    block, which cannot hold more than 4,096 rows however the keys are spread. Rows are numbered within their block,
+    block, which cannot hold more than 4,096 keys however they are spread. Rows are numbered within their block,
     on top of the count of all earlier blocks. ``df`` is read twice, the first time only for its keys.
     """
     rows = df.withColumn("_block", F.shiftright(F.col(key).cast("long"), _BLOCK_BITS))
     blocks = running_total(rows.groupBy("_block").count(), [], ["_block"], F.col("count"))
     offsets = blocks.select("_block", (F.col("running") - F.col("count") + (start - 1)).alias("_before"))
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(key)))
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(key, *ties)))
     return numbered.join(offsets, "_block").withColumn(name, F.col("_before") + F.col(name)).drop("_block", "_before")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.weather.payloads import parse_responses
-from tallyworks.plans.weather.store import READINGS, REJECTS, WeatherStore
-from tallyworks.session import cached
+from tallyworks.plans.weather.store import READINGS, RECEIPTS, REJECTS, RESPONSE_KEY, WeatherStore
+from tallyworks.session import cached, staged_briefly
 from tallyworks.sources.datasets import read_parquet
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.manifest import Change
@@ -24,34 +24,42 @@ _LAST_POLL = "last poll"
 
 
 class Ingested(NamedTuple):
-    """Every response that was read is in exactly one of the two."""
+    """Every response that was read was either stored, quarantined, or skipped because an earlier run had done so."""
 
     readings: Change
     rejects: Change
+    skipped: int = 0
 
 
-def ingest(store: WeatherStore, responses: DataFrame, feed: str = "responses") -> Ingested:
+def ingest(store: WeatherStore, responses: DataFrame) -> Ingested:
     """Store a reading for each good response that is new, and quarantine the other new ones.
 
-    Response ids rise with arrival within a ``feed``. The last one is committed together with the rows, so a run after a
-    stop, or after more responses have landed, takes up exactly where the table ends.
+    A response is known by its id, city and time together, so ids may restart with every poll or arrive in any order.
+    A receipt for each is committed with the rows, and a rerun skips exactly the responses that have one.
     """
-    mark = f"last response of {feed}"
-    if mark in store.manifest.marks:
-        responses = responses.where(F.col("response_id") > store.manifest.marks[mark])
-    ingested = _stage(store, responses)
-    if positions := [change.metrics["last_response"] for change in ingested if change.rows]:
-        _commit(store, ingested, {mark: max(positions)})
-    return ingested
+    if not store.manifest.partitions(RECEIPTS):
+        return _take_in(store, responses, {})
+
+    def without_receipt(rows: DataFrame, first: int | None, last: int | None) -> DataFrame:
+        in_period = F.col("fetched_at").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)])
+        receipts = store.read(RECEIPTS).where(in_period).select(F.struct(*RESPONSE_KEY).alias("receipt"))
+        candidates = rows.where(in_period | F.isnull("fetched_at"))
+        return candidates.join(receipts, F.struct(*RESPONSE_KEY) == F.col("receipt"), "left_anti")
+
+    # The keys alone show the period that holds anything new, so the bodies of earlier polls are not read again.
+    new_keys = without_receipt(responses.select(*RESPONSE_KEY), *_period(responses))
+    with staged_briefly(without_receipt(responses, *_period(new_keys)), "new-responses") as new:
+        ingested = _take_in(store, new, {})
+    skipped = responses.count() - ingested.readings.rows - ingested.rejects.rows
+    log.info("Skipped %d responses that earlier runs had taken in", skipped)
+    return ingested._replace(skipped=skipped)
 
 
 def ingest_batch(store: WeatherStore, responses: DataFrame, mark: str, batch_no: int) -> Ingested:
-    """:func:`ingest` for numbered batches in which response ids have no order. A repeated batch is skipped."""
+    """:func:`ingest` for numbered batches, all of whose responses are new. A repeated batch is skipped."""
     if store.has_reached(mark, batch_no):
-        return Ingested(Change(READINGS), Change(REJECTS))
-    ingested = _stage(store, responses)
-    _commit(store, ingested, {mark: batch_no})
-    return ingested
+        return Ingested(Change(READINGS), Change(REJECTS), responses.count())
+    return _take_in(store, responses, {mark: batch_no})
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -108,15 +116,20 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def _stage(store: WeatherStore, responses: DataFrame) -> Ingested:
+def _period(responses: DataFrame) -> tuple[int | None, int | None]:
+    """The first and last time of some responses, in epoch microseconds."""
+    return tuple(responses.agg(*[F.unix_micros(end("fetched_at")) for end in (F.min, F.max)]).first())
+
+
+def _take_in(store: WeatherStore, responses: DataFrame, marks: Mapping[str, Any]) -> Ingested:
     good = F.col("reason").isNull()
     # Each body is parsed once. Only the quarantine needs it afterwards, so the cache drops all others.
     with cached(parse_responses(responses, store.layout).withColumn("body", F.when(~good, F.col("body")))) as parsed:
-        rejects = store.stage(REJECTS, parsed.where(~good), last_response=F.max("response_id"))
-        readings = parsed.where(good).withColumn("fetched_at", store.layout.stored_time(F.col("fetched_at")))
-        return Ingested(store.stage_readings(readings, order="response_id"), rejects)
-
-
-def _commit(store: WeatherStore, ingested: Ingested, marks: Mapping[str, Any]) -> None:
-    store.commit(*ingested, marks=marks)
-    log.info("Stored %d readings and quarantined %d responses", ingested.readings.rows, ingested.rejects.rows)
+        rejects = store.stage(REJECTS, parsed.where(~good))
+        receipts = store.stage(RECEIPTS, parsed)
+        stamped = parsed.where(good).withColumn("fetched_at", store.layout.stored_time(F.col("fetched_at")))
+        readings = store.stage_readings(stamped, order="response_id", ties=["fetched_at", "city_query"])
+    if receipts.rows or marks:
+        store.commit(readings, rejects, receipts, marks=marks)
+    log.info("Stored %d readings and quarantined %d responses", readings.rows, rejects.rows)
+    return Ingested(readings, rejects)

@@ -49,13 +49,18 @@ class Flags(NamedTuple):
 
 
 class Run(NamedTuple):
-    """``rows_out`` were appended, reported or written; ``table_rows`` are stored afterwards."""
+    """``rows_out`` were appended, reported or written; ``table_rows`` are stored afterwards.
+
+    ``rows_skipped`` had been taken in before, and ``folder`` holds the files of an export and no others.
+    """
 
     mode: str
     rows_out: int
     rows_rejected: int
     table_rows: int
+    rows_skipped: int = 0
     report: DataFrame | None = None
+    folder: str | None = None
 
 
 def run(
@@ -65,18 +70,19 @@ def run(
     if flags.migrate and layout is LEGACY:
         raise ConfigurationError("Readings can only be migrated into a typed store")
     store = WeatherStore(spark, locations.require("store"), layout)
-    rejected, report = 0, None
+    rejected, skipped, report, folder = 0, 0, None, None
     match flags.mode:
         case "migrate":
             done = migrate(store, read_legacy(spark, locations.require("legacy")), only_missing, locations.legacy)
-            rows_out, rejected = done.readings.rows, done.rejects.rows
+            rows_out, rejected, skipped = done.readings.rows, done.rejects.rows, done.skipped
         case "query":
             arrange = reports.conditions_by_city if layout is LEGACY else reports.conditions_by_warmth
             report = checkpointed(arrange(spark.table(f"latest_{layout.view}")))
             rows_out = report.count()
         case "export":
-            rows_out = export_history(store.readings(), locations.require("export")).rows
+            export = export_history(store.readings(), locations.require("export"))
+            rows_out, folder = export.rows, export.folder
         case _:
             done = ingest(store, read_parquet(spark, locations.require("responses"), "weather_responses"))
-            rows_out, rejected = done.readings.rows, done.rejects.rows
-    return Run(flags.mode, rows_out, rejected, store.readings().count(), report)
+            rows_out, rejected, skipped = done.readings.rows, done.rejects.rows, done.skipped
+    return Run(flags.mode, rows_out, rejected, store.readings().count(), skipped, report, folder)

@@ -4,23 +4,25 @@ The data folder is only read. A job that changes a table works on its own copy u
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.plans.weather import job, reports
+from tallyworks.functions.clock import SECONDS_PER_DAY
+from tallyworks.operators.joins import join_many_to_one
+from tallyworks.plans.weather import job, live, reports
 from tallyworks.plans.weather.conditions import CurrentConditions
 from tallyworks.plans.weather.ingest import ingest, poll_outcomes, quarantine
 from tallyworks.plans.weather.layouts import BY_ARRIVAL, BY_TIME, LEGACY, TYPED, Layout
 from tallyworks.plans.weather.migration import migrate, read_legacy
 from tallyworks.plans.weather.publishing import export_history
-from tallyworks.plans.weather.store import WeatherStore
-from tallyworks.plans.weather.upkeep import run_upkeep
+from tallyworks.plans.weather.store import READINGS, WeatherStore
+from tallyworks.plans.weather.upkeep import compact, run_upkeep
 from tallyworks.session import scratch_folder, small_table
 from tallyworks.sources.csv_files import read_csv
-from tallyworks.sources.datasets import read_table, table_path, table_size
+from tallyworks.sources.datasets import read_table, table_path
 from tallyworks.sources.results import publish
-from tallyworks.sources.store import buckets_for
 
 # A fixed present and city make these runs repeatable. The functions that they call take both as parameters.
 REPORT_TIME = datetime(2025, 2, 15, tzinfo=timezone.utc)
@@ -107,8 +109,7 @@ def weather_scheduled_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weather_latest_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the current conditions, merge the landed responses into them, and list what happened to each city."""
-    buckets = buckets_for(table_size(spark, sf_dir, "weather_readings"))
-    conditions = CurrentConditions(spark, scratch_folder(spark, "conditions"), buckets)
+    conditions = CurrentConditions(spark, scratch_folder(spark, "conditions"))
     conditions.rebuild(_readings(spark, sf_dir))
     conditions.merge(_responses(spark, sf_dir))
     return conditions.read()
@@ -120,6 +121,33 @@ def weather_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_csv(spark, export.folder, TYPED.schema)
 
 
+def weather_legacy_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the older store to CSV, unrounded and with its times as written, and list it as read back."""
+    export = export_history(read_table(spark, sf_dir, "weather_legacy"), scratch_folder(spark, "export"))
+    return read_csv(spark, export.folder, LEGACY.schema)
+
+
+def weather_store_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the landed responses, publish the main reports on the resulting store, and list their overview."""
+    store = _stored_copy(spark, sf_dir)
+    ingest(store, _responses(spark, sf_dir))
+    options = live.ReportOptions(REPORT_CITY, now=REPORT_TIME)
+    return live.publish_reports(store, options, scratch_folder(spark, "reports")).read("overview")
+
+
+def weather_store_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the readings in one append per three hours of the day, compact them, and list them with their day's files."""
+    readings, store = _readings(spark, sf_dir), WeatherStore(spark, scratch_folder(spark, "weather"), views=False)
+    span = F.floor(F.pmod(F.unix_seconds("fetched_at"), F.lit(SECONDS_PER_DAY)) / (3 * 3600))
+    store.load(*[readings.where(span == number) for number in range(8)])
+    before = store.file_stats(READINGS)
+    compact(store)
+    days = [(date.fromisoformat(day), *before[day], files) for day, (files, _) in store.file_stats(READINGS).items()]
+    days = small_table(spark, days, "fetch_day date, files_before long, bytes_before long, files_after long")
+    dated = store.readings().withColumn("fetch_day", F.expr(TYPED.day))
+    return join_many_to_one(dated, days, ["fetch_day"]).select(*TYPED.schema.names, *days.columns)
+
+
 def weather_entry_point(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a new store through the four modes of the weather job, one run each, and list what each run did."""
     locations = job.Locations(

@@ -136,6 +136,11 @@ def city_trend(readings: DataFrame, city: str) -> DataFrame:
 
 def hourly_trend(readings: DataFrame, city: str, hours: int = 24, now: datetime | None = None) -> DataFrame:
     """One city's mean temperature and humidity per UTC hour, from ``hours`` ago onwards. Empty hours are absent."""
+    return counted_hourly_trend(readings, city, hours, now).drop("readings")
+
+
+def counted_hourly_trend(readings: DataFrame, city: str, hours: int = 24, now: datetime | None = None) -> DataFrame:
+    """:func:`hourly_trend` with the number of ``readings`` in each hour."""
     recent = (F.col("city") == city) & (F.col("fetched_at") >= instant(in_utc(now) - timedelta(hours=hours)))
     return (
         readings.where(recent)
@@ -143,6 +148,7 @@ def hourly_trend(readings: DataFrame, city: str, hours: int = 24, now: datetime
         .agg(
             rounded_mean(summable_temperature(), 2).alias("avg_temp"),
             rounded_mean(F.col("humidity"), 1).alias("avg_humidity"),
+            F.count("*").alias("readings"),
         )
         .orderBy("hour_start")
     )

@@ -135,6 +135,28 @@ EXPORTED_READINGS = """
         nullif(sunrise, '') AS sunrise, nullif(sunset, '') AS sunset)
     FROM weather_readings"""
 
+EXPORTED_LEGACY_READINGS = """
+    SELECT * REPLACE (
+        nullif(city, '') AS city, nullif(country, '') AS country, nullif(description, '') AS description,
+        nullif(sunrise, '') AS sunrise, nullif(sunset, '') AS sunset, nullif(fetched_at, '') AS fetched_at)
+    FROM weather_legacy"""
+
+STORE_OVERVIEW = f"""
+    WITH stored AS (FROM weather_readings UNION ALL BY NAME ({INGESTED_READINGS})),
+    cities AS (
+        SELECT city, fetched_at AS moment, count(*) OVER (PARTITION BY city) AS n, temperature,
+            CAST(humidity AS DOUBLE) AS humidity, wind_speed, description,
+            temperature - first_value(temperature) OVER (PARTITION BY city ORDER BY fetched_at, id) AS change_c
+        FROM stored QUALIFY row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, id DESC) = 1)
+    SELECT 'current' AS section, * FROM cities
+    UNION ALL SELECT 'humidity_alert', * FROM cities WHERE humidity > 80
+    UNION ALL SELECT 'wind_alert', * FROM cities WHERE wind_speed > 10
+    UNION ALL (SELECT 'hottest', * FROM cities WHERE temperature IS NOT NULL ORDER BY temperature DESC, city LIMIT 1)
+    UNION ALL (SELECT 'coldest', * FROM cities WHERE temperature IS NOT NULL ORDER BY temperature, city LIMIT 1)
+    UNION ALL SELECT 'hourly', city, {HOUR_START} AS moment, count(*),
+        CAST({exact_mean("temperature", 2)} AS DECIMAL(5, 2)), {exact_mean("humidity", 1)}, NULL, NULL, NULL
+    FROM stored WHERE city = 'Nairobi' AND fetched_at >= TIMESTAMPTZ '2025-02-14 00:00:00+00' GROUP BY city, moment"""
+
 RUNS_IN_EACH_MODE = f"""
     WITH stored AS (
         SELECT city, true AS old FROM {_USABLE_LEGACY} UNION ALL SELECT city, false FROM {GOOD_RESPONSES}

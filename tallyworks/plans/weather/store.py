@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import Any
@@ -26,6 +26,10 @@ log = logging.getLogger(__name__)
 READINGS = "readings"
 REJECTS = "rejects"
 MIGRATION_REJECTS = "migration_rejects"
+RECEIPTS = "receipts"
+
+# What tells one landed response from all others, and is kept as its receipt.
+RESPONSE_KEY = ("response_id", "city_query", "fetched_at")
 
 _LAST_ID = "last reading id"
 
@@ -43,12 +47,14 @@ class WeatherStore(Store):
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout = TYPED, views: bool = True):
+        responses = SCHEMAS["weather_responses"]
         super().__init__(
             spark,
             root,
             Table(READINGS, _extended(layout.schema, response_id="long"), layout.day, sort_by=["city", "fetched_at"]),
-            Table(REJECTS, _extended(SCHEMAS["weather_responses"], reason="string", detail="string")),
+            Table(REJECTS, _extended(responses, reason="string", detail="string")),
             Table(MIGRATION_REJECTS, _extended(LEGACY.schema, source="string", reason="string"), "sha1(source)"),
+            Table(RECEIPTS, StructType([responses[name] for name in RESPONSE_KEY]), sort_by=["fetched_at"]),
         )
         self.layout = layout
         self._has_views = views
@@ -63,22 +69,22 @@ class WeatherStore(Store):
             rows = rows.where(F.col("fetched_at") <= self.layout.stored_time(instant(last)))
         return rows
 
-    def load(self, readings: DataFrame) -> int:
-        """Fill a new store with readings that already have ids, and return their number."""
+    def load(self, *parts: DataFrame) -> int:
+        """Fill a new store with readings that already have ids, one append per part, and return their number."""
         if self.manifest.marks.get(_LAST_ID) is not None:
             raise UnusableInput(f"{self.manifest.root.location} has given out ids already, so it cannot be loaded")
-        change = self._stage_numbered(readings)
-        self.commit(change)
-        return change.rows
+        changes = [change for change in map(self._stage_numbered, parts) if change.rows]
+        self.commit(*sorted(changes, key=lambda change: change.marks[_LAST_ID]))
+        return sum(change.rows for change in changes)
 
-    def stage_readings(self, rows: DataFrame, order: str) -> Change:
-        """Stage new readings under the next ids, given out in the order of a unique integer column.
+    def stage_readings(self, rows: DataFrame, order: str, ties: Sequence[str] = ()) -> Change:
+        """Stage new readings under the next ids, given out in the order of an integer column and then of ``ties``.
 
         Rows that have no ``fetched_at`` column are stamped with the present.
         """
         if "fetched_at" not in rows.columns:
             rows = rows.withColumn("fetched_at", self.layout.stored_time(instant()))
-        return self._stage_numbered(number_by_key(rows, order, "id", start=self.manifest.marks.get(_LAST_ID, 0) + 1))
+        return self._stage_numbered(number_by_key(rows, order, "id", self.manifest.marks.get(_LAST_ID, 0) + 1, ties))
 
     def stage_migration_rejects(self, rows: DataFrame, source: str) -> Change:
         """Stage a source's unusable rows in place of those from its previous migration."""
@@ -116,8 +122,7 @@ class WeatherStore(Store):
         if "response_id" not in rows.columns:
             rows = rows.withColumn("response_id", F.lit(None).cast("long"))
         incomplete = F.count_if(F.isnull("id") | F.isnull("city") | F.isnull("fetched_at"))
-        metrics = {"last_id": F.max("id"), "last_response": F.max("response_id"), "incomplete": incomplete}
-        change = self.stage(READINGS, rows, **metrics)
+        change = self.stage(READINGS, rows, last_id=F.max("id"), incomplete=incomplete)
         if change.metrics["incomplete"]:
             raise UnusableInput(f"{change.metrics['incomplete']} readings lack an id, a city or a time")
         return replace(change, marks={_LAST_ID: change.metrics["last_id"]}) if change.rows else change

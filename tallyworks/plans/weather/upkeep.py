@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.weather.ingest import ingest
-from tallyworks.plans.weather.store import READINGS, REJECTS, WeatherStore
+from tallyworks.plans.weather.store import READINGS, RECEIPTS, REJECTS, WeatherStore
 from tallyworks.session import checkpointed
+from tallyworks.sources.store import TARGET_FILE_BYTES
+
+# A job that runs often lets so many small files gather in a day before it rewrites the day.
+SPARE_FILES = 8
 
 
 def run_upkeep(
@@ -24,7 +28,7 @@ def run_upkeep(
     arrivals = checkpointed(arrivals.agg(F.count("before").alias("rows_before"), F.count("added").alias("rows_added")))
 
     store.purge(keep_days, now)
-    compact(store)
+    compact(store, spare_files=SPARE_FILES)
 
     per_city = store.readings().groupBy("city")
     remaining = per_city.agg(F.count("*").alias("kept"), F.max("fetched_at").alias("last_fetch"))
@@ -35,7 +39,7 @@ def run_upkeep(
     )
 
 
-def compact(store: WeatherStore) -> None:
-    """Merge the small files that frequent appends leave behind."""
-    store.compact(READINGS)
-    store.compact(REJECTS)
+def compact(store: WeatherStore, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> None:
+    """Merge the small files that frequent appends leave behind, changing no row. Compact days are left alone."""
+    for table in (READINGS, REJECTS, RECEIPTS):
+        store.compact(table, target_bytes, spare_files)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import UnusableInput
-from tallyworks.sources.folders import Folder
 
 
 def schema_of(**columns: str) -> StructType:
@@ -89,11 +88,6 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def table_size(spark: SparkSession, data_dir: str, table: str) -> int:
-    """The bytes that a table takes up in a data folder."""
-    return Folder(spark, table_path(data_dir, table)).size()
-
-
 def read_parquet(spark: SparkSession, path: str, table: str, verify: bool = False) -> DataFrame:
     """Read Parquet data with the schema declared for ``table``.
 

@@ -75,6 +75,11 @@ class Folder:
             self.remove(draft)
             raise FileExistsError(self.locate(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give something that this run has made inside the folder another name there."""
+        if not self._files.rename(self._path(name), self._path(new_name)):
+            raise Unreachable(f"Cannot move {self.locate(name)} to {self.locate(new_name)}")
+
     def remove(self, name: str) -> None:
         """Remove something that this run has made inside the folder."""
         if not name:

@@ -1,10 +1,11 @@
 """Partitioned Parquet tables that jobs append to, merge into and purge."""
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +15,8 @@ from tallyworks.sources.manifest import WHOLE, Change, Manifest
 
 PARTITION = "part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -28,14 +30,9 @@ class Table:
     sort_by: Sequence[str] = ()
 
 
-def hash_buckets(key: str, buckets: int) -> str | None:
+def hash_buckets(key: str, buckets: int) -> str:
     """A ``partition_by`` that spreads a table evenly by key."""
-    return f"pmod(xxhash64({key}), {buckets})" if buckets > 1 else None
-
-
-def buckets_for(source_bytes: int) -> int:
-    """A number of buckets for a table derived from a source of this size: one per GiB, up to 4096."""
-    return min(source_bytes // 2**30 + 1, 4096)
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 class Store:
@@ -74,22 +71,9 @@ class Store:
 
     def stage(self, table: str, rows: DataFrame, replacing: Collection[str] = (), **metrics: Column) -> Change:
         """Write rows that stay unseen until the change is committed. ``metrics`` are aggregates taken on the way."""
-        definition = self._tables[table]
-        folder = self.manifest.new_folder(table)
-        observed = Observation()
-        rows = rows.select(*definition.schema.names).to(definition.schema).withColumn(PARTITION, self._partition(table))
-        # Rebalancing splits a large partition over many tasks and packs small ones into few files. The metrics come
-        # after it, in the final stage, where a retried task is not counted twice.
-        balanced = rows.hint("rebalance", PARTITION) if self._partitioning[table] else rows.hint("rebalance")
-        (
-            balanced.observe(observed, F.count("*").alias("rows"), *[agg.alias(name) for name, agg in metrics.items()])
-            .sortWithinPartitions(PARTITION, *definition.sort_by)
-            .write.partitionBy(PARTITION)
-            .parquet(self.manifest.root.locate(folder))
-        )
-        written = self.manifest.root.children(folder)
-        added = {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
-        return Change(table, added, replacing, metrics=observed.get)
+        # Rebalancing splits a large partition over many tasks and packs small ones into few files.
+        keys = [PARTITION] if self._partitioning[table] else []
+        return self._write(table, self._placed(table, rows).hint("rebalance", *keys), replacing, metrics)
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         self.manifest.commit(*changes, marks=marks)
@@ -105,35 +89,56 @@ class Store:
 
         The other partitions are neither read nor written.
         """
-        if not self._partitioning[table]:
-            self.commit(self.stage(table, combine(self.read(table), updates), replacing=[WHOLE]), marks=marks)
-            return
         with staged_briefly(updates, "updates") as updates:
             partitions = updates.select(self._partition(table).alias(PARTITION)).distinct()
             touched = [name or NULL_PARTITION for (name,) in partitions.select(partitions[0].cast("string")).collect()]
             self.commit(self.stage(table, combine(self.read(table, touched), updates), replacing=touched), marks=marks)
 
-    def upsert(self, table: str, rows: DataFrame, key: str, keep: str | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with the same key.
+    def file_stats(self, table: str) -> dict[str, tuple[int, int]]:
+        """The number and the summed size of the data files of each partition. Only listings are read."""
+        if not (folders := self.manifest.folders(table)):
+            return {}
+        files = self.spark.read.format("binaryFile").load(folders)
+        stats = files.groupBy(F.regexp_extract("path", f"/{PARTITION}=([^/]*)/[^/]*$", 1))
+        return {name: (count, size) for name, count, size in stats.agg(F.count("*"), F.sum("length")).collect()}
 
-        ``keep`` names a boolean column; a row in which it is not true only clears its key.
+    def compact(self, table: str, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> None:
+        """Rewrite into files of about ``target_bytes`` each partition that has more files than its bytes would fill by
+        half, plus ``spare_files``.
+
+        Merged files are smaller than their parts were, so this goes on for as long as it saves files.
         """
+        last_counts: dict[str, int] = {}
+        while scattered := {
+            name: (count, size)
+            for name, (count, size) in self.file_stats(table).items()
+            if math.ceil(2 * size / target_bytes) + spare_files < count < last_counts.get(name, math.inf)
+        }:
+            last_counts |= {name: count for name, (count, _) in scattered.items()}
+            # A partition that fits in one file goes to one task. The others are cut into ranges of equally many rows.
+            large = {name: size for name, (_, size) in scattered.items() if size > target_bytes}
+            small_rows, large_rows = (self._placed(table, self.read(table, names)) for names in (scattered.keys() - large, large))
+            files = sum(math.ceil(size / target_bytes) for size in large.values())
+            in_ranges = large_rows.repartitionByRange(max(files, 1), PARTITION, F.xxhash64(*large_rows.columns))
+            self.commit(self._write(table, small_rows.repartition(PARTITION).union(in_ranges), scattered, {}))
+
+    def _placed(self, table: str, rows: DataFrame) -> DataFrame:
+        schema = self._tables[table].schema
+        return rows.select(*schema.names).to(schema).withColumn(PARTITION, self._partition(table))
 
-        def newest_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-            new = new.select(*stored.columns, (F.col(keep).eqNullSafe(True) if keep else F.lit(True)).alias("_keep"))
-            both = stored.unionByName(new, allowMissingColumns=True)
-            is_stored = F.isnull("_keep")
-            place = F.rank().over(Window.partitionBy(key).orderBy(is_stored))
-            return both.withColumn("_place", place).where((F.col("_place") == 1) & (is_stored | F.col("_keep")))
-
-        self.merge(table, rows, newest_rows)
-
-    def compact(self, table: str, max_folders: int = 8) -> None:
-        """Rewrite the partitions that frequent appends have scattered over more than ``max_folders`` folders."""
-        folders = {name: self.manifest.folders(table, [name]) for name in self.manifest.partitions(table)}
-        scattered = [name for name in folders if len(folders[name]) > max_folders]
-        if scattered:
-            self.commit(self.stage(table, self.read(table, scattered), replacing=scattered))
+    def _write(self, table: str, dealt: DataFrame, replacing: Collection[str], metrics: Mapping[str, Column]) -> Change:
+        folder = self.manifest.new_folder(table)
+        observed = Observation()
+        # The metrics are taken after the shuffle, in the final stage, where a retried task is not counted twice.
+        (
+            dealt.observe(observed, F.count("*").alias("rows"), *[agg.alias(name) for name, agg in metrics.items()])
+            .sortWithinPartitions(PARTITION, *self._tables[table].sort_by)
+            .write.partitionBy(PARTITION)
+            .parquet(self.manifest.root.locate(folder))
+        )
+        written = self.manifest.root.children(folder)
+        added = {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
+        return Change(table, added, replacing, metrics=observed.get)
 
     def _partition(self, table: str) -> Column:
         return F.expr(self._partitioning[table]) if self._partitioning[table] else F.lit(WHOLE)

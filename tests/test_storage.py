@@ -23,6 +23,13 @@ def items(spark, *rows):
     return small_table(spark, rows, SCHEMA)
 
 
+def upsert(store, *rows):
+    def newest(stored, new):
+        return stored.join(new, stored.key.eqNullSafe(new.key), "left_anti").union(new)
+
+    store.merge("items", items(store.spark, *rows), newest)
+
+
 @pytest.fixture
 def store(spark, root) -> Store:
     store = Store(spark, root, TABLE)
@@ -53,14 +60,14 @@ def test_every_file_is_sorted_as_declared(spark, root, partition_by):
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     untouched = store.manifest.folders("items", ["1"])
-    store.upsert("items", items(spark, (0, "new"), (0, "too"), (2, "added"), (None, "null")), "key")
+    upsert(store, (0, "new"), (0, "too"), (2, "added"), (None, "null"))
     assert_rows(store.read("items"), [(0, "new"), (0, "too"), (1, "b"), (2, "added"), (3, "c"), (None, "null")])
     assert store.manifest.folders("items", ["1"]) == untouched
 
 
 def test_a_table_keeps_its_first_partitioning(spark, root, store):
     reopened = Store(spark, root, Table("items", SCHEMA, partition_by="key % 2"))
-    reopened.upsert("items", items(spark, (3, "new")), "key")
+    upsert(reopened, (3, "new"))
     assert_rows(reopened.read("items").where("key = 3"), [(3, "new")])
 
 
@@ -79,19 +86,34 @@ def test_the_second_of_two_writers_fails_and_changes_nothing(spark, root, store)
     assert other.manifest.marks["first"] and other.read("items").count() == 4
 
 
-def test_compaction_keeps_the_rows(spark, store):
-    store.commit(store.stage("items", items(spark, (6, "e"))))
-    store.compact("items", max_folders=1)
-    assert len(store.manifest.folders("items", ["0"])) == 1
-    assert_rows(store.read("items", ["0"]), [(0, "a"), (3, "c"), (6, "e")])
+def test_compaction_keeps_the_rows_and_leaves_compact_partitions_alone(spark, store):
+    store.commit(store.stage("items", items(spark, (6, "e"), (None, "f"))))
+    untouched = store.manifest.folders("items", ["1"])
+    store.compact("items")
+    assert [files for files, _ in store.file_stats("items").values()] == [1, 1, 1]
+    assert store.manifest.folders("items", ["1"]) == untouched
+    assert_rows(store.read("items"), [(0, "a"), (1, "b"), (3, "c"), (6, "e"), (None, "d"), (None, "f")])
+
+
+def test_a_large_partition_is_compacted_into_files_of_about_the_target_size(spark, root):
+    store, target = Store(spark, root, TABLE), 50_000
+    for part in range(9):
+        rows = spark.range(part * 250, part * 250 + 250).selectExpr("id * 3 AS key", "sha2(string(id), 256) AS value")
+        store.commit(store.stage("items", rows))
+    store.compact("items", target)
+    (folder,) = store.manifest.folders("items")
+    sizes = [file.stat().st_size for file in Path(folder).glob("*.parquet")]
+    assert len(sizes) > 2 and all(target / 2 < size < 1.5 * target for size in sizes)
+    store.compact("items", target)
+    assert store.manifest.folders("items") == [folder] and store.read("items").distinct().count() == 2250
 
 
 def test_a_run_removes_only_what_it_wrote_itself(spark, root, store):
     (earlier,) = store.manifest.folders("items", ["1"])
     later_run = Store(spark, root, TABLE)
-    later_run.upsert("items", items(spark, (1, "second")), "key")
+    upsert(later_run, (1, "second"))
     (own,) = later_run.manifest.folders("items", ["1"])
-    later_run.upsert("items", items(spark, (1, "third")), "key")
+    upsert(later_run, (1, "third"))
 
     pending = later_run.stage("items", items(spark, (2, "not committed yet")))
     later_run.manifest.reclaim()

@@ -10,11 +10,11 @@ from urllib.response import addinfourl
 import pytest
 
 from tallyworks.errors import ConfigurationError
-from tallyworks.plans.weather.ingest import land_answers, poll
+from tallyworks.plans.weather.ingest import ingest, land_answers, poll
 from tallyworks.plans.weather.store import REJECTS, WeatherStore
 from tallyworks.sources.weather_service import Answer, HttpService, configured_service
 from tests.comparing import assert_rows
-from tests.examples import stop_at_commit, table
+from tests.examples import response, responses, stop_at_commit, table
 
 URL, KEY = "https://weather.invalid/now", "made-up-key"
 
@@ -97,3 +97,19 @@ def test_landing_asks_only_for_what_is_missing(spark, root):
     service, calls = counting_service(spark)
     land_answers(cities(spark, "alby"), service, root)
     assert land_answers(cities(spark, "alby", "brel"), service, root).count() == calls.value == 2
+
+
+def test_every_landed_poll_is_ingested_in_full_although_its_ids_start_again(spark, tmp_path, root):
+    def opener(url, timeout):
+        (city,) = parse_qs(urlsplit(url).query)["q"]
+        return addinfourl(io.BytesIO(json.dumps({"name": city}).encode()), {}, url, 404 if city == "unknown" else 200)
+
+    def run(landed):
+        done = ingest(WeatherStore(spark, root), landed)
+        return done.readings.rows, done.rejects.rows, done.skipped
+
+    listed, service = cities(spark, "Alby", "unknown", "Brel"), HttpService(URL, KEY, opener=opener)
+    first, second = (land_answers(listed, service, str(tmp_path / name)) for name in ("first", "second"))
+    everything = first.union(second).union(responses(spark, response(0, "Corm", hours=-1000)))
+    assert [run(first), run(everything), run(everything)] == [(2, 1, 0), (3, 1, 3), (0, 0, 7)]
+    assert_rows(spark.sql("SELECT id, city FROM weather"), enumerate(["Alby", "Brel", "Corm", "Alby", "Brel"], start=1))

@@ -8,13 +8,14 @@ import pytest
 
 from tallyworks.errors import UnusableInput
 from tallyworks.functions.clock import in_utc
+from tallyworks.plans.weather import live, queries
 from tallyworks.plans.weather.conditions import CurrentConditions
 from tallyworks.plans.weather.ingest import ingest
 from tallyworks.plans.weather.layouts import LEGACY
 from tallyworks.plans.weather.migration import migrate, read_legacy
 from tallyworks.plans.weather.store import MIGRATION_REJECTS, READINGS, REJECTS, WeatherStore
-from tallyworks.plans.weather.upkeep import run_upkeep
-from tests.comparing import assert_rows
+from tallyworks.plans.weather.upkeep import compact, run_upkeep
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.examples import at, reading, readings, response, responses, stop_at_commit, table
 
 
@@ -41,8 +42,8 @@ def test_ingestion_resumes_after_a_stop_and_stores_nothing_twice(spark, root, st
     store = WeatherStore(spark, root)
     assert_stored(store, [(10, "Alby")])
 
-    assert [change.rows for change in ingest(store, responses(spark, *landed))] == [2, 1]
-    assert [change.rows for change in ingest(store, responses(spark, *landed))] == [0, 0]
+    runs = [ingest(store, responses(spark, *landed)) for _ in range(2)]
+    assert [(run.readings.rows, run.rejects.rows, run.skipped) for run in runs] == [(2, 1, 0), (0, 0, 3)]
     ingest(store, responses(spark, *landed, response(9, "Brel")))
     assert_stored(store, [(10, "Alby"), (11, "Alby"), (12, "Brel"), (13, "Brel")])
     assert_rows(store.read(REJECTS).select("response_id", "reason", "body"), [(8, "http", landed[2]["body"])])
@@ -173,3 +174,30 @@ def test_current_conditions_take_only_responses_that_are_no_older(spark, root, b
         conditions.merge(landed)
         expected = [("A", "updated", 3, None), *[(city, "kept", 1, 50) for city in "BCD"], ("E", new_city, 4, None)]
         assert_rows(conditions.read().select("city", "action", "temperature", "humidity"), expected)
+
+
+def test_the_hourly_trend_of_a_store_opens_only_the_days_that_it_needs(spark, root):
+    store = WeatherStore(spark, root)
+    store.load(readings(spark, *[reading(day, "Alby", 24 * day + 1, day) for day in range(5)]))
+    trend = live.hourly_trend(store, live.ReportOptions("Alby", now=at(97)))
+    assert_rows(trend, [(at(73), 3.0, None, 1), (at(97), 4.0, None, 1)])
+    assert len(trend.inputFiles()) == 2
+
+
+def test_ids_go_on_after_a_load_in_parts_and_a_compaction_that_stopped(spark, root):
+    store = WeatherStore(spark, root)
+    store.load(readings(spark, reading(9, "Alby", 0)), readings(spark, reading(2, "Brel", 1)))
+    with stop_at_commit():
+        compact(store)
+    store = WeatherStore(spark, root)
+    compact(store)
+    assert len(store.readings().inputFiles()) == 1
+    ingest(store, responses(spark, response(1, "Brel", 2)))
+    assert_stored(store, [(9, "Alby"), (2, "Brel"), (10, "Brel")])
+
+
+def test_compaction_leaves_each_small_day_in_one_file_and_changes_no_reading(spark, sample_tables):
+    compacted = queries.weather_store_compaction(spark, sample_tables)
+    expected = "SELECT *, CAST(fetched_at AS DATE) AS fetch_day, 1::BIGINT AS files_after FROM weather_readings"
+    assert_matches_sql(compacted.drop("files_before", "bytes_before"), sample_tables, expected)
+    assert not compacted.where("files_before >= 8").isEmpty()
