@@ -1,12 +1,11 @@
 """The streaming jobs as backfills: each replays a table from a data folder and lists the table that results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import scratch_folder
-from tallyworks.sources.datasets import table_path, table_size
-from tallyworks.sources.store import buckets_for
+from tallyworks.sources.datasets import table_path
 from tallyworks.streaming import weather
 from tallyworks.streaming.runner import StreamJob, replay
 
@@ -14,14 +13,10 @@ _READINGS = "weather_readings"
 
 
 def _backfill(
-    spark: SparkSession, sf_dir: str, table: str, job: Callable[..., StreamJob], in_order: bool = False, **options
+    spark: SparkSession, sf_dir: str, table: str, job: Callable[..., StreamJob], columns: Sequence[str] | None = None
 ) -> DataFrame:
     root = scratch_folder(spark, job.__name__)
-    return replay(spark, table_path(sf_dir, table), table, lambda rows: job(rows, root, **options), in_order=in_order)
-
-
-def _per_city_backfill(spark: SparkSession, sf_dir: str, job: Callable[..., StreamJob]) -> DataFrame:
-    return _backfill(spark, sf_dir, _READINGS, job, buckets=buckets_for(table_size(spark, sf_dir, _READINGS)))
+    return replay(spark, table_path(sf_dir, table), table, lambda rows: job(rows, root), columns)
 
 
 def stream_weather_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,24 +26,24 @@ def stream_weather_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_weather_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain every city's current reading."""
-    return _per_city_backfill(spark, sf_dir, weather.latest_readings)
+    return _backfill(spark, sf_dir, _READINGS, weather.latest_readings)
 
 
 def stream_weather_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain the list of heat, humidity and wind alerts that are in force."""
-    return _per_city_backfill(spark, sf_dir, weather.active_alerts)
+    return _backfill(spark, sf_dir, _READINGS, weather.active_alerts, weather.ALERT_COLUMNS)
 
 
 def stream_weather_city_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain each city's coverage, temperature statistics and change since its first reading."""
-    return _per_city_backfill(spark, sf_dir, weather.city_summaries)
+    return _backfill(spark, sf_dir, _READINGS, weather.city_summaries, weather.SUMMARY_COLUMNS)
 
 
 def stream_weather_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain hourly means for every city, correcting past hours when late readings arrive."""
-    return _backfill(spark, sf_dir, _READINGS, weather.hourly_means)
+    return _backfill(spark, sf_dir, _READINGS, weather.hourly_means, weather.HOURLY_COLUMNS)
 
 
 def stream_weather_hourly_closed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each city's hourly means for good, after waiting two hours for late readings."""
-    return _backfill(spark, sf_dir, _READINGS, weather.closed_hours, in_order=True)
+    return _backfill(spark, sf_dir, _READINGS, weather.closed_hours, weather.HOURLY_COLUMNS)

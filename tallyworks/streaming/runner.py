@@ -1,15 +1,12 @@
 """Running streaming jobs: continuously, until caught up, or over a stored table as a backfill."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.operators.quantiles import approximate_quantiles, for_sketching
 from tallyworks.session import scratch_folder, temporary_settings
 from tallyworks.sources.datasets import SCHEMAS, read_parquet
 from tallyworks.sources.folders import Folder
@@ -21,9 +18,11 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# How much of a replayed table one state partition is given, and up to how much its state may stay on the heap.
+# How much Parquet data one batch takes, and so how much a restart may have to do again.
+BATCH_BYTES = 2**30
+
+# How much of a replayed table one state partition is given.
 _BYTES_PER_STATE_PARTITION = 2**30
-_BYTES_WITH_STATE_IN_MEMORY = 64 * 2**20
 
 Settings = Mapping[str, object]
 
@@ -56,12 +55,12 @@ class StreamJob:
             return writer.start()
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema declared for ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the schema declared for ``table``.
+
+    A batch takes whole files up to ``batch_bytes``, and always at least one.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay(
@@ -69,43 +68,34 @@ def replay(
     path: str,
     table: str,
     define_job: Callable[[DataFrame], StreamJob],
-    batches: int = 3,
-    in_order: bool = False,
+    columns: Sequence[str] | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = 3,
 ) -> DataFrame:
-    """Run a stored table through a streaming job in several batches, and read the table that the job maintains.
+    """Run a stored table through a streaming job in the order of its first column, and read the job's table.
 
-    A table with enough files is streamed where it lies. One with fewer, or one that must arrive ``in_order`` of its
-    first column, is delivered to a new folder range by range, and the job resumes after each delivery.
+    The ``columns`` that the job needs, by default all, are cut into one file per ``batch_bytes`` of the table. The
+    running job is then handed one file at a time.
     """
-    rows = read_parquet(spark, path, table)
-    settings = _settings_for(spark, Folder(spark, path).size())
-    files = len(rows.inputFiles())
-    if files >= max(batches, 2) and not in_order:
-        job = define_job(read_stream(spark, path, table, math.ceil(files / batches)))
-        job.catch_up(settings)
-        return job.read()
-
-    landing = Folder(spark, scratch_folder(spark, "deliveries"))
-    landing.create()
-    job = define_job(read_stream(spark, landing.location, table))
-    for delivery in _ranges(rows, rows.columns[0], batches):
-        delivery.write.mode("append").parquet(landing.location)
-        job.catch_up(settings)
+    rows, table_bytes = read_parquet(spark, path, table), Folder(spark, path).size()
+    deliveries = Folder(spark, scratch_folder(spark, "deliveries"))
+    in_ranges = rows.repartitionByRange(max(math.ceil(table_bytes / batch_bytes), min_batches), rows.columns[0])
+    in_ranges.select(*columns or rows.columns).write.parquet(deliveries.locate("waiting"))
+    deliveries.create("landed")
+
+    job = define_job(read_stream(spark, deliveries.locate("landed"), table, batch_bytes))
+    partitions = max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_STATE_PARTITION)
+    query = job.start("0 seconds", {"spark.sql.shuffle.partitions": partitions, **STATE_ON_DISK})
+    try:
+        for name in sorted(deliveries.children("waiting"), key=lambda name: int(name.split("-")[1])):
+            deliveries.move(f"waiting/{name}", f"landed/{name}")
+            _await_batches(query)
+    finally:
+        query.stop()
     return job.read()
 
 
-def _settings_for(spark: SparkSession, table_bytes: int) -> Settings:
-    partitions = max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_STATE_PARTITION)
-    on_disk = table_bytes > partitions * _BYTES_WITH_STATE_IN_MEMORY
-    return {"spark.sql.shuffle.partitions": partitions, **(STATE_ON_DISK if on_disk else {})}
-
-
-def _ranges(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
-    """Consecutive ranges of a key that hold about equally many rows, and together all of them."""
-    quantiles = approximate_quantiles(F.col(key), [index / count for index in range(count)], rank_error=0.02)
-    starts = for_sketching(rows).agg(quantiles).first()[0] or []
-    ranges = []
-    for start, end in pairwise([None, *sorted(set(starts[1:])), None]):
-        from_start = rows if start is None else rows.where(F.col(key) >= start)
-        ranges.append(from_start if end is None else from_start.where(F.col(key) < end))
-    return ranges
+def _await_batches(query: StreamingQuery) -> None:
+    # The first wait can be ended by a listing of the folder that began before the new file was there.
+    query.processAllAvailable()
+    query.processAllAvailable()

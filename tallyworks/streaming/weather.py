@@ -15,8 +15,10 @@ from tallyworks.plans.weather import reports
 from tallyworks.plans.weather.ingest import ingest_batch
 from tallyworks.plans.weather.layouts import BY_TIME, TYPED
 from tallyworks.plans.weather.store import READINGS, WeatherStore
+from tallyworks.plans.weather.upkeep import SPARE_FILES, compact
 from tallyworks.sources.datasets import schema_of
-from tallyworks.sources.store import DEFAULT_BUCKETS, Store, Table, hash_buckets
+from tallyworks.sources.store import Store, Table
+from tallyworks.streaming.changes import KeyedTable
 from tallyworks.streaming.runner import StreamJob
 
 # Each alert, the measure that it watches, and the level above which it is raised.
@@ -26,6 +28,11 @@ ALERTS = {
     "wind": ("wind_speed", reports.WINDY_ABOVE),
 }
 
+# The columns of a reading that the jobs use, unless they need all of them.
+ALERT_COLUMNS = ("city", *BY_TIME, *[measure for measure, _ in ALERTS.values()])
+SUMMARY_COLUMNS = ("city", *BY_TIME, "temperature")
+HOURLY_COLUMNS = ("city", "fetched_at", "temperature", "humidity")
+
 _DAY_OF_HOUR = f"date_from_unix_date(floor(unix_seconds(hour_start) / {SECONDS_PER_DAY}))"
 _HOURLY_SUMS = schema_of(
     city="string",
@@ -38,35 +45,40 @@ _HOURLY_SUMS = schema_of(
 )
 
 
-def ingestion(responses: DataFrame, root: str) -> StreamJob:
-    """Append a reading for each good response to the weather store at ``root`` and quarantine the others, each once."""
+def ingestion(responses: DataFrame, root: str, compact_every: int = 32) -> StreamJob:
+    """Append a reading for each good response to the weather store at ``root`` and quarantine the others, each once.
+
+    Small files are merged after every ``compact_every`` batches.
+    """
     store = WeatherStore(responses.sparkSession, root, views=False)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         # Upkeep may have purged the store since the last batch.
         store.refresh()
         ingest_batch(store, batch, _batch_mark(batch), batch_no)
+        if (batch_no + 1) % compact_every == 0:
+            compact(store, spare_files=SPARE_FILES)
 
     return _job(responses, root, append, lambda: store.read(READINGS).select("response_id", *TYPED.schema.names))
 
 
-def latest_readings(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def latest_readings(readings: DataFrame, root: str) -> StreamJob:
     """Keep the whole newest reading of every city. A late, older reading never replaces it."""
-    return _per_city_job(_newest(readings), root, buckets)
+    return _per_city_job(_newest(readings), root)
 
 
-def active_alerts(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def active_alerts(readings: DataFrame, root: str) -> StreamJob:
     """Keep the alerts that each city's newest reading raises. A newer reading within the limits clears them."""
-    watched = readings.select("city", *BY_TIME, *[measure for measure, _ in ALERTS.values()])
+    watched = readings.select(*ALERT_COLUMNS)
     tests = as_rows(
         {"alert": alert, "observed": F.col(measure).cast("double"), "raised": F.col(measure) > level}
         for alert, (measure, level) in ALERTS.items()
     )
     tested = _newest(watched).select("city", tests, F.col("id").alias("reading_id"), "fetched_at")
-    return _per_city_job(tested, root, buckets, keep="raised")
+    return _per_city_job(tested, root, keep="raised")
 
 
-def city_summaries(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def city_summaries(readings: DataFrame, root: str) -> StreamJob:
     """Keep each city's coverage, temperature statistics and change in temperature since its first reading."""
     first, last = reports.first_and_last_temperature()
     summaries = readings.groupBy("city").agg(
@@ -78,7 +90,7 @@ def city_summaries(readings: DataFrame, root: str, buckets: int = DEFAULT_BUCKET
         rounded_mean(reports.summable_temperature(), 1).alias("avg_temp"),
         (last - first).alias("change_c"),
     )
-    return _per_city_job(summaries, root, buckets)
+    return _per_city_job(summaries, root)
 
 
 def hourly_means(readings: DataFrame, root: str) -> StreamJob:
@@ -100,8 +112,7 @@ def hourly_means(readings: DataFrame, root: str) -> StreamJob:
             store.manifest.reclaim()
             store.merge("hours", sums, add_up, marks={mark: batch_no})
 
-    used = readings.select("city", "fetched_at", "temperature", "humidity")
-    return _job(used, root, add_batch, lambda: _hourly_means(store.read("hours")))
+    return _job(readings.select(*HOURLY_COLUMNS), root, add_batch, lambda: _hourly_means(store.read("hours")))
 
 
 def closed_hours(readings: DataFrame, root: str, wait: str = "2 hours") -> StreamJob:
@@ -142,18 +153,15 @@ def _hourly_means(sums: DataFrame) -> DataFrame:
     )
 
 
-def _per_city_job(state: DataFrame, root: str, buckets: int, keep: str | None = None) -> StreamJob:
+def _per_city_job(state: DataFrame, root: str, keep: str | None = None) -> StreamJob:
     """Upsert the cities whose state a batch has changed. Doing so twice does no harm."""
     columns = [name for name in state.columns if name != keep]
-    table = Table("cities", state.select(columns).schema.toNullable(), hash_buckets("city", buckets), sort_by=["city"])
-    store = Store(state.sparkSession, root, table)
+    table = KeyedTable(state.sparkSession, root, state.select(columns).schema, "city")
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        # Reclaiming first leaves the version before this batch in place for readers that are still at it.
-        store.manifest.reclaim()
-        store.upsert(table.name, changed, "city", keep)
+        table.upsert(changed, F.col(keep) if keep else None)
 
-    return _job(state, root, upsert, lambda: store.read(table.name))
+    return _job(state, root, upsert, table.read)
 
 
 def _job(

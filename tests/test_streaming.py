@@ -4,10 +4,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.plans.weather.store import REJECTS, WeatherStore
+from tallyworks.session import small_table
+from tallyworks.sources.datasets import schema_of
 from tallyworks.streaming import queries, sql, weather
-from tallyworks.streaming.runner import STATE_ON_DISK, read_stream, replay
+from tallyworks.streaming.changes import KeyedTable
+from tallyworks.streaming.runner import STATE_ON_DISK, StreamJob, read_stream, replay
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.examples import at, reading, readings, response, stop_at_commit, table
 
@@ -16,11 +20,11 @@ TWO_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
 
 @pytest.fixture
 def deliver(spark, tmp_path, root):
-    def run(define_job, *rows, source="weather_readings", **options):
+    def run(define_job, *rows, source="weather_readings"):
         landing = str(tmp_path / "landing")
         if rows:
             table(spark, source, rows).coalesce(1).write.mode("append").parquet(landing)
-        job = define_job(read_stream(spark, landing, source), root, **options)
+        job = define_job(read_stream(spark, landing, source), root)
         run.last_progress = job.catch_up(TWO_PARTITIONS).lastProgress
         return job.read()
 
@@ -39,7 +43,7 @@ def test_a_replayed_batch_of_responses_is_stored_once(spark, root, deliver, comm
 
 def test_a_late_reading_never_replaces_a_newer_one(deliver):
     first = [reading(1, "Alby", 5, 10), reading(2, "Brel", 5, 10), reading(3, "Corm", 0)]
-    deliver(weather.latest_readings, *first, buckets=3)
+    deliver(weather.latest_readings, *first)
     with stop_at_commit():
         deliver(weather.latest_readings, reading(4, "Alby", 4, 20), reading(5, "Brel", 5, None))
     latest = deliver(weather.latest_readings).select("city", "id", "temperature")
@@ -48,7 +52,7 @@ def test_a_late_reading_never_replaces_a_newer_one(deliver):
 
 def test_alerts_are_raised_and_cleared_by_newer_readings_only(deliver):
     stormy = reading(1, "Alby", 5, 25.01, humidity=81, wind_speed=10)
-    first = deliver(weather.active_alerts, stormy, reading(2, "Brel", 5, 0), reading(3, "Corm", 5, 30), buckets=3)
+    first = deliver(weather.active_alerts, stormy, reading(2, "Brel", 5, 0), reading(3, "Corm", 5, 30))
     raised = [("Alby", "warm", 25.01), ("Alby", "humidity", 81.0), ("Corm", "warm", 30.0)]
     assert_rows(first.select("city", "alert", "observed"), raised)
     second = deliver(weather.active_alerts, reading(4, "Alby", 6), reading(5, "Brel", 4, 40), reading(6, "Corm", 4, 0))
@@ -56,7 +60,7 @@ def test_alerts_are_raised_and_cleared_by_newer_readings_only(deliver):
 
 
 def test_a_late_reading_can_become_the_first_of_a_summary(deliver):
-    deliver(weather.city_summaries, reading(1, "Alby", 5, 10.1), buckets=1)
+    deliver(weather.city_summaries, reading(1, "Alby", 5, 10.1))
     with stop_at_commit(after=True):
         deliver(weather.city_summaries, reading(2, "Alby", 1, 4))
     expected = ("Alby", 2, at(1), at(5), 4, Decimal("10.1"), 7.1, Decimal("6.1"))
@@ -81,7 +85,7 @@ def test_an_hour_is_published_once_two_hours_after_its_end(deliver):
 def test_a_running_job_follows_new_files_with_its_state_on_disk(spark, tmp_path, root):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = weather.latest_readings(read_stream(spark, str(landing), "weather_readings"), root, buckets=1)
+    job = weather.latest_readings(read_stream(spark, str(landing), "weather_readings"), root)
     query = job.start("100 milliseconds", TWO_PARTITIONS | STATE_ON_DISK)
     try:
         for id, hours in enumerate([1, 3, 2]):
@@ -92,14 +96,30 @@ def test_a_running_job_follows_new_files_with_its_state_on_disk(spark, tmp_path,
     assert_rows(job.read().select("id"), [(1,)])
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert len(list(Path(root, "data").iterdir())) == 2
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, root):
-    path = str(tmp_path / "readings")
-    readings(spark, *[reading(id, "Alby", id % 5) for id in range(12)]).repartition(4).write.parquet(path)
-    latest = replay(spark, path, "weather_readings", lambda stream: weather.latest_readings(stream, root, 1), batches=2)
-    assert_rows(latest.select("id"), [(9,)])
+def test_a_batch_writes_only_its_changed_keys_and_old_versions_are_dropped_in_time(spark, root):
+    schema = schema_of(key="long", value="long")
+    stored = KeyedTable(spark, root, schema, "key", compact_every=1)
+    stored.upsert(small_table(spark, [(key, 0) for key in range(50)], schema))
+    for change in [(1, 1), (2, None), (1, 2)]:
+        assert stored.upsert(small_table(spark, [change], schema), F.isnotnull("value")) == 1
+    assert_rows(stored.read(), [(0, 0), (1, 2), *[(key, 0) for key in range(3, 50)]])
+    assert len(list(Path(root, "data").iterdir())) == 4
+
+
+def test_a_replay_comes_in_order_in_batches_of_the_given_size_with_only_the_needed_columns(spark, tmp_path, root):
+    path, batches = tmp_path / "readings", []
+    readings(spark, *[reading(id, "Alby", id % 5, 1) for id in range(60)]).repartition(2).write.parquet(str(path))
+    a_fifth = sum(file.stat().st_size for file in path.iterdir()) // 5 + 1
+
+    def recording(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch.select("id", "city"))))
+        return StreamJob(spark, writer.option("checkpointLocation", root), lambda: None)
+
+    replay(spark, str(path), "weather_readings", recording, ["id"], batch_bytes=a_fifth)
+    assert len(batches) == 5
+    assert [row for batch in batches for row in sorted(batch)] == [(id, None) for id in range(60)]
 
 
 def test_streamed_responses_match_their_sql_and_get_unique_ids(spark, sample_tables):
