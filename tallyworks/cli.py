@@ -5,11 +5,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import JobError
+from tallyworks.functions.clock import in_utc
 from tallyworks.operators.sampling import preview as preview_rows
 from tallyworks.plans.campaign import model
 from tallyworks.plans.campaign import queries as campaign_queries
@@ -19,13 +21,14 @@ from tallyworks.plans.health import admissions
 from tallyworks.plans.health import queries as health_queries
 from tallyworks.plans.jobs import queries as jobs_queries
 from tallyworks.plans.jobs import studies
-from tallyworks.plans.weather import ingest, job, publishing, reports
+from tallyworks.plans.weather import ingest, job, live, publishing, reports
 from tallyworks.plans.weather import queries as weather_queries
 from tallyworks.plans.weather.conditions import CurrentConditions
 from tallyworks.plans.weather.layouts import LEGACY, TYPED
 from tallyworks.plans.weather.store import READINGS, WeatherStore
 from tallyworks.plans.weather.upkeep import compact, run_upkeep
 from tallyworks.session import SETTINGS_PREFIX, build_session, setting
+from tallyworks.sources.csv_files import current_export, holds_exports
 from tallyworks.sources.database import Database
 from tallyworks.sources.datasets import SCHEMAS, read_parquet, read_table
 from tallyworks.sources.manifest import Manifest
@@ -33,7 +36,7 @@ from tallyworks.sources.results import Results, publish
 from tallyworks.sources.weather_service import configured_service
 from tallyworks.streaming import queries as stream_queries
 from tallyworks.streaming import weather as streams
-from tallyworks.streaming.runner import STATE_ON_DISK, read_stream
+from tallyworks.streaming.runner import BATCH_BYTES, STATE_ON_DISK, read_stream
 
 QUERIES = {
     name: function
@@ -89,7 +92,6 @@ _LAYOUT = _argument(
 )
 _FIRST = _argument("--first", "use only the first so many clients", type=int, metavar="ROWS")
 _CSV = _argument("files", "a CSV file of admissions, or a folder of them")
-_SINGLE_LINE = _flag("--single-line", "no field holds a line break, so that large files can be read in parallel")
 
 
 def _weather_store(spark: SparkSession, args: argparse.Namespace) -> WeatherStore:
@@ -116,10 +118,33 @@ def weather(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Ingest weather.responses into weather.store, or do the first of migrate, query and export that is flagged."""
     flags = job.Flags(args.migrate, args.query, args.export)
     run = job.run(spark, job.Locations.from_settings(spark), flags, args.layout, args.only_missing)
-    print(f"{run.mode}: {run.rows_out} rows, {run.rows_rejected} rejected; the store holds {run.table_rows}")
+    counts = f"{run.rows_out} rows, {run.rows_rejected} rejected, {run.rows_skipped} skipped"
+    print(f"{run.mode}: {counts}; the store holds {run.table_rows}")
+    if run.folder:
+        print(f"The export is in {run.folder}")
     return run.report
 
 
+@_command(
+    _argument("reports", "one or more of: %(choices)s", choices=live.REPORTS, nargs="+", metavar="report"),
+    _argument("--city", "the city whose trends are shown", default=weather_queries.REPORT_CITY),
+    _argument("--warm-above", "the temperature limit in Celsius", type=float, default=reports.WARM_ABOVE),
+    _argument("--humid-above", "the humidity limit in percent", type=float, default=reports.HUMID_ABOVE),
+    _argument("--windy-above", "the wind limit in metres per second", type=float, default=reports.WINDY_ABOVE),
+    _argument("--hours", "how far the hourly trend looks back", type=int, default=24),
+    _argument("--now", "an ISO time, in UTC unless it says otherwise, instead of the present", type=datetime.fromisoformat),
+    _argument("--output", "publish the whole reports in this folder instead of printing their first rows"),
+)
+def weather_report(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Report trends, conditions, alerts or statistics from the readings in weather.store."""
+    store, limits = _weather_store(spark, args), (args.warm_above, args.humid_above, args.windy_above)
+    options = live.ReportOptions(args.city, *limits, args.hours, in_utc(args.now))
+    if args.output:
+        return live.publish_reports(store, options, args.output, args.reports)
+    for name in args.reports:
+        _print(live.REPORTS[name](store, options), args.show)
+
+
 @_command(_LAYOUT)
 def weather_poll(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Ask the weather service about every city in weather.cities and store the readings."""
@@ -139,10 +164,10 @@ def weather_purge(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return f"Purged {_weather_store(spark, args).purge(args.keep_days)} readings"
 
 
-@_command(_LAYOUT)
+@_command(_argument("--target-mib", "the size that files should have", type=int, default=128), _LAYOUT)
 def weather_compact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Merge the small files that frequent appends have left in the store."""
-    compact(_weather_store(spark, args))
+    compact(_weather_store(spark, args), args.target_mib * 2**20)
 
 
 @_command(_LAYOUT)
@@ -168,11 +193,15 @@ def weather_conditions(spark: SparkSession, args: argparse.Namespace) -> Outcome
     return conditions.read()
 
 
-@_command(_argument("--table", "the database table", default="weather"))
+@_command(
+    _argument("--table", "the database table", default="weather"),
+    _argument("--source", "the name under which the database remembers this store; by default its location"),
+)
 def weather_to_database(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Append the stored readings that the database at database.url lacks."""
-    readings = _weather_store(spark, args).readings()
-    return f"Added {publishing.append_to_database(readings, Database.from_settings(spark), args.table)} readings"
+    """Append the stored readings that have not yet been sent to the database at database.url."""
+    readings, source = _weather_store(spark, args).readings(), args.source or setting(spark, "weather.store").rstrip("/")
+    added = publishing.append_to_database(readings, Database.from_settings(spark), source, args.table)
+    return f"Added {added} readings"
 
 
 @_command(
@@ -180,12 +209,12 @@ def weather_to_database(spark: SparkSession, args: argparse.Namespace) -> Outcom
     _argument("source", "the folder in which Parquet files of readings, or for ingest of responses, arrive"),
     _OUTPUT,
     _argument("--every", "keep running with this interval, like '1 minute', instead of stopping when caught up"),
-    _argument("--files-per-batch", "an upper limit on the size of a batch", type=int),
+    _argument("--batch-bytes", "how much Parquet data one batch may take", type=int, default=BATCH_BYTES),
 )
 def weather_stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Maintain a table from arriving files, continuing where the last run stopped."""
     table = "weather_responses" if args.job == "ingest" else "weather_readings"
-    stream = STREAMS[args.job](read_stream(spark, args.source, table, args.files_per_batch), args.output)
+    stream = STREAMS[args.job](read_stream(spark, args.source, table, args.batch_bytes), args.output)
     if args.every:
         stream.start(args.every, STATE_ON_DISK).awaitTermination()
     else:
@@ -241,23 +270,24 @@ def campaign_score(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return model.score_clients(read_table(spark, args.data, "campaign_features", verify=True), args.model, args.output)
 
 
-@_command(_CSV, _OUTPUT, _SINGLE_LINE)
+@_command(_CSV, _OUTPUT)
 def admissions_load(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Publish admissions as a typed table, setting bad records aside."""
-    return admissions.load(admissions.read_files(spark, args.files, not args.single_line), args.output)
+    return admissions.load(admissions.read_files(spark, args.files), args.output)
 
 
 @_command(
     _CSV,
     _OUTPUT,
-    _SINGLE_LINE,
     _argument("--size", "the number of records to draw", type=int, default=200),
     _argument("--seed", "the same seed draws the same records", type=int, default=42),
 )
 def admissions_sample(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Export a repeatable random sample of admissions as CSV."""
-    records = admissions.read_files(spark, args.files, not args.single_line)
-    return admissions.sample(records, args.output, args.size, args.seed)
+    records = admissions.read_files(spark, args.files)
+    drawn = admissions.sample(records, args.output, args.size, args.seed)
+    print(f"The sample is in {current_export(spark, f'{args.output}/sample')}")
+    return drawn
 
 
 @_command(_DATA, _argument("table", "the table", choices=SCHEMAS), _argument("--columns", "only these", nargs="+"))
@@ -279,7 +309,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 @_command(_argument("folder", "where a job has published its results"), _argument("table", "a table", nargs="?"))
 def results(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """List the published result tables, or print one."""
+    """List the published result tables or print one; or name the folder that holds the current CSV export."""
+    if holds_exports(spark, args.folder):
+        return current_export(spark, args.folder)
     published = Results(spark, args.folder)
     return published.read(args.table) if args.table else published
 

@@ -1,7 +1,7 @@
 import pytest
 
 from tallyworks.cli import main
-from tallyworks.sources.csv_files import current_export, read_csv
+from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.results import Results
 from tests.examples import reading, readings, response, responses
 
@@ -22,10 +22,14 @@ def test_the_weather_job_takes_its_locations_from_the_settings(spark, configure,
     responses(spark, response(1, "Alby"), response(2, body="")).write.parquet(str(tmp_path / "responses"))
 
     assert "migrate: 0 rows" in run("weather", "--export", "--migrate")
-    assert "ingest: 1 rows, 1 rejected; the store holds 1" in run("weather")
+    assert "ingest: 1 rows, 1 rejected, 0 skipped; the store holds 1" in run("weather")
     assert "Alby" in run("weather", "--query", "--export")
-    assert "export: 1 rows" in run("weather", "--export")
-    assert read_csv(spark, current_export(spark, str(tmp_path / "export"))).count() == 1
+    exports = [run("weather", "--export") for _ in range(2)]
+    folder = run("results", str(tmp_path / "export")).strip()
+    assert "export: 1 rows" in exports[1] and folder in exports[1] and folder not in exports[0]
+    assert read_csv(spark, folder).count() == 1
+    assert "20.0" in run("weather-report", "hourly_trend", "--city", "Alby", "--now", "2025-03-01 12:00")
+    assert "Alby" in run("weather-report", "warm_cities", "--warm-above", "19")
     assert "20.00" in run("weather-sql", "SELECT max(temperature) FROM latest_weather")
     assert run("weather-compact") == ""
     assert "bytes" in run("weather-size")
