@@ -76,8 +76,8 @@ def find_leaks(
     """One row per document and leaked item: the document's key, ``item_id``, and the best match's ``overlap`` as a
     share of the item's words, ``has_answer`` and ``cosine``.
 
-    ``benchmark`` has an integer ``item_id``, a ``text`` and, if ``answer`` names it, a column of answers. Words are runs
-    of letters or digits, so case, punctuation and spacing do not matter.
+    ``benchmark`` has an integer ``item_id``, a ``text`` and, if ``answer`` names it, a column of answers. Words are
+    runs of letters or digits, so case, punctuation and spacing do not matter.
 
     Null and empty texts, and texts without a word, neither leak nor are leaked. Long texts and items are searched in
     full. Repeated rows count once, and null ids are kept. An empty corpus or benchmark gives an empty result, and other
@@ -127,7 +127,8 @@ def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def _sampled_passages(docs: DataFrame, passage_count: int, limit: int) -> DataFrame:
     """Passages from a hashed share of the documents that holds several times as many as are wanted."""
     one_in = max(passage_count // (8 * max(limit, 1)), 1)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(passages.passage_terms("text").alias("all"))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    drawn = drawn.select(passages.passage_terms("text").alias("all"))
     sample = drawn.select(F.explode_outer("all").alias("terms")).dropna().orderBy(F.xxhash64("terms")).limit(limit)
     return sample.repartition(limit // 1024 + 1)
 

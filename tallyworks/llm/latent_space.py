@@ -46,7 +46,8 @@ def _spectrum(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _times_gram(rows: DataFrame, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
     shares = rows.select("terms", "scale").mapInArrow(partial(_multiply, weights, thin), _TERM_VECTORS)
-    sums = shares.withColumn("band", F.col("term") % 64).groupBy("band").applyInArrow(_sum_band, _TERM_VECTORS).toArrow()
+    bands = shares.withColumn("band", F.col("term") % 64).groupBy("band")
+    sums = bands.applyInArrow(_sum_band, _TERM_VECTORS).toArrow()
     product = np.zeros_like(thin)
     for batch in sums.to_batches():
         product[batch["term"].to_numpy()] = batch["vector"].flatten().to_numpy().reshape(len(batch), thin.shape[1])

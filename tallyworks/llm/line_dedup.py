@@ -87,7 +87,8 @@ def _rewritten(docs: DataFrame, similarity: float, passes: int) -> DataFrame:
 def _original_lines(docs: DataFrame, jaccard: Jaccard, passes: int) -> DataFrame:
     """Per document, the numbers of the lines that have a word and match no earlier line."""
     rarity = set_join.rarity_table(docs.select(F.explode(_words("text")).alias("word")))
-    lines = docs.select(*document_key(), "text").select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select(*document_key(), "text")
+    lines = lines.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(_has_word(F.col("line"))).select(*DOCUMENT_KEY, "line_no", _words("line").alias("words"))
     in_order = [F.asc_nulls_last("doc_id"), "text_hash", "line_no"]
     firsts = first_per_key(set_join.sketched(lines, rarity, jaccard), ["digest", *SUMMARY], in_order)
@@ -96,15 +97,15 @@ def _original_lines(docs: DataFrame, jaccard: Jaccard, passes: int) -> DataFrame
         sets = stage(firsts.withColumn("set_id", F.monotonically_increasing_id()), "line-sets")
         settled = _later_matches(docs, sets, _pairs_with_leaders(sets, jaccard, stage), jaccard, stage)
         matched = _later_matches(docs, sets, _candidate_pairs(sets, settled, jaccard, passes, stage), jaccard, stage)
-        originals = sets.join(settled.union(matched), "set_id", "left_anti")
-        return staged(originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("original")), "original-lines")
+        originals = sets.join(settled.union(matched), "set_id", "left_anti").groupBy(*DOCUMENT_KEY)
+        return staged(originals.agg(F.collect_list("line_no").alias("original")), "original-lines")
 
 
 def _pairs_with_leaders(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
     """Where many sets share an anchor, each of them with the earliest."""
     line = F.struct(_place().alias("place"), "set_id", *SUMMARY)
     members = sets.select(line.alias("line"), F.explode("anchors").alias("anchor"))
-    crowded = stage(members.groupBy("anchor").count().where(F.col("count") >= _CROWD).select("anchor"), "crowded-anchors")
+    crowded = stage(members.groupBy("anchor").count().where(F.col("count") >= _CROWD).select("anchor"), "anchors")
     crowds = stage(join_many_to_one(members, crowded, ["anchor"], "left_semi"), "crowds")
     led = join_many_to_one(crowds, crowds.groupBy("anchor").agg(F.min("line").alias("leader")), ["anchor"])
     led = led.where(jaccard.is_within_reach(F.col("leader"), F.col("line")))
@@ -117,7 +118,7 @@ def _candidate_pairs(sets: DataFrame, settled: DataFrame, jaccard: Jaccard, pass
     marked = sets.join(settled.withColumn("lane", F.lit(1)), "set_id", "left").fillna({"lane": 0})
     indexed, probing = set_join.indexed_words(marked, jaccard), set_join.probing_words(marked)
 
-    # Unsettled sets probe lane 0, where every set is indexed. Settled sets probe lane 1, which holds only unsettled ones.
+    # Unsettled sets probe lane 0, which holds every set. Settled sets probe lane 1, which holds only unsettled ones.
     asked = stage(probing.where(F.col("lane") == 1).select("key").distinct(), "settled-keys")
     second_lane = indexed.where(F.col("lane") == 0).join(asked, "key", "left_semi").withColumn("lane", F.lit(1))
     indexed = indexed.withColumn("lane", F.lit(0)).unionByName(second_lane)
@@ -140,7 +141,8 @@ def _later_matches(docs: DataFrame, sets: DataFrame, pairs: DataFrame, jaccard:
     lines = stage(_words_of_lines(docs, sets.join(paired, "set_id", "left_semi"), stage), "line-words")
     for side in ("one", "other"):
         pairs = join_many_to_one(pairs, lines.toDF(side, f"{side}_place", f"{side}_words"), [side])
-    sizes = (F.size(words).cast("long") for words in (F.array_intersect("one_words", "other_words"), "one_words", "other_words"))
+    shared = F.array_intersect("one_words", "other_words")
+    sizes = (F.size(words).cast("long") for words in (shared, "one_words", "other_words"))
     later = F.when(F.col("one_place") > F.col("other_place"), F.col("one")).otherwise(F.col("other"))
     return stage(pairs.where(jaccard.is_reached(*sizes)).select(later.alias("set_id")).distinct(), "matched-sets")
 

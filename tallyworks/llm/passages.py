@@ -26,7 +26,7 @@ SLICE_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class Passages:
-    """The passages of a slice of texts: for each, its ``text``, its ``first_block`` and its ``first_word`` in the text."""
+    """The passages of a slice of texts. Each has a ``text``, a ``first_block`` and a ``first_word`` in its text."""
 
     word_hashes: np.ndarray
     word_offsets: np.ndarray

@@ -28,7 +28,8 @@ def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(text) + 1 for text in raw])
     data = b"".join([_EDGE * order + text + _EDGE for text in raw])
     windows = np.ndarray(len(data), ">i8", bytes(7) + data, strides=1)
-    is_predicted = np.repeat(np.tile([False, True], len(raw)), np.column_stack([np.full_like(sizes, order), sizes]).flat)
+    runs = np.column_stack([np.full_like(sizes, order), sizes]).ravel()
+    is_predicted = np.repeat(np.tile([False, True], len(raw)), runs)
     return (windows & _mask(order))[is_predicted], sizes
 
 

@@ -22,7 +22,7 @@ SAMPLE_DOCS = 2000
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` says for each text of a slice whether it fails. A measure is computed when a rule first asks for it."""
+    """``rejects`` says for each text of a slice whether it fails. Only the measures it uses are computed."""
 
     name: str
     rejects: Callable[[Measures], np.ndarray]
@@ -95,7 +95,8 @@ def _try_rules(rules: Sequence[Rule], batches: Iterable[pa.RecordBatch]) -> Iter
             started = time.thread_time()
             rejected = int(rule.rejects(Measures(texts)).sum())
             seconds = time.thread_time() - started
-            yield pa.record_batch({"rule": [number], "tried": [len(texts)], "rejected": [rejected], "seconds": [seconds]})
+            trial = {"rule": number, "tried": len(texts), "rejected": rejected, "seconds": seconds}
+            yield pa.RecordBatch.from_pylist([trial])
 
 
 def _cascade(rules: Sequence[Rule], report: Sequence[str], texts: pa.Array) -> pa.StructArray:

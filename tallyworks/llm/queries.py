@@ -63,7 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a checksum of the certain kinds, all spans, and how many seem live or copied."""
+    """Each document's secrets: counts and a checksum of the certain kinds, all spans, and how many seem live."""
     docs = _documents(spark, data_dir)
     certain = [detector.kind for detector in DETECTORS if detector.certain]
 

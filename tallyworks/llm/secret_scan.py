@@ -63,16 +63,17 @@ def find_secrets(
     ``secret_sha256``, the value's corpus-wide ``n_repositories`` and ``n_owners``, a ``verdict``, and ``reported``.
 
     ``repository`` and ``owner`` name columns; by default each document is a repository of its source. A value is an
-    ``example`` if it has ``example_owners`` owners, or several owners and ``example_repositories`` repositories. Else it
-    is a ``placeholder`` if it does not look random, ``live`` if it has one owner, and ``shared`` if it has more.
+    ``example`` if it has ``example_owners`` owners, or several owners and ``example_repositories`` repositories. Else
+    it is a ``placeholder`` if it does not look random, ``live`` if it has one owner, and ``shared`` if it has more.
 
     Null and empty texts have no candidates, and long texts are scanned to their end. All null owners count as one
     owner, and likewise repositories. Repeated rows count once. Matches of different kinds may overlap. An empty table
     gives an empty result, and other columns are ignored.
     """
     candidates = staged(_candidates(docs, repository, owner, detectors), "secret-candidates")
-    holdings = candidates.select("secret_sha256", "owner", "repository").distinct().groupBy("secret_sha256", "owner").count()
-    ownership = holdings.groupBy("secret_sha256").agg(
+    holdings = candidates.select("secret_sha256", "owner", "repository").distinct()
+    per_owner = holdings.groupBy("secret_sha256", "owner").count()
+    ownership = per_owner.groupBy("secret_sha256").agg(
         F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners")
     )
     owners = F.col("n_owners")

@@ -50,7 +50,7 @@ class Jaccard:
 
 
 def shared_words_needed(size: Column) -> Column:
-    """How many prefix words a match must share. Parity maps say little about large sets, so those are asked for more."""
+    """How many prefix words a match must share. Parity maps say little about large sets, so those need more."""
     return F.shiftright(size, 6) + 1
 
 
@@ -113,7 +113,7 @@ def probing_words(sketches: DataFrame) -> DataFrame:
 
 
 def shared_prefix_words(indexed: DataFrame, probing: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Per pair of set ids ``one`` and ``other``, the entries ``shared`` that pass the filters, and how many are ``needed``.
+    """Per pair of sets ``one`` and ``other``: the ``shared`` entries that pass the filters, and those ``needed``.
 
     A key that many sets share is a plain join key here, which adaptive execution can split.
     """

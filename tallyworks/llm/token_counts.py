@@ -48,7 +48,7 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Per ``share``, the smallest ``n_tokens`` in which at least that share of the documents fit; none if no document."""
+    """Per ``share``, the smallest ``n_tokens`` in which at least that share of the documents fit, if there are any."""
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("Shares lie between 0 and 1")
     exact_shares = F.array(*[F.lit(Decimal(str(share))) for share in shares]).cast("array<decimal(16,15)>")
@@ -60,7 +60,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Per ``context_limit``, whether or not a document has that length: ``docs_cut``, ``tokens_cut``, ``tokens_kept``."""
+    """Per ``context_limit``, which need not be a length that occurs: ``docs_cut``, ``tokens_cut``, ``tokens_kept``."""
     if any(limit < 0 for limit in limits):
         raise ValueError("A context limit cannot be negative")
     asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))

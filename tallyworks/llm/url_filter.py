@@ -30,8 +30,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     ``rules`` has ``verdict``, ``host`` and ``path``, and may be of any size. A rule fits its host and all subdomains,
     for paths that start with its own. The longest rule wins, then that with the longer host, then an allow. A page
     without a rule is blocked if one of its aliases is, and ``blocked_alias`` then names the first such address; else it
-    is allowed. Aliases come from the links in ``html`` and from ``redirects``, a crawler's log of ``url`` and ``target``.
-    They need not be pages themselves.
+    is allowed. Aliases come from the links in ``html`` and from ``redirects``, a crawler's log of ``url`` and
+    ``target``. They need not be pages themselves.
 
     A null URL, or one without ``://``, has an empty host and path and no aliases, and is allowed. Null HTML has no
     links, and long HTML is searched to its end. Repeated rows each get their row, an empty table gives an empty result,
@@ -83,7 +83,7 @@ def _own_rules(known: DataFrame, rules: DataFrame) -> DataFrame:
     at_a_dot = F.filter(domain_lengths, lambda n: (n <= F.length("host")) & F.right(dotted, n + 1).startswith("."))
     within_path = F.filter(prefix_lengths, lambda n: n <= F.length("path"))
     tried = known.withColumn("domain", F.explode(F.transform(at_a_dot, lambda n: F.right("host", n))))
-    tried = tried.select("url", "domain", F.explode(F.transform(within_path, lambda n: F.left("path", n))).alias("prefix"))
+    tried = tried.withColumn("prefix", F.explode(F.transform(within_path, lambda n: F.left("path", n))))
 
     distinct_rules = rules.groupBy("domain", "prefix").agg(F.min("verdict").alias("verdict"))
     rule = F.concat("domain", "prefix")

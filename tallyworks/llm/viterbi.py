@@ -34,7 +34,7 @@ def _deficits(scores: np.ndarray, opens: np.ndarray, penalty: int) -> np.ndarray
     """The forward pass: how far the best path that ends in each label lies behind the best of all, at every step.
 
     The steps are cut into lanes that advance side by side. A lane is run again whenever the state that the previous
-    lane hands it has changed. That gives the sequential result, and mostly in two runs, as old steps are soon forgotten.
+    lane hands it has changed. That gives the sequential result, mostly in two runs, as old steps are soon forgotten.
     """
     labels, steps = scores.shape
     padding = -steps % _LANE_STEPS
