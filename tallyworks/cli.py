@@ -132,7 +132,7 @@ def weather(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     _argument("--humid-above", "the humidity limit in percent", type=float, default=reports.HUMID_ABOVE),
     _argument("--windy-above", "the wind limit in metres per second", type=float, default=reports.WINDY_ABOVE),
     _argument("--hours", "how far the hourly trend looks back", type=int, default=24),
-    _argument("--now", "an ISO time, in UTC unless it says otherwise, instead of the present", type=datetime.fromisoformat),
+    _argument("--now", "an ISO time, by default in UTC, instead of the present", type=datetime.fromisoformat),
     _argument("--output", "publish the whole reports in this folder instead of printing their first rows"),
 )
 def weather_report(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -199,7 +199,8 @@ def weather_conditions(spark: SparkSession, args: argparse.Namespace) -> Outcome
 )
 def weather_to_database(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Append the stored readings that have not yet been sent to the database at database.url."""
-    readings, source = _weather_store(spark, args).readings(), args.source or setting(spark, "weather.store").rstrip("/")
+    readings = _weather_store(spark, args).readings()
+    source = args.source or setting(spark, "weather.store").rstrip("/")
     added = publishing.append_to_database(readings, Database.from_settings(spark), source, args.table)
     return f"Added {added} readings"
 

@@ -19,7 +19,7 @@ from tallyworks.session import staged
 
 @dataclass(frozen=True)
 class CodeBook:
-    """Codes 0 to k-1 for the categories of some columns, as a stored table of ``column_name``, ``category`` and ``code``."""
+    """Codes 0 to k-1 for the categories of some columns, stored as ``column_name``, ``category`` and ``code``."""
 
     columns: Sequence[str]
     table: DataFrame

@@ -56,8 +56,8 @@ def class_report(df: DataFrame, label: str, predictors: Sequence[str], classes:
 def gains_curve(df: DataFrame, label: str, score: str, key: str) -> DataFrame:
     """The rows by falling ``score`` and then by the unique ``key``, each with what picking all up to it would achieve.
 
-    That is its ``place``, the ``picked_share`` of all rows, the ``hits`` of class 1, their ``precision`` and ``recall``,
-    which is 0 without any, and the ``lift`` over picking at random.
+    That is its ``place``, the ``picked_share`` of all rows, the ``hits`` of class 1, their ``precision`` and
+    ``recall``, which is 0 without any, and the ``lift`` over picking at random.
     """
     placed = ranked(df, [F.desc(score), key])
     summed = running_total(placed, [], ["place"], F.col(label).cast("long"))

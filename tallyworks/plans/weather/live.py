@@ -34,8 +34,8 @@ def hourly_trend(store: WeatherStore, options: ReportOptions) -> DataFrame:
 
 
 def overview(store: WeatherStore, options: ReportOptions) -> DataFrame:
-    """One table whose ``section`` is the city's ``hourly`` means, every city's ``current`` reading, a ``humidity_alert``
-    or ``wind_alert`` on that reading, or the ``hottest`` or ``coldest`` of them.
+    """One table whose ``section`` is the city's ``hourly`` means, every city's ``current`` reading, a
+    ``humidity_alert`` or ``wind_alert`` on that reading, or the ``hottest`` or ``coldest`` of them.
 
     ``n`` counts the readings of the hour or of the city, and ``change_c`` is the change since the city's first one.
     """

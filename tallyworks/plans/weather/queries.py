@@ -136,7 +136,7 @@ def weather_store_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weather_store_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the readings in one append per three hours of the day, compact them, and list them with their day's files."""
+    """Store the readings in one append per three hours of the day, compact them, and list them with file counts."""
     readings, store = _readings(spark, sf_dir), WeatherStore(spark, scratch_folder(spark, "weather"), views=False)
     span = F.floor(F.pmod(F.unix_seconds("fetched_at"), F.lit(SECONDS_PER_DAY)) / (3 * 3600))
     store.load(*[readings.where(span == number) for number in range(8)])

@@ -117,7 +117,8 @@ class Store:
             last_counts |= {name: count for name, (count, _) in scattered.items()}
             # A partition that fits in one file goes to one task. The others are cut into ranges of equally many rows.
             large = {name: size for name, (_, size) in scattered.items() if size > target_bytes}
-            small_rows, large_rows = (self._placed(table, self.read(table, names)) for names in (scattered.keys() - large, large))
+            small_rows = self._placed(table, self.read(table, scattered.keys() - large))
+            large_rows = self._placed(table, self.read(table, large))
             files = sum(math.ceil(size / target_bytes) for size in large.values())
             in_ranges = large_rows.repartitionByRange(max(files, 1), PARTITION, F.xxhash64(*large_rows.columns))
             self.commit(self._write(table, small_rows.repartition(PARTITION).union(in_ranges), scattered, {}))

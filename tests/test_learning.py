@@ -77,7 +77,8 @@ def test_metrics_without_rows_are_zero(spark):
 
 
 def test_the_gains_curve_follows_the_scores_and_breaks_ties_by_key(spark, distributed):
-    scored = small_table(spark, [(3, 1, 0.5), (2, 0, 0.5), (4, 1, 0.9), (1, 0, 0.1)], "key long, label int, score double")
+    rows = [(3, 1, 0.5), (2, 0, 0.5), (4, 1, 0.9), (1, 0, 0.1)]
+    scored = small_table(spark, rows, "key long, label int, score double")
     curve = gains_curve(scored, "label", "score", "key").drop("label", "score")
     top = [(1, 4, 0.25, 1, 1.0, 0.5, 2.0), (2, 2, 0.5, 1, 0.5, 0.5, 1.0)]
     assert_rows(curve, [*top, (3, 3, 0.75, 2, 2 / 3, 1.0, 4 / 3), (4, 1, 1.0, 2, 0.5, 1.0, 1.0)])

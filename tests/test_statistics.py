@@ -49,10 +49,12 @@ def test_means_and_midpoints_are_rounded_once_and_lie_between_the_extremes(spark
 
     rng = random.Random(9)
     near_halves = [100.0049999999, 100.005, 0.004999999999999999, -7.005, -7.00500000000001, 3.0, 1e12 + 0.005]
-    groups = [[100.0049999999], [2e15, -2e15, 3.015], *[rng.choices(near_halves, k=rng.randint(1, 4)) for _ in range(300)]]
-    df = small_table(spark, [(key, value) for key, values in enumerate(groups) for value in values], "key int, x double")
+    groups = [[100.0049999999], [2e15, -2e15, 3.015]]
+    groups += [rng.choices(near_halves, k=rng.randint(1, 4)) for _ in range(300)]
+    df = small_table(spark, [(key, x) for key, values in enumerate(groups) for x in values], "key int, x double")
     totals = df.groupBy("key").agg(*total_columns(F.col("x"), F.lit(3)))
-    figures = totals.select("key", mean(2), midpoint(F.col("low"), F.col("high"), 2), F.round("low", 2), F.round("high", 2))
+    extremes = F.round("low", 2), F.round("high", 2)
+    figures = totals.select("key", mean(2), midpoint(F.col("low"), F.col("high"), 2), *extremes)
     for key, average, middle, low, high in rows_of(figures):
         assert (average, middle) == (exact_mean(groups[key]), exact_mean([min(groups[key]), max(groups[key])]))
         assert low <= average <= high
