@@ -1,6 +1,7 @@
 """Cutting texts in any script into lower-cased words, a whole slice of texts at a time."""
 
 import sys
+import zlib
 from dataclasses import dataclass
 from functools import cache
 
@@ -70,11 +71,18 @@ class Words:
         return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_HASH_BASE)
 
 
-@dataclass(frozen=True)
 class Alphabet:
     """For every code point, its script above its lower-case form; 0 for those that are no part of a word."""
 
-    table: np.ndarray
+    def __init__(self, table: np.ndarray):
+        self.table = table
+
+    def __getstate__(self) -> bytes:
+        """Neighbouring entries mostly differ by 0 or 1, so the 4 MB table travels to the tasks in a few kilobytes."""
+        return zlib.compress(np.diff(self.table, prepend=np.uint32(0)), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.table = np.frombuffer(zlib.decompress(state), np.uint32).cumsum(dtype=np.uint32)
 
     def words(self, texts: pa.Array) -> Words:
         """A word is a run of letters of one script."""

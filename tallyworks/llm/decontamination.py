@@ -23,7 +23,7 @@ from tallyworks.llm.alphabet import Alphabet, alphabet
 from tallyworks.llm.batches import text_slices
 from tallyworks.llm.corpus import DOCUMENT_KEY, document_key, with_results, workspace
 from tallyworks.llm.latent_space import right_singular_vectors
-from tallyworks.llm.passages import PASSAGE_WORDS, Passages, passages_of
+from tallyworks.llm.passages import PASSAGE_WORDS, Passages, TermVectors, passages_of
 from tallyworks.operators.ranking import running_total
 from tallyworks.session import small_table, staged
 
@@ -43,7 +43,7 @@ class LeakSearch:
 
     A passage is a candidate if its cosine with an item's passage is ``min_cosine_share`` of what it would be if it held
     all of that passage. Each space has ``dimensions`` and is fitted on about ``batch_passages`` passages of items and
-    at most ``sample_passages`` of the corpus. What goes to the tasks takes 256 KB per dimension, plus the batch.
+    at most ``sample_passages`` of the corpus. Tasks get the batch and at most 128 KB per dimension.
     """
 
     min_overlap: float = 0.7
@@ -63,7 +63,7 @@ class _ItemIndex:
     items: Passages
     answers: list[list[int]]
     weights: np.ndarray
-    term_vectors: np.ndarray
+    term_vectors: TermVectors
     terms: np.ndarray
     norms: np.ndarray
     lengths: np.ndarray
@@ -139,12 +139,12 @@ def _with_passages(benchmark: DataFrame, answer: str | None) -> DataFrame:
     return items.withColumn("passages", passages.passage_terms("text"))
 
 
-def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, basis: np.ndarray) -> _ItemIndex:
+def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, basis: TermVectors) -> _ItemIndex:
     items, stated = (passages_of(letters, batch[name].combine_chunks().fill_null("")) for name in ("text", "answer"))
     answers = [
         stated.words_of(item).tolist() or items.words_of(item)[-_CLOSING_WORDS:].tolist() for item in range(len(batch))
     ]
-    term_vectors = basis * weights[:, None]
+    term_vectors = basis.scaled(weights)
     vectors = items.projected(term_vectors)
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
     item_ids, terms = batch["item_id"].combine_chunks(), items.terms()

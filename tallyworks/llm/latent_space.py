@@ -1,7 +1,7 @@
 """A randomised singular value decomposition of a distributed matrix of TF-IDF passages (Halko et al., 2011).
 
 The matrix A, a row per passage, stays on the executors. All that the method needs is AᵀA times a thin matrix, which
-tasks compute for their own rows and a shuffle sums. The thin matrix has a row per hashed term, so its size is fixed.
+tasks compute for their own rows and a shuffle sums. The thin matrix has at most a row per hashed term.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import lists_of
-from tallyworks.llm.passages import PASSAGE_WORDS, TERMS, norms
+from tallyworks.llm.passages import PASSAGE_WORDS, TermVectors, norms
 
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
@@ -22,18 +22,19 @@ _TERM_VECTORS = "term int, vector array<float>"
 
 def right_singular_vectors(
     rows: DataFrame, weights: np.ndarray, dimensions: int, power_steps: int = 1, seed: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading right singular vectors, a row per term, and their singular values; fewer if A has a lower rank.
+) -> tuple[TermVectors, np.ndarray]:
+    """The leading right singular vectors, term by term, and their singular values; fewer if A has a lower rank.
 
     A row of A is the TF-IDF vector of the passage ``terms``, brought to the length ``scale``.
     """
-    basis = np.random.default_rng(seed).standard_normal((TERMS, dimensions + _OVERSAMPLING), np.float32)
+    terms = np.sort(rows.select(F.explode("terms")).distinct().toArrow()[0].to_numpy())
+    basis = np.random.default_rng(seed).standard_normal((len(terms), dimensions + _OVERSAMPLING), np.float32)
     for _ in range(max(power_steps, 1)):
-        sketch = _times_gram(rows, weights, basis)
+        sketch = _times_gram(rows, weights, TermVectors(terms, basis))
         squares, directions = _spectrum(sketch, sketch)
         basis = sketch @ (directions / np.sqrt(squares))
-    squares, directions = _spectrum(basis, _times_gram(rows, weights, basis))
-    return basis @ directions[:, :dimensions], np.sqrt(squares[:dimensions])
+    squares, directions = _spectrum(basis, _times_gram(rows, weights, TermVectors(terms, basis)))
+    return TermVectors(terms, basis @ directions[:, :dimensions]), np.sqrt(squares[:dimensions])
 
 
 def _spectrum(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,23 +45,20 @@ def _spectrum(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[real].astype(np.float32), vectors[:, real].astype(np.float32)
 
 
-def _times_gram(rows: DataFrame, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
+def _times_gram(rows: DataFrame, weights: np.ndarray, thin: TermVectors) -> np.ndarray:
     shares = rows.select("terms", "scale").mapInArrow(partial(_multiply, weights, thin), _TERM_VECTORS)
     bands = shares.withColumn("band", F.col("term") % 64).groupBy("band")
     sums = bands.applyInArrow(_sum_band, _TERM_VECTORS).toArrow()
-    product = np.zeros_like(thin)
-    for batch in sums.to_batches():
-        product[batch["term"].to_numpy()] = batch["vector"].flatten().to_numpy().reshape(len(batch), thin.shape[1])
-    return product
+    return sums.sort_by("term")["vector"].combine_chunks().flatten().to_numpy().reshape(len(thin.terms), -1)
 
 
-def _multiply(weights: np.ndarray, thin: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _multiply(weights: np.ndarray, thin: TermVectors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
             terms = rows["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
             cells = weights[terms] * (rows["scale"].to_numpy().astype(np.float32) / norms(terms, weights))[:, None]
-            images = cells[:, None, :] @ thin[terms]
+            images = cells[:, None, :] @ thin.of(terms)
             yield _summed_by_term(terms.ravel(), cells[:, :, None] * images)
 
 

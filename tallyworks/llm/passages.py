@@ -24,6 +24,28 @@ TERMS = _FILLER + 1
 SLICE_BYTES = 1 << 17
 
 
+class TermVectors:
+    """A vector for each of some terms, and zero for all others. They travel to the tasks in half precision."""
+
+    def __init__(self, terms: np.ndarray, vectors: np.ndarray):
+        self.__setstate__((terms, vectors.astype(np.float16)))
+
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.terms, self._vectors[:-1].astype(np.float16)
+
+    def __setstate__(self, state: tuple[np.ndarray, np.ndarray]) -> None:
+        self.terms, vectors = state
+        self._vectors = np.pad(vectors, ((0, 1), (0, 0))).astype(np.float32)
+        self._rows = np.full(TERMS, len(self.terms), np.int32)
+        self._rows[self.terms] = np.arange(len(self.terms))
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        return self._vectors.take(self._rows.take(terms), axis=0)
+
+    def scaled(self, weights: np.ndarray) -> "TermVectors":
+        return TermVectors(self.terms, self._vectors[:-1] * weights[self.terms, None])
+
+
 @dataclass(frozen=True)
 class Passages:
     """The passages of a slice of texts. Each has a ``text``, a ``first_block`` and a ``first_word`` in its text."""
@@ -42,11 +64,11 @@ class Passages:
     def words_of(self, text: int) -> np.ndarray:
         return self.word_hashes[self.word_offsets[text] : self.word_offsets[text + 1]]
 
-    def projected(self, term_vectors: np.ndarray) -> np.ndarray:
+    def projected(self, term_vectors: TermVectors) -> np.ndarray:
         """The sum of each passage's term vectors. A block is summed once for both passages that hold it."""
-        sums = np.zeros((len(self.blocks), term_vectors.shape[1]), np.float32)
-        for terms in self.blocks.T:
-            sums += term_vectors.take(terms, axis=0)
+        sums = term_vectors.of(self.blocks[:, 0])
+        for terms in self.blocks.T[1:]:
+            sums += term_vectors.of(terms)
         return (sums[:-1] + sums[1:]).take(self.first_block, axis=0)
 
 

@@ -48,7 +48,7 @@ def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
     rows = small_table(spark, [(row.tolist(), 1.0) for row in terms], "terms array<int>, scale double")
     basis, found = right_singular_vectors(rows, weights, dimensions=4, power_steps=2)
     assert found == pytest.approx(values[:4], rel=1e-3)
-    assert np.abs(vectors[:4] @ basis[:24]) == pytest.approx(np.eye(4), abs=0.01)
+    assert np.abs(vectors[:4] @ basis.of(np.arange(24))) == pytest.approx(np.eye(4), abs=0.01)
 
 
 def test_quotes_and_paraphrases_are_found_as_by_checking_every_pair(spark):
