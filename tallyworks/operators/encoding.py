@@ -5,49 +5,57 @@ Both are learned from one set of rows and can be applied to any other.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyworks.operators.joins import join_many_to_one
-from tallyworks.operators.ranking import ranked_per_key
+from tallyworks.functions.values import recode
+from tallyworks.operators.ranking import running_total, top_k_per_key
 from tallyworks.operators.reshape import stack
 from tallyworks.session import staged
 
+FREQUENT_CATEGORIES = 128
+
 
-@dataclass(frozen=True)
 class CodeBook:
-    """Codes 0 to k-1 for the categories of some columns, stored as ``column_name``, ``category`` and ``code``."""
+    """Codes 0 to k-1 for the categories of some columns.
+
+    Its table has ``column_name``, ``category`` and ``code``, the ``rows`` that had the category, and the column's ``k``.
+    The ``frequent`` most common categories of each column are applied as constants, so they never become hot join
+    keys. All others are joined.
+    """
 
-    columns: Sequence[str]
-    table: DataFrame
+    def __init__(self, columns: Sequence[str], table: DataFrame, frequent: int = FREQUENT_CATEGORIES):
+        self.columns, self.table = list(columns), table
+        entries = top_k_per_key(table, ["column_name"], [F.desc("rows"), "code"], frequent).collect()
+        self._sizes = {entry.column_name: entry.k for entry in entries}
+        self._frequent = {name: {e.category: e.code for e in entries if e.column_name == name} for name in columns}
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CodeBook":
+    def fit(cls, df: DataFrame, columns: Sequence[str], frequent: int = FREQUENT_CATEGORIES) -> "CodeBook":
         """Number each column's distinct non-null values in ascending order: text by code point, numbers by value."""
         numeric = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
-        categories = stack(df, columns, "string").where(F.col("value").isNotNull()).distinct()
+        categories = stack(df, columns, "string").dropna().groupBy("column_name", "value").count()
         number = F.when(F.col("column_name").isin(numeric), F.col("value").try_cast("double"))
-        placed = ranked_per_key(categories.withColumn("number", number), ["column_name"], ["number", "value"])
-        code = (F.col("place") - 1).cast("int")
-        table = placed.select("column_name", F.col("value").alias("category"), code.alias("code"))
-        return cls(list(columns), staged(table, "codes"))
+        placed = running_total(categories.withColumn("number", number), ["column_name"], ["number", "value"], F.lit(1))
+        table = placed.select("column_name", "value", (F.col("running") - 1).cast("int"), "count", "total")
+        return cls(columns, staged(table.toDF("column_name", "category", "code", "rows", "k"), "codes"), frequent)
 
     def encode(self, df: DataFrame, code_unseen: bool = False) -> DataFrame:
         """Replace each column by its codes. A value not in the book becomes null, or k with ``code_unseen``."""
-        # All columns look their values up under one key, so that a book small enough to broadcast is sent only once.
-        codes = self.table.select(F.array("column_name", "category").alias("_entry"), F.col("code").alias("_code"))
-        for name in self.columns:
-            keyed = df.withColumn("_entry", F.array(F.lit(name), F.col(name).cast("string")))
-            code = F.coalesce("_code", F.lit(self._sizes.get(name, 0))) if code_unseen else F.col("_code")
-            df = join_many_to_one(keyed, codes, ["_entry"], "left").withColumn(name, code).drop("_entry", "_code")
-        return df
-
-    @cached_property
-    def _sizes(self) -> dict[str, int]:
-        return dict(self.table.groupBy("column_name").count().collect())
+        codes = {name: recode(F.col(name).cast("string"), known).cast("int") for name, known in self._frequent.items()}
+        coded = df
+        for name, size in self._sizes.items():
+            if size > len(self._frequent[name]):
+                # Rows that need no partner are scattered over all tasks by a number that matches none.
+                scatter = F.when(codes[name].isNull() & F.isnotnull(name), 0).otherwise(F.xxhash64(*df.columns))
+                rest = self.table.where(F.col("column_name") == name).select("category", F.lit(0), "code")
+                keyed = coded.withColumns({"_category": F.col(name).cast("string"), "_scatter": scatter})
+                coded = keyed.join(rest.toDF("_category", "_scatter", f"_{name}"), ["_category", "_scatter"], "left")
+                codes[name] = F.coalesce(codes[name], f"_{name}")
+        coded = coded.withColumns(codes).select(*df.columns)
+        return coded.fillna({name: self._sizes.get(name, 0) for name in self.columns}) if code_unseen else coded
 
 
 @dataclass(frozen=True)

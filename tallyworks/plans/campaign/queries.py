@@ -90,7 +90,8 @@ def campaign_study_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def campaign_label_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The code books that turn the categorical features into numbers."""
-    return CodeBook.fit(model.model_rows(Campaign.read(spark, sf_dir)), model.CODED).table
+    book = CodeBook.fit(model.model_rows(Campaign.read(spark, sf_dir)), model.CODED)
+    return book.table.select("column_name", "category", "code")
 
 
 def campaign_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:

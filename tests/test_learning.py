@@ -14,9 +14,10 @@ from tests.comparing import assert_rows, rows_of
 CATEGORIES = "id int, word string, day int"
 
 
-def test_codes_follow_code_points_and_numeric_order(spark, any_size):
+@pytest.mark.parametrize("frequent", [100, 2], ids=["all frequent", "some joined"])
+def test_codes_follow_code_points_and_numeric_order(spark, distributed, frequent):
     seen = small_table(spark, [(0, "b", 10), (1, "B", 2), (2, "\U0001f600", 2), (3, "\uff5e", -1)], CATEGORIES)
-    book = CodeBook.fit(seen, ["word", "day"])
+    book = CodeBook.fit(seen, ["word", "day"], frequent)
     assert_rows(book.encode(seen), [(0, 1, 2), (1, 0, 1), (2, 3, 1), (3, 2, 0)])
     unseen = small_table(spark, [(4, "b ", 3)], CATEGORIES)
     assert_rows(book.encode(unseen), [(4, None, None)])
