@@ -1,13 +1,14 @@
 """Removing every line that nearly repeats an earlier line of the corpus, by an exact set-similarity join.
 
-Only built-in functions are used. Lines with equal sets of words collapse into the first of them before any shuffle.
-The filters of :mod:`tallyworks.llm.set_join` propose pairs among the rest, and each pair is verified on its real words.
+Only built-in functions are used. Lines with equal sets of words collapse into the first of them before the join.
+The filters of :mod:`tallyworks.llm.set_join` propose pairs among the rest, and each pair is verified on all its words.
 
 One earlier match is enough to remove a line. So a crowd of near copies is first compared with its earliest member, and
 two lines that are both settled that way never meet in the join. They still meet all other lines, and no match is lost.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -21,41 +22,58 @@ from tallyworks.operators.joins import join_many_to_one
 from tallyworks.operators.ranking import first_per_key
 from tallyworks.session import staged
 
-SIMILARITY = 0.8
-
 _CROWD = 32
+_OTHER_SPACES = "\t\x0b\x0c\r"
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
-def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY, passes: int = 2) -> DataFrame:
+@dataclass(frozen=True)
+class LineJoin:
+    """The Jaccard ``similarity`` at which lines match, and two settings of the join that change no result.
+
+    It runs in ``passes`` over disjoint shares of the words, which divides the disk that its shuffle needs. More
+    ``rarity_bits`` tell the rare words of a larger vocabulary apart.
+    """
+
+    similarity: float = 0.8
+    passes: int = 2
+    rarity_bits: int = set_join.RARITY_BITS
+
+    def __post_init__(self):
+        if self.passes < 1:
+            raise ValueError("The join needs at least one pass")
+
+
+def dedup_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``removed_lines``, numbered from 0.
 
     Lines lie between line feeds and are compared as sets of lower-cased words, which lie between ASCII white space.
-    A line goes if any earlier line, removed or not, has a Jaccard similarity with it of ``similarity`` or more. Earlier
-    means a smaller ``doc_id``, null coming last, and then a smaller line number. The join runs in ``passes`` over
-    disjoint shares of the words, which divides the disk that its shuffle needs and changes no result.
+    A line goes if any earlier line, removed or not, is at least as similar to it as ``join`` asks. Earlier means a
+    smaller ``doc_id``, null coming last, and then a smaller line number.
 
     Blank lines stay, a null text stays null with no lines, and long texts and lines are compared in full. Rows with the
     same id and text are one document, and each gets its result; different texts under one id are ordered by their
     hash. An empty table gives an empty result, and other columns are ignored.
     """
-    rewritten = _rewritten(docs.select("doc_id", "text"), similarity, passes)
+    rewritten = _rewritten(docs.select("doc_id", "text"), join)
     return rewritten.select("document.doc_id", "text", "n_lines", "removed_lines")
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, passes: int = 2) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFrame:
     """The rows, with all their columns, and the ``text`` of :func:`dedup_lines`. Rows that lose all their words go."""
-    left = _rewritten(docs, similarity, passes).where(F.col("has_words") | (F.size("removed_lines") == 0))
+    left = _rewritten(docs, join).where(F.col("has_words") | (F.size("removed_lines") == 0))
     return left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+def _words(line: Column | str) -> Column:
+    # Splitting at one character is much faster than at a pattern.
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _OTHER_SPACES, F.lower(line))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(" " + _OTHER_SPACES)) != ""
 
 
 def _place() -> Column:
@@ -63,10 +81,8 @@ def _place() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), *DOCUMENT_KEY, "line_no")
 
 
-def _rewritten(docs: DataFrame, similarity: float, passes: int) -> DataFrame:
-    if passes < 1:
-        raise ValueError("The join needs at least one pass")
-    originals = _original_lines(docs.select("doc_id", "text"), Jaccard(Fraction(str(similarity))), passes)
+def _rewritten(docs: DataFrame, join: LineJoin) -> DataFrame:
+    originals = _original_lines(docs.select("doc_id", "text"), join)
     lines = F.coalesce(F.split("document.text", "\n"), F.array())
     blank = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~_has_word(line), line_no)))
     text = F.array_join(F.transform("staying", lambda line_no: F.get("lines", line_no)), "\n")
@@ -84,21 +100,22 @@ def _rewritten(docs: DataFrame, similarity: float, passes: int) -> DataFrame:
     )
 
 
-def _original_lines(docs: DataFrame, jaccard: Jaccard, passes: int) -> DataFrame:
+def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
     """Per document, the numbers of the lines that have a word and match no earlier line."""
-    rarity = set_join.rarity_table(docs.select(F.explode(_words("text")).alias("word")))
     lines = docs.select(*document_key(), "text")
     lines = lines.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(_has_word(F.col("line"))).select(*DOCUMENT_KEY, "line_no", _words("line").alias("words"))
+    jaccard, rarity = Jaccard(Fraction(str(join.similarity))), set_join.rarity_table(lines, join.rarity_bits)
     in_order = [F.asc_nulls_last("doc_id"), "text_hash", "line_no"]
     firsts = first_per_key(set_join.sketched(lines, rarity, jaccard), ["digest", *SUMMARY], in_order)
 
     with workspace(docs.sparkSession) as stage:
         sets = stage(firsts.withColumn("set_id", F.monotonically_increasing_id()), "line-sets")
         settled = _later_matches(docs, sets, _pairs_with_leaders(sets, jaccard, stage), jaccard, stage)
-        matched = _later_matches(docs, sets, _candidate_pairs(sets, settled, jaccard, passes, stage), jaccard, stage)
-        originals = sets.join(settled.union(matched), "set_id", "left_anti").groupBy(*DOCUMENT_KEY)
-        return staged(originals.agg(F.collect_list("line_no").alias("original")), "original-lines")
+        candidates = _candidate_pairs(sets, settled, jaccard, join.passes, stage)
+        matched = _later_matches(docs, sets, candidates, jaccard, stage)
+        originals = sets.join(settled.union(matched).hint("shuffle_hash"), "set_id", "left_anti")
+        return staged(originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("original")), "originals")
 
 
 def _pairs_with_leaders(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
@@ -152,5 +169,5 @@ def _words_of_lines(docs: DataFrame, lines: DataFrame, stage: Stage) -> DataFram
     wanted = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("set_id", "line_no")).alias("wanted"))
     fetched = with_results(docs, stage(wanted, "wanted-lines")).where(F.col("wanted").isNotNull())
     fetched = fetched.withColumn("lines", F.split("document.text", "\n")).select("*", F.inline("wanted"))
-    words = F.array_distinct(_words(F.get("lines", "line_no")))
+    words = set_join.hashed_set(_words(F.get("lines", "line_no")))
     return fetched.select("set_id", _place().alias("place"), words.alias("words")).distinct()

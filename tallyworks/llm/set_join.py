@@ -1,4 +1,4 @@
-"""The filters of an exact Jaccard self-join on sets of words, in built-in functions only.
+"""The filters of an exact Jaccard self-join on sets of hashed words, in built-in functions only.
 
 Every set is ordered by one corpus-wide order, rarest word first. Two sets x and y, x being the smaller, can then reach
 the similarity t only if they pass all of these (Xiao et al., 2008; Wang et al., 2012; Sandes et al., 2020):
@@ -6,21 +6,25 @@ the similarity t only if they pass all of these (Xiao et al., 2008; Wang et al.,
 - length: x has at least t times as many words as y;
 - prefix: they share a word among the first few of each, and large sets share several;
 - position: from such a word on, both still have enough words for the overlap that they need;
-- parity: their 128-bit parity maps differ in no more bits than they may differ in words.
+- parity: their parity maps, of 64 bits or for large sets 128, differ in no more bits than they may differ in words.
 
 Any order would give the same matches. Rarity only makes the prefixes selective.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are counted in so many hashed slots, which bounds the table that travels with the job at 1 MB.
-RARITY_SLOTS = 1 << 20
+# Words are counted in 2^bits hashed slots. The table of them takes a byte per slot and is part of the query's plan.
+RARITY_BITS = 18
 
-SUMMARY = ("size", "parity_low", "parity_high")
+SUMMARY = ("size", "parity", "odd_parity")
+
+# From this size on, a set also has a parity map of only its odd hashes, which doubles the bits of the filter.
+_LARGE = 64
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,9 @@ class Jaccard:
     def is_within_reach(self, one: Column, other: Column) -> Column:
         """The length and parity filters, on two structs with the fields of ``SUMMARY``."""
         sizes = one["size"], other["size"]
-        low, high = (F.bit_count(one[half].bitwiseXOR(other[half])) for half in SUMMARY[1:])
-        most_shared = F.shiftright(one["size"] + other["size"] - low - high, 1)
+        changed, odd = (one[name].bitwiseXOR(other[name]) for name in SUMMARY[1:])
+        differing = F.coalesce(F.bit_count(odd) + F.bit_count(changed.bitwiseXOR(odd)), F.bit_count(changed))
+        most_shared = F.shiftright(one["size"] + other["size"] - differing, 1)
         return self.is_reached(F.least(*sizes), *sizes) & self.is_reached(most_shared, *sizes)
 
 
@@ -54,11 +59,18 @@ def shared_words_needed(size: Column) -> Column:
     return F.shiftright(size, 6) + 1
 
 
-def rarity_table(words: DataFrame) -> bytes:
-    """For each slot, one byte that grows with the logarithm of how often the ``word`` column falls into it."""
-    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
+def hashed_set(words: Column | str) -> Column:
+    """The distinct 64-bit hashes of an array of words. They stand for the words in all comparisons."""
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def rarity_table(sets: DataFrame, bits: int = RARITY_BITS) -> bytes:
+    """For each slot, one byte that grows with the logarithm of how often the ``words`` of all rows fall into it."""
+    # A plain explode would make Spark compute the words a second time, to test whether there are any.
+    words = sets.select(F.explode_outer("words").alias("word"))
+    counts = words.groupBy(_slot(F.xxhash64("word"), 1 << bits).alias("slot")).count()
     entries = F.col("slot") * 128 + F.least(F.ceil(F.log2("count") * 3), F.lit(127))
-    table = bytearray(RARITY_SLOTS)
+    table = bytearray(1 << bits)
     for _, packed in counts.groupBy(F.shiftright("slot", 10)).agg(F.collect_list(entries)).collect():
         for entry in packed:
             table[entry // 128] = entry % 128
@@ -73,13 +85,13 @@ def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
     """
 
     def rank(word: Column) -> Column:
-        frequency = F.ascii(F.substring(F.lit(rarity), _slot(word) + 1, 1).cast("string"))
-        return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        frequency = F.ascii(F.substring(F.lit(rarity), _slot(word, len(rarity)) + 1, 1).cast("string"))
+        return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    def parity(half: int) -> Column:
+    def parity(counts: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-            return F.when(token.bitwiseAND(64) == half, bits.bitwiseXOR(bit)).otherwise(bits)
+            # A shift uses only the last six bits of its distance.
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), F.hash(token)))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
@@ -87,14 +99,14 @@ def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
     length = jaccard.prefix_length(size).cast("int")
     sketch = {
         "size": size,
-        "parity_low": parity(0),
-        "parity_high": parity(64),
+        "parity": parity(lambda _: F.lit(1).cast("long")),
+        "odd_parity": F.when(size >= _LARGE, parity(lambda token: token.bitwiseAND(1))),
         "digest": F.xxhash64("tokens"),
         "band": F.length(F.bin(size)),
         "prefix": F.transform(F.slice("tokens", 1, length), lambda token: F.hash(token)),
         "anchors": F.array(*[F.hash(F.slice("tokens", length + shift, 2)) for shift in (0, 1)]),
     }
-    ordered = sets.withColumn("tokens", F.sort_array(F.array_distinct(F.transform("words", rank))))
+    ordered = sets.withColumn("tokens", F.sort_array(F.transform(hashed_set("words"), rank)))
     return ordered.withColumns(sketch).drop("words", "tokens")
 
 
@@ -134,8 +146,8 @@ def shared_prefix_words(indexed: DataFrame, probing: DataFrame, jaccard: Jaccard
     )
 
 
-def _slot(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(RARITY_SLOTS - 1)
+def _slot(word: Column, slots: int) -> Column:
+    return word.bitwiseAND(slots - 1).cast("int")
 
 
 def _key(band: str) -> Column:

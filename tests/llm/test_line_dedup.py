@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import set_join
-from tallyworks.llm.line_dedup import dedup_lines
+from tallyworks.llm.line_dedup import LineJoin, dedup_lines
 from tallyworks.session import small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.brute_force import deduplicated
@@ -29,7 +29,7 @@ def sets_around_the_threshold(seed: int) -> list[list[str]]:
 def test_the_filters_lose_no_match_and_leave_few_other_pairs(spark, similarity):
     sets, jaccard = sets_around_the_threshold(1), set_join.Jaccard(Fraction(similarity))
     df = small_table(spark, enumerate(sets), "set_id long, words array<string>")
-    sketches = set_join.sketched(df, set_join.rarity_table(df.select(F.explode("words").alias("word"))), jaccard)
+    sketches = set_join.sketched(df, set_join.rarity_table(df), jaccard)
     shared = set_join.shared_prefix_words(
         set_join.indexed_words(sketches, jaccard), set_join.probing_words(sketches), jaccard
     )
@@ -64,4 +64,4 @@ def test_removals_match_a_comparison_of_all_lines(spark, distributed):
 @pytest.mark.parametrize("options", [{"similarity": 0.4}, {"similarity": 1.1}, {"passes": 0}])
 def test_settings_that_the_filters_do_not_cover_are_refused(spark, options):
     with pytest.raises(ValueError):
-        dedup_lines(corpus(spark, []), **options)
+        dedup_lines(corpus(spark, []), LineJoin(**options))
