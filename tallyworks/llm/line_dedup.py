@@ -3,8 +3,8 @@
 Only built-in functions are used. Lines with equal sets of words collapse into the first of them before the join.
 The filters of :mod:`tallyworks.llm.set_join` propose pairs among the rest, and each pair is verified on all its words.
 
-One earlier match is enough to remove a line. So a crowd of near copies is first compared with its earliest member, and
-two lines that are both settled that way never meet in the join. They still meet all other lines, and no match is lost.
+One earlier match is enough to remove a line. So a crowd of near copies is first compared with its earliest members,
+and two lines that are both settled that way never meet in the join. They still meet all others, so no match is lost.
 """
 
 from collections.abc import Callable
@@ -19,10 +19,11 @@ from tallyworks.llm import set_join
 from tallyworks.llm.corpus import DOCUMENT_KEY, document_key, with_results, workspace
 from tallyworks.llm.set_join import SUMMARY, Jaccard
 from tallyworks.operators.joins import join_many_to_one
-from tallyworks.operators.ranking import first_per_key
+from tallyworks.operators.ranking import first_per_key, top_k_per_key
 from tallyworks.session import staged
 
-_CROWD = 32
+# So many sets under one anchor are a crowd, and so many of its earliest members are its leaders.
+_CROWD = 16
 _OTHER_SPACES = "\t\x0b\x0c\r"
 
 Stage = Callable[[DataFrame, str], DataFrame]
@@ -119,15 +120,22 @@ def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
 
 
 def _pairs_with_leaders(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
-    """Where many sets share an anchor, each of them with the earliest."""
+    """Where many sets share an anchor, each of them with the earlier leader that it most resembles."""
     line = F.struct(_place().alias("place"), "set_id", *SUMMARY)
     members = sets.select(line.alias("line"), F.explode("anchors").alias("anchor"))
     crowded = stage(members.groupBy("anchor").count().where(F.col("count") >= _CROWD).select("anchor"), "anchors")
     crowds = stage(join_many_to_one(members, crowded, ["anchor"], "left_semi"), "crowds")
-    led = join_many_to_one(crowds, crowds.groupBy("anchor").agg(F.min("line").alias("leader")), ["anchor"])
-    led = led.where(jaccard.is_within_reach(F.col("leader"), F.col("line")))
-    pairs = led.select(F.col("leader.set_id").alias("one"), F.col("line.set_id").alias("other"))
-    return pairs.where(F.col("one") != F.col("other")).distinct()
+    leaders = top_k_per_key(crowds, ["anchor"], ["line.place"], _CROWD).groupBy("anchor")
+    led = join_many_to_one(crowds, leaders.agg(F.collect_list("line").alias("leaders")), ["anchor"])
+
+    def resemblance(leader: Column) -> Column:
+        shared = set_join.overlap_bound(leader, F.col("line"))
+        bound = shared / (leader["size"] + F.col("line.size") - shared)
+        may_match = (leader["place"] < F.col("line.place")) & jaccard.is_within_reach(leader, F.col("line"))
+        return F.when(may_match, F.struct(bound.alias("bound"), leader["set_id"].alias("set_id")))
+
+    closest = F.max(F.array_max(F.transform("leaders", resemblance)))["set_id"]
+    return led.groupBy(F.col("line.set_id").alias("other")).agg(closest.alias("one")).dropna()
 
 
 def _candidate_pairs(sets: DataFrame, settled: DataFrame, jaccard: Jaccard, passes: int, stage: Stage) -> DataFrame:

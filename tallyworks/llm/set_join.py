@@ -47,11 +47,14 @@ class Jaccard:
 
     def is_within_reach(self, one: Column, other: Column) -> Column:
         """The length and parity filters, on two structs with the fields of ``SUMMARY``."""
-        sizes = one["size"], other["size"]
-        changed, odd = (one[name].bitwiseXOR(other[name]) for name in SUMMARY[1:])
-        differing = F.coalesce(F.bit_count(odd) + F.bit_count(changed.bitwiseXOR(odd)), F.bit_count(changed))
-        most_shared = F.shiftright(one["size"] + other["size"] - differing, 1)
-        return self.is_reached(F.least(*sizes), *sizes) & self.is_reached(most_shared, *sizes)
+        return self.is_reached(overlap_bound(one, other), one["size"], other["size"])
+
+
+def overlap_bound(one: Column, other: Column) -> Column:
+    """The most words that two sets can share, going by their sizes and parity maps."""
+    changed, odd = (one[name].bitwiseXOR(other[name]) for name in SUMMARY[1:])
+    differing = F.coalesce(F.bit_count(odd) + F.bit_count(changed.bitwiseXOR(odd)), F.bit_count(changed))
+    return F.least(one["size"], other["size"], F.shiftright(one["size"] + other["size"] - differing, 1))
 
 
 def shared_words_needed(size: Column) -> Column:
