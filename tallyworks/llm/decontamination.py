@@ -17,13 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm import passages
 from tallyworks.llm.alignment import closest_overlap, contains_run
 from tallyworks.llm.alphabet import Alphabet, alphabet
 from tallyworks.llm.batches import text_slices
 from tallyworks.llm.corpus import DOCUMENT_KEY, document_key, with_results, workspace
 from tallyworks.llm.latent_space import right_singular_vectors
-from tallyworks.llm.passages import PASSAGE_WORDS, Passages, TermVectors, passages_of
+from tallyworks.llm.passages import (
+    PASSAGE_WORDS,
+    SLICE_BYTES,
+    Passages,
+    TermVectors,
+    inner_products,
+    norms_of,
+    passage_terms,
+    passages_of,
+    term_weights,
+)
 from tallyworks.operators.ranking import running_total
 from tallyworks.session import small_table, staged
 
@@ -84,7 +93,7 @@ def find_leaks(
     columns are ignored.
     """
     spark, letters = docs.sparkSession, alphabet(with_digits=True)
-    weights, passage_count = passages.term_weights(docs)
+    weights, passage_count = term_weights(docs)
     found = [small_table(spark, [], _LEAKS)]
     with workspace(spark) as stage:
         sample = stage(_sampled_passages(docs, passage_count, search.sample_passages), "sampled-passages")
@@ -128,7 +137,7 @@ def _sampled_passages(docs: DataFrame, passage_count: int, limit: int) -> DataFr
     """Passages from a hashed share of the documents that holds several times as many as are wanted."""
     one_in = max(passage_count // (8 * max(limit, 1)), 1)
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    drawn = drawn.select(passages.passage_terms("text").alias("all"))
+    drawn = drawn.select(passage_terms("text").alias("all"))
     sample = drawn.select(F.explode_outer("all").alias("terms")).dropna().orderBy(F.xxhash64("terms")).limit(limit)
     return sample.repartition(limit // 1024 + 1)
 
@@ -136,7 +145,7 @@ def _sampled_passages(docs: DataFrame, passage_count: int, limit: int) -> DataFr
 def _with_passages(benchmark: DataFrame, answer: str | None) -> DataFrame:
     answers = (F.col(answer) if answer else F.lit(None)).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answers.alias("answer")).distinct()
-    return items.withColumn("passages", passages.passage_terms("text"))
+    return items.withColumn("passages", passage_terms("text"))
 
 
 def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, basis: TermVectors) -> _ItemIndex:
@@ -148,7 +157,7 @@ def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, basis: TermV
     vectors = items.projected(term_vectors)
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
     item_ids, terms = batch["item_id"].combine_chunks(), items.terms()
-    norms = passages.norms(terms, weights)
+    norms = norms_of(terms, weights)
     return _ItemIndex(item_ids, items, answers, weights, term_vectors, terms, norms, lengths, vectors.T / lengths**2)
 
 
@@ -157,7 +166,7 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         leaks, first_row = [], 0
-        for texts in text_slices(batch["text"], passages.SLICE_BYTES):
+        for texts in text_slices(batch["text"], SLICE_BYTES):
             found = passages_of(letters, texts)
             for (text, item, start), cosine in _candidates(found, index, search).items():
                 if match := _checked(found.words_of(text), start, item, index, search):
@@ -172,7 +181,7 @@ def _scan(
 def _candidates(found: Passages, index: _ItemIndex, search: LeakSearch) -> dict[tuple[int, int, int], float]:
     """The best cosine for each text, item and word at which the item would have to start."""
     terms = found.terms()
-    norms = passages.norms(terms, index.weights)
+    norms = norms_of(terms, index.weights)
     # A passage that holds all of an item's passage has the cosine length / norm with it.
     cosines_per_length = (found.projected(index.term_vectors) / norms[:, None]) @ index.directions_per_length
     bars = search.min_cosine_share / norms
@@ -181,7 +190,7 @@ def _candidates(found: Passages, index: _ItemIndex, search: LeakSearch) -> dict[
     ours = promising[row]
 
     # The space blurs unrelated words together, so the few pairs that it proposes are tried once more in all dimensions.
-    shared = passages.inner_products(terms[ours], index.terms[theirs], index.weights)
+    shared = inner_products(terms[ours], index.terms[theirs], index.weights)
     confirmed = shared >= search.min_cosine_share * index.norms[theirs] ** 2
     ours, theirs = ours[confirmed], theirs[confirmed]
     cosines = cosines_per_length[ours, theirs] * index.lengths[theirs]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import lists_of
-from tallyworks.llm.passages import PASSAGE_WORDS, TermVectors, norms
+from tallyworks.llm.passages import PASSAGE_WORDS, TermVectors, norms_of
 
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
@@ -57,7 +57,7 @@ def _multiply(weights: np.ndarray, thin: TermVectors, batches: Iterable[pa.Recor
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
             terms = rows["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-            cells = weights[terms] * (rows["scale"].to_numpy().astype(np.float32) / norms(terms, weights))[:, None]
+            cells = weights[terms] * (rows["scale"].to_numpy().astype(np.float32) / norms_of(terms, weights))[:, None]
             images = cells[:, None, :] @ thin.of(terms)
             yield _summed_by_term(terms.ravel(), cells[:, :, None] * images)
 

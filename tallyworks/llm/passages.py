@@ -103,7 +103,7 @@ def term_weights(docs: DataFrame) -> tuple[np.ndarray, int]:
     return weights, passages
 
 
-def norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def norms_of(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The length of each passage's TF-IDF vector."""
     ordered, is_new = _sorted_terms(terms)
     columns = np.arange(PASSAGE_WORDS, dtype=np.int8)

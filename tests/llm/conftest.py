@@ -1,7 +1,30 @@
+import io
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
+
+
+class SelfContainedPickler(cloudpickle.Pickler):
+    def reducer_override(self, value):
+        by_value = super().reducer_override(value)
+        is_library_code = callable(value) and str(getattr(value, "__module__", "")).startswith("tallyworks")
+        if is_library_code and by_value is NotImplemented and not hasattr(value, "__self__"):
+            pytest.fail(f"Executors would have to import {value!r}")
+        return by_value
+
+
+@pytest.fixture(autouse=True)
+def executors_without_the_library(monkeypatch) -> None:
+    """Fail a test whose tasks would need this library to be installed on the executors."""
+    dumps = cloudpickle.dumps
+
+    def checked_dumps(value, *args, **options) -> bytes:
+        SelfContainedPickler(io.BytesIO()).dump(value)
+        return dumps(value, *args, **options)
+
+    monkeypatch.setattr(cloudpickle, "dumps", checked_dumps)
 
 
 @pytest.fixture(autouse=True)

@@ -13,7 +13,7 @@ from tallyworks.llm.alignment import closest_overlap, common_subsequence_length
 from tallyworks.llm.alphabet import alphabet
 from tallyworks.llm.decontamination import LeakSearch, contamination_report, find_leaks
 from tallyworks.llm.latent_space import right_singular_vectors
-from tallyworks.llm.passages import PASSAGE_WORDS, TERMS, norms, passages_of
+from tallyworks.llm.passages import PASSAGE_WORDS, TERMS, norms_of, passages_of
 from tallyworks.session import small_table
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.llm.brute_force import subsequence_length
@@ -35,7 +35,7 @@ def test_words_scattered_far_apart_are_no_overlap():
 def test_passages_cover_every_word_and_count_repeats():
     found = passages_of(alphabet(), pa.array(["", "a A a, b", prose(1, 33), prose(2, 48)]))
     assert list(zip(found.text, found.first_word)) == [(1, 0), (2, 0), (2, 16), (3, 0), (3, 16)]
-    assert norms(found.terms(), np.append(np.ones(TERMS - 1), 0))[0] == pytest.approx(10**0.5)
+    assert norms_of(found.terms(), np.append(np.ones(TERMS - 1), 0))[0] == pytest.approx(10**0.5)
 
 
 def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
