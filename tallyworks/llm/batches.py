@@ -35,11 +35,12 @@ def text_function(
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
 
-    return F.arrow_udf(over_slices, returns)
+    # The optimiser would copy a deterministic function into each filter and Python function that uses its result.
+    return F.arrow_udf(over_slices, returns).asNondeterministic()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.Array) -> list[str]:
