@@ -3,7 +3,7 @@
 import base64
 import heapq
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -45,11 +45,8 @@ class Vocabulary:
         self._unions = np.array([*unions.values(), self.size], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A piece that occurs many times is merged once."""
-        pieces = pa.array([SPLIT_PATTERN.findall(text) for text in as_strings(texts)], pa.list_(pa.string()))
-        coded = pieces.flatten().dictionary_encode()
-        ids = self._encode_pieces(coded.dictionary.cast(pa.binary())).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+        """The ids of each text. A fragment that occurs many times is split once, and a piece is merged once."""
+        return _through_parts(_fragments(texts), lambda found: _through_parts(_pieces(found), self._encode_pieces))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list's tokens, end to end."""
@@ -58,8 +55,7 @@ class Vocabulary:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         sizes = pc.binary_length(pieces).to_numpy()
-        data = pc.binary_join(lists_of(pieces, np.array([len(pieces)])), b"")[0].as_py()
-        merged = self._merge(self._byte_ids[np.frombuffer(data, np.uint8)], sizes)
+        merged = self._merge(self._byte_ids[_end_to_end(pieces)], sizes)
         survives = merged >= 0
         split = lists_of(merged[survives], np.diff(offsets_of(survives)[offsets_of(sizes)]))
         # A piece that is a token is that token, even if no order of merges would reach it.
@@ -132,3 +128,40 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     with open(path, "rb") as lines:
         tokens = {int(fields[1]): base64.b64decode(fields[0]) for fields in map(bytes.split, lines) if fields}
     return Vocabulary([tokens.get(rank, b"") for rank in range(max(tokens, default=-1) + 1)])
+
+
+def _end_to_end(texts: pa.Array) -> np.ndarray:
+    joined = pc.binary_join(lists_of(texts.cast(pa.binary()), np.array([len(texts)])), b"")
+    return np.frombuffer(joined[0].as_py(), np.uint8)
+
+
+def _fragments(texts: pa.Array) -> pa.ListArray:
+    """The texts, cut at some of the places where the bytes alone show that a piece ends, and not in white space.
+
+    Those are between an ASCII letter and any other ASCII character, and before a space that follows a visible
+    character of one or two bytes.
+    """
+    data, text_starts = _end_to_end(texts), offsets_of(pc.binary_length(texts).to_numpy())
+    is_ascii, is_letter, is_space = data < 0x80, (data | 0x20) - ord("a") < 26, data == 0x20
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & (is_ascii & ~is_letter)[1:] | (is_ascii & (data > 0x20))[:-1] & is_space[1:]
+    is_cut[2:-1] |= (data[:-2] >= 0xC3) & is_space[2:]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    fragments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return lists_of(fragments, np.diff(np.searchsorted(cuts, text_starts)))
+
+
+def _pieces(fragments: pa.Array) -> pa.ListArray:
+    pieces, ends = [], [0]
+    for fragment in as_strings(fragments):
+        pieces += SPLIT_PATTERN.findall(fragment, concurrent=False)
+        ends.append(len(pieces))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces, pa.binary()))
+
+
+def _through_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's parts, end to end. Only the distinct parts are encoded."""
+    coded = parts.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
