@@ -3,8 +3,9 @@
 Only built-in functions are used. Lines with equal sets of words collapse into the first of them before the join.
 The filters of :mod:`tallyworks.llm.set_join` propose pairs among the rest, and each pair is verified on all its words.
 
-One earlier match is enough to remove a line. So a crowd of near copies is first compared with its earliest members,
-and two lines that are both settled that way never meet in the join. They still meet all others, so no match is lost.
+One earlier match is enough to remove a line, so a crowd of near copies is never listed as pairs. It is first compared
+with its earliest members, and two lines that are both settled that way do not meet in the join. Every other line is
+verified against its most promising candidate, and against the rest only if that fails. No match is lost.
 """
 
 from collections.abc import Callable
@@ -112,10 +113,17 @@ def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
 
     with workspace(docs.sparkSession) as stage:
         sets = stage(firsts.withColumn("set_id", F.monotonically_increasing_id()), "line-sets")
-        settled = _later_matches(docs, sets, _pairs_with_leaders(sets, jaccard, stage), jaccard, stage)
-        candidates = _candidate_pairs(sets, settled, jaccard, join.passes, stage)
-        matched = _later_matches(docs, sets, candidates, jaccard, stage)
-        originals = sets.join(settled.union(matched).hint("shuffle_hash"), "set_id", "left_anti")
+        led = stage(_pairs_with_leaders(sets, jaccard, stage), "line-pairs")
+        settled = stage(_verified(led, _words_of_pairs(docs, sets, led, stage), jaccard), "matched-sets")
+
+        pairs = stage(_candidate_pairs(sets, settled, jaccard, join.passes, stage), "line-pairs")
+        words = _words_of_pairs(docs, sets, pairs, stage)
+        likeliest = pairs.groupBy("later").agg(F.max_by("earlier", "meetings").alias("earlier"))
+        matched = stage(_verified(stage(likeliest, "line-pairs"), words, jaccard), "matched-sets")
+        doubtful = stage(join_many_to_one(pairs, matched.toDF("later"), ["later"], "left_anti"), "line-pairs")
+        removed = settled.union(matched).union(_verified(doubtful, words, jaccard))
+
+        originals = sets.join(removed.hint("shuffle_hash"), "set_id", "left_anti")
         return staged(originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("original")), "originals")
 
 
@@ -135,47 +143,57 @@ def _pairs_with_leaders(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> Data
         return F.when(may_match, F.struct(bound.alias("bound"), leader["set_id"].alias("set_id")))
 
     closest = F.max(F.array_max(F.transform("leaders", resemblance)))["set_id"]
-    return led.groupBy(F.col("line.set_id").alias("other")).agg(closest.alias("one")).dropna()
+    return led.groupBy(F.col("line.set_id").alias("later")).agg(closest.alias("earlier")).dropna()
 
 
 def _candidate_pairs(sets: DataFrame, settled: DataFrame, jaccard: Jaccard, passes: int, stage: Stage) -> DataFrame:
-    """All pairs that pass the filters, except those of two settled sets."""
-    marked = sets.join(settled.withColumn("lane", F.lit(1)), "set_id", "left").fillna({"lane": 0})
+    """Every unsettled set, as ``later``, with each set that passes the filters and may be ``earlier``."""
+    marked = sets.join(settled.withColumn("is_open", F.lit(False)), "set_id", "left").fillna({"is_open": True})
     indexed, probing = set_join.indexed_words(marked, jaccard), set_join.probing_words(marked)
 
-    # Unsettled sets probe lane 0, which holds every set. Settled sets probe lane 1, which holds only unsettled ones.
-    asked = stage(probing.where(F.col("lane") == 1).select("key").distinct(), "settled-keys")
-    second_lane = indexed.where(F.col("lane") == 0).join(asked, "key", "left_semi").withColumn("lane", F.lit(1))
+    # Open sets probe lane 0, which holds every set. Settled sets probe lane 1, which holds only open ones.
+    asked = stage(probing.where(~F.col("is_open")).select("key").distinct(), "settled-keys")
+    second_lane = indexed.where("is_open").join(asked, "key", "left_semi").withColumn("lane", F.lit(1))
     indexed = indexed.withColumn("lane", F.lit(0)).unionByName(second_lane)
+    probing = probing.withColumn("lane", F.when(F.col("is_open"), 0).otherwise(1))
 
     def share(entries: DataFrame, number: int) -> DataFrame:
-        return entries.where(F.pmod("word", F.lit(passes)) == number).withColumn("key", F.col("key") * 2 + F.col("lane"))
-
-    counts = [
-        stage(set_join.shared_prefix_words(share(indexed, number), share(probing, number), jaccard), "shared-words")
-        for number in range(passes)
-    ]
-    totals = reduce(DataFrame.union, counts).groupBy("one", "other", "needed").agg(F.sum("shared").alias("shared"))
-    return totals.where(F.col("shared") >= F.col("needed")).select("one", "other")
-
-
-def _later_matches(docs: DataFrame, sets: DataFrame, pairs: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
-    """Verify pairs on their words, and give the ``set_id`` of the later line of each that matches."""
-    pairs = stage(pairs, "line-pairs")
-    paired = stage(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct(), "paired-sets")
-    lines = stage(_words_of_lines(docs, sets.join(paired, "set_id", "left_semi"), stage), "line-words")
-    for side in ("one", "other"):
-        pairs = join_many_to_one(pairs, lines.toDF(side, f"{side}_place", f"{side}_words"), [side])
-    shared = F.array_intersect("one_words", "other_words")
-    sizes = (F.size(words).cast("long") for words in (shared, "one_words", "other_words"))
-    later = F.when(F.col("one_place") > F.col("other_place"), F.col("one")).otherwise(F.col("other"))
-    return stage(pairs.where(jaccard.is_reached(*sizes)).select(later.alias("set_id")).distinct(), "matched-sets")
-
-
-def _words_of_lines(docs: DataFrame, lines: DataFrame, stage: Stage) -> DataFrame:
-    """Fetch the words of some lines from their documents, which is cheaper than keeping those of all lines."""
-    wanted = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("set_id", "line_no")).alias("wanted"))
-    fetched = with_results(docs, stage(wanted, "wanted-lines")).where(F.col("wanted").isNotNull())
+        in_pass = entries.where(F.pmod("word", F.lit(passes)) == number)
+        return in_pass.withColumn("key", F.col("key") * 2 + F.col("lane"))
+
+    meetings = (set_join.meetings(share(indexed, number), share(probing, number), jaccard) for number in range(passes))
+    counts = reduce(DataFrame.union, [stage(_counted_in_order(met), "meetings") for met in meetings])
+    totals = counts.groupBy("earlier", "later", "needed").agg(F.sum("count").alias("meetings"))
+    return totals.where(F.col("meetings") >= F.col("needed")).drop("needed")
+
+
+def _counted_in_order(meetings: DataFrame) -> DataFrame:
+    """Of their place, entries carry only the ``doc_id``. Where that leaves the order open, both orders are counted."""
+    smaller, larger = F.col("smaller"), F.col("larger")
+    matters, pairs = [], []
+    for earlier, later in ((smaller, larger), (larger, smaller)):
+        matters.append(later["is_open"] & F.coalesce(earlier["doc_id"] <= later["doc_id"], F.lit(True)))
+        pairs.append(F.when(matters[-1], F.struct(earlier["set_id"].alias("earlier"), later["set_id"].alias("later"))))
+    ordered = meetings.where(matters[0] | matters[1]).select(F.inline(F.array(*pairs)), "needed").dropna()
+    return ordered.groupBy("earlier", "later", "needed").count()
+
+
+def _words_of_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, stage: Stage) -> DataFrame:
+    """Fetch the words of the paired lines from their documents, which is cheaper than keeping those of all lines."""
+    paired = stage(pairs.select("earlier").union(pairs.select("later")).toDF("set_id").distinct(), "paired-sets")
+    wanted = sets.join(paired, "set_id", "left_semi").groupBy(*DOCUMENT_KEY)
+    wanted = stage(wanted.agg(F.collect_list(F.struct("set_id", "line_no")).alias("wanted")), "wanted-lines")
+    fetched = with_results(docs, wanted).where(F.col("wanted").isNotNull())
     fetched = fetched.withColumn("lines", F.split("document.text", "\n")).select("*", F.inline("wanted"))
     words = set_join.hashed_set(_words(F.get("lines", "line_no")))
-    return fetched.select("set_id", _place().alias("place"), words.alias("words")).distinct()
+    return stage(fetched.select("set_id", _place().alias("place"), words.alias("words")).distinct(), "line-words")
+
+
+def _verified(pairs: DataFrame, words: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``set_id`` of each later line that really is later than its partner, and really matches it."""
+    for side in ("earlier", "later"):
+        pairs = join_many_to_one(pairs, words.toDF(side, f"{side}_place", f"{side}_words"), [side])
+    shared = F.array_intersect("earlier_words", "later_words")
+    sizes = (F.size(found).cast("long") for found in (shared, "earlier_words", "later_words"))
+    matches = pairs.where((F.col("earlier_place") < F.col("later_place")) & jaccard.is_reached(*sizes))
+    return matches.select(F.col("later").alias("set_id")).distinct()

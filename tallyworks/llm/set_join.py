@@ -127,13 +127,12 @@ def probing_words(sketches: DataFrame) -> DataFrame:
     return _prefix_words(sketches).withColumn("key", _key("band"))
 
 
-def shared_prefix_words(indexed: DataFrame, probing: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Per pair of sets ``one`` and ``other``: the ``shared`` entries that pass the filters, and those ``needed``.
+def meetings(indexed: DataFrame, probing: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The pairs of entries, ``smaller`` and ``larger``, that pass the filters. Sets that match meet ``needed`` times.
 
     A key that many sets share is a plain join key here, which adaptive execution can split.
     """
-    fields = ["set_id", "words_after", *SUMMARY]
-    smaller, larger = (F.struct(*[f"{side}.{name}" for name in fields]) for side in ("smaller", "larger"))
+    smaller, larger = F.col("smaller"), F.col("larger")
     needed = shared_words_needed(smaller["size"])
     is_smaller = (smaller["size"] < larger["size"]) | (
         (smaller["size"] == larger["size"]) & (smaller["set_id"] < larger["set_id"])
@@ -143,9 +142,9 @@ def shared_prefix_words(indexed: DataFrame, probing: DataFrame, jaccard: Jaccard
     return (
         indexed.alias("smaller")
         .join(probing.alias("larger").hint("merge"), "key")
+        .select(F.struct("smaller.*").alias("smaller"), F.struct("larger.*").alias("larger"))
         .where(is_smaller & has_room & jaccard.is_within_reach(smaller, larger))
-        .groupBy(smaller["set_id"].alias("one"), larger["set_id"].alias("other"), needed.alias("needed"))
-        .agg(F.count("*").alias("shared"))
+        .withColumn("needed", needed)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import set_join
 from tallyworks.llm.line_dedup import LineJoin, dedup_lines
 from tallyworks.session import small_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 from tests.llm.brute_force import deduplicated
 from tests.llm.texts import ODD_ROWS, corpus, edited, prose
 
@@ -30,10 +30,9 @@ def test_the_filters_lose_no_match_and_leave_few_other_pairs(spark, similarity):
     sets, jaccard = sets_around_the_threshold(1), set_join.Jaccard(Fraction(similarity))
     df = small_table(spark, enumerate(sets), "set_id long, words array<string>")
     sketches = set_join.sketched(df, set_join.rarity_table(df), jaccard)
-    shared = set_join.shared_prefix_words(
-        set_join.indexed_words(sketches, jaccard), set_join.probing_words(sketches), jaccard
-    )
-    proposed = {frozenset(pair) for pair in rows_of(shared.where("shared >= needed").select("one", "other"))}
+    met = set_join.meetings(set_join.indexed_words(sketches, jaccard), set_join.probing_words(sketches), jaccard)
+    counts = met.groupBy("smaller.set_id", "larger.set_id", "needed").count().collect()
+    proposed = {frozenset(pair) for *pair, needed, count in counts if count >= needed}
     sets = list(map(set, sets))
     pairs = [(one, other) for one in range(len(sets)) for other in range(one)]
     matches = {
