@@ -1,7 +1,7 @@
 """Removing every line that nearly repeats an earlier line of the corpus, by an exact set-similarity join.
 
-Only built-in functions are used. Lines with equal sets of words collapse into the first of them before the join.
-The filters of :mod:`tallyworks.llm.set_join` propose pairs among the rest, and each pair is verified on all its words.
+Lines with equal sets of words collapse into the first of them. The filters of :mod:`tallyworks.llm.set_join` propose
+pairs among the rest, and each pair is verified on all its words.
 
 One earlier match is enough to remove a line, so a crowd of near copies is never listed as pairs. It is first compared
 with its earliest members, and two lines that are both settled that way do not meet in the join. Every other line is
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import set_join
 from tallyworks.llm.corpus import DOCUMENT_KEY, document_key, with_results, workspace
+from tallyworks.llm.line_sketches import sketched_lines
 from tallyworks.llm.set_join import SUMMARY, Jaccard
 from tallyworks.operators.joins import join_many_to_one
 from tallyworks.operators.ranking import first_per_key, top_k_per_key
@@ -32,15 +33,17 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 @dataclass(frozen=True)
 class LineJoin:
-    """The Jaccard ``similarity`` at which lines match, and two settings of the join that change no result.
+    """The Jaccard ``similarity`` at which lines match, and settings of the join that change no result.
 
     It runs in ``passes`` over disjoint shares of the words, which divides the disk that its shuffle needs. More
-    ``rarity_bits`` tell the rare words of a larger vocabulary apart.
+    ``rarity_bits`` tell the rare words of a larger vocabulary apart. It uses only built-in functions, unless
+    ``vectorised`` has NumPy sketch the lines, which takes less CPU but needs Python workers.
     """
 
     similarity: float = 0.8
     passes: int = 2
     rarity_bits: int = set_join.RARITY_BITS
+    vectorised: bool = False
 
     def __post_init__(self):
         if self.passes < 1:
@@ -102,14 +105,19 @@ def _rewritten(docs: DataFrame, join: LineJoin) -> DataFrame:
     )
 
 
-def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
-    """Per document, the numbers of the lines that have a word and match no earlier line."""
+def _sketched_by_spark(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFrame:
     lines = docs.select(*document_key(), "text")
     lines = lines.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(_has_word(F.col("line"))).select(*DOCUMENT_KEY, "line_no", _words("line").alias("words"))
-    jaccard, rarity = Jaccard(Fraction(str(join.similarity))), set_join.rarity_table(lines, join.rarity_bits)
-    in_order = [F.asc_nulls_last("doc_id"), "text_hash", "line_no"]
-    firsts = first_per_key(set_join.sketched(lines, rarity, jaccard), ["digest", *SUMMARY], in_order)
+    rarity = set_join.rarity_table(set_join.slot_counts(lines, rarity_bits), rarity_bits)
+    return set_join.sketched(lines, rarity, jaccard)
+
+
+def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:
+    """Per document, the numbers of the lines that have a word and match no earlier line."""
+    jaccard = Jaccard(Fraction(str(join.similarity)))
+    sketches = (sketched_lines if join.vectorised else _sketched_by_spark)(docs, jaccard, join.rarity_bits)
+    firsts = first_per_key(sketches, ["digest", *SUMMARY], [F.asc_nulls_last("doc_id"), "text_hash", "line_no"])
 
     with workspace(docs.sparkSession) as stage:
         sets = stage(firsts.withColumn("set_id", F.monotonically_increasing_id()), "line-sets")

@@ -24,7 +24,7 @@ RARITY_BITS = 18
 SUMMARY = ("size", "parity", "odd_parity")
 
 # From this size on, a set also has a parity map of only its odd hashes, which doubles the bits of the filter.
-_LARGE = 64
+LARGE_SET = 64
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,9 @@ class Jaccard:
     def is_reached(self, overlap: Column, one_size: Column, other_size: Column) -> Column:
         return overlap * self.threshold.denominator >= (one_size + other_size - overlap) * self.threshold.numerator
 
-    def prefix_length(self, size: Column) -> Column:
-        """The words of a set that have to be looked up to find all smaller sets that match it."""
-        spare = 1 - self.threshold
+    def prefix_length(self, size: Column, as_smaller: bool = False) -> Column:
+        """The first words of a set, among which it meets every smaller match, or ``as_smaller`` every larger one."""
+        spare = (1 - self.threshold) / (1 + self.threshold if as_smaller else 1)
         return F.call_function("div", size * spare.numerator, F.lit(spare.denominator)) + shared_words_needed(size)
 
     def is_within_reach(self, one: Column, other: Column) -> Column:
@@ -59,7 +59,7 @@ def overlap_bound(one: Column, other: Column) -> Column:
 
 def shared_words_needed(size: Column) -> Column:
     """How many prefix words a match must share. Parity maps say little about large sets, so those need more."""
-    return F.shiftright(size, 6) + 1
+    return F.call_function("div", size, F.lit(LARGE_SET)) + 1
 
 
 def hashed_set(words: Column | str) -> Column:
@@ -67,11 +67,15 @@ def hashed_set(words: Column | str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def rarity_table(sets: DataFrame, bits: int = RARITY_BITS) -> bytes:
-    """For each slot, one byte that grows with the logarithm of how often the ``words`` of all rows fall into it."""
+def slot_counts(sets: DataFrame, bits: int = RARITY_BITS) -> DataFrame:
+    """The ``count`` of the ``words`` of all rows that fall into each ``slot``."""
     # A plain explode would make Spark compute the words a second time, to test whether there are any.
     words = sets.select(F.explode_outer("words").alias("word"))
-    counts = words.groupBy(_slot(F.xxhash64("word"), 1 << bits).alias("slot")).count()
+    return words.groupBy(_slot(F.xxhash64("word"), 1 << bits).alias("slot")).count()
+
+
+def rarity_table(counts: DataFrame, bits: int = RARITY_BITS) -> bytes:
+    """For each slot, one byte that grows with the logarithm of its count."""
     entries = F.col("slot") * 128 + F.least(F.ceil(F.log2("count") * 3), F.lit(127))
     table = bytearray(1 << bits)
     for _, packed in counts.groupBy(F.shiftright("slot", 10)).agg(F.collect_list(entries)).collect():
@@ -103,7 +107,7 @@ def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
     sketch = {
         "size": size,
         "parity": parity(lambda _: F.lit(1).cast("long")),
-        "odd_parity": F.when(size >= _LARGE, parity(lambda token: token.bitwiseAND(1))),
+        "odd_parity": F.when(size >= LARGE_SET, parity(lambda token: token.bitwiseAND(1))),
         "digest": F.xxhash64("tokens"),
         "band": F.length(F.bin(size)),
         "prefix": F.transform(F.slice("tokens", 1, length), lambda token: F.hash(token)),
@@ -115,8 +119,9 @@ def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
 
 def indexed_words(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
     """A set's entries as the smaller of a pair: its first words, for each band of sizes that they could still serve."""
-    entries = _prefix_words(sketches).withColumn("partner_band", F.explode(F.array("band", F.col("band") + 1)))
     size = F.col("size")
+    shortened = sketches.withColumn("prefix", F.slice("prefix", 1, jaccard.prefix_length(size, as_smaller=True)))
+    entries = _prefix_words(shortened).withColumn("partner_band", F.explode(F.array("band", F.col("band") + 1)))
     least_partner = F.greatest(size, F.call_function("shiftleft", F.lit(1), F.col("partner_band") - 1))
     most_shared = F.least(size, F.col("words_after") + shared_words_needed(size))
     return entries.where(jaccard.is_reached(most_shared, size, least_partner)).withColumn("key", _key("partner_band"))
@@ -157,5 +162,5 @@ def _key(band: str) -> Column:
 
 
 def _prefix_words(sketches: DataFrame) -> DataFrame:
-    entries = sketches.select("*", F.posexplode("prefix").alias("position", "word"))
+    entries = sketches.select("*", F.posexplode_outer("prefix").alias("position", "word"))
     return entries.withColumn("words_after", F.col("size") - F.col("position") - 1)

@@ -29,7 +29,7 @@ def sets_around_the_threshold(seed: int) -> list[list[str]]:
 def test_the_filters_lose_no_match_and_leave_few_other_pairs(spark, similarity):
     sets, jaccard = sets_around_the_threshold(1), set_join.Jaccard(Fraction(similarity))
     df = small_table(spark, enumerate(sets), "set_id long, words array<string>")
-    sketches = set_join.sketched(df, set_join.rarity_table(df), jaccard)
+    sketches = set_join.sketched(df, set_join.rarity_table(set_join.slot_counts(df)), jaccard)
     met = set_join.meetings(set_join.indexed_words(sketches, jaccard), set_join.probing_words(sketches), jaccard)
     counts = met.groupBy("smaller.set_id", "larger.set_id", "needed").count().collect()
     proposed = {frozenset(pair) for *pair, needed, count in counts if count >= needed}
@@ -42,7 +42,8 @@ def test_the_filters_lose_no_match_and_leave_few_other_pairs(spark, similarity):
     assert len(proposed - matches) < len(pairs) / 50
 
 
-def test_removals_match_a_comparison_of_all_lines(spark, distributed):
+@pytest.mark.parametrize("vectorised", [False, True])
+def test_removals_match_a_comparison_of_all_lines(spark, distributed, vectorised):
     lines = [" ".join(words) for words in sets_around_the_threshold(2)]
     crowd = [edited(prose(7, 40), edits=1 + seed % 7 // 5 * 3, seed=seed) for seed in range(150)]
     # These match a settled member of the crowd, and some of them nothing else.
@@ -53,11 +54,16 @@ def test_removals_match_a_comparison_of_all_lines(spark, distributed):
         *[(100 + number, f"All rights reserved\n\n{line}\n") for number, line in enumerate(crowd + hangers_on[15:])],
         *[(-number, line) for number, line in enumerate(hangers_on[:15], 1)],
         (500, "a b c d\nD  C\tb a a\r\na b c d e\na b c d e f\na b c"),
+        (501, "ΟΔΟΣ İÉ\nοδος i\u0307é\nοδοσ ié"),
         (9100, edited(ODD_ROWS[3][1], 100, seed=0)),
     ]
     expected = deduplicated(rows)
     assert (500, "a b c d\na b c", 5, [1, 2, 3]) in expected and (9100, "", 1, [0]) in expected
-    assert_rows(dedup_lines(corpus(spark, rows)), expected)
+    assert_rows(dedup_lines(corpus(spark, rows), LineJoin(vectorised=vectorised)), expected)
+
+
+def test_an_empty_table_has_no_lines(spark):
+    assert dedup_lines(corpus(spark, []), LineJoin(passes=1, vectorised=True)).isEmpty()
 
 
 @pytest.mark.parametrize("options", [{"similarity": 0.4}, {"similarity": 1.1}, {"passes": 0}])
