@@ -73,6 +73,6 @@ def _mean_of(sums: Mapping[str, Column], count: Column, digits: int) -> Column:
     # One more digit of the sum, cut off towards zero, is all that rounding the mean needs to know.
     scale = 10 ** (digits + 1)
     whole, fraction = whole * Decimal(scale), fraction.cast("decimal(33,20)") * Decimal(scale)
-    cut = F.when(whole + F.floor(fraction) >= 0, whole + F.floor(fraction)).otherwise(whole + F.ceil(fraction))
-    exact = rounded_ratio(cut, count * scale, digits)
+    cut = whole + F.when(rough >= 0, F.floor(fraction)).otherwise(F.ceil(fraction))
+    exact = F.round(F.call_function("div", cut, count), -1) / scale
     return F.when((huge == 0) & (F.abs(rough) < _EXACT_BELOW), exact).otherwise(F.round(rough, digits))

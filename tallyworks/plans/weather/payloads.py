@@ -70,7 +70,7 @@ def parse_responses(responses: DataFrame, layout: Layout = TYPED) -> DataFrame:
     detail = (
         F.when(refused, F.concat(F.lit("HTTP status "), "http_status"))
         .when(F.isnotnull("transport_error"), F.concat(F.lit("no answer: "), "transport_error"))
-        .when(_is_misshapen(sealed), "the body is not JSON of the expected shape")
+        .when(_is_misshapen(), "the body is not JSON of the expected shape")
         .otherwise(_first_fault())
     )
     reason = (
@@ -81,11 +81,11 @@ def parse_responses(responses: DataFrame, layout: Layout = TYPED) -> DataFrame:
     return (
         spread(responses)
         .withColumn("envelope", evaluated_once(envelope))
-        .withColumns(raw)
+        .withColumns({**raw, "containers": _reread_containers(sealed)})
         .withColumns({field.column: _value(field, layout) for field in FIELDS})
         .withColumn("detail", evaluated_once(detail))
         .withColumns({"reason": reason, **{name: clock_label(F.col(name)) for name in ("sunrise", "sunset")}})
-        .drop("envelope", *raw)
+        .drop("envelope", "containers", *raw)
     )
 
 
@@ -107,20 +107,23 @@ def _value(field: Field, layout: Layout) -> Column:
     return F.expr(f"if(schema_of_variant({raw}) = 'BIGINT', try_cast(to_json({raw}) AS {field.kind}), NULL)")
 
 
-def _is_misshapen(sealed: Column) -> Column:
+def _reread_containers(sealed: Column) -> Column:
     """The parser also objects to a container of the wrong type that a later key overrides. So where it objects, the
     containers are read once more as plain values, of which the last wins, and only those are judged."""
     containers = ", ".join(f"{name} variant" for name in _CONTAINERS)
     reread = F.from_json(sealed, f"values array<struct<{containers}>>, corrupt string", _STRICT_JSON)
-
-    def is_sound(found: Column) -> Column:
-        sound = found["corrupt"].isNull()
-        for name, types in _CONTAINERS.items():
-            sound &= F.coalesce(F.schema_of_variant(F.get(found["values"], 0)[name]).rlike(types), F.lit(True))
-        return sound
-
-    is_one_value = (F.size("envelope.values") == 1) & (F.col("envelope.seal") == F.xxhash64("body"))
-    return ~is_one_value.eqNullSafe(True) | (F.isnotnull("envelope.corrupt") & ~F.exists(F.array(reread), is_sound))
+    return F.when(F.isnotnull("envelope.corrupt") & F.isnotnull("envelope.seal"), reread)
+
+
+def _is_misshapen() -> Column:
+    faults = [
+        "size(envelope.values) IS DISTINCT FROM 1",
+        "envelope.seal IS DISTINCT FROM xxhash64(body)",
+        "containers.corrupt IS NOT NULL",
+    ]
+    for name, types in _CONTAINERS.items():
+        faults.append(f"schema_of_variant(get(containers.values, 0).{name}) NOT RLIKE '{types}'")
+    return F.expr(" OR ".join(faults))
 
 
 def _first_fault() -> Column:
