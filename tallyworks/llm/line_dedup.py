@@ -110,7 +110,7 @@ def _sketched_by_spark(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> D
     lines = lines.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(_has_word(F.col("line"))).select(*DOCUMENT_KEY, "line_no", _words("line").alias("words"))
     rarity = set_join.rarity_table(set_join.slot_counts(lines, rarity_bits), rarity_bits)
-    return set_join.sketched(lines, rarity, jaccard)
+    return set_join.sketched(lines, rarity, jaccard, rarity_bits)
 
 
 def _original_lines(docs: DataFrame, join: LineJoin) -> DataFrame:

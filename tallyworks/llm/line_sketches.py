@@ -32,8 +32,8 @@ def sketched_lines(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataF
     """The document's key, ``line_no`` and the sketch of every line that has a word."""
     texts = docs.select(*document_key(), F.lower("text").alias("text"))
     counts = texts.select("text").mapInArrow(partial(_count_slots, 1 << rarity_bits), "slot long, count long")
-    rarity = rarity_table(counts.groupBy("slot").agg(F.sum("count").alias("count")), rarity_bits)
-    return texts.mapInArrow(partial(_sketch_batches, np.frombuffer(rarity, np.uint8), jaccard.threshold), _SKETCHES)
+    (rarity,) = rarity_table(counts.groupBy("slot").agg(F.sum("count").alias("count")), rarity_bits).first()
+    return texts.mapInArrow(partial(_sketch_batches, np.array(rarity, np.uint8), jaccard.threshold), _SKETCHES)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are counted in 2^bits hashed slots. The table of them takes a byte per slot and is part of the query's plan.
+# Words are counted in 2^bits hashed slots. The table of them takes a byte per slot and goes to every task.
 RARITY_BITS = 18
 
 SUMMARY = ("size", "parity", "odd_parity")
@@ -74,17 +74,15 @@ def slot_counts(sets: DataFrame, bits: int = RARITY_BITS) -> DataFrame:
     return words.groupBy(_slot(F.xxhash64("word"), 1 << bits).alias("slot")).count()
 
 
-def rarity_table(counts: DataFrame, bits: int = RARITY_BITS) -> bytes:
-    """For each slot, one byte that grows with the logarithm of its count."""
-    entries = F.col("slot") * 128 + F.least(F.ceil(F.log2("count") * 3), F.lit(127))
-    table = bytearray(1 << bits)
-    for _, packed in counts.groupBy(F.shiftright("slot", 10)).agg(F.collect_list(entries)).collect():
-        for entry in packed:
-            table[entry // 128] = entry % 128
-    return bytes(table)
+def rarity_table(counts: DataFrame, bits: int = RARITY_BITS) -> DataFrame:
+    """One row with an array that has a byte for each slot, which grows with the logarithm of its count."""
+    every_slot = counts.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), F.lit(1).alias("count"))
+    level = F.least(F.ceil(F.log2(F.sum("count")) * 3), F.lit(127))
+    entries = counts.unionByName(every_slot).groupBy("slot").agg((F.col("slot") * 128 + level).alias("entry"))
+    return entries.agg(F.transform(F.sort_array(F.collect_list("entry")), lambda entry: (entry % 128).cast("byte")))
 
 
-def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
+def sketched(sets: DataFrame, rarity: DataFrame, jaccard: Jaccard, bits: int = RARITY_BITS) -> DataFrame:
     """Replace the non-empty array ``words`` with what the filters need to know about its set.
 
     That is the ``SUMMARY``, a ``digest``, the ``band`` of sizes with as many binary digits, the ``prefix``, and two
@@ -92,13 +90,13 @@ def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
     """
 
     def rank(word: Column) -> Column:
-        frequency = F.ascii(F.substring(F.lit(rarity), _slot(word, len(rarity)) + 1, 1).cast("string"))
-        return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+        level = F.coalesce(F.get("rarity", _slot(word, 1 << bits)).cast("long"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     def parity(counts: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
+        def flip(parities: Column, token: Column) -> Column:
             # A shift uses only the last six bits of its distance.
-            return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), F.hash(token)))
+            return parities.bitwiseXOR(F.call_function("shiftleft", counts(token), F.hash(token)))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
@@ -113,8 +111,10 @@ def sketched(sets: DataFrame, rarity: bytes, jaccard: Jaccard) -> DataFrame:
         "prefix": F.transform(F.slice("tokens", 1, length), lambda token: F.hash(token)),
         "anchors": F.array(*[F.hash(F.slice("tokens", length + shift, 2)) for shift in (0, 1)]),
     }
-    ordered = sets.withColumn("tokens", F.sort_array(F.transform(hashed_set("words"), rank)))
-    return ordered.withColumns(sketch).drop("words", "tokens")
+    # As a subquery the table is one constant for all rows, and unlike a literal is not printed into every plan.
+    ordered = sets.withColumn("rarity", rarity.scalar())
+    ordered = ordered.withColumn("tokens", F.sort_array(F.transform(hashed_set("words"), rank)))
+    return ordered.withColumns(sketch).drop("words", "rarity", "tokens")
 
 
 def indexed_words(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:

@@ -2,7 +2,6 @@ import random
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.llm import set_join
 from tallyworks.llm.line_dedup import LineJoin, dedup_lines
@@ -26,10 +25,12 @@ def sets_around_the_threshold(seed: int) -> list[list[str]]:
 
 
 @pytest.mark.parametrize("similarity", ["0.5", "0.8", "0.95"])
-def test_the_filters_lose_no_match_and_leave_few_other_pairs(spark, similarity):
+def test_the_filters_lose_no_match_and_leave_few_other_pairs(spark, capsys, similarity):
     sets, jaccard = sets_around_the_threshold(1), set_join.Jaccard(Fraction(similarity))
     df = small_table(spark, enumerate(sets), "set_id long, words array<string>")
     sketches = set_join.sketched(df, set_join.rarity_table(set_join.slot_counts(df)), jaccard)
+    sketches.explain()
+    assert " AS rarity#" not in capsys.readouterr().out, "The rarity table would be copied into every row"
     met = set_join.meetings(set_join.indexed_words(sketches, jaccard), set_join.probing_words(sketches), jaccard)
     counts = met.groupBy("smaller.set_id", "larger.set_id", "needed").count().collect()
     proposed = {frozenset(pair) for *pair, needed, count in counts if count >= needed}
