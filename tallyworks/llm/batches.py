@@ -1,6 +1,6 @@
 """Working through Arrow batches of texts in slices, so that a task's memory does not depend on the batch size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
     return (texts[run] for run in runs_within(pc.binary_length(texts).to_numpy() + 1, slice_bytes))
 
 
+def joined_results(results: Iterable[pa.Array]) -> pa.Array:
+    """The results of a batch's slices as one array. Their working memory is given back, as the worker may now idle."""
+    joined = pa.concat_arrays(list(results))
+    pa.default_memory_pool().release_unused()
+    return joined
+
+
 def text_function(
     function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function from one that gives a value for each text of a slice."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
+        return joined_results(map(function, text_slices(texts, slice_bytes)))
 
     # The optimiser would copy a deterministic function into each filter and Python function that uses its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import SLICE_BYTES, as_strings, runs_within, struct_of, text_function
+from tallyworks.llm.batches import SLICE_BYTES, as_strings, joined_results, runs_within, struct_of, text_function
 from tallyworks.llm.corpus import DOCUMENT_KEY, document_key
 from tallyworks.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
@@ -60,7 +60,7 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     def decode(ids: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
-        return pa.concat_arrays([vocabulary.decode(ids[run]) for run in runs_within(sizes, SLICE_BYTES)])
+        return joined_results(vocabulary.decode(ids[run]) for run in runs_within(sizes, SLICE_BYTES))
 
     return F.arrow_udf(decode, "binary")(token_ids)
 

@@ -48,8 +48,18 @@ def _spectrum(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _times_gram(rows: DataFrame, weights: np.ndarray, thin: TermVectors) -> np.ndarray:
     shares = rows.select("terms", "scale").mapInArrow(partial(_multiply, weights, thin), _TERM_VECTORS)
     bands = shares.withColumn("band", F.col("term") % 64).groupBy("band")
-    sums = bands.applyInArrow(_sum_band, _TERM_VECTORS).toArrow()
-    return sums.sort_by("term")["vector"].combine_chunks().flatten().to_numpy().reshape(len(thin.terms), -1)
+    product = _in_term_order(bands.applyInArrow(_sum_band, _TERM_VECTORS).toArrow(), thin.terms)
+    # Arrow's allocator would hold on to the collected buffers for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return product
+
+
+def _in_term_order(sums: pa.Table, terms: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((len(terms), len(sums["vector"][0])), np.float32)
+    for batch in sums.to_batches():
+        vectors = batch["vector"].flatten().to_numpy().reshape(-1, matrix.shape[1])
+        matrix[np.searchsorted(terms, batch["term"].to_numpy())] = vectors
+    return matrix
 
 
 def _multiply(weights: np.ndarray, thin: TermVectors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
