@@ -191,7 +191,7 @@ def _words_of_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, stage: S
     paired = stage(pairs.select("earlier").union(pairs.select("later")).toDF("set_id").distinct(), "paired-sets")
     wanted = sets.join(paired, "set_id", "left_semi").groupBy(*DOCUMENT_KEY)
     wanted = stage(wanted.agg(F.collect_list(F.struct("set_id", "line_no")).alias("wanted")), "wanted-lines")
-    fetched = with_results(docs, wanted).where(F.col("wanted").isNotNull())
+    fetched = with_results(docs, wanted.hint("shuffle_hash")).where(F.col("wanted").isNotNull())
     fetched = fetched.withColumn("lines", F.split("document.text", "\n")).select("*", F.inline("wanted"))
     words = set_join.hashed_set(_words(F.get("lines", "line_no")))
     return stage(fetched.select("set_id", _place().alias("place"), words.alias("words")).distinct(), "line-words")
