@@ -14,6 +14,7 @@ SCHEMAS = {
     "documents": schema_of(doc_id="long", text="string", lang="string", source="string", n_chars="long"),
     "pages": schema_of(page_id="long", url="string", html="string"),
     "benchmark": schema_of(item_id="long", text="string"),
+    "labels": schema_of(doc_id="long", quality="integer", toxic="integer"),
 }
 
 # Ids ought to be unique. Where one is null or repeated, the hash of the text still tells different documents apart.
@@ -21,7 +22,7 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``pages`` or ``benchmark`` from a data folder."""
+    """Read ``documents``, ``pages``, ``benchmark`` or ``labels`` from a data folder."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

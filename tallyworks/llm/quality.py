@@ -19,6 +19,12 @@ from tallyworks.llm.text_measures import Measures
 
 SAMPLE_DOCS = 2000
 
+# Common English words of abuse. They count in any case and with punctuation around them.
+INSULTS = (
+    "asshole bastard bitch clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron pathetic "
+    "scum stupid trash ugly useless worthless"
+).split()
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -37,6 +43,19 @@ class RuleProfile:
     cost: float
 
 
+def against_words(name: str, words: Sequence[str]) -> Rule:
+    """A rule against texts with three of the lower-case ``words`` that are 1% of all, or with two that are 2%.
+
+    :mod:`tallyworks.llm.word_lists` learns such a list from labelled documents.
+    """
+
+    def rejects(measures: Measures) -> np.ndarray:
+        found, n_words = measures.count_listed(words), measures["n_words"]
+        return (found >= 3) & (100 * found >= n_words) | (found >= 2) & (50 * found >= n_words)
+
+    return Rule(name, rejects)
+
+
 TOO_SHORT = Rule("too_short", lambda m: m["n_words"] < 50)
 REPEATED_PHRASES = Rule("repeated_phrases", lambda m: 2 * m["n_repeat_words"] > m["n_words"])
 
@@ -48,7 +67,7 @@ RULES = (
     Rule("word_length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"])),
     Rule("capitals", lambda m: 2 * m["n_capitals"] > m["word_chars"]),
     Rule("digits", lambda m: 2 * m["n_digits"] > m["word_chars"]),
-    Rule("insults", lambda m: (m["n_insults"] >= 3) & (100 * m["n_insults"] >= m["n_words"])),
+    against_words("insults", INSULTS),
 )
 
 

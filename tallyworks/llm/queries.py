@@ -18,6 +18,7 @@ from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.token_counts import length_histogram
 from tallyworks.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from tallyworks.llm.vocabulary import read_vocabulary
+from tallyworks.llm.word_lists import telling_words
 
 # The verdict, host and path of the rules that the named query applies.
 URL_RULES = (
@@ -56,9 +57,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measures, whether it is too short or repetitive, and whether all rules keep it."""
+    """Each document's main measures, whether it is too short or repetitive, and whether all rules keep it.
+
+    Beside the usual rules there is one against the words that mark the documents labelled as toxic.
+    """
+    docs = _documents(spark, data_dir)
+    abuse = quality.against_words("abuse", telling_words(docs, read_corpus_table(spark, data_dir, "labels"), "toxic"))
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.judge_quality(_documents(spark, data_dir), report=report)
+    judged = quality.judge_quality(docs, (*quality.RULES, abuse), report)
     base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPEATED_PHRASES.rejects(judged)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 

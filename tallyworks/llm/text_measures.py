@@ -1,6 +1,6 @@
 """The counts that quality rules look at. Words lie between ASCII white space, and lines between line feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_uppercase, digits, punctuation, whitespace
 
 import numpy as np
@@ -12,12 +12,6 @@ from tallyworks.llm.batches import as_bytes, spaced_words
 
 SYMBOLS = "#*$%&|<>"
 
-# Common English words of abuse. They count in any case and with punctuation around them.
-INSULTS = (
-    "asshole bastard bitch clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron pathetic "
-    "scum stupid trash ugly useless worthless"
-).split()
-
 # In UTF-8, every character has exactly one byte outside this range.
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
@@ -50,6 +44,13 @@ class Measures:
         """How many of the chosen words each text has."""
         return np.bincount(self.words()[1][chosen], minlength=len(self.texts))
 
+    def count_listed(self, listed: Sequence[str]) -> np.ndarray:
+        """How many words of each text are listed, once A-Z is lower-cased and the punctuation around them is gone."""
+        words, _ = self.words()
+        bare = pc.ascii_lower(pc.ascii_trim(words.dictionary, punctuation))
+        is_listed = pc.is_in(bare, pa.array(listed, bare.type)).to_numpy(zero_copy_only=False)
+        return self.count_words(is_listed[words.indices.to_numpy()])
+
 
 def _per_text(count: Callable[[bytes], int]) -> Callable[[Measures], np.ndarray]:
     return lambda measures: np.array([count(text) for text in as_bytes(measures.texts)])
@@ -85,12 +86,6 @@ def _words_in_repeated_triples(measures: Measures) -> np.ndarray:
     return measures.count_words(covered)
 
 
-def _insults(measures: Measures) -> np.ndarray:
-    words, _ = measures.words()
-    is_insult = pc.is_in(pc.ascii_lower(pc.ascii_trim(words.dictionary, punctuation)), pa.array(INSULTS))
-    return measures.count_words(is_insult.to_numpy(zero_copy_only=False)[words.indices.to_numpy()])
-
-
 MEASURES = {
     "n_words": _word_count,
     # Code points in words.
@@ -103,5 +98,4 @@ MEASURES = {
     "n_dup_lines": _per_text(_repeated_lines),
     # Words in a run of three that the text has twice or more, the first time included.
     "n_repeat_words": _words_in_repeated_triples,
-    "n_insults": _insults,
 }
