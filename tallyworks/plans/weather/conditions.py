@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tallyworks.plans.weather.layouts import TYPED
 from tallyworks.plans.weather.payloads import parse_responses
 from tallyworks.plans.weather.reports import CONDITIONS, latest
+from tallyworks.session import cached
 from tallyworks.sources.datasets import schema_of
 from tallyworks.sources.store import DEFAULT_BUCKETS, Store, Table, hash_buckets
 
@@ -29,8 +30,6 @@ class CurrentConditions:
     def merge(self, responses: DataFrame) -> None:
         """Take over each city's newest good response, unless the stored conditions are newer still."""
         merge_no = self._merges() + 1
-        good = parse_responses(responses).where(F.col("reason").isNull())
-        newest = latest(good, ["fetched_at", "response_id"]).select(*CONDITIONS)
 
         def combine(stored: DataFrame, offered: DataFrame) -> DataFrame:
             old = stored.select("city", F.struct("*").alias("old"))
@@ -40,7 +39,10 @@ class CurrentConditions:
             winner = F.when(is_new_city | (F.col("fetched_at") >= F.col("old.fetched_at")), new).otherwise(F.col("old"))
             return old.join(offered, "city", "full").select(winner.alias("winner")).select("winner.*")
 
-        self._store.merge(_TABLE, newest, combine, marks={_MERGES: merge_no})
+        # Caching keeps Spark from pruning the parser's columns, which here loses some that the ranking needs.
+        with cached(parse_responses(responses)) as parsed:
+            newest = latest(parsed.where(F.col("reason").isNull()), ["fetched_at", "response_id"]).select(*CONDITIONS)
+            self._store.merge(_TABLE, newest, combine, marks={_MERGES: merge_no})
 
     def read(self) -> DataFrame:
         """The conditions, with the ``action`` of the last merge on each city: inserted, updated or kept."""
