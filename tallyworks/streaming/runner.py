@@ -21,6 +21,9 @@ STATE_ON_DISK = {
 # How much Parquet data one batch takes, and so how much a restart may have to do again.
 BATCH_BYTES = 2**30
 
+# How much of a replayed table one task copies into one file.
+PIECE_BYTES = 2**24
+
 # How much of a replayed table one state partition is given.
 _BYTES_PER_STATE_PARTITION = 2**30
 
@@ -71,30 +74,44 @@ def replay(
     columns: Sequence[str] | None = None,
     batch_bytes: int = BATCH_BYTES,
     min_batches: int = 3,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Run a stored table through a streaming job in the order of its first column, and read the job's table.
 
-    The ``columns`` that the job needs, by default all, are cut into one file per ``batch_bytes`` of the table. The
-    running job is then handed one file at a time.
+    The ``columns`` that the job needs, by default all, are cut into one file per ``piece_bytes`` of the table. The
+    running job is then handed the files of ``batch_bytes`` at a time.
     """
     rows, table_bytes = read_parquet(spark, path, table), Folder(spark, path).size()
+    batches = max(math.ceil(table_bytes / batch_bytes), min_batches)
+    pieces_per_batch = max(math.ceil(table_bytes / batches / piece_bytes), 1)
     deliveries = Folder(spark, scratch_folder(spark, "deliveries"))
-    in_ranges = rows.repartitionByRange(max(math.ceil(table_bytes / batch_bytes), min_batches), rows.columns[0])
+    in_ranges = rows.repartitionByRange(batches * pieces_per_batch, rows.columns[0])
     in_ranges.select(*columns or rows.columns).write.parquet(deliveries.locate("waiting"))
+    pieces = sorted(deliveries.children("waiting"), key=lambda name: int(name.split("-")[1]))
     deliveries.create("landed")
 
-    job = define_job(read_stream(spark, deliveries.locate("landed"), table, batch_bytes))
+    # The stream must take each delivery whole: it would split one by the files' times, which are in no order.
+    copied_bytes = Folder(spark, deliveries.locate("waiting")).size()
+    job = define_job(read_stream(spark, deliveries.locate("landed/*"), table, copied_bytes))
     partitions = max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_STATE_PARTITION)
     query = job.start("0 seconds", {"spark.sql.shuffle.partitions": partitions, **STATE_ON_DISK})
     try:
-        for name in sorted(deliveries.children("waiting"), key=lambda name: int(name.split("-")[1])):
-            deliveries.move(f"waiting/{name}", f"landed/{name}")
+        for first in range(0, len(pieces), pieces_per_batch):
+            _land(deliveries, pieces[first : first + pieces_per_batch], f"from-{first}")
             _await_batches(query)
     finally:
         query.stop()
     return job.read()
 
 
+def _land(deliveries: Folder, pieces: Sequence[str], name: str) -> None:
+    """The pieces arrive as one folder, so that the job sees all of them or none."""
+    deliveries.create(name)
+    for piece in pieces:
+        deliveries.move(f"waiting/{piece}", f"{name}/{piece}")
+    deliveries.move(name, f"landed/{name}")
+
+
 def _await_batches(query: StreamingQuery) -> None:
     # The first wait can be ended by a listing of the folder that began before the new file was there.
     query.processAllAvailable()

@@ -1,5 +1,6 @@
 """Streaming jobs across batches and restarts. Every delivery is processed by a newly started job."""
 
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -122,6 +123,21 @@ def test_a_replay_comes_in_order_in_batches_of_the_given_size_with_only_the_need
     assert [row for batch in batches for row in sorted(batch)] == [(id, None) for id in range(60)]
 
 
+def test_a_replay_cuts_each_batch_into_small_files_that_arrive_together(spark, tmp_path, root):
+    path, batches = tmp_path / "readings", []
+    readings(spark, *[reading(id, "Alby", 0) for id in range(120)]).repartition(2).write.parquet(str(path))
+    a_twelfth = sum(file.stat().st_size for file in path.iterdir()) // 12 + 1
+
+    def recording(stream):
+        located = stream.select("id", "_metadata.file_name")
+        writer = located.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+        return StreamJob(spark, writer.option("checkpointLocation", root), lambda: None)
+
+    replay(spark, str(path), "weather_readings", recording, batch_bytes=4 * a_twelfth, piece_bytes=a_twelfth)
+    assert [sorted(id for id, _ in batch) for batch in batches] == [[*range(id, id + 40)] for id in (0, 40, 80)]
+    assert [list(Counter(file for _, file in batch).values()) for batch in batches] == [[10] * 4] * 3
+
+
 def test_streamed_responses_match_their_sql_and_get_unique_ids(spark, sample_tables):
     stored = queries.stream_weather_ingest(spark, sample_tables)
     assert_matches_sql(stored.drop("id"), sample_tables, sql.STREAMED_READINGS)
