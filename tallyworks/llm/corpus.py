@@ -20,6 +20,9 @@ SCHEMAS = {
 # Ids ought to be unique. Where one is null or repeated, the hash of the text still tells different documents apart.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# A bitmap of hashed ids has so many words of 64 bits, and goes to every task.
+_BITMAP_WORDS = 1 << 15
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``benchmark`` or ``labels`` from a data folder."""
@@ -36,6 +39,16 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return join_groups(docs.select(F.struct("*").alias("document"), *document_key()), results, DOCUMENT_KEY)
 
 
+def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``wanted``, and by chance some others. This spares a join the rest's texts."""
+    bit = F.pmod(F.hash(F.col("doc_id").cast("long")), F.lit(64 * _BITMAP_WORDS))
+    marks = wanted.select(F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    empty = docs.sparkSession.range(_BITMAP_WORDS, numPartitions=1).withColumn("bits", F.lit(0))
+    words = empty.union(marks).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+    return docs.where(F.bit_get(F.get(bitmap.scalar(), F.shiftright(bit, 6)), bit % 64) == 1)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Give a block a function that writes an intermediate table to the shared folder and reads it back.

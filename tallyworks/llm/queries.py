@@ -11,7 +11,7 @@ from tallyworks.llm.bpe import decoded, encode_documents
 from tallyworks.llm.corpus import read_corpus_table
 from tallyworks.llm.decontamination import contamination_report, find_leaks
 from tallyworks.llm.language import identify_languages, train_language_model
-from tallyworks.llm.line_dedup import LineJoin, dedup_lines
+from tallyworks.llm.line_dedup import dedup_lines
 from tallyworks.llm.lm_scoring import score_documents
 from tallyworks.llm.secret_scan import DETECTORS, find_secrets, secrets_by_document
 from tallyworks.llm.simhash import near_duplicate_groups
@@ -32,7 +32,7 @@ URL_RULES = (
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier one, and which lines those were."""
-    rewritten = dedup_lines(_documents(spark, data_dir), LineJoin(vectorised=True))
+    rewritten = dedup_lines(_documents(spark, data_dir))
     return rewritten.withColumn("n_removed", F.size("removed_lines"))
 
 

@@ -2,8 +2,10 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark import cloudpickle
 
-from tallyworks.llm import set_join
+from tallyworks.llm import queries, set_join
+from tallyworks.llm.corpus import possibly_among
 from tallyworks.llm.line_dedup import LineJoin, dedup_lines
 from tallyworks.session import small_table
 from tests.comparing import assert_rows
@@ -63,6 +65,20 @@ def test_removals_match_a_comparison_of_all_lines(spark, distributed, vectorised
     assert_rows(dedup_lines(corpus(spark, rows), LineJoin(vectorised=vectorised)), expected)
 
 
+def test_the_query_sends_no_python_to_the_executors(spark, monkeypatch, tmp_path):
+    rows = [(1, "a b c d\ne f"), (2, "A b\tc d e\ng"), (None, "g\nb c d e")]
+    small_table(spark, rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *_, **__: pytest.fail("A Python function was sent to the tasks"))
+    assert_rows(queries.deduplicated_lines(spark, str(tmp_path)).drop("n_removed"), deduplicated(rows))
+
+
+def test_thinning_keeps_every_wanted_document_and_few_others(spark):
+    docs = small_table(spark, [(None,), *[(number,) for number in range(-500, 500)]], "doc_id int")
+    wanted = {None, *range(-500, 500, 5)}
+    kept = possibly_among(docs, small_table(spark, [(number,) for number in wanted], "doc_id long")).collect()
+    assert wanted <= {row.doc_id for row in kept} and len(kept) < len(wanted) + 10
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(corpus(spark, []), LineJoin(passes=1, vectorised=True)).isEmpty()
 
