@@ -94,13 +94,15 @@ def replay(
     copied_bytes = Folder(spark, deliveries.locate("waiting")).size()
     job = define_job(read_stream(spark, deliveries.locate("landed/*"), table, copied_bytes))
     partitions = max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_STATE_PARTITION)
-    query = job.start("0 seconds", {"spark.sql.shuffle.partitions": partitions, **STATE_ON_DISK})
-    try:
-        for first in range(0, len(pieces), pieces_per_batch):
-            _land(deliveries, pieces[first : first + pieces_per_batch], f"from-{first}")
-            _await_batches(query)
-    finally:
-        query.stop()
+    # A few columns make small files, of which a task would take dozens. Scans follow the session, not the query.
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
+        query = job.start("0 seconds", {"spark.sql.shuffle.partitions": partitions, **STATE_ON_DISK})
+        try:
+            for first in range(0, len(pieces), pieces_per_batch):
+                _land(deliveries, pieces[first : first + pieces_per_batch], f"from-{first}")
+                _await_batches(query)
+        finally:
+            query.stop()
     return job.read()
 
 

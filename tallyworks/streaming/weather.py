@@ -16,6 +16,7 @@ from tallyworks.plans.weather.ingest import ingest_batch
 from tallyworks.plans.weather.layouts import BY_TIME, TYPED
 from tallyworks.plans.weather.store import READINGS, WeatherStore
 from tallyworks.plans.weather.upkeep import SPARE_FILES, compact
+from tallyworks.session import estimated_bytes
 from tallyworks.sources.datasets import schema_of
 from tallyworks.sources.store import Store, Table
 from tallyworks.streaming.changes import KeyedTable
@@ -33,6 +34,9 @@ ALERT_COLUMNS = ("city", *BY_TIME, *[measure for measure, _ in ALERTS.values()])
 SUMMARY_COLUMNS = ("city", *BY_TIME, "temperature")
 HOURLY_COLUMNS = ("city", "fetched_at", "temperature", "humidity")
 
+# How much Parquet data of hourly sums one task merges. Each row is a group, which takes far more in memory.
+HOURLY_TASK_BYTES = 2**22
+
 _DAY_OF_HOUR = f"date_from_unix_date(floor(unix_seconds(hour_start) / {SECONDS_PER_DAY}))"
 _HOURLY_SUMS = schema_of(
     city="string",
@@ -93,17 +97,20 @@ def city_summaries(readings: DataFrame, root: str) -> StreamJob:
     return _per_city_job(summaries, root)
 
 
-def hourly_means(readings: DataFrame, root: str) -> StreamJob:
+def hourly_means(readings: DataFrame, root: str, task_bytes: int = HOURLY_TASK_BYTES) -> StreamJob:
     """Keep the mean temperature and humidity of every city and UTC hour, correcting past hours for late readings.
 
     No hour is ever final, so streaming state would grow without end. The sums live in the table instead, and each batch
-    adds its own to the days that it touches.
+    adds its own to the days that it touches. A task merges about ``task_bytes`` of them, however large those days are.
     """
     store = Store(readings.sparkSession, root, Table("hours", _HOURLY_SUMS, _DAY_OF_HOUR, ["city", "hour_start"]))
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in _HOURLY_SUMS.names[2:]]
-        return stored.unionByName(new).groupBy("city", "hour_start").agg(*sums)
+        both = stored.unionByName(new)
+        tasks = max(both.sparkSession.sparkContext.defaultParallelism, estimated_bytes(both) // task_bytes + 1)
+        # An hour comes at most twice, so summing before the shuffle would fill memory and save nothing.
+        return both.repartition(tasks, "city", "hour_start").groupBy("city", "hour_start").agg(*sums)
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         mark = _batch_mark(batch)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.weather.store import REJECTS, WeatherStore
 from tallyworks.session import small_table
 from tallyworks.sources.datasets import schema_of
+from tallyworks.sources.store import Store
 from tallyworks.streaming import queries, sql, weather
 from tallyworks.streaming.changes import KeyedTable
 from tallyworks.streaming.runner import STATE_ON_DISK, StreamJob, read_stream, replay
@@ -75,6 +77,21 @@ def test_past_hours_are_corrected_once_for_late_readings(deliver):
     assert_rows(deliver(weather.hourly_means), [("Alby", at(0), 3, 1.01, None), ("Alby", at(500), 1, 7.0, 50.0)])
 
 
+def test_stored_hours_are_merged_by_more_tasks_as_they_grow(spark, deliver, monkeypatch):
+    widths, stage = [], Store.stage
+
+    def recording(store, name, rows, **options):
+        widths.append(rows.rdd.getNumPartitions())
+        return stage(store, name, rows, **options)
+
+    monkeypatch.setattr(Store, "stage", recording)
+    for first_id in (0, 10):
+        days = [reading(first_id + day, "Alby", 24 * day, first_id) for day in range(10)]
+        means = deliver(partial(weather.hourly_means, task_bytes=200), *days)
+    assert widths[1] > widths[0]
+    assert_rows(means, [("Alby", at(24 * day), 2, 5.0, None) for day in range(10)])
+
+
 def test_an_hour_is_published_once_two_hours_after_its_end(deliver):
     assert deliver(weather.closed_hours, reading(1, "Alby", 0.5, 1), reading(2, "Brel", 2.999)).isEmpty()
     closed = [("Alby", at(0), 2, 2.0, None)]
@@ -138,6 +155,20 @@ def test_a_replay_cuts_each_batch_into_small_files_that_arrive_together(spark, t
     assert [list(Counter(file for _, file in batch).values()) for batch in batches] == [[10] * 4] * 3
 
 
+def test_the_small_files_of_a_replayed_batch_are_not_packed_into_one_task(spark, configure, tmp_path, root):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    path, tasks = tmp_path / "readings", []
+    readings(spark, *[reading(id, "Alby", id) for id in range(120)]).repartition(2).write.parquet(str(path))
+    a_twelfth = sum(file.stat().st_size for file in path.iterdir()) // 12 + 1
+
+    def recording(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+        return StreamJob(spark, writer.option("checkpointLocation", root), lambda: None)
+
+    replay(spark, str(path), "weather_readings", recording, ["id"], piece_bytes=a_twelfth)
+    assert tasks == [4, 4, 4]
+
+
 def test_streamed_responses_match_their_sql_and_get_unique_ids(spark, sample_tables):
     stored = queries.stream_weather_ingest(spark, sample_tables)
     assert_matches_sql(stored.drop("id"), sample_tables, sql.STREAMED_READINGS)
