@@ -93,7 +93,8 @@ def replay(
     # The stream must take each delivery whole: it would split one by the files' times, which are in no order.
     copied_bytes = Folder(spark, deliveries.locate("waiting")).size()
     job = define_job(read_stream(spark, deliveries.locate("landed/*"), table, copied_bytes))
-    partitions = max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_STATE_PARTITION)
+    # A watermark moves only between batches, so each row of a batch may become a row of state.
+    partitions = max(spark.sparkContext.defaultParallelism, pieces_per_batch, table_bytes // _BYTES_PER_STATE_PARTITION)
     # A few columns make small files, of which a task would take dozens. Scans follow the session, not the query.
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
         query = job.start("0 seconds", {"spark.sql.shuffle.partitions": partitions, **STATE_ON_DISK})

@@ -169,6 +169,16 @@ def test_the_small_files_of_a_replayed_batch_are_not_packed_into_one_task(spark,
     assert tasks == [4, 4, 4]
 
 
+def test_the_open_hours_of_a_larger_batch_get_more_state_partitions(spark, tmp_path, root):
+    path, pieces = tmp_path / "readings", spark.sparkContext.defaultParallelism + 1
+    readings(spark, *[reading(id, "Alby", id, 1) for id in range(120)]).repartition(2).write.parquet(str(path))
+    piece_bytes = sum(file.stat().st_size for file in path.iterdir()) // (3 * pieces) + 1
+    job = partial(weather.closed_hours, root=root)
+    published = replay(spark, str(path), "weather_readings", job, weather.HOURLY_COLUMNS, piece_bytes=piece_bytes)
+    assert_rows(published, [("Alby", at(hour), 1, 1.0, None) for hour in range(117)])
+    assert len(list(Path(root, "progress/state/0").glob("[0-9]*"))) == pieces
+
+
 def test_streamed_responses_match_their_sql_and_get_unique_ids(spark, sample_tables):
     stored = queries.stream_weather_ingest(spark, sample_tables)
     assert_matches_sql(stored.drop("id"), sample_tables, sql.STREAMED_READINGS)
