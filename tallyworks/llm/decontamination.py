@@ -1,15 +1,15 @@
 """Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
-Documents and items are cut into overlapping TF-IDF passages. A randomised SVD of the items' passages and of a sample of
+Documents and items are cut into overlapping TF-IDF passages. A randomised SVD of all passages of the items and of
 the corpus gives a latent space. Every passage of every document is projected into it and compared with the items by
 cosine. The text around each candidate is then checked by longest common subsequence and for the item's answer.
 
 No document is shuffled. The benchmark is taken in batches of bounded size, each with a space and a scan of its own.
+The corpus's part in those spaces is computed once for all of them.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -21,7 +21,7 @@ from tallyworks.llm.alignment import closest_overlap, contains_run
 from tallyworks.llm.alphabet import Alphabet, alphabet
 from tallyworks.llm.batches import text_slices
 from tallyworks.llm.corpus import DOCUMENT_KEY, document_key, with_results, workspace
-from tallyworks.llm.latent_space import right_singular_vectors
+from tallyworks.llm.latent_space import corpus_gram, right_singular_vectors
 from tallyworks.llm.passages import (
     PASSAGE_WORDS,
     SLICE_BYTES,
@@ -52,7 +52,7 @@ class LeakSearch:
 
     A passage is a candidate if its cosine with an item's passage is ``min_cosine_share`` of what it would be if it held
     all of that passage. Each space has ``dimensions`` and is fitted on about ``batch_passages`` passages of items and
-    at most ``sample_passages`` of the corpus. Tasks get the batch and at most 128 KB per dimension.
+    on the whole corpus. Tasks get the batch and at most 128 KB per dimension.
     """
 
     min_overlap: float = 0.7
@@ -61,7 +61,6 @@ class LeakSearch:
     min_cosine_share: float = 0.35
     dimensions: int = 128
     batch_passages: int = 512
-    sample_passages: int = 4096
 
 
 @dataclass(frozen=True)
@@ -96,17 +95,17 @@ def find_leaks(
     weights, passage_count = term_weights(docs)
     found = [small_table(spark, [], _LEAKS)]
     with workspace(spark) as stage:
-        sample = stage(_sampled_passages(docs, passage_count, search.sample_passages), "sampled-passages")
+        gram = corpus_gram(docs, weights, passage_count, search.dimensions)
         items = stage(_with_passages(benchmark, answer), "items").where(F.size("passages") > 0)
         items = running_total(items, [], ["item_id", "text", "answer"], F.size("passages"))
         items = stage(items.withColumn("batch", F.floor((F.col("running") - 1) / search.batch_passages)), "items")
-        sampled = max(sample.count(), 1)
         for number, size in sorted(items.groupBy("batch").agg(F.sum(F.size("passages"))).collect()):
             batch = items.where(F.col("batch") == number)
-            # The sample as a whole weighs as much as the batch, so that the space serves both.
             rows = batch.select(F.explode("passages").alias("terms"), F.lit(1.0).alias("scale"))
-            rows = rows.union(sample.withColumn("scale", F.lit(math.sqrt(size / sampled))))
-            basis, _ = right_singular_vectors(rows, weights, search.dimensions)
+            # The corpus as a whole weighs as much as the batch, so that the space serves both.
+            corpus = replace(gram, weight=size / max(passage_count, 1))
+            basis, _ = right_singular_vectors(rows, weights, search.dimensions, corpus=corpus)
+            basis.scale(weights)
             index = _index(letters, batch.select("item_id", "text", "answer").toArrow(), weights, basis)
             scan = partial(_scan, letters, index, search)
             found.append(staged(docs.select(*document_key(), "text").mapInArrow(scan, _LEAKS), "leaks"))
@@ -133,27 +132,17 @@ def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return with_results(docs, leaking).where(F.col("leaks").isNull()).select("document.*")
 
 
-def _sampled_passages(docs: DataFrame, passage_count: int, limit: int) -> DataFrame:
-    """Passages from a hashed share of the documents that holds several times as many as are wanted."""
-    one_in = max(passage_count // (8 * max(limit, 1)), 1)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    drawn = drawn.select(passage_terms("text").alias("all"))
-    sample = drawn.select(F.explode_outer("all").alias("terms")).dropna().orderBy(F.xxhash64("terms")).limit(limit)
-    return sample.repartition(limit // 1024 + 1)
-
-
 def _with_passages(benchmark: DataFrame, answer: str | None) -> DataFrame:
     answers = (F.col(answer) if answer else F.lit(None)).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answers.alias("answer")).distinct()
     return items.withColumn("passages", passage_terms("text"))
 
 
-def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, basis: TermVectors) -> _ItemIndex:
+def _index(letters: Alphabet, batch: pa.Table, weights: np.ndarray, term_vectors: TermVectors) -> _ItemIndex:
     items, stated = (passages_of(letters, batch[name].combine_chunks().fill_null("")) for name in ("text", "answer"))
     answers = [
         stated.words_of(item).tolist() or items.words_of(item)[-_CLOSING_WORDS:].tolist() for item in range(len(batch))
     ]
-    term_vectors = basis.scaled(weights)
     vectors = items.projected(term_vectors)
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
     item_ids, terms = batch["item_id"].combine_chunks(), items.terms()

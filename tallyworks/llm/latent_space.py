@@ -2,9 +2,13 @@
 
 The matrix A, a row per passage, stays on the executors. All that the method needs is AᵀA times a thin matrix, which
 tasks compute for their own rows and a shuffle sums. The thin matrix has at most a row per hashed term.
+
+A corpus is multiplied only once, by the random matrix that the method starts from. Later steps take its share from the
+Nyström approximation that this product gives, as in the paper's single-pass form. Every passage counts alike in it.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,29 +16,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import lists_of
-from tallyworks.llm.passages import PASSAGE_WORDS, TermVectors, norms_of
+from tallyworks.llm.alphabet import Alphabet, alphabet
+from tallyworks.llm.batches import lists_of, offsets_of, places_in_runs, text_slices
+from tallyworks.llm.passages import BLOCK_WORDS, PASSAGE_WORDS, TERMS, TermVectors, norms_of, passages_of
 
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
+_TERMS_AT_ONCE = 4096
+_SLICE_BYTES = 1 << 18
 _TERM_VECTORS = "term int, vector array<float>"
 
+# A task hands on a vector per term however little it reads, so it is given enough passages to be worth that.
+_PASSAGES_PER_TASK = 1 << 21
+
+# The occurrences of a term are added up in runs of at most this length, all runs side by side.
+_RUN_LENGTH = 16
+
+
+@dataclass(frozen=True)
+class CorpusGram:
+    """AᵀA for the passages of a corpus, as ``weight`` times F Fᵀ. The ``factor`` F has a row for each hashed term."""
+
+    factor: np.ndarray
+    weight: float = 1.0
+
+    def times(self, thin: np.ndarray) -> np.ndarray:
+        return self.factor @ (self.weight * (self.factor.T @ thin))
+
+
+def corpus_gram(docs: DataFrame, weights: np.ndarray, passage_count: int, dimensions: int, seed: int = 0) -> CorpusGram:
+    """What all passages of all documents, each of length 1, add to a decomposition with these settings."""
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, passage_count // _PASSAGES_PER_TASK)
+    multiply = partial(_multiply_texts, alphabet(with_digits=True), weights, dimensions, seed)
+    sketch = np.zeros((TERMS, dimensions + _OVERSAMPLING), np.float32)
+    _add_shares(sketch, docs.select("text").coalesce(tasks).mapInArrow(multiply, _TERM_VECTORS))
+    squares, directions = _spectrum(_random_start(dimensions, seed), sketch)
+    # The sums are in single precision, whose noise the smallest directions would magnify.
+    clear = squares > squares.max(initial=0) * 1e-6
+    return CorpusGram(sketch @ (directions[:, clear] / np.sqrt(squares[clear])))
+
 
 def right_singular_vectors(
-    rows: DataFrame, weights: np.ndarray, dimensions: int, power_steps: int = 1, seed: int = 0
+    rows: DataFrame,
+    weights: np.ndarray,
+    dimensions: int,
+    power_steps: int = 1,
+    seed: int = 0,
+    corpus: CorpusGram | None = None,
 ) -> tuple[TermVectors, np.ndarray]:
     """The leading right singular vectors, term by term, and their singular values; fewer if A has a lower rank.
 
-    A row of A is the TF-IDF vector of the passage ``terms``, brought to the length ``scale``.
+    A row of A is the TF-IDF vector of the passage ``terms``, brought to the length ``scale``. The passages of
+    ``corpus`` are further rows.
     """
     terms = np.sort(rows.select(F.explode("terms")).distinct().toArrow()[0].to_numpy())
-    basis = np.random.default_rng(seed).standard_normal((len(terms), dimensions + _OVERSAMPLING), np.float32)
+
+    def times_gram(thin: np.ndarray) -> np.ndarray:
+        multiply = partial(_multiply, weights, TermVectors(terms, thin[terms]))
+        product = corpus.times(thin) if corpus else np.zeros_like(thin)
+        _add_shares(product, rows.select("terms", "scale").mapInArrow(multiply, _TERM_VECTORS))
+        return product
+
+    basis = _random_start(dimensions, seed)
     for _ in range(max(power_steps, 1)):
-        sketch = _times_gram(rows, weights, TermVectors(terms, basis))
-        squares, directions = _spectrum(sketch, sketch)
-        basis = sketch @ (directions / np.sqrt(squares))
-    squares, directions = _spectrum(basis, _times_gram(rows, weights, TermVectors(terms, basis)))
-    return TermVectors(terms, basis @ directions[:, :dimensions]), np.sqrt(squares[:dimensions])
+        basis = times_gram(basis)
+        squares, directions = _spectrum(basis, basis)
+        basis = basis @ (directions / np.sqrt(squares))
+    squares, directions = _spectrum(basis, times_gram(basis))
+    basis = (basis @ directions[:, :dimensions]).astype(np.float16)
+    known = np.flatnonzero(basis.any(axis=1))
+    return TermVectors(known, basis[known]), np.sqrt(squares[:dimensions])
+
+
+def _random_start(dimensions: int, seed: int) -> np.ndarray:
+    """A Gaussian row for each hashed term, rounded as :class:`TermVectors` would, so that tasks use the same."""
+    rng, start = np.random.default_rng(seed), np.empty((TERMS, dimensions + _OVERSAMPLING), np.float32)
+    for band in np.array_split(start, 16):
+        band[:] = rng.standard_normal(band.shape, np.float32).astype(np.float16)
+    return start
 
 
 def _spectrum(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,21 +104,60 @@ def _spectrum(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[real].astype(np.float32), vectors[:, real].astype(np.float32)
 
 
-def _times_gram(rows: DataFrame, weights: np.ndarray, thin: TermVectors) -> np.ndarray:
-    shares = rows.select("terms", "scale").mapInArrow(partial(_multiply, weights, thin), _TERM_VECTORS)
-    bands = shares.withColumn("band", F.col("term") % 64).groupBy("band")
-    product = _in_term_order(bands.applyInArrow(_sum_band, _TERM_VECTORS).toArrow(), thin.terms)
+def _add_shares(matrix: np.ndarray, shares: DataFrame) -> None:
+    """Add the tasks' vectors to the rows of their terms."""
+    bands = shares.withColumn("band", F.col("term") % 256).groupBy("band")
+    batches = bands.applyInArrow(_sum_band, _TERM_VECTORS).toArrow().to_batches()
+    while batches:
+        sums = batches.pop()
+        matrix[sums["term"].to_numpy()] += sums["vector"].flatten().to_numpy().reshape(-1, matrix.shape[1])
     # Arrow's allocator would hold on to the collected buffers for the rest of the application.
     pa.default_memory_pool().release_unused()
-    return product
 
 
-def _in_term_order(sums: pa.Table, terms: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((len(terms), len(sums["vector"][0])), np.float32)
-    for batch in sums.to_batches():
-        vectors = batch["vector"].flatten().to_numpy().reshape(-1, matrix.shape[1])
-        matrix[np.searchsorted(terms, batch["term"].to_numpy())] = vectors
-    return matrix
+def _multiply_texts(
+    letters: Alphabet, weights: np.ndarray, dimensions: int, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """AᵀA times the random start, for all passages of one task."""
+    start = TermVectors(np.arange(TERMS), _random_start(dimensions, seed))
+    start.scale(weights)
+    product = np.zeros((TERMS, dimensions + _OVERSAMPLING), np.float32)
+    for batch in batches:
+        for texts in text_slices(batch["text"], _SLICE_BYTES):
+            found = passages_of(letters, texts)
+            images = found.projected(start) / np.square(norms_of(found.terms(), weights))[:, None]
+            of_blocks = np.zeros((len(found.blocks), product.shape[1]), np.float32)
+            of_blocks[found.first_block] = images
+            of_blocks[found.first_block + 1] += images
+            _add_to_terms(product, found.blocks, of_blocks)
+    present = np.flatnonzero(product.any(axis=1))
+    for first in range(0, len(present), _TERMS_AT_ONCE):
+        terms = present[first : first + _TERMS_AT_ONCE].astype(np.int32)
+        yield _term_vectors(terms, product[terms] * weights[terms, None])
+
+
+def _add_to_terms(product: np.ndarray, blocks: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each block's vector to the row of each of its terms."""
+    keys = np.sort(blocks.ravel().astype(np.int64) << 32 | np.arange(blocks.size) // BLOCK_WORDS)
+    firsts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
+    terms, counts, rows = keys[firsts] >> 32, np.diff(firsts, append=len(keys)), keys & 0xFFFFFFFF
+    while len(terms):
+        runs = -(-counts // _RUN_LENGTH)
+        term, run = places_in_runs(runs)
+        starts = offsets_of(counts)[term] + run * _RUN_LENGTH
+        lengths = np.minimum(counts[term] - run * _RUN_LENGTH, _RUN_LENGTH).astype(np.int8)
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, term = starts[longest_first], term[longest_first]
+        sums = vectors.take(rows.take(starts), axis=0)
+        for place in range(1, lengths.max()):
+            going_on = np.count_nonzero(lengths > place)
+            sums[:going_on] += vectors.take(rows.take(starts[:going_on] + place), axis=0)
+        finished = np.flatnonzero(runs[term] == 1)
+        for part in np.array_split(finished, len(finished) // _ROWS_AT_ONCE + 1):
+            product[terms[term[part]]] += sums.take(part, axis=0)
+        # The sums of a term's several runs are added up in the same way.
+        rows = np.argsort(longest_first)[np.repeat(runs > 1, runs)]
+        terms, counts, vectors = terms[runs > 1], runs[runs > 1], sums
 
 
 def _multiply(weights: np.ndarray, thin: TermVectors, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,4 +178,8 @@ def _summed_by_term(terms: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     distinct, place = np.unique(terms, return_inverse=True)
     columns = np.ascontiguousarray(vectors.reshape(len(terms), -1).T)
     sums = np.array([np.bincount(place, column) for column in columns], np.float32).T
-    return pa.record_batch({"term": distinct, "vector": lists_of(sums.ravel(), np.full(len(sums), len(columns)))})
+    return _term_vectors(distinct, sums)
+
+
+def _term_vectors(terms: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"term": terms, "vector": lists_of(vectors.ravel(), np.full(len(terms), vectors.shape[1]))})

@@ -42,8 +42,9 @@ class TermVectors:
     def of(self, terms: np.ndarray) -> np.ndarray:
         return self._vectors.take(self._rows.take(terms), axis=0)
 
-    def scaled(self, weights: np.ndarray) -> "TermVectors":
-        return TermVectors(self.terms, self._vectors[:-1] * weights[self.terms, None])
+    def scale(self, weights: np.ndarray) -> None:
+        """Multiply each vector by its term's weight, in place."""
+        self._vectors[:-1] *= weights[self.terms, None]
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm import queries
+from tallyworks.llm import decontamination, queries
 from tallyworks.llm.alignment import closest_overlap, common_subsequence_length
 from tallyworks.llm.alphabet import alphabet
 from tallyworks.llm.decontamination import LeakSearch, contamination_report, find_leaks
-from tallyworks.llm.latent_space import right_singular_vectors
-from tallyworks.llm.passages import PASSAGE_WORDS, TERMS, norms_of, passages_of
+from tallyworks.llm.latent_space import corpus_gram, right_singular_vectors
+from tallyworks.llm.passages import PASSAGE_WORDS, TERMS, norms_of, passages_of, term_weights
 from tallyworks.session import small_table
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.llm.brute_force import subsequence_length
@@ -51,6 +51,35 @@ def test_the_randomised_decomposition_finds_the_leading_singular_vectors(spark):
     assert np.abs(vectors[:4] @ basis.of(np.arange(24))) == pytest.approx(np.eye(4), abs=0.01)
 
 
+def test_one_pass_over_a_corpus_gives_the_singular_values_of_all_its_passages(spark):
+    rng = random.Random(2)
+    topics = [[f"{topic}{word}" for word in "abc"] for topic in "klm"]
+    texts = [" ".join(rng.choices(rng.choice(topics), k=rng.randint(0, 400))) for _ in range(500)]
+    docs, terms = corpus(spark, list(enumerate([*texts, None]))), passages_of(alphabet(), pa.array(texts)).terms()
+    weights, count = term_weights(docs)
+    matrix = np.stack([(terms == term).sum(axis=1) * weights[term] for term in np.unique(terms)], axis=1)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    rows = small_table(spark, [(terms[0].tolist(), 1.0)], "terms array<int>, scale double")
+    _, found = right_singular_vectors(rows, weights, 6, corpus=corpus_gram(docs, weights, count, 6))
+    assert found == pytest.approx(np.linalg.svd([*matrix, matrix[0]], compute_uv=False)[:6], rel=1e-3)
+
+
+def test_every_document_of_a_large_corpus_has_a_part_in_the_space(spark, monkeypatch):
+    spaces = []
+
+    def recording(*args, **options):
+        spaces.append(right_singular_vectors(*args, **options))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", recording)
+    texts = [f"entry {number}" for number in range(6000)]
+    benchmark = small_table(spark, [(1, prose(1, 20))], "item_id int, text string")
+    assert find_leaks(corpus(spark, list(enumerate(texts))), benchmark).isEmpty()
+    own_terms = passages_of(alphabet(with_digits=True), pa.array(texts)).terms()[:, 1]
+    assert spaces[0][0].of(own_terms).any(axis=1).all()
+
+
 def test_quotes_and_paraphrases_are_found_as_by_checking_every_pair(spark):
     rng = random.Random(6)
     items = {number: prose(100 + number, rng.randint(15, 60)) for number in range(120)}
