@@ -39,9 +39,9 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return join_groups(docs.select(F.struct("*").alias("document"), *document_key()), results, DOCUMENT_KEY)
 
 
-def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ``doc_id`` is in ``wanted``, and by chance some others. This spares a join the rest's texts."""
-    bit = F.pmod(F.hash(F.col("doc_id").cast("long")), F.lit(64 * _BITMAP_WORDS))
+def possibly_among(docs: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """All rows whose integer ``key`` is in ``wanted``, and by chance some others. This spares a join the rest."""
+    bit = F.pmod(F.hash(F.col(key).cast("long")), F.lit(64 * _BITMAP_WORDS))
     marks = wanted.select(F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     empty = docs.sparkSession.range(_BITMAP_WORDS, numPartitions=1).withColumn("bits", F.lit(0))
     words = empty.union(marks).groupBy("id").agg(F.bit_or("bits").alias("bits"))

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 
 from tallyworks.llm import queries, set_join
 from tallyworks.llm.corpus import possibly_among
-from tallyworks.llm.line_dedup import LineJoin, dedup_lines
+from tallyworks.llm.line_dedup import LineJoin, _sketched_by_spark, dedup_lines
 from tallyworks.session import small_table
 from tests.comparing import assert_rows
 from tests.llm.brute_force import deduplicated
@@ -72,6 +72,22 @@ def test_the_query_sends_no_python_to_the_executors(spark, monkeypatch, tmp_path
     assert_rows(queries.deduplicated_lines(spark, str(tmp_path)).drop("n_removed"), deduplicated(rows))
 
 
+def test_collapsing_counting_and_sketching_share_one_reading_of_the_texts(spark):
+    rows = [(1, "a b c d\n \t\ne f"), (2, " D  c\tb a a \r\ng"), (None, "G\n\nb c d e"), (3, None)]
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(len(batch))
+            yield batch
+
+    docs = small_table(spark, rows, "doc_id long, text string")
+    sketches = _sketched_by_spark(docs.mapInArrow(counted, docs.schema), set_join.Jaccard(Fraction("0.8")), 10)
+    found = [(row.doc_id, row.line_no, row.size) for row in sketches.collect()]
+    assert texts_read.value == len(rows)
+    assert sorted(found, key=str) == [(1, 0, 4), (1, 2, 2), (2, 1, 1), (None, 2, 4)]
+
+
 def test_thinning_keeps_every_wanted_document_and_few_others(spark):
     docs = small_table(spark, [(None,), *[(number,) for number in range(-500, 500)]], "doc_id int")
     wanted = {None, *range(-500, 500, 5)}
