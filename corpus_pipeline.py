@@ -7,6 +7,7 @@ as Parquet to the shared folder and read back, so a lost executor never costs mo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import small_batches
 from tallyworks.llm.bpe import decoded, encode_documents
 from tallyworks.llm.corpus import read_corpus_table
 from tallyworks.llm.decontamination import find_leaks, without_leaks
@@ -40,7 +41,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null and blank texts form one group, a null id comes last, repeated rows leave one, and all columns are handed on.
     """
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, repeated rows stay or go together, and all columns are handed on.
     """
-    return without_leaks(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    with small_batches(spark):
+        return without_leaks(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +60,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts have no tokens, repeated rows each get their row, and other columns are left behind.
     """
     vocabulary = read_vocabulary()
-    return encode_documents(docs, vocabulary).select(
+    # A task that both encoded and decoded would start two Python workers, which Spark then keeps for later jobs.
+    with small_batches(spark):
+        encoded = staged(encode_documents(docs, vocabulary), "token-ids")
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

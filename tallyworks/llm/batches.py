@@ -1,14 +1,35 @@
 """Working through Arrow batches of texts in slices, so that a task's memory does not depend on the batch size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import temporary_settings
+
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block hand their rows to Python a few megabytes at a time. No row is cut.
+
+    A batch and its result are held several times over, in the JVM and in the worker, all outside the executor's heap.
+    """
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system: Arrow's, and with glibc also that of NumPy's arrays and Python's strings."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -30,7 +51,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
 def joined_results(results: Iterable[pa.Array]) -> pa.Array:
     """The results of a batch's slices as one array. Their working memory is given back, as the worker may now idle."""
     joined = pa.concat_arrays(list(results))
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
     return joined
 
 

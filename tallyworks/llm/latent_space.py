@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.alphabet import Alphabet, alphabet
-from tallyworks.llm.batches import lists_of, offsets_of, places_in_runs, text_slices
+from tallyworks.llm.batches import lists_of, offsets_of, places_in_runs, release_freed_memory, text_slices
 from tallyworks.llm.passages import BLOCK_WORDS, PASSAGE_WORDS, TERMS, TermVectors, norms_of, passages_of
 
 _OVERSAMPLING = 8
@@ -111,8 +111,8 @@ def _add_shares(matrix: np.ndarray, shares: DataFrame) -> None:
     while batches:
         sums = batches.pop()
         matrix[sums["term"].to_numpy()] += sums["vector"].flatten().to_numpy().reshape(-1, matrix.shape[1])
-    # Arrow's allocator would hold on to the collected buffers for the rest of the application.
-    pa.default_memory_pool().release_unused()
+    # The allocators would hold on to the collected buffers for the rest of the application.
+    release_freed_memory()
 
 
 def _multiply_texts(
